@@ -49,7 +49,7 @@ def fact_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
         monthly(star[FACT_SCRAP], "sum(scrap_pieces) AS event_scrap"),
         monthly(
             star[FACT_DOWNTIME].where("NOT is_planned"),
-            "60 * sum(downtime_duration_min) AS event_stop_sec",
+            "0.6 * sum(centiminutes) AS event_stop_sec",
         ),
     ]
     figures = (F.zeroifnull(F.sum(name)).cast(kind).alias(name) for name, kind in _FIGURES.items())

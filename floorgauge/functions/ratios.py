@@ -1,6 +1,7 @@
-"""The four effectiveness ratios, and means of them that do not depend on row order.
+"""The four effectiveness ratios, in whole basis points (ten-thousandths).
 
-Times are whole microseconds and counts whole pieces, so every ratio is a quotient of integers.
+Times are whole microseconds and counts whole pieces, so every ratio is a quotient of integers and
+can be rounded exactly. Integers also add up exactly in any order, and much faster than decimals.
 """
 
 from collections.abc import Sequence
@@ -13,64 +14,65 @@ from floorgauge.functions.times import SECOND
 FACTORS = ("availability", "performance", "quality")
 RATIOS = (*FACTORS, "oee")
 
+# A ratio of 1 in basis points.
+WHOLE = 10_000
 
-def four_place_ratio(top: Sequence[str], bottom: Sequence[str]) -> Column:
-    """The product of ``top`` over the product of ``bottom``, to four places with ties up.
 
-    The quotient must lie from 0 to 1. It is 0 unless every divisor is positive. Spark's decimal
-    division drops digits before the last place is settled, and doubles misjudge ties. So doubles
-    decide only the clear cases, and the few near a tie go through integer division.
+def basis_points(top: Sequence[str], bottom: Sequence[str]) -> Column:
+    """The product of ``top`` over the product of ``bottom``, with ties rounded up.
+
+    The quotient must lie from 0 to 1, and is 0 if ``top`` is. Doubles misjudge ties and decimal
+    division drops digits, so this divides integers: as longs while they fit, else as decimals.
     """
 
     def product(terms: Sequence[str], sql_type: str) -> str:
         return " * ".join(f"CAST({term} AS {sql_type})" for term in terms)
 
-    estimate = f"10000 * {product(top, 'DOUBLE')} / ({product(bottom, 'DOUBLE')})"
-    dividend, divisor = product(top, "DECIMAL(19, 0)"), product(bottom, "DECIMAL(19, 0)")
-    undefined = " OR ".join(f"{term} <= 0" for term in bottom)
-    ten_thousandths = f"""
-        CASE WHEN {undefined} THEN 0
-             WHEN abs({estimate} - rint({estimate})) < 0.499999D THEN CAST(rint({estimate}) AS INT)
-             ELSE CAST((20000 * {dividend} + {divisor}) DIV (2 * {divisor}) AS INT)
-        END"""
-    return F.expr(f"CAST({ten_thousandths} * 0.0001 AS DECIMAL(6, 4))")
+    def half_points(sql_type: str) -> str:
+        return f"({2 * WHOLE} * {product(top, sql_type)}) DIV ({product(bottom, sql_type)})"
+
+    halves = f"""
+        CASE WHEN {" OR ".join(f"{term} = 0" for term in top)} THEN 0
+             WHEN {product(bottom, "DOUBLE")} < 4E14 THEN {half_points("BIGINT")}
+             ELSE {half_points("DECIMAL(20, 0)")} END"""
+    return F.expr(f"shiftright({halves} + 1, 1)")
+
+
+def as_fraction(points: str) -> Column:
+    """Basis points as a decimal fraction with four places."""
+    return F.expr(f"CAST({points} * 0.0001 AS DECIMAL(6, 4))")
+
+
+def mean_fraction(total_points: str, rows: str) -> Column:
+    """The mean of ``rows`` ratios with the given sum; null without rows.
+
+    It is one division of two whole numbers, so equal means are equal doubles and rank as ties.
+    """
+    return F.expr(f"try_divide({total_points}, {rows} * {WHOLE})")
 
 
 def net_time(pieces: str, cycle_sec: str, operating: str) -> Column:
     """Microseconds that the pieces take at the standard cycle, at most the operating time."""
+    cycle = f"CAST(rint(double({cycle_sec}) * {SECOND}) AS BIGINT)"
     # A product too large for a long becomes null, which ``least`` passes over.
-    ideal = f"try_multiply({pieces}, CAST({cycle_sec} * {SECOND} AS BIGINT))"
-    return F.expr(f"least({operating}, {ideal})")
+    return F.expr(f"least({operating}, try_multiply({pieces}, {cycle}))")
 
 
 def availability(operating: str, planned: str) -> Column:
     """The share of planned production time in which the machine ran."""
-    return four_place_ratio([operating], [planned])
+    return basis_points([operating], [planned])
 
 
 def performance(net: str, operating: str) -> Column:
     """The share of operating time that the pieces would have needed at the standard cycle."""
-    return four_place_ratio([net], [operating])
+    return basis_points([net], [operating])
 
 
 def quality(good: str, scrap: str) -> Column:
     """The share of inspected pieces that were good; 0 if none was inspected."""
-    return four_place_ratio([good], [f"{good} + {scrap}"])
+    return basis_points([good], [f"{good} + {scrap}"])
 
 
 def oee(net: str, planned: str, good: str, scrap: str) -> Column:
     """The product of the three exact factors, from which the operating time cancels out."""
-    return four_place_ratio([net, good], [planned, f"{good} + {scrap}"])
-
-
-def ratio_sum(ratio: str) -> Column:
-    """The exact sum of a four-place ratio, in the widest type that Spark adds up as a long."""
-    return F.expr(f"sum(CAST({ratio} AS DECIMAL(8, 4)))")
-
-
-def ratio_mean(total: str, rows: str) -> Column:
-    """The mean behind a ``ratio_sum``; null without rows.
-
-    It is one division of two whole numbers, so equal means are equal doubles and rank as ties.
-    """
-    return F.expr(f"try_divide(CAST({total} * 10000 AS DOUBLE), {rows} * 10000D)")
+    return basis_points([net, good], [planned, f"{good} + {scrap}"])

@@ -26,15 +26,15 @@ def exact_seconds(micros: str) -> Column:
     return F.expr(f"CAST(({micros}) * 0.000001 AS DECIMAL(20, 6))")
 
 
-def rounded_seconds(micros: str) -> Column:
-    """Microseconds as seconds with two decimal places, ties away from zero."""
-    return F.expr(f"CAST(({micros}) * 0.000001 AS DECIMAL(16, 2))")
+def hundredths(micros: str, unit: int) -> Column:
+    """Microseconds in whole hundredths of a ``unit`` such as ``MINUTE``, ties away from zero."""
+    step = unit // 100
+    return F.expr(f"({micros} + IF({micros} < 0, -{step // 2}, {step // 2})) DIV {step}")
 
 
-def rounded_minutes(micros: str) -> Column:
-    """Non-negative microseconds as minutes with two decimal places, ties up."""
-    step = MINUTE // 100
-    return F.expr(f"CAST((({micros}) + {step // 2}) DIV {step} * 0.01 AS DECIMAL(16, 2))")
+def two_places(count: Column) -> Column:
+    """A whole number of hundredths as a decimal with two places."""
+    return count * F.expr("0.01")
 
 
 def date_key(day: str) -> Column:

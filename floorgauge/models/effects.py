@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorgauge.functions.ratios import ratio_sum
+from floorgauge.functions.ratios import WHOLE
 from floorgauge.operators.combine import stack_labelled
 from floorgauge.operators.regression import backfit
 from floorgauge.plans.facts import open_star
@@ -21,7 +21,7 @@ def adjusted_oee(spark: SparkSession, source: Source, sweeps: int = 10) -> DataF
     cells = (
         star[FACT_OEE]
         .groupBy("machine_key", "product_key", "shift_type")
-        .agg(F.count("*").alias("weight"), ratio_sum("oee_pct").cast("double").alias("total"))
+        .agg(F.count("*").alias("weight"), (F.sum("oee_bp") / WHOLE).alias("total"))
     )
     fit = backfit(cells, "machine_key", ["product_key", "shift_type"], sweeps)
 

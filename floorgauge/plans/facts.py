@@ -2,7 +2,7 @@
 
 Codes must match a dimension exactly, or the row is left out. A fact takes its shift's date, even
 if the event fell after midnight. Durations stay wider here than in the stored tables, so that a
-report never loses an oversized one.
+report never loses an oversized one. Ratios also come in basis points, and minutes in hundredths.
 """
 
 from functools import partial
@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorgauge.functions import ratios
-from floorgauge.functions.times import date_key, rounded_minutes, rounded_seconds
+from floorgauge.functions.ratios import RATIOS, WHOLE
+from floorgauge.functions.times import MINUTE, SECOND, date_key, hundredths, two_places
 from floorgauge.plans.calendar import calendar_days, logged_period
 from floorgauge.plans.lookups import with_key
 from floorgauge.plans.summaries import piece_totals, shift_times, timed_stops
@@ -28,8 +29,22 @@ from floorgauge.sources.model import (
     SHIFT_LOG,
     SHIFT_OEE,
 )
+from floorgauge.sources.schema import Table
 from floorgauge.sources.tables import Source, Tables, open_tables
 
+_SECONDS = {
+    "planned_production_time_sec": "production_us",
+    "operating_time_sec": "operating_us",
+    "planned_downtime_sec": "planned_us",
+    "unplanned_downtime_sec": "unplanned_us",
+}
+
+# Reports add up whole numbers, not decimals. This is how a stored fact gets them back.
+_WHOLE_MEASURES = {
+    FACT_OEE: {f"{name}_bp": f"{name}_pct * {WHOLE}" for name in RATIOS},
+    FACT_DOWNTIME: {"centiminutes": "downtime_duration_min * 100"},
+}
+
 
 def _keyed_shifts(shifts: DataFrame, tables: Tables) -> DataFrame:
     return with_key(shifts, tables, DIM_MACHINE).withColumn("date_key", date_key("shift_date"))
@@ -46,6 +61,13 @@ def oee_rows(tables: Tables) -> DataFrame:
     - A run that nobody inspected has quality 0, and so OEE 0.
     - A shift without a run has no row, so a full outage lowers no mean.
     """
+    points = {
+        "availability_bp": ratios.availability("operating_us", "production_us"),
+        "performance_bp": ratios.performance("net_us", "operating_us"),
+        "quality_bp": ratios.quality("good_pieces", "scrap_pieces"),
+        "oee_bp": ratios.oee("net_us", "production_us", "good_pieces", "scrap_pieces"),
+    }
+    seconds = {name: two_places(hundredths(micros, SECOND)) for name, micros in _SECONDS.items()}
     made = with_key(piece_totals(tables).dropna(subset="total_pieces"), tables, DIM_PRODUCT)
     return (
         made.join(_keyed_shifts(shift_times(tables), tables), "shift_log_id")
@@ -60,19 +82,9 @@ def oee_rows(tables: Tables) -> DataFrame:
         .withColumn(
             "net_us", ratios.net_time("total_pieces", "ideal_cycle_time_sec", "operating_us")
         )
-        .withColumns(
-            {
-                "planned_production_time_sec": rounded_seconds("production_us"),
-                "operating_time_sec": rounded_seconds("operating_us"),
-                "planned_downtime_sec": rounded_seconds("planned_us"),
-                "unplanned_downtime_sec": rounded_seconds("unplanned_us"),
-                "availability_pct": ratios.availability("operating_us", "production_us"),
-                "performance_pct": ratios.performance("net_us", "operating_us"),
-                "quality_pct": ratios.quality("good_pieces", "scrap_pieces"),
-                "oee_pct": ratios.oee("net_us", "production_us", "good_pieces", "scrap_pieces"),
-            }
-        )
-        .selectExpr(*SHIFT_OEE.columns)
+        .withColumns(points)
+        .withColumns(seconds | {f"{name}_pct": ratios.as_fraction(f"{name}_bp") for name in RATIOS})
+        .selectExpr(*SHIFT_OEE.columns, *points)
     )
 
 
@@ -84,9 +96,10 @@ def downtime_rows(tables: Tables) -> DataFrame:
     )
     return (
         with_key(stops, tables, DIM_DOWNTIME_REASON)
+        .withColumn("centiminutes", hundredths("stop_us", MINUTE))
         .join(_keyed_shifts(tables[SHIFT_LOG], tables), "shift_log_id")
-        .withColumn("downtime_duration_min", rounded_minutes("stop_us"))
-        .selectExpr(*FACT_DOWNTIME.columns)
+        .withColumn("downtime_duration_min", two_places(F.col("centiminutes")))
+        .selectExpr(*FACT_DOWNTIME.columns, "centiminutes")
     )
 
 
@@ -110,7 +123,15 @@ def open_star(spark: SparkSession, source: Source) -> Tables:
         FACT_SCRAP: partial(scrap_rows, tables),
         DIM_DATE: lambda: calendar_days(logged_period(tables)),
     }
-    return tables.with_views({table: view for table, view in views.items() if table not in tables})
+    views = {table: view for table, view in views.items() if table not in tables}
+    stored = {fact: partial(_with_whole_measures, tables, fact) for fact in _WHOLE_MEASURES}
+    return tables.with_views(stored | views)
+
+
+def _with_whole_measures(tables: Tables, fact: Table) -> DataFrame:
+    rows = tables[fact]
+    lacking = {name: sql for name, sql in _WHOLE_MEASURES[fact].items() if name not in rows.columns}
+    return rows.selectExpr("*", *(f"CAST({sql} AS BIGINT) {name}" for name, sql in lacking.items()))
 
 
 def oee_transform(spark: SparkSession, source: Source) -> DataFrame:

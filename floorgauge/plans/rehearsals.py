@@ -68,7 +68,7 @@ def oee_incremental_refresh(
     tables = open_tables(spark, source)
     warehouse = Warehouse(spark)
     with warehouse.update() as draft:
-        draft.replace(SHIFT_OEE, oee_rows(logs_before(tables, last_refresh)))
+        draft.replace(SHIFT_OEE, oee_rows(logs_before(tables, last_refresh)), regroup=True)
     with warehouse.update() as draft:
         return refresh_shifts(draft, tables, touched_shifts(logs_since(tables, last_refresh)))
 
@@ -86,7 +86,7 @@ def seed_dimensions(spark: SparkSession, source: Source) -> DataFrame:
     runs = {}
     for number in (1, 2):
         before = sizes("rows_before")
-        seed_all(tables, warehouse)
+        seed_all(spark, tables, warehouse.root)
         runs[number] = before.join(sizes("rows_after"), "table_name").selectExpr(
             "table_name", "rows_before", "rows_after - rows_before AS rows_inserted", "rows_after"
         )

@@ -10,7 +10,7 @@ from floorgauge.operators.combine import run_together, stack_labelled
 from floorgauge.operators.constraints import breaks_any, broken_labels
 from floorgauge.operators.ranking import number_rows
 from floorgauge.plans.calendar import extend_calendar, logged_period
-from floorgauge.plans.imports import copy_missing
+from floorgauge.plans.imports import copy_missing, row_counts
 from floorgauge.plans.inbox import (
     MASTER_CHECKS,
     MASTER_QUARANTINE,
@@ -23,6 +23,7 @@ from floorgauge.sources.model import (
     DIM_MACHINE,
     DIM_PRODUCT,
     DIM_SCRAP_REASON,
+    DIMENSIONS,
     MASTER_DATA,
     MASTER_INBOX,
 )
@@ -71,16 +72,16 @@ def _insert_new_codes(draft: Draft, route: Route, valid: DataFrame) -> DataFrame
     return draft.read(dimension).withColumn("is_new", F.col(dimension.key) > last_key)
 
 
-def seed_all(tables: Tables, warehouse: Warehouse) -> None:
-    """Extend the calendar and the four master dimensions, and publish them together."""
-    with warehouse.update() as draft:
-        run_together(
-            warehouse.spark,
-            [
-                partial(seed_master_data, draft, tables),
-                partial(extend_calendar, draft, logged_period(tables)),
-            ],
-        )
+def seed_all(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Extend the calendar and the four master dimensions in one step, and return their sizes."""
+    tables = open_tables(spark, source)
+    with Warehouse(spark, target).update() as draft:
+        jobs = [
+            partial(seed_master_data, draft, tables),
+            partial(extend_calendar, draft, logged_period(tables)),
+        ]
+        run_together(spark, jobs)
+    return row_counts(draft, DIMENSIONS)
 
 
 def _seed(

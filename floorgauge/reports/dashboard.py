@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorgauge.functions.ratios import RATIOS, ratio_mean
+from floorgauge.functions.ratios import RATIOS, mean_fraction
 from floorgauge.functions.times import key_to_month, month_label
 from floorgauge.operators.combine import stack
 from floorgauge.plans.facts import open_star
@@ -89,7 +89,7 @@ def dashboard_visuals(
         .withColumn("month_year", month_label())
         .selectExpr("fact_rows", f"stack({len(feeds)}, {', '.join(feeds)}) (visual, label, total)")
         .groupBy("visual", "label")
-        .agg(ratio_mean("sum(total)", "sum(fact_rows)").alias("value"))
+        .agg(mean_fraction("sum(total)", "sum(fact_rows)").alias("value"))
     )
     downtime = (
         with_code(unplanned_minutes(star, "reason_key"), star, DIM_DOWNTIME_REASON, "category")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorgauge.functions.ratios import FACTORS
+from floorgauge.functions.ratios import FACTORS, mean_fraction
 from floorgauge.functions.times import key_to_month
 from floorgauge.operators.ranking import rank_all, rank_within
 from floorgauge.plans.facts import open_star
@@ -131,9 +131,8 @@ def operator_scorecard(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("shifts"), *merged_totals())
         .select("machine_key", "operator_id", "shifts", "fact_rows", "oee_sum")
     )
-    usual = pairs.groupBy("machine_key").agg(
-        F.expr("CAST(sum(oee_sum) AS DOUBLE) / sum(fact_rows) AS usual_oee")
-    )
+    merged_mean = mean_fraction("sum(oee_sum)", "sum(fact_rows)")
+    usual = pairs.groupBy("machine_key").agg(merged_mean.alias("usual_oee"))
     return (
         pairs.where("operator_id != ''")
         .join(materialize(usual), "machine_key")
@@ -142,7 +141,7 @@ def operator_scorecard(spark: SparkSession, source: Source) -> DataFrame:
             F.expr("sum(fact_rows) AS fact_rows"),
             F.expr("sum(shifts) AS shifts"),
             F.expr("count(*) AS machines"),
-            F.expr("CAST(sum(oee_sum) AS DOUBLE) / sum(fact_rows) AS avg_oee"),
+            merged_mean.alias("avg_oee"),
             F.expr("sum(usual_oee * fact_rows) / sum(fact_rows) AS expected_oee"),
         )
     )

@@ -24,7 +24,7 @@ _SKETCH_BITS = 12
 def approx_stop_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The median, 90th and 99th percentile of unplanned stop minutes per reason and month."""
     star = open_star(spark, source)
-    minutes = F.col("downtime_duration_min").cast("double")
+    minutes = F.expr("centiminutes / 100")
     groups = (
         star[FACT_DOWNTIME]
         .where("NOT is_planned")

@@ -7,7 +7,7 @@ first, and only then join dimensions or roll up, without ever taking a mean of m
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorgauge.functions.ratios import RATIOS, ratio_mean, ratio_sum
+from floorgauge.functions.ratios import RATIOS, mean_fraction
 from floorgauge.functions.times import key_to_date
 from floorgauge.plans.lookups import with_code
 from floorgauge.sources.model import DIM_MACHINE, FACT_OEE
@@ -20,8 +20,8 @@ MEAN_COLUMNS = ["fact_rows", *(f"avg_{ratio}" for ratio in RATIOS)]
 
 
 def totals() -> list[Column]:
-    """Aggregates of OEE rows: ``fact_rows`` and a ``<ratio>_sum`` for each ratio."""
-    sums = (ratio_sum(f"{ratio}_pct").alias(f"{ratio}_sum") for ratio in RATIOS)
+    """Aggregates of OEE rows: ``fact_rows`` and each ``<ratio>_sum`` in basis points."""
+    sums = (F.expr(f"sum({ratio}_bp) AS {ratio}_sum") for ratio in RATIOS)
     return [F.expr("count(*) AS fact_rows"), *sums]
 
 
@@ -33,7 +33,7 @@ def merged_totals() -> list[Column]:
 
 def mean(ratio: str = "oee") -> Column:
     """One ratio's mean in a row of ``totals``."""
-    return ratio_mean(f"{ratio}_sum", "fact_rows")
+    return mean_fraction(f"{ratio}_sum", "fact_rows")
 
 
 def means() -> list[Column]:

@@ -1,12 +1,11 @@
 """OEE over time."""
 
 from datetime import date
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from floorgauge.functions.ratios import ratio_mean, ratio_sum
+from floorgauge.functions.ratios import WHOLE, mean_fraction
 from floorgauge.functions.times import date_key_of, key_to_month, month_label
 from floorgauge.plans.facts import open_star
 from floorgauge.plans.lookups import with_code
@@ -52,7 +51,7 @@ def rolling_oee(spark: SparkSession, source: Source) -> DataFrame:
     def trailing(days: int) -> Column:
         period = f"""OVER (PARTITION BY machine_key ORDER BY day_number
                            RANGE BETWEEN {days - 1} PRECEDING AND CURRENT ROW)"""
-        return ratio_mean(f"sum(oee_sum) {period}", f"sum(fact_rows) {period}")
+        return mean_fraction(f"sum(oee_sum) {period}", f"sum(fact_rows) {period}")
 
     star = open_star(spark, source)
     figures = {"day_oee": mean(), "oee_7d": trailing(7), "oee_28d": trailing(28)}
@@ -71,7 +70,7 @@ def below_target_streaks(
     """
     star = open_star(spark, source)
     in_time_order = Window.partitionBy("machine_key").orderBy("shift_date")
-    met_target = F.col("oee_sum") >= F.col("fact_rows") * Decimal(str(target_oee))
+    met_target = F.col("oee_sum") >= F.col("fact_rows") * round(target_oee * WHOLE)
     # The weak days of one streak have the same number of good days before them.
     streaks = (
         daily_totals(star)
@@ -106,11 +105,11 @@ def maintenance_effect(
     start = date_key_of(started_on)
 
     def side(name: str, condition: str) -> list[Column]:
-        values = f"IF({condition}, oee_pct, NULL)"
+        values = f"IF({condition}, oee_bp, NULL)"
         return [
             F.expr(f"count({values}) AS rows_{name}"),
             F.expr(f"var_samp({values}) AS variance_{name}"),
-            ratio_sum(values).alias(f"sum_{name}"),
+            F.expr(f"sum({values}) AS sum_{name}"),
         ]
 
     sides = (
@@ -118,7 +117,7 @@ def maintenance_effect(
         .groupBy("machine_key")
         .agg(*side("before", f"date_key < {start}"), *side("after", f"date_key >= {start}"))
     )
-    std_error = "sqrt(variance_before / rows_before + variance_after / rows_after)"
+    std_error = f"sqrt(variance_before / rows_before + variance_after / rows_after) / {WHOLE}"
     verdict = """
         CASE WHEN std_error IS NULL THEN 'unknown'
              WHEN oee_after - oee_before > 2 * std_error THEN 'better'
@@ -130,8 +129,8 @@ def maintenance_effect(
             "machine_code",
             "rows_before",
             "rows_after",
-            ratio_mean("sum_before", "rows_before").alias("oee_before"),
-            ratio_mean("sum_after", "rows_after").alias("oee_after"),
+            mean_fraction("sum_before", "rows_before").alias("oee_before"),
+            mean_fraction("sum_after", "rows_after").alias("oee_after"),
             F.expr(f"IF(least(rows_before, rows_after) >= 2, {std_error}, NULL) AS std_error"),
         )
         .withColumn("verdict", F.expr(verdict))

@@ -9,10 +9,13 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when an aggregation on the same key follows it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing, without two sorts, where every partition has turned out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # One refresh compiles more stages than the default cache of 100 holds.
+    # The jobs share many stages; keep their compiled code, and keep it identical between plans.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -95,20 +95,28 @@ class Snapshot:
 
 
 class Draft(Snapshot):
-    """The next version, which reads its own writes. Threads may write different tables."""
+    """The next version, which reads its own writes. Threads may write different tables.
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+    Each task writes one file per partition that it has rows for. If the rows were shuffled and
+    span many partitions, ``regroup`` spends another shuffle to avoid a flood of small files.
+    """
+
+    def append(self, table: Table, rows: DataFrame, regroup: bool = False) -> DataFrame:
         """Add rows to a table, and return them as stored."""
-        return self._write(table, rows, kept=self._folders(table))
+        return self._write(table, rows, self._folders(table), regroup)
 
     def replace(
-        self, table: Table, rows: DataFrame, partitions: Collection[int] | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Collection[int] | None = None,
+        regroup: bool = False,
     ) -> DataFrame:
         """Put rows in place of a table, or of some of its partitions, and return them as stored."""
         kept = []
         if partitions is not None:
             kept = [f for f in self._folders(table) if _partition_of(f) not in partitions]
-        return self._write(table, rows, kept)
+        return self._write(table, rows, kept, regroup)
 
     def replace_matching(
         self, table: Table, keys: DataFrame, rows: DataFrame | None = None
@@ -118,13 +126,13 @@ class Draft(Snapshot):
         remaining = self.read(table, partitions).join(keys, keys.columns, "left_anti")
         if rows is not None:
             remaining = remaining.unionByName(table.conform(rows))
-        self.replace(table, remaining, partitions)
+        self.replace(table, remaining, partitions, regroup=True)
 
     def note_highest_key(self, table: Table, key: int) -> None:
         """Spare the next job a scan. Call it after the write, as each write drops the note."""
         self._version.highest_keys[table.name] = key
 
-    def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame, kept: list[str], regroup: bool) -> DataFrame:
         folder = f"{table.name}/{uuid4().hex}"
         path = f"{self._root}/{folder}"
         rows = table.conform(rows)
@@ -133,7 +141,9 @@ class Draft(Snapshot):
             written = [folder]
         else:
             rows = rows.withColumn(_PART, F.expr(f"coalesce({table.partition}, 0)"))
-            rows.hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
+            if regroup:
+                rows = rows.hint("rebalance", _PART)
+            rows.write.partitionBy(_PART).parquet(path)
             names = Folder(self.spark, path).names()
             written = [f"{folder}/{name}" for name in names if name.startswith(f"{_PART}=")]
         self._version.folders[table.name] = kept + written

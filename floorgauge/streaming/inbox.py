@@ -10,7 +10,7 @@ from floorgauge.sources.model import LOG_INBOX
 from floorgauge.sources.schema import Table, id_block
 from floorgauge.sources.scratch import materialize
 from floorgauge.sources.tables import Source, Tables
-from floorgauge.sources.warehouse import Draft
+from floorgauge.sources.warehouse import Draft, Snapshot
 from floorgauge.streaming.runner import StreamJob
 
 ACCEPTED_ENTRIES = Table("accepted_entries", LOG_INBOX.fields, partition=id_block("entry_id"))
@@ -35,9 +35,8 @@ INBOX_VALIDATION = StreamJob(
 )
 
 
-def stream_inbox_validation(spark: SparkSession, source: Source) -> DataFrame:
-    """Replay the inbox as a stream, and list where each entry ended up and with how many faults."""
-    stored = INBOX_VALIDATION.replay(spark, source)
+def entry_destinations(stored: Snapshot) -> DataFrame:
+    """Where each entry has ended up, and how many checks it broke."""
     return stack(
         [
             stored.read(ACCEPTED_ENTRIES).selectExpr(
@@ -48,3 +47,8 @@ def stream_inbox_validation(spark: SparkSession, source: Source) -> DataFrame:
             ),
         ]
     )
+
+
+def stream_inbox_validation(spark: SparkSession, source: Source) -> DataFrame:
+    """Replay the inbox as a stream, and return the final ``entry_destinations``."""
+    return entry_destinations(INBOX_VALIDATION.replay(spark, source))

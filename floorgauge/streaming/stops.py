@@ -9,8 +9,13 @@ from floorgauge.operators.intervals import chain_overlaps
 from floorgauge.operators.ranking import pareto
 from floorgauge.plans.facts import downtime_rows
 from floorgauge.plans.lookups import with_code, with_machine_code
-from floorgauge.reports.causes import total_minutes
-from floorgauge.sources.model import DIM_DOWNTIME_REASON, DIM_MACHINE, DOWNTIME_EVENTS
+from floorgauge.reports.causes import total_minutes, unplanned_minutes
+from floorgauge.sources.model import (
+    DIM_DOWNTIME_REASON,
+    DIM_MACHINE,
+    DOWNTIME_EVENTS,
+    FACT_DOWNTIME,
+)
 from floorgauge.sources.schema import Table, time_block, unchecked
 from floorgauge.sources.scratch import materialize
 from floorgauge.sources.tables import Source, Tables
@@ -53,9 +58,10 @@ def _unplanned(tables: Tables) -> DataFrame:
 
 
 def _update_ranking(draft: Draft, stops: DataFrame, static: Tables) -> None:
-    facts = downtime_rows(static.with_views({DOWNTIME_EVENTS: stops}))
-    named = with_code(with_code(facts, static, DIM_DOWNTIME_REASON), static, DIM_MACHINE, "plant_name")
-    added = named.selectExpr("*", "1L AS stops", "downtime_duration_min AS minutes")
+    facts = Tables({FACT_DOWNTIME: downtime_rows(static.with_views({DOWNTIME_EVENTS: stops}))})
+    added = unplanned_minutes(facts, "machine_key", "reason_key")
+    added = with_code(added, static, DIM_DOWNTIME_REASON)
+    added = with_code(added, static, DIM_MACHINE, "plant_name")
     totals = (
         stack([draft.read(PLANT_RANKING), added])
         .groupBy("plant_name", "reason_code")
