@@ -1,10 +1,10 @@
 """Shifts that look unlike what is usual for their machine and product."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorgauge.functions.times import key_to_date
@@ -12,32 +12,33 @@ from floorgauge.operators.combine import run_together
 from floorgauge.plans.facts import open_star
 from floorgauge.plans.lookups import with_code
 from floorgauge.sources.model import DIM_MACHINE, DIM_PRODUCT, FACT_OEE
+from floorgauge.sources.schema import Dimension
 from floorgauge.sources.scratch import materialize
 from floorgauge.sources.tables import Source
 
 
 class _Signal(NamedTuple):
-    """A measure on a scale where it is about symmetric.
+    """A measure, as SQL, on a scale where it is about symmetric.
 
-    ``fallback`` groups its peers when a machine has rarely made a product. ``min_spread`` keeps a
-    very steady process from flagging differences that nobody would care about.
+    ``fallback`` supplies the peers where a machine has rarely made a product. ``min_spread`` keeps
+    a very steady process from flagging differences that nobody would care about.
     """
 
     value: str
-    fallback: str
+    fallback: Dimension
     min_spread: float
 
 
 # Speed covers all products of the shift and has no cap, so a count with a digit too many shows.
 _IDEAL_SEC = "sum(total_pieces * double(ideal_cycle_time_sec)) OVER (PARTITION BY shift_log_id)"
+_SPEED = f"try_divide({_IDEAL_SEC}, double(operating_time_sec))"
+_SCRAP_RATE = "try_divide(scrap_pieces, good_pieces + scrap_pieces)"
 _SIGNALS = {
-    "stops": _Signal("sqrt(1 - availability_pct)", "machine_key", 0.1),
-    "speed": _Signal(f"ln(0.01D + try_divide({_IDEAL_SEC}, operating_time_sec))", "product_key", 0.1),
-    "scrap": _Signal(
-        "sqrt(try_divide(scrap_pieces, good_pieces + scrap_pieces))", "product_key", 0.03
-    ),
+    "stops": _Signal("sqrt(1 - double(availability_pct))", DIM_MACHINE, 0.1),
+    "speed": _Signal(f"ln(0.01D + {_SPEED})", DIM_PRODUCT, 0.1),
+    "scrap": _Signal(f"sqrt({_SCRAP_RATE})", DIM_PRODUCT, 0.03),
 }
-_PAIR = ["machine_key", "product_key"]
+_PAIR = [DIM_MACHINE.key, DIM_PRODUCT.key]
 _MIN_PEERS = 20
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
@@ -53,55 +54,50 @@ def shift_anomaly_detection(
     deviations can add up to a flag. ``main_signal`` names the largest.
     """
     star = open_star(spark, source)
-    readings = materialize(
-        star[FACT_OEE].selectExpr(
-            "shift_log_id",
-            "date_key",
-            "shift_type",
-            *_PAIR,
-            "oee_pct",
-            *(f"{signal.value} AS {name}" for name, signal in _SIGNALS.items()),
-        )
-    )
-    peer_groups = {"pair": _PAIR, "machine_key": ["machine_key"], "product_key": ["product_key"]}
-    norms = run_together(spark, [partial(_norms, readings, *peers) for peers in peer_groups.items()])
-    for keys, norm in zip(peer_groups.values(), norms):
-        readings = readings.join(norm, keys, "left")
-
-    def z_score(name: str, signal: _Signal) -> str:
-        quartiles = f"coalesce(pair_{name}, {signal.fallback}_{name})"
-        spread = f"greatest(({quartiles}[2] - {quartiles}[0]) / {_NORMAL_IQR}, {signal.min_spread})"
-        return f"({name} - {quartiles}[1]) / {spread}"
-
-    z_scores = {f"{name}_z": F.expr(z_score(name, signal)) for name, signal in _SIGNALS.items()}
+    values = (f"{signal.value} AS {name}" for name, signal in _SIGNALS.items())
+    context = ["shift_log_id", "date_key", "shift_type", "oee_pct"]
+    readings = materialize(star[FACT_OEE].selectExpr(*context, *_PAIR, *values))
+
+    peers = [_PAIR]
+    norms = [_quartiles(readings, _PAIR, _SIGNALS, "own", _MIN_PEERS)]
+    for dimension in (DIM_MACHINE, DIM_PRODUCT):
+        served = [name for name, signal in _SIGNALS.items() if signal.fallback is dimension]
+        peers.append([dimension.key])
+        norms.append(with_code(_quartiles(readings, peers[-1], served, "wider", 1), star, dimension))
+    for keys, norm in zip(peers, run_together(spark, [partial(materialize, n) for n in norms])):
+        readings = readings.join(norm, keys)
+
+    z_scores = {f"{name}_z": _z_score(name) for name in _SIGNALS}
     sizes = {name: f"abs(coalesce({name}_z, 0))" for name in _SIGNALS}
     score = F.expr(f"sqrt({' + '.join(f'pow({size}, 2)' for size in sizes.values())})")
     by_size = ", ".join(f"struct({size} AS size, '{name}' AS name)" for name, size in sizes.items())
-    return (
-        with_code(with_code(readings, star, DIM_PRODUCT), star, DIM_MACHINE)
-        .withColumns(z_scores)
-        .select(
-            "shift_log_id",
-            "product_code",
-            "machine_code",
-            key_to_date().alias("shift_date"),
-            "shift_type",
-            "oee_pct",
-            *z_scores,
-            score.alias("anomaly_score"),
-            F.expr(f"greatest({by_size}).name AS main_signal"),
-            (score > threshold).alias("is_anomaly"),
-        )
+    return readings.withColumns(z_scores).select(
+        "shift_log_id",
+        "product_code",
+        "machine_code",
+        key_to_date().alias("shift_date"),
+        "shift_type",
+        "oee_pct",
+        *z_scores,
+        score.alias("anomaly_score"),
+        F.expr(f"greatest({by_size}).name AS main_signal"),
+        (score > threshold).alias("is_anomaly"),
     )
 
 
-def _norms(readings: DataFrame, label: str, keys: Sequence[str]) -> DataFrame:
-    """The quartiles of the signals that these peers are used for, as ``<label>_<signal>``."""
-    used = [name for name, signal in _SIGNALS.items() if label in ("pair", signal.fallback)]
-    needed = _MIN_PEERS if label == "pair" else 1
-    quartiles = (
-        f"IF(count({name}) >= {needed}, percentile_approx({name}, array(0.25, 0.5, 0.75), 1000),"
-        f" NULL) AS {label}_{name}"
-        for name in used
-    )
-    return materialize(readings.groupBy(*keys).agg(*map(F.expr, quartiles)))
+def _quartiles(
+    readings: DataFrame, peers: Sequence[str], signals: Iterable[str], prefix: str, min_size: int
+) -> DataFrame:
+    """Each group's quartiles of each signal as ``<prefix>_<signal>``; null with too few values."""
+
+    def quartiles(name: str) -> Column:
+        estimate = F.percentile_approx(name, [0.25, 0.5, 0.75], accuracy=1000)
+        return F.when(F.count(name) >= min_size, estimate).alias(f"{prefix}_{name}")
+
+    return readings.groupBy(*peers).agg(*map(quartiles, signals))
+
+
+def _z_score(name: str) -> Column:
+    norm = f"coalesce(own_{name}, wider_{name})"
+    spread = f"greatest(({norm}[2] - {norm}[0]) / {_NORMAL_IQR}, {_SIGNALS[name].min_spread})"
+    return F.expr(f"({name} - {norm}[1]) / {spread}")

@@ -15,6 +15,7 @@ from floorgauge.sources.tables import Source, open_tables
 _WORD = r"\p{IsIdeographic}|[\p{L}\p{M}&&[^\p{IsIdeographic}]]+"
 # A rule starts as if its term had been seen this often with other reasons, so rare terms count less.
 _DOUBT = 2
+_COMMONEST_CODE = "min(struct(-uses, known_code)).known_code AS code"
 
 
 def stop_reason_from_remarks(
@@ -28,25 +29,27 @@ def stop_reason_from_remarks(
     """
     tables = open_tables(spark, source)
     known = tables[DIM_DOWNTIME_REASON].selectExpr("reason_code AS known_code")
-    stops = (
-        tables[DOWNTIME_EVENTS]
-        .where("trim(remarks) != ''")
-        .join(known, F.col("downtime_reason_code") == F.col("known_code"), "left")
-    )
-    midnight = datetime.combine(cutoff, time(), timezone.utc)
-    training = F.isnotnull("known_code") & (F.col("start_time") < midnight)
-    examples, questions = stops.where(training), stops.where(~training)
+    stops = tables[DOWNTIME_EVENTS].where("trim(remarks) != ''")
+    earlier = F.col("start_time") < datetime.combine(cutoff, time(), timezone.utc)
 
     # Crews repeat themselves, so each distinct remark is read and judged only once.
-    rules = materialize(_learn_rules(examples.groupBy("remarks", "known_code").count()))
+    examples = materialize(
+        stops.where(earlier)
+        .groupBy("remarks", F.col("downtime_reason_code").alias("known_code"))
+        .count()
+        .join(known, "known_code")
+    )
+    questions = stops.join(
+        known, F.col("downtime_reason_code") == F.col("known_code"), "left"
+    ).where(F.isnull("known_code") | ~earlier)
     answers = materialize(
-        _with_terms(questions.select(_fingerprint(), "remarks").distinct())
-        .join(rules, "term")
+        _with_terms(questions.select("remarks").distinct().select("remarks", _fingerprint()))
+        .join(materialize(_learn_rules(examples)), "term")
         .groupBy("fingerprint")
         .agg(F.expr("min(struct(-reliability, code)).code AS code"))
     )
-    commonest = examples.groupBy("known_code").count().orderBy(F.desc("count"), "known_code")
-    fallback = commonest.select("known_code").limit(1).scalar()
+    by_frequency = examples.groupBy("known_code").agg(F.sum("count").alias("uses"))
+    fallback = by_frequency.selectExpr(_COMMONEST_CODE).scalar()
     return (
         questions.select("downtime_event_id", "known_code", _fingerprint())
         .join(answers, "fingerprint", "left")
@@ -77,7 +80,7 @@ def _learn_rules(examples: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("uses"))
         .groupBy("term")
         .agg(
-            F.expr("min(struct(-uses, known_code)).known_code AS code"),
+            F.expr(_COMMONEST_CODE),
             F.expr(f"max(uses) / (sum(uses) + {_DOUBT}) AS reliability"),
         )
     )

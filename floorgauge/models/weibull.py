@@ -57,10 +57,12 @@ def fit_weibull(rows: DataFrame, by: str, value: str, min_size: int) -> DataFram
     return (
         logs.join(spans, by)
         .withColumn("depth", F.expr(f"least((top - log_value) / spread, {_MAX_DEPTH})"))
-        .groupBy(*spans.columns, bin_number)
+        # Grouping on the bare join key would keep Spark from splitting a large group in the join.
+        .groupBy(F.struct(*spans.columns).alias("span"), bin_number)
         .agg(F.expr("struct(count(*) AS size, avg(depth) AS mean, var_pop(depth) AS variance) bin"))
-        .groupBy(*spans.columns)
+        .groupBy("span")
         .agg(F.collect_list("bin").alias("bins"))
+        .select("span.*", "bins")
         .withColumn("fit", _maximise_likelihood())
         .selectExpr(
             by,

@@ -8,13 +8,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorgauge.sources.schema import Field, Table
+from floorgauge.operators.combine import stack, stack_labelled
+from floorgauge.sources.schema import Dimension, Field, Table
 from floorgauge.sources.tables import Tables
 
 MISSING = "missing"
 RULE = "rule"
 OVERSIZED = "oversized"
+REPEATED = "repeated"
 UNKNOWN_KEY = "unknown_key"
+ALL_ROWS = "all_rows"
 
 
 class ConstraintError(ValueError):
@@ -100,22 +103,46 @@ def missing_parents(children: DataFrame, parents: DataFrame, key: str) -> DataFr
     return held.join(parents, key, "left_anti")
 
 
-def enforce(rows: DataFrame, table: Table, parents: Tables) -> int:
-    """Check required values, bounds, rules and foreign keys in one scan; return the row count.
+def count_violations(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
+    """The ``row_count`` behind each ``label`` of a table's row and foreign key constraints.
 
-    A number too large for its column was stored as null, and is reported as missing.
+    The label ``ALL_ROWS`` gives the size of the table.
     """
     checks = [present(column.name) for column in table.fields if column.required]
     checks += [check for column in table.fields for check in fits(column, column.name)]
     checks += rules_of(table)
-    for parent in table.parents:
-        found = f"_in_{parent.name}"
-        keys = parents[parent].selectExpr(parent.key, f"true AS {found}")
-        rows = rows.join(keys, parent.key, "left")
-        unknown = f"{parent.key} IS NOT NULL AND {found} IS NULL"
-        checks.append(Check(UNKNOWN_KEY, parent.key, unknown))
-
-    size, *counts = rows.selectExpr("count(*)", *(f"count_if({c.broken})" for c in checks)).first()
-    if violations := {check.label: count for check, count in zip(checks, counts) if count}:
+    counts = ", ".join(f"'{check.label}', count_if({check.broken})" for check in checks)
+    by_row = rows.selectExpr(f"map('{ALL_ROWS}', count(*), {counts}) AS counts")
+    by_parent = (
+        missing_parents(rows, parents[parent], parent.key).selectExpr(
+            f"'{UNKNOWN_KEY}:{parent.key}' AS label", "row_count"
+        )
+        for parent in table.parents
+    )
+    found = stack([by_row.selectExpr("explode(counts) AS (label, row_count)"), *by_parent])
+    return found.groupBy("label").agg(F.sum("row_count").alias("row_count"))
+
+
+def enforce(rows: DataFrame, table: Table, parents: Tables) -> int:
+    """Raise if any row breaks a constraint of ``table``; else return the number of rows.
+
+    A number too large for its column was stored as null, and is reported as missing.
+    """
+    counts = dict(count_violations(rows, table, parents).collect())
+    size = counts.pop(ALL_ROWS)
+    if violations := {label: count for label, count in sorted(counts.items()) if count}:
         raise ConstraintError(table.name, violations)
     return size
+
+
+def enforce_unique(dimensions: Mapping[Dimension, DataFrame]) -> None:
+    """Check that no key and no code occurs twice in its dimension."""
+    values = {
+        column: rows.selectExpr(f"CAST({column} AS STRING) AS value")
+        for dimension, rows in dimensions.items()
+        for column in (dimension.key, dimension.code)
+    }
+    repeats = repeated_keys(stack_labelled("name", values), ["name", "value"])
+    found = repeats.groupBy("name").count().collect()
+    if found:
+        raise ConstraintError("master data", {f"{REPEATED}:{name}": count for name, count in found})

@@ -68,9 +68,7 @@ def crowded_periods(
     )
 
 
-def best_cover(
-    points: DataFrame, intervals: DataFrame, by: str, list_size: int = 64
-) -> DataFrame:
+def best_cover(points: DataFrame, intervals: DataFrame, by: str, list_size: int = 64) -> DataFrame:
     """Give each ``point`` the largest ``cover`` value among its group's intervals that hold it.
 
     It is null if none does. A group with up to ``list_size`` intervals is searched as a list.
@@ -78,12 +76,15 @@ def best_cover(
     intervals.
     """
     intervals = intervals.where("end > start")
-    large = materialize(intervals.groupBy(by).count().where(f"count > {list_size}").select(by))
+    # Matching on a wrapped key frees Spark to split a large group, whatever step comes next.
+    group = F.struct(by)
+    sizes = intervals.groupBy(by).count()
+    large = materialize(sizes.where(f"count > {list_size}").select(group.alias("_group")))
     if large.isEmpty():
         return _cover_from_lists(points, intervals, by)
 
-    def part(how: str) -> tuple[DataFrame, DataFrame]:
-        return points.join(large, by, how), intervals.join(large, by, how)
+    def part(how: str) -> list[DataFrame]:
+        return [rows.join(large, group == F.col("_group"), how) for rows in (points, intervals)]
 
     return _cover_from_lists(*part("left_anti"), by).unionByName(
         _cover_from_blocks(*part("left_semi"), by)

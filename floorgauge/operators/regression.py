@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorgauge.sources.scratch import materialize
+from floorgauge.sources.scratch import checkpoint, materialize
 
 # Up to this many combinations of the small factors are broadcast: some tens of megabytes.
 _BROADCAST_ROWS = 500_000
@@ -77,7 +77,7 @@ def backfit(
             for factor in small:
                 others = [other for other in small if other != factor]
                 effects = effects.withColumn(f"{factor}_effect", updated(factor, "rest", others))
-            return effects.drop("weight", "rest")
+            return checkpoint(effects.drop("weight", "rest"))
 
         small_effects = [f"{factor}_effect" for factor in small]
         fitted = fit_large(cells.withColumns({name: F.lit(0.0) for name in small_effects}))
@@ -86,4 +86,4 @@ def backfit(
         fitted = materialize(fitted)
     finally:
         cells.unpersist()
-    return AdditiveFit(mean, joined(fitted.drop(*small_effects), materialize(fit_small(fitted))))
+    return AdditiveFit(mean, joined(fitted.drop(*small_effects), fit_small(fitted)))

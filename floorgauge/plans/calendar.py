@@ -59,7 +59,7 @@ def calendar_days(period: DataFrame) -> DataFrame:
 
 def extend_calendar(draft: Draft, period: DataFrame) -> None:
     """Add the days that the stored calendar lacks. Stored days keep any holiday set by hand."""
-    draft.append(DIM_DATE, calendar_days(period).join(draft.read(DIM_DATE), "date_key", "anti"))
+    draft.append_new(DIM_DATE, calendar_days(period))
 
 
 def dim_date_build(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorgauge.operators.combine import run_together, stack_labelled
-from floorgauge.operators.constraints import ConstraintError, enforce, repeated_keys
+from floorgauge.operators.constraints import (
+    REPEATED,
+    ConstraintError,
+    enforce,
+    enforce_unique,
+    repeated_keys,
+)
 from floorgauge.operators.ranking import number_rows
 from floorgauge.plans.calendar import extend_calendar, logged_period
 from floorgauge.plans.facts import downtime_rows, oee_rows, scrap_rows
@@ -23,7 +29,7 @@ from floorgauge.sources.model import (
     OEE_GRAIN,
     SHIFT_OEE,
 )
-from floorgauge.sources.schema import Table
+from floorgauge.sources.schema import Dimension, Table
 from floorgauge.sources.scratch import materialize
 from floorgauge.sources.tables import Source, Tables, open_tables, stored_tables
 from floorgauge.sources.warehouse import Draft, Snapshot, Warehouse
@@ -53,11 +59,15 @@ def refresh_facts(
     event_rows = {FACT_DOWNTIME: downtime_rows, FACT_SCRAP: scrap_rows}
     parents = [table for table in MASTER_DATA if any(table in fact.parents for fact in facts)]
     with warehouse.update() as draft:
-        first = [partial(draft.replace, table, tables[table]) for table in parents]
-        first.append(partial(extend_calendar, draft, logged_period(tables)))
+        jobs = [partial(_merge_dimension, draft, table, tables[table]) for table in parents]
+        run_together(spark, [*jobs, partial(extend_calendar, draft, logged_period(tables))])
+        dimensions = {table: draft.read(table) for table in parents}
+        tables = tables.with_views(dimensions)
+
+        jobs = [partial(enforce_unique, dimensions)]
         if FACT_OEE in facts:
-            first.append(partial(upsert_oee, draft, oee_rows(tables), loaded_at, strict))
-        run_together(spark, first)
+            jobs.append(lambda: upsert_oee(draft, oee_rows(tables), loaded_at, strict))
+        run_together(spark, jobs)
 
         events = [fact for fact in facts if fact in EVENT_FACTS]
         run_together(spark, [partial(draft.replace, f, event_rows[f](tables)) for f in events])
@@ -69,6 +79,12 @@ def refresh_facts(
     return row_counts
 
 
+def _merge_dimension(draft: Draft, dimension: Dimension, rows: DataFrame) -> None:
+    """Stored members stay even if the source lacks them, as older facts may point to them."""
+    others = draft.read(dimension).join(rows, [dimension.key, dimension.code], "left_anti")
+    draft.replace(dimension, dimension.conform(rows).unionByName(others))
+
+
 def upsert_oee(
     draft: Draft, rows: DataFrame, loaded_at: datetime | None = None, strict: bool = False
 ) -> None:
@@ -82,7 +98,7 @@ def upsert_oee(
     incoming, size = number_rows(SHIFT_OEE.conform(rows), "fact_id", after=last_id)
     repeated = materialize(repeated_keys(incoming, OEE_GRAIN))
     if strict and (grains := repeated.count()):
-        raise ConstraintError(FACT_OEE.name, {"repeated:grain": grains})
+        raise ConstraintError(FACT_OEE.name, {f"{REPEATED}:grain": grains})
 
     months = draft.partitions_for(FACT_OEE, incoming)
     accepted = incoming.join(repeated, OEE_GRAIN, "left_anti").withColumn(

@@ -22,11 +22,7 @@ def logs_since(tables: Tables, moment: datetime) -> Tables:
     return tables.map_logs(lambda rows: rows.where(~_stored_before(moment)))
 
 
-def only_shifts(tables: Tables, shifts: DataFrame) -> Tables:
-    """Only the log rows whose ``shift_log_id`` is in ``shifts``."""
-    return tables.map_logs(lambda rows: rows.join(shifts, "shift_log_id", "left_semi"))
-
-
 def without_shifts(tables: Tables, shifts: DataFrame) -> Tables:
-    """Only the log rows whose ``shift_log_id`` is not in ``shifts``."""
-    return tables.map_logs(lambda rows: rows.join(shifts, "shift_log_id", "left_anti"))
+    """The logs without the listed shifts, whose children then reach no fact either."""
+    listed = shifts.select("shift_log_id").distinct()
+    return tables.with_views({SHIFT_LOG: tables[SHIFT_LOG].join(listed, "shift_log_id", "anti")})

@@ -131,5 +131,4 @@ def review_log_entries(inbox: DataFrame) -> DataFrame:
 
 def quarantine(draft: Draft, table: Table, entries: DataFrame) -> None:
     """Add the entries that have ``reasons`` to a quarantine, unless they are already there."""
-    rejected = entries.where("size(reasons) > 0")
-    draft.append(table, rejected.join(draft.read(table), "entry_id", "left_anti"))
+    draft.append_new(table, entries.where("size(reasons) > 0"))

@@ -1,16 +1,18 @@
 """Keeping stored OEE rows current by recomputing only the shifts that new log rows touch."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from floorgauge.operators.combine import stack
 from floorgauge.plans.facts import oee_rows
-from floorgauge.plans.history import only_shifts
-from floorgauge.sources.model import LOGS, SHIFT_OEE
+from floorgauge.sources.model import LOGS, SHIFT_LOG, SHIFT_OEE
 from floorgauge.sources.scratch import materialize
 from floorgauge.sources.tables import Tables
 from floorgauge.sources.warehouse import Draft
 
 _ROW_KEY = ["shift_log_id", "product_key"]
+# Up to this many shift ids are broadcast, which takes about 100 MB.
+_BROADCAST_SHIFTS = 4_000_000
 
 
 def touched_shifts(arrivals: Tables) -> DataFrame:
@@ -18,12 +20,27 @@ def touched_shifts(arrivals: Tables) -> DataFrame:
     return materialize(stack(arrivals[log].select("shift_log_id") for log in LOGS).distinct())
 
 
+def oee_rows_of(tables: Tables, shifts: DataFrame) -> DataFrame:
+    """The OEE rows of just the listed shifts.
+
+    A short list filters every log as it is read. A longer one is joined to the shift log alone,
+    because the other logs are far cheaper to shuffle once they have been summed per shift.
+    """
+
+    def among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+        return rows.join(ids, "shift_log_id", "left_semi")
+
+    if shifts.count() <= _BROADCAST_SHIFTS:
+        return oee_rows(tables.map_logs(lambda rows: among(rows, F.broadcast(shifts))))
+    return oee_rows(tables.with_views({SHIFT_LOG: among(tables[SHIFT_LOG], shifts)}))
+
+
 def refresh_shifts(draft: Draft, tables: Tables, touched: DataFrame) -> DataFrame:
     """Recompute the ``touched`` shifts from the full logs and merge what differs into the store.
 
     Returns the rows that were added or restated, with their ``previous_oee_pct``.
     """
-    fresh = SHIFT_OEE.conform(oee_rows(only_shifts(tables, touched)))
+    fresh = SHIFT_OEE.conform(oee_rows_of(tables, touched))
     whole_row = f"struct({', '.join(SHIFT_OEE.columns)})"
     stored = (
         draft.read(SHIFT_OEE, draft.partitions_for(SHIFT_OEE, touched))

@@ -105,7 +105,7 @@ class InboxLoad:
         )
         with self._warehouse.update(base=self._version) as draft:
             jobs = [partial(self._append, draft, route, entries) for route in LOG_ROUTES]
-            jobs.append(partial(draft.append, RECEIPTS, receipts))
+            jobs.append(partial(draft.append, RECEIPTS, receipts, regroup=True))
             if draft.marks.get(_ATTEMPTS) != self.attempt:
                 jobs.append(partial(quarantine, draft, LOG_QUARANTINE, self.entries))
             run_together(draft.spark, jobs)
@@ -119,7 +119,8 @@ class InboxLoad:
             log.key: F.col("new_id"),
             "created_at": F.lit(self._loaded_at),
         }
-        draft.append(log, entries.where(route.selects).withColumns(route.values() | assigned))
+        rows = entries.where(route.selects).withColumns(route.values() | assigned)
+        draft.append(log, rows, regroup=True)
         draft.note_highest_key(log, self._highest_ids[log])
 
 

@@ -1,7 +1,6 @@
 """The numbers behind a dashboard with plant, month and machine slicers."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +12,16 @@ from floorgauge.plans.facts import open_star
 from floorgauge.plans.lookups import with_code
 from floorgauge.reports.causes import scrapped_pieces, unplanned_minutes
 from floorgauge.reports.means import means, merged_totals, totals
+from floorgauge.reports.slices import open_slice
 from floorgauge.sources.model import (
     DIM_DOWNTIME_REASON,
     DIM_MACHINE,
     DIM_SCRAP_REASON,
     FACT_OEE,
-    FACTS,
     MACHINE_TIERS,
 )
 from floorgauge.sources.schema import Table, unchecked
-from floorgauge.sources.tables import Source, Tables
+from floorgauge.sources.tables import Source, open_tables
 from floorgauge.sources.warehouse import Warehouse
 
 DASHBOARD_FIGURES = Table(
@@ -39,38 +38,6 @@ DASHBOARD_FIGURES = Table(
 )
 
 
-def slice_star(
-    star: Tables,
-    plants: Sequence[str] | None = None,
-    months: Sequence[int] | None = None,
-    machines: Sequence[str] | DataFrame | None = None,
-) -> Tables:
-    """Apply one selection to all three facts. The result can be the source of any report on them.
-
-    A slicer left at None keeps everything. Months are yyyymm numbers. Machines are codes, in a
-    list or, if there are many, in the ``machine_code`` column of a DataFrame.
-    """
-    chosen = star[DIM_MACHINE]
-    if plants is not None:
-        chosen = chosen.where(F.col("plant_name").isin(list(plants)))
-    if isinstance(machines, DataFrame):
-        chosen = chosen.join(machines.select("machine_code").distinct(), "machine_code", "semi")
-    elif machines is not None:
-        chosen = chosen.where(F.col("machine_code").isin(list(machines)))
-
-    def sliced(fact: Table) -> DataFrame:
-        rows = star[fact]
-        if months is not None:
-            # Ranges on the stored column let Parquet skip the other months unread.
-            ranges = (f"date_key BETWEEN {month:d}01 AND {month:d}31" for month in months)
-            rows = rows.where(" OR ".join(ranges) or "false")
-        if plants is not None or machines is not None:
-            rows = rows.join(chosen.select("machine_key"), "machine_key", "left_semi")
-        return rows
-
-    return star.with_views({fact: partial(sliced, fact) for fact in FACTS})
-
-
 def dashboard_visuals(
     spark: SparkSession,
     source: Source,
@@ -79,7 +46,7 @@ def dashboard_visuals(
     machines: Sequence[str] | DataFrame | None = None,
 ) -> DataFrame:
     """Every visual's labels and values under one selection, with one pass over each fact."""
-    star = slice_star(open_star(spark, source), plants, months, machines)
+    star = open_slice(spark, source, plants, months, machines)
 
     cells = star[FACT_OEE].groupBy("machine_key", key_to_month().alias("month_key")).agg(*totals())
     feeds = [f"'card', '{ratio}', {ratio}_sum" for ratio in RATIOS]
@@ -110,9 +77,9 @@ def dashboard_slice(
     machines: Sequence[str] | None = None,
 ) -> DataFrame:
     """The dashboard for a review: of ``machines``, or else of all that were ever rated "watch"."""
-    star = open_star(spark, source)
-    reviewed = star[MACHINE_TIERS].where("tier = 'watch'") if machines is None else machines
-    return dashboard_visuals(spark, star, plants, months, reviewed)
+    tables = open_tables(spark, source)
+    reviewed = tables[MACHINE_TIERS].where("tier = 'watch'") if machines is None else machines
+    return dashboard_visuals(spark, tables, plants, months, reviewed)
 
 
 def dashboard_refresh(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -105,6 +105,12 @@ class Draft(Snapshot):
         """Add rows to a table, and return them as stored."""
         return self._write(table, rows, self._folders(table), regroup)
 
+    def append_new(self, table: Table, rows: DataFrame) -> None:
+        """Add those rows whose key the table does not hold yet."""
+        partitions = self.partitions_for(table, rows) if table.partition else None
+        new = rows.join(self.read(table, partitions), table.key, "left_anti")
+        self.append(table, new, regroup=True)
+
     def replace(
         self,
         table: Table,

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current as log files arrive.
 
 Hand-kept entries can come in months late, and none may be dropped. So the jobs do not expire rows
-by a watermark: what they must remember lies in warehouse tables, and each batch corrects what
-earlier ones concluded.
+by a watermark, and each batch corrects what earlier ones concluded. Whatever they must remember
+per log row or shift lies in warehouse tables, not in executor memory.
 """

@@ -14,20 +14,17 @@ from floorgauge.sources.warehouse import Draft, Snapshot
 from floorgauge.streaming.runner import StreamJob
 
 ACCEPTED_ENTRIES = Table("accepted_entries", LOG_INBOX.fields, partition=id_block("entry_id"))
+QUARANTINED_ENTRIES = Table("quarantined_entries", LOG_QUARANTINE.fields)
 
 
 def _sort_entries(draft: Draft, batch: DataFrame, _static: Tables) -> None:
     """Copies get the same verdict, so each output only has to be searched for its own entries."""
     entries = materialize(review_log_entries(batch))
-    valid = entries.where("size(reasons) = 0")
-    seen = draft.read(ACCEPTED_ENTRIES, draft.partitions_for(ACCEPTED_ENTRIES, valid))
-    run_together(
-        draft.spark,
-        [
-            partial(draft.append, ACCEPTED_ENTRIES, valid.join(seen, "entry_id", "left_anti")),
-            partial(quarantine, draft, LOG_QUARANTINE, entries),
-        ],
-    )
+    jobs = [
+        partial(draft.append_new, ACCEPTED_ENTRIES, entries.where("size(reasons) = 0")),
+        partial(quarantine, draft, QUARANTINED_ENTRIES, entries),
+    ]
+    run_together(draft.spark, jobs)
 
 
 INBOX_VALIDATION = StreamJob(
@@ -42,7 +39,7 @@ def entry_destinations(stored: Snapshot) -> DataFrame:
             stored.read(ACCEPTED_ENTRIES).selectExpr(
                 "entry_id", "log_name", "0 AS violations", "'accepted' AS destination"
             ),
-            stored.read(LOG_QUARANTINE).selectExpr(
+            stored.read(QUARANTINED_ENTRIES).selectExpr(
                 "entry_id", "log_name", "size(reasons) AS violations", "'quarantine' AS destination"
             ),
         ]

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from floorgauge.operators.combine import stack_labelled
-from floorgauge.plans.facts import oee_rows
-from floorgauge.plans.history import only_shifts
+from floorgauge.plans.incremental import oee_rows_of
 from floorgauge.sources.model import BY_SHIFT, LOGS, SHIFT_OEE
 from floorgauge.sources.schema import Table, unchecked
 from floorgauge.sources.scratch import materialize
@@ -49,8 +48,8 @@ def _upsert_touched_shifts(draft: Draft, batch: DataFrame, static: Tables) -> No
         kept = [name for name in log.columns if name in JOURNAL.columns]
         return journal.where(f"log_name = '{log.name}'").selectExpr(*kept)
 
-    logs = only_shifts(static.with_views({log: rows_of(log) for log in LOGS}), touched)
-    draft.replace_matching(SHIFT_OEE, touched, oee_rows(logs))
+    logs = static.with_views({log: rows_of(log) for log in LOGS})
+    draft.replace_matching(SHIFT_OEE, touched, oee_rows_of(logs, touched))
 
 
 OEE_UPSERT = StreamJob("oee_upsert", LOGS, _log_rows, _upsert_touched_shifts)

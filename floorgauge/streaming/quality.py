@@ -1,13 +1,15 @@
 """Live views of quality counts: hours with too much scrap, and runs that nobody inspected."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorgauge.functions.times import DAY, HOUR
-from floorgauge.operators.combine import stack
+from floorgauge.functions.times import DAY
+from floorgauge.operators.combine import run_together, stack
 from floorgauge.plans.summaries import SHIFT_PRODUCT
 from floorgauge.sources.model import BY_SHIFT, PRODUCTION_LOG, QUALITY_LOG
-from floorgauge.sources.schema import Field, Table, time_block, unchecked
+from floorgauge.sources.schema import Table, time_block, unchecked
 from floorgauge.sources.scratch import materialize
 from floorgauge.sources.tables import Source, Tables
 from floorgauge.sources.warehouse import Draft
@@ -20,23 +22,18 @@ ALERT_MIN_PIECES = 200
 # A count covers a run if the two were stored at most this far apart.
 INSPECTION_WINDOW = DAY
 
-HOURLY_SCRAP = Table(
-    "hourly_scrap",
+SCRAP_ALERTS = Table(
+    "scrap_alerts",
     unchecked(
         product_code="string",
         hour_start="timestamp",
         inspected_pieces="bigint",
         scrap_pieces="bigint",
+        scrap_rate="double",
     ),
     partition=time_block("hour_start"),
 )
 
-SCRAP_ALERTS = Table(
-    "scrap_alerts",
-    (*HOURLY_SCRAP.fields, Field("scrap_rate", "double")),
-    partition=HOURLY_SCRAP.partition,
-)
-
 # The first and last count of a shift and product within each slot of one INSPECTION_WINDOW.
 INSPECTION_TIMES = Table(
     "inspection_times",
@@ -57,38 +54,31 @@ UNINSPECTED_RUNS = Table(
     partition=BY_SHIFT,
 )
 
+_SLOT_KEY = [*SHIFT_PRODUCT, "slot"]
+_SLOT = f"unix_micros(created_at) - pmod(unix_micros(created_at), {INSPECTION_WINDOW})"
 
-def _period_start(length: int) -> str:
-    return f"unix_micros(created_at) - pmod(unix_micros(created_at), {length})"
 
-
-def _hourly_counts(tables: Tables) -> DataFrame:
+def _hourly_totals(tables: Tables) -> DataFrame:
+    """Spark's state holds one row per product and hour, however many machines report."""
     return (
         tables[QUALITY_LOG]
-        .dropna(subset="created_at")
+        .groupBy("product_code", F.window("created_at", "1 hour"))
+        .agg(F.sum("good_pieces").alias("good"), F.sum("scrap_pieces").alias("scrap_pieces"))
         .selectExpr(
             "product_code",
-            f"timestamp_micros({_period_start(HOUR)}) AS hour_start",
-            "CAST(good_pieces AS BIGINT) + scrap_pieces AS inspected_pieces",
+            "window.start AS hour_start",
+            "good + scrap_pieces AS inspected_pieces",
             "scrap_pieces",
+            "try_divide(scrap_pieces, good + scrap_pieces) AS scrap_rate",
         )
     )
 
 
-def _update_alerts(draft: Draft, counts: DataFrame, _static: Tables) -> None:
-    """Judge the touched hours anew: a late count can raise an alert, or withdraw one."""
-    partitions = draft.partitions_for(HOURLY_SCRAP, counts)
-    totals = (
-        stack([draft.read(HOURLY_SCRAP, partitions), counts])
-        .groupBy("product_code", "hour_start")
-        .agg(*(F.sum(name).alias(name) for name in ("inspected_pieces", "scrap_pieces")))
-    )
-    alerts = (
-        draft.replace(HOURLY_SCRAP, totals, partitions)
-        .withColumn("scrap_rate", F.try_divide("scrap_pieces", "inspected_pieces"))
-        .where(f"inspected_pieces >= {ALERT_MIN_PIECES} AND scrap_rate > {ALERT_RATE}")
-    )
-    draft.replace(SCRAP_ALERTS, alerts, partitions)
+def _update_alerts(draft: Draft, hours: DataFrame, _static: Tables) -> None:
+    """Judge the changed hours anew: a late count can raise an alert, or withdraw one."""
+    hours = materialize(hours)
+    alerts = hours.where(f"inspected_pieces >= {ALERT_MIN_PIECES} AND scrap_rate > {ALERT_RATE}")
+    draft.replace_matching(SCRAP_ALERTS, hours.select("product_code", "hour_start"), alerts)
 
 
 def _runs_and_counts(tables: Tables) -> DataFrame:
@@ -96,38 +86,45 @@ def _runs_and_counts(tables: Tables) -> DataFrame:
     return UNINSPECTED_RUNS.conform(entries).dropna(subset="created_at")
 
 
+def _merge_slots(times: DataFrame) -> DataFrame:
+    return times.groupBy(*_SLOT_KEY).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+
 def _update_uninspected(draft: Draft, batch: DataFrame, _static: Tables) -> None:
     """A run is listed from its arrival until a count that covers it arrives, however late."""
-    slot = [*SHIFT_PRODUCT, "slot"]
-    batch = materialize(batch)
     counts = batch.where("production_log_id IS NULL").selectExpr(
         *SHIFT_PRODUCT,
-        f"{_period_start(INSPECTION_WINDOW)} AS slot",
+        f"{_SLOT} AS slot",
         "unix_micros(created_at) AS first",
         "unix_micros(created_at) AS last",
     )
-    known = draft.partitions_for(INSPECTION_TIMES, batch)
-    times = stack([draft.read(INSPECTION_TIMES, known), counts]).groupBy(*slot)
-    times = times.agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    times = draft.replace(INSPECTION_TIMES, times, known)
+    touched, _ = run_together(
+        draft.spark,
+        [
+            partial(materialize, batch.select("shift_log_id").distinct()),
+            partial(draft.append, INSPECTION_TIMES, _merge_slots(counts), regroup=True),
+        ],
+    )
+    times = draft.read(INSPECTION_TIMES, draft.partitions_for(INSPECTION_TIMES, touched))
 
     # A slot is no longer than the window, so its counts cover one unbroken stretch, which can
     # reach only into the slots on either side. A run thus meets three stretches at most.
-    stretches = times.selectExpr(
+    stretches = _merge_slots(times.join(touched, "shift_log_id", "left_semi")).selectExpr(
         *SHIFT_PRODUCT,
-        f"explode(array(slot - {INSPECTION_WINDOW}, slot, slot + {INSPECTION_WINDOW})) AS slot",
+        f"stack(3, slot - {INSPECTION_WINDOW}, slot, slot + {INSPECTION_WINDOW}) AS slot",
         f"timestamp_micros(first - {INSPECTION_WINDOW}) AS covered_from",
         f"timestamp_micros(last + {INSPECTION_WINDOW}) AS covered_until",
     )
-    listed = draft.partitions_for(UNINSPECTED_RUNS, batch)
+    listed = draft.partitions_for(UNINSPECTED_RUNS, touched)
     runs = stack([draft.read(UNINSPECTED_RUNS, listed), batch.dropna(subset="production_log_id")])
-    runs = runs.withColumn("slot", F.expr(_period_start(INSPECTION_WINDOW)))
-    covered = [runs[name] == stretches[name] for name in slot]
+    runs = runs.withColumn("slot", F.expr(_SLOT))
+    covered = [runs[name] == stretches[name] for name in _SLOT_KEY]
     covered.append(F.expr("created_at BETWEEN covered_from AND covered_until"))
-    draft.replace(UNINSPECTED_RUNS, runs.join(stretches, covered, "left_anti"), listed)
+    uncovered = runs.join(stretches, covered, "left_anti")
+    draft.replace(UNINSPECTED_RUNS, uncovered, listed, regroup=True)
 
 
-SCRAP_WATCH = StreamJob("scrap_watch", (QUALITY_LOG,), _hourly_counts, _update_alerts)
+SCRAP_WATCH = StreamJob("scrap_watch", (QUALITY_LOG,), _hourly_totals, _update_alerts, "update")
 INSPECTION_WATCH = StreamJob(
     "inspection_watch", (PRODUCTION_LOG, QUALITY_LOG), _runs_and_counts, _update_uninspected
 )

@@ -82,14 +82,14 @@ def _extend_series(draft: Draft, stops: DataFrame, static: Tables) -> None:
     if earliest is None:
         return
     partitions = {block for block in draft.partitions(STOP_SERIES) if block >= earliest}
+    in_reach = stack([draft.read(STOP_SERIES, partitions), added])
     pieces = (
-        stack([draft.read(STOP_SERIES, partitions), added])
-        .groupBy(*_SERIES_KEY, F.unix_micros("first_start").alias("start"))
+        in_reach.groupBy(*_SERIES_KEY, F.unix_micros("first_start").alias("start"))
         .agg(F.max("last_start").alias("last_start"), F.sum("stops").alias("stops"))
         .withColumn("end", F.unix_micros("last_start") + SERIES_GAP)
     )
     series = (
-        chain_overlaps(pieces, _SERIES_KEY, "end")
+        chain_overlaps(pieces, _SERIES_KEY, "end", sized_like=in_reach)
         .groupBy(*_SERIES_KEY, F.timestamp_micros("chain_start").alias("first_start"))
         .agg(F.max("last_start").alias("last_start"), F.sum("stops").alias("stops"))
     )

@@ -4,14 +4,20 @@ import shutil
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from floorgauge.operators.constraints import ConstraintError, enforce
 from floorgauge.plans.etl import OEE_REJECTS, control_totals, refresh_facts
 from floorgauge.plans.facts import oee_rows, oee_transform
 from floorgauge.plans.history import logs_before, logs_since
 from floorgauge.plans.incremental import refresh_shifts, touched_shifts
-from floorgauge.sources.model import DIM_SCRAP_REASON, FACT_OEE, FACT_SCRAP, FACTS, SHIFT_OEE
+from floorgauge.sources.model import (
+    DIM_MACHINE,
+    DIM_SCRAP_REASON,
+    FACT_OEE,
+    FACT_SCRAP,
+    FACTS,
+    SHIFT_OEE,
+)
 from floorgauge.sources.tables import open_tables
 from floorgauge.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
@@ -101,19 +107,30 @@ def test_an_oversized_duration_fails_the_load(warehouse, reload):
     assert warehouse.latest_version() == 1
 
 
-def test_a_crash_at_the_last_fact_keeps_all_three_and_needs_no_cleanup(spark, warehouse, tmp_path):
+def test_a_failure_at_the_last_fact_keeps_all_three(spark, warehouse, tmp_path):
     plant = worked_example()
     plant.stop(plant.find_shift(2), 0, 600, "JAM")
+    plant.count(plant.find_shift(2), "P2", 0, 1, "NEW")
     tables = open_tables(spark, plant.save(tmp_path))
-    unreadable = tables[DIM_SCRAP_REASON].withColumn(
-        "scrap_reason_key", F.raise_error("disk gone").cast("bigint")
+    keyless = tables[DIM_SCRAP_REASON].union(
+        spark.createDataFrame([(None, "NEW", "New", "Tool")], DIM_SCRAP_REASON.ddl)
     )
-    with pytest.raises(Exception, match="disk gone"):
-        refresh_facts(tables.with_views({DIM_SCRAP_REASON: unreadable}), warehouse)
+    with pytest.raises(ConstraintError, match="fact_scrap_event"):
+        refresh_facts(tables.with_views({DIM_SCRAP_REASON: keyless}), warehouse)
     assert_same_rows(control_totals(warehouse.snapshot()), control_totals(warehouse.snapshot(1)))
     assert refresh_facts(tables, Warehouse(spark, warehouse.root))["fact_downtime_event"] == 9
 
 
+def test_dimension_members_are_never_dropped_or_renumbered(warehouse, reload):
+    plant = worked_example()
+    del plant.rows[DIM_MACHINE][1]
+    assert reload(plant)["fact_downtime_event"] == 8
+
+    plant.rows[DIM_MACHINE][0]["machine_key"] = 2
+    with pytest.raises(ConstraintError, match="repeated:machine_key"):
+        reload(plant)
+
+
 def test_every_kind_of_constraint_is_enforced(spark, first_load):
     rows = [
         (1, 20260201, 1, 1, 1, "SHIFT_1", 5),
@@ -132,7 +149,9 @@ def test_every_kind_of_constraint_is_enforced(spark, first_load):
     }
 
 
-def test_an_incremental_refresh_ends_on_the_full_result(spark, awkward, tmp_path):
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_an_incremental_refresh_ends_on_the_full_result(spark, awkward, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr("floorgauge.plans.incremental._BROADCAST_SHIFTS", limit)
     tables, moment = open_tables(spark, awkward), utc("2026-03-29")
     touched = touched_shifts(logs_since(tables, moment))
     with Warehouse(spark, tmp_path).update() as draft:

@@ -8,13 +8,21 @@ import pytest
 from floorgauge.audits.logs import staging_verification
 from floorgauge.plans.calendar import calendar_days, fixed_period
 from floorgauge.plans.etl import full_etl
-from floorgauge.plans.facts import fact_downtime_event, fact_scrap_event, oee_transform, open_star
+from floorgauge.plans.facts import fact_downtime_event, fact_scrap_event, oee_transform
 from floorgauge.reports.causes import downtime_pareto, scrap_pareto
-from floorgauge.reports.dashboard import dashboard_visuals, slice_star
+from floorgauge.reports.dashboard import dashboard_visuals
 from floorgauge.reports.effectiveness import kpi_cards, oee_by_machine
+from floorgauge.reports.slices import open_slice
 from tests.compare import assert_same_rows
 
 
+@pytest.fixture(scope="module")
+def stored(spark, example, tmp_path_factory):
+    warehouse = tmp_path_factory.mktemp("warehouse")
+    full_etl(spark, example, warehouse)
+    return warehouse
+
+
 def test_oee_rows(spark, example):
     rows = oee_transform(spark, example).select(
         "shift_log_id",
@@ -102,12 +110,11 @@ def test_calendar_follows_iso_weeks(spark):
         ({"months": []}, 0),
     ],
 )
-def test_any_report_runs_on_a_slice(spark, example, selection, fact_rows):
-    sliced = slice_star(open_star(spark, example), **selection)
-    assert kpi_cards(spark, sliced).first().fact_rows == fact_rows
+def test_any_report_runs_on_a_slice(spark, example, stored, selection, fact_rows):
+    for source in (example, stored):
+        assert kpi_cards(spark, open_slice(spark, source, **selection)).first()[0] == fact_rows
 
 
-def test_stored_facts_report_like_derived_ones(spark, example, tmp_path):
-    full_etl(spark, example, tmp_path)
+def test_stored_facts_report_like_derived_ones(spark, example, stored):
     for report in (dashboard_visuals, oee_by_machine, downtime_pareto):
-        assert_same_rows(report(spark, tmp_path), report(spark, example))
+        assert_same_rows(report(spark, stored), report(spark, example))
