@@ -4,7 +4,8 @@ WITH required AS (
         WHEN 'downtime_events'
             THEN ['shift_entry_id', 'start_time', 'end_time', 'is_planned', 'reason_code']
         WHEN 'production_log'
-            THEN ['shift_entry_id', 'product_code', 'ideal_cycle_time_sec', 'start_time', 'end_time']
+            THEN ['shift_entry_id', 'product_code', 'ideal_cycle_time_sec',
+                  'start_time', 'end_time']
         WHEN 'quality_log' THEN ['shift_entry_id', 'product_code']
         ELSE ['log_name']
     END) AS column_name

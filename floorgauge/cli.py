@@ -66,7 +66,8 @@ def available_reports() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in (audits, reports, models):
         for module in iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+            members = inspect.getmembers(import_module(module.name), inspect.isfunction)
+            for name, function in members:
                 parameters = list(inspect.signature(function).parameters)
                 if parameters[:2] == ["spark", "source"] and "target" not in parameters:
                     found[name] = function

@@ -40,6 +40,8 @@ _SIGNALS = {
 }
 _PAIR = [DIM_MACHINE.key, DIM_PRODUCT.key]
 _MIN_PEERS = 20
+# Quartiles are taken on this grid, so a group of any size is a short table of counts.
+_GRID = 0.005
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 
@@ -63,7 +65,8 @@ def shift_anomaly_detection(
     for dimension in (DIM_MACHINE, DIM_PRODUCT):
         served = [name for name, signal in _SIGNALS.items() if signal.fallback is dimension]
         peers.append([dimension.key])
-        norms.append(with_code(_quartiles(readings, peers[-1], served, "wider", 1), star, dimension))
+        wider = _quartiles(readings, [dimension.key], served, "wider", min_size=1)
+        norms.append(with_code(wider, star, dimension))
     for keys, norm in zip(peers, run_together(spark, [partial(materialize, n) for n in norms])):
         readings = readings.join(norm, keys)
 
@@ -91,8 +94,8 @@ def _quartiles(
     """Each group's quartiles of each signal as ``<prefix>_<signal>``; null with too few values."""
 
     def quartiles(name: str) -> Column:
-        estimate = F.percentile_approx(name, [0.25, 0.5, 0.75], accuracy=1000)
-        return F.when(F.count(name) >= min_size, estimate).alias(f"{prefix}_{name}")
+        found = F.percentile(F.rint(F.col(name) / _GRID) * _GRID, [0.25, 0.5, 0.75])
+        return F.when(F.count(name) >= min_size, found).alias(f"{prefix}_{name}")
 
     return readings.groupBy(*peers).agg(*map(quartiles, signals))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorgauge.operators.ordered import accumulate, running_sum
+from floorgauge.operators.ordered import accumulate, running_sum, slices_needed
 from floorgauge.plans.lookups import with_key
 from floorgauge.sources.model import DIM_MACHINE, QUALITY_LOG, SHIFT_LOG
 from floorgauge.sources.scratch import materialize
@@ -62,17 +62,18 @@ def _chunks(tables: Tables, size: int) -> DataFrame:
         ["machine_code"],
         order,
         {"position": running_sum(F.lit(1))},
-        sized_like=tables[SHIFT_LOG],
+        slices=slices_needed(tables[SHIFT_LOG], ["machine_code"]),
     )
     shift = F.struct(*order, F.expr("scrap / pieces AS scrap_rate"))
     machine = "OVER (PARTITION BY machine_code)"
+    baseline = f"sum(scrap) {machine} / sum(pieces) {machine}"
     return (
         numbered.groupBy("machine_code", F.expr(f"(position - 1) DIV {size} AS chunk"))
         .agg(
             F.sort_array(F.collect_list(shift)).alias("shifts"),
             *(F.sum(name).alias(name) for name in ("scrap", "pieces")),
         )
-        .selectExpr(*_CHUNK, "shifts", f"sum(scrap) {machine} / sum(pieces) {machine} baseline_rate")
+        .selectExpr(*_CHUNK, "shifts", f"{baseline} AS baseline_rate")
     )
 
 

@@ -11,10 +11,10 @@ from floorgauge.sources.model import DIM_DOWNTIME_REASON, DOWNTIME_EVENTS
 from floorgauge.sources.scratch import materialize
 from floorgauge.sources.tables import Source, open_tables
 
-# A word is a run of letters, or a single character of a script that does not use spaces.
-_WORD = r"\p{IsIdeographic}|[\p{L}\p{M}&&[^\p{IsIdeographic}]]+"
-# A rule starts as if its term had been seen this often with other reasons, so rare terms count less.
-_DOUBT = 2
+# A word is a run of letters and digits, or one character of a script without spaces.
+_WORD = r"\p{IsIdeographic}|[\p{L}\p{M}\p{N}&&[^\p{IsIdeographic}]]+"
+# A term starts as if seen this often with other reasons, so that a rare one counts for less.
+_DOUBT = 5
 _COMMONEST_CODE = "min(struct(-uses, known_code)).known_code AS code"
 
 
@@ -32,7 +32,7 @@ def stop_reason_from_remarks(
     stops = tables[DOWNTIME_EVENTS].where("trim(remarks) != ''")
     earlier = F.col("start_time") < datetime.combine(cutoff, time(), timezone.utc)
 
-    # Crews repeat themselves, so each distinct remark is read and judged only once.
+    # Crews repeat themselves, so each distinct remark is read and classified only once.
     examples = materialize(
         stops.where(earlier)
         .groupBy("remarks", F.col("downtime_reason_code").alias("known_code"))
@@ -65,11 +65,16 @@ def _fingerprint() -> Column:
 
 
 def _with_terms(rows: DataFrame) -> DataFrame:
-    """One row per distinct word and pair of neighbouring words; "^" stands for the start."""
-    words = F.regexp_extract_all(fold_ascii("remarks"), F.lit(_WORD), 0)
-    pairs = "transform(words, (word, i) -> concat(coalesce(get(words, i - 1), '^'), ' ', word))"
-    term = F.expr(f"explode(array_union(words, {pairs}))")
-    return rows.withColumn("words", words).withColumn("term", term).drop("remarks", "words")
+    """One row per distinct word, pair of neighbouring words, and opening of the remark."""
+    pairs = "transform(words, (word, i) -> concat_ws(' ', get(words, i - 1), word))"
+    opening = "concat('^', substring_index(remarks, ' ', 1))"
+    terms = f"array_union(words, array_append({pairs}, {opening}))"
+    return (
+        rows.withColumn("remarks", fold_ascii("remarks"))
+        .withColumn("words", F.regexp_extract_all("remarks", F.lit(_WORD), 0))
+        .withColumn("term", F.explode(F.expr(terms)))
+        .drop("remarks", "words")
+    )
 
 
 def _learn_rules(examples: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import TypeVar
 
@@ -27,6 +28,8 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
 
     All of them finish before the first error, if any, is raised.
     """
+    # Each job gets its own copy of the caller's job group, tags and context variables.
+    inheriting = [inheritable_thread_target(spark)(job) for job in jobs]
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, job) for job in inheriting]
     return [future.result() for future in futures]

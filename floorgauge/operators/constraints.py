@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorgauge.operators.combine import stack, stack_labelled
+from floorgauge.operators.combine import stack_labelled
 from floorgauge.sources.schema import Dimension, Field, Table
 from floorgauge.sources.tables import Tables
 
@@ -104,23 +104,39 @@ def missing_parents(children: DataFrame, parents: DataFrame, key: str) -> DataFr
 
 
 def count_violations(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
-    """The ``row_count`` behind each ``label`` of a table's row and foreign key constraints.
+    """How many rows break each of a table's row and foreign key constraints, from one scan.
 
-    The label ``ALL_ROWS`` gives the size of the table.
+    The result has a ``label`` and a ``row_count``. The label ``ALL_ROWS`` gives the table's size.
     """
-    checks = [present(column.name) for column in table.fields if column.required]
-    checks += [check for column in table.fields for check in fits(column, column.name)]
+    fields = [column for column in table.fields if column.name in rows.columns]
+    checks = [present(column.name) for column in fields if column.required]
+    checks += [check for column in fields for check in fits(column, column.name)]
     checks += rules_of(table)
-    counts = ", ".join(f"'{check.label}', count_if({check.broken})" for check in checks)
-    by_row = rows.selectExpr(f"map('{ALL_ROWS}', count(*), {counts}) AS counts")
-    by_parent = (
-        missing_parents(rows, parents[parent], parent.key).selectExpr(
-            f"'{UNKNOWN_KEY}:{parent.key}' AS label", "row_count"
-        )
-        for parent in table.parents
+
+    # Short lists are looked up row by row, and a large parent only once per distinct key.
+    large = [parent for parent in table.parents if not parent.short]
+    for parent in table.parents:
+        if parent.short:
+            rows, unknown = _look_up(rows, parent, parents)
+            checks.append(unknown)
+    counts = {ALL_ROWS: "count(*)"} | {check.label: f"count_if({check.broken})" for check in checks}
+    rows = rows.groupBy(*(parent.key for parent in large)).agg(
+        *(F.expr(f"{count} AS `{label}`") for label, count in counts.items())
     )
-    found = stack([by_row.selectExpr("explode(counts) AS (label, row_count)"), *by_parent])
-    return found.groupBy("label").agg(F.sum("row_count").alias("row_count"))
+
+    amounts = {label: f"`{label}`" for label in counts}
+    for parent in large:
+        rows, unknown = _look_up(rows, parent, parents)
+        amounts[unknown.label] = f"IF({unknown.broken}, {ALL_ROWS}, 0)"
+    totals = (f"'{label}', coalesce(sum({amount}), 0)" for label, amount in amounts.items())
+    return rows.selectExpr(f"explode(map({', '.join(totals)})) AS (label, row_count)")
+
+
+def _look_up(rows: DataFrame, parent: Table, parents: Tables) -> tuple[DataFrame, Check]:
+    found = f"_in_{parent.name}"
+    keys = parents[parent].selectExpr(parent.key, f"true AS {found}")
+    unknown = Check(UNKNOWN_KEY, parent.key, f"{parent.key} IS NOT NULL AND {found} IS NULL")
+    return rows.join(keys, parent.key, "left"), unknown
 
 
 def enforce(rows: DataFrame, table: Table, parents: Tables) -> int:

@@ -1,7 +1,8 @@
 """Interval arithmetic without self-joins.
 
 An interval is a row with the long columns ``start`` and ``end``. It covers the points from
-``start`` up to, but not including, ``end``. ``row_id`` names a column that tells rows apart.
+``start`` up to, but not including, ``end``. ``row_id`` names a column that tells rows apart,
+and ``slices`` is passed on to ``accumulate``.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from floorgauge.sources.scratch import materialize
 
 
 def chain_overlaps(
-    intervals: DataFrame, by: Sequence[str], row_id: str, sized_like: DataFrame | None = None
+    intervals: DataFrame, by: Sequence[str], row_id: str, slices: int | None = None
 ) -> DataFrame:
     """Add ``chain_start``: where the row's chain of overlapping or touching intervals begins.
 
@@ -27,15 +28,17 @@ def chain_overlaps(
         ["start", row_id],
         {"_reach": max_before("end")},
         {"chain_start": running_max(F.when(opens, F.col("start")))},
-        sized_like=sized_like,
+        slices=slices,
     )
     return chained.withColumn("opens_chain", opens).drop("_reach")
 
 
-def trim_overlaps(intervals: DataFrame, by: Sequence[str], row_id: str) -> DataFrame:
+def trim_overlaps(
+    intervals: DataFrame, by: Sequence[str], row_id: str, slices: int | None = None
+) -> DataFrame:
     """Shorten or drop intervals until each point that a group covers is covered once."""
     return (
-        accumulate(intervals, by, ["start", row_id], {"_reach": max_before("end")})
+        accumulate(intervals, by, ["start", row_id], {"_reach": max_before("end")}, slices=slices)
         .withColumn("start", F.greatest("start", "_reach"))
         .where("end > start")
         .drop("_reach")
@@ -43,9 +46,9 @@ def trim_overlaps(intervals: DataFrame, by: Sequence[str], row_id: str) -> DataF
 
 
 def crowded_periods(
-    intervals: DataFrame, by: Sequence[str], at_least: int, sized_like: DataFrame | None = None
+    intervals: DataFrame, by: Sequence[str], at_least: int, slices: int | None = None
 ) -> DataFrame:
-    """The longest periods in which ``at_least`` intervals of a group overlap, with their ``peak``."""
+    """The longest periods in which ``at_least`` intervals overlap, each with its ``peak``."""
     changes = (
         intervals.selectExpr(*by, "stack(2, start, 1, end, -1) AS (instant, change)")
         .groupBy(*by, "instant")
@@ -59,7 +62,7 @@ def crowded_periods(
         ["instant"],
         {"depth": running_sum("change")},
         {"start": running_max(period_opens)},
-        sized_like=sized_like,
+        slices=slices,
     )
     return (
         swept.where(f"greatest(depth, depth - change) >= {at_least}")

@@ -61,14 +61,14 @@ def accumulate(
     by: Sequence[str],
     order: Sequence[str],
     *steps: Mapping[str, Running],
-    sized_like: DataFrame | None = None,
+    slices: int | None = None,
 ) -> DataFrame:
     """Add running aggregates per group. A step may use the columns that earlier steps added.
 
-    ``order`` is ascending and must be unique within a group. ``sized_like`` is a cheaper frame
-    whose groups are about as large; it is measured in place of ``rows``.
+    ``order`` is ascending and must be unique within a group. Measuring the groups costs a pass over
+    ``rows``; to avoid it, pass the ``slices_needed`` for a cheaper frame with groups as large.
     """
-    slices = _slices_needed(rows if sized_like is None else sized_like, by)
+    slices = slices or slices_needed(rows, by)
     if slices == 1:
         for step in steps:
             rows = rows.withColumns({name: item.over(by, order) for name, item in step.items()})
@@ -82,8 +82,8 @@ def accumulate(
     return rows.drop(_SLICE)
 
 
-def _slices_needed(rows: DataFrame, by: Sequence[str]) -> int:
-    """1 if every group is small, or no larger than what a task gets anyway."""
+def slices_needed(rows: DataFrame, by: Sequence[str]) -> int:
+    """How finely to cut ``rows``: 1 if each group is small, or no more than a task gets anyway."""
     settings = rows.sparkSession.conf
     limit = int(settings.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
     tasks = int(settings.get("spark.sql.shuffle.partitions"))

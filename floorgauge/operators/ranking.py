@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from floorgauge.operators.ordered import accumulate, running_sum
+from floorgauge.operators.ordered import accumulate, running_sum, slices_needed
 from floorgauge.sources.scratch import materialize
 
 # monotonically_increasing_id keeps a row's position in this many bits, and its partition above.
@@ -69,23 +69,18 @@ def pareto(totals: DataFrame, by: Sequence[str], amount: str, cause: str) -> Dat
     )
 
 
-def exact_median(histogram: DataFrame, by: Sequence[str], value: str, weight: str) -> DataFrame:
-    """Each group's ``median``, from one row per group and distinct value with its frequency.
+def exact_median(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Each group's ``median`` of a column without nulls. ``rows`` is read more than once.
 
     Unlike the built-in median, this never holds a group's values in one task's memory.
     """
-    histogram = materialize(histogram)
-    sizes = materialize(histogram.groupBy(*by).agg(F.sum(weight).alias("_size")))
+    sizes = materialize(rows.groupBy(*by).agg(F.count("*").alias("_size")))
+    histogram = rows.groupBy(*by, value).agg(F.count("*").alias("_times")).join(sizes, list(by))
+    counted = {"_through": running_sum("_times")}
     # A value is a middle one if neither the smaller nor the larger ones make up more than half.
     return (
-        accumulate(
-            histogram.join(sizes, list(by)),
-            by,
-            [value],
-            {"_through": running_sum(weight)},
-            sized_like=histogram,
-        )
-        .where(f"2 * _through >= _size AND 2 * (_through - {weight}) <= _size")
+        accumulate(histogram, by, [value], counted, slices=slices_needed(rows, by))
+        .where("2 * _through >= _size AND 2 * (_through - _times) <= _size")
         .groupBy(*by)
         .agg(F.avg(value).alias("median"))
     )

@@ -30,7 +30,7 @@ from floorgauge.sources.model import (
     SHIFT_OEE,
 )
 from floorgauge.sources.schema import Dimension, Table
-from floorgauge.sources.scratch import materialize
+from floorgauge.sources.scratch import materialize, scratch_scope
 from floorgauge.sources.tables import Source, Tables, open_tables, stored_tables
 from floorgauge.sources.warehouse import Draft, Snapshot, Warehouse
 
@@ -39,8 +39,12 @@ logger = logging.getLogger(__name__)
 # The rows that the latest upsert turned away because they share their grain with another.
 OEE_REJECTS = Table("fact_oee_rejects", SHIFT_OEE.fields)
 
-# What a control total adds up for each fact.
-_AMOUNTS = {FACT_OEE: "oee_pct", FACT_DOWNTIME: "downtime_duration_min", FACT_SCRAP: "scrap_pieces"}
+# What a control total adds up for each fact. The cast makes room for over 10^12 rows.
+_AMOUNTS = {
+    FACT_OEE: "CAST(oee_pct AS DECIMAL(8, 4))",
+    FACT_DOWNTIME: "downtime_duration_min",
+    FACT_SCRAP: "scrap_pieces",
+}
 
 
 def refresh_facts(
@@ -58,7 +62,7 @@ def refresh_facts(
     spark = warehouse.spark
     event_rows = {FACT_DOWNTIME: downtime_rows, FACT_SCRAP: scrap_rows}
     parents = [table for table in MASTER_DATA if any(table in fact.parents for fact in facts)]
-    with warehouse.update() as draft:
+    with scratch_scope(), warehouse.update() as draft:
         jobs = [partial(_merge_dimension, draft, table, tables[table]) for table in parents]
         run_together(spark, [*jobs, partial(extend_calendar, draft, logged_period(tables))])
         dimensions = {table: draft.read(table) for table in parents}
@@ -136,9 +140,8 @@ def control_totals(
     """Each stored fact's row count and its sum of OEE, stop minutes or scrap."""
 
     def totals(fact: Table) -> DataFrame:
-        amount = f"CAST(coalesce(sum(CAST({_AMOUNTS[fact]} AS DECIMAL(14, 4))), 0) AS DECIMAL(24, 4))"
-        rows = snapshot.read(fact).groupBy(*by)
-        return rows.agg(F.count("*").alias("row_count"), F.expr(amount).alias("amount"))
+        amount = F.expr(f"CAST(coalesce(sum({_AMOUNTS[fact]}), 0) AS DECIMAL(24, 4)) AS amount")
+        return snapshot.read(fact).groupBy(*by).agg(F.count("*").alias("row_count"), amount)
 
     return stack_labelled("fact_name", {fact.name: totals(fact) for fact in facts})
 

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floorgauge.sources.model import SHIFT_LOG
 from floorgauge.sources.tables import Tables
 
 

@@ -1,7 +1,7 @@
 -- The offset puts the new shift ids beyond any stored one.
 WITH loaded AS (
     SELECT *, parent_id + (1::HUGEINT << 64) AS shift_log_id
-    FROM ({{judged_entries}}) WHERE status = 'loaded'
+    FROM ({{entry_statuses}}) WHERE status = 'loaded'
 ),
 dim_machine AS ({{dim_machine_seed}}),
 dim_product AS ({{dim_product_seed}}),

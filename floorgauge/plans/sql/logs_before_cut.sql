@@ -1,5 +1,4 @@
--- WITH clauses that hide the log rows stored from 24 April 2026 on.
-cut AS (SELECT TIMESTAMPTZ '2026-04-24 00:00:00+00' AS moment),
+-- WITH clauses that hide the log rows not stored before the moment in the table cut.
 shift_log AS (FROM shift_log WHERE created_at < (FROM cut)),
 downtime_events AS (FROM downtime_events WHERE created_at < (FROM cut)),
 production_log AS (FROM production_log WHERE created_at < (FROM cut)),

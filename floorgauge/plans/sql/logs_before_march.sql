@@ -1,6 +1,3 @@
--- WITH clauses that hide the log rows stored from March 2026 on.
-cut AS (SELECT TIMESTAMPTZ '2026-03-01 00:00:00+00' AS moment),
-shift_log AS (FROM shift_log WHERE created_at < (FROM cut)),
-downtime_events AS (FROM downtime_events WHERE created_at < (FROM cut)),
-production_log AS (FROM production_log WHERE created_at < (FROM cut)),
-quality_log AS (FROM quality_log WHERE created_at < (FROM cut))
+-- WITH clauses for the logs as they stood at the start of March 2026.
+cut AS (SELECT TIMESTAMPTZ '2026-03-01 00:00:00+00'),
+{{logs_before_cut}}

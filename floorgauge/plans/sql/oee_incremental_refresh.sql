@@ -1,4 +1,5 @@
-WITH earlier AS (WITH {{logs_before_last_week}} SELECT * FROM ({{oee_transform}})),
+WITH cut AS (SELECT TIMESTAMPTZ '2026-04-24 00:00:00+00'),
+earlier AS (WITH {{logs_before_cut}} SELECT * FROM ({{oee_transform}})),
 changed AS (SELECT * FROM ({{oee_transform}}) EXCEPT SELECT * FROM earlier)
 SELECT changed.*,
        if(earlier.shift_log_id IS NULL, 'added', 'restated') AS change_type,

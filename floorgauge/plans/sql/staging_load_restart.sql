@@ -1,4 +1,4 @@
-WITH loaded AS (FROM ({{judged_entries}}) WHERE status = 'loaded'),
+WITH loaded AS (FROM ({{entry_statuses}}) WHERE status = 'loaded'),
 days AS (
     SELECT load_day,
            if(row_number() OVER (ORDER BY load_day) <= count(*) OVER () // 2, 1, 2) AS attempt

@@ -32,7 +32,7 @@ _IS_SHIFT = f"log_name = '{SHIFT_LOG.name}'"
 
 
 class InboxLoad:
-    """One attempt to load an inbox: every entry is judged and numbered up front, then committed.
+    """One attempt to load an inbox: every entry is checked and numbered up front, then committed.
 
     ``entries`` has each distinct entry with its ``status``: ``invalid`` if it breaks a check,
     ``no_shift`` for a child whose shift is not loaded, else ``loaded``. Entries that an earlier

@@ -10,11 +10,10 @@ from floorgauge.operators.intervals import (
     crowded_periods,
     trim_overlaps,
 )
-from floorgauge.operators.ordered import accumulate, max_before
+from floorgauge.operators.ordered import accumulate, max_before, slices_needed
 from floorgauge.plans.lookups import with_key, with_known_machine, with_machine_code
 from floorgauge.plans.summaries import classified_stops, shift_times, stop_intervals, stop_totals
-from floorgauge.sources.model import DIM_MACHINE, PRODUCTION_LOG, SHIFT_LOG
-from floorgauge.sources.scratch import materialize
+from floorgauge.sources.model import DIM_MACHINE, DOWNTIME_EVENTS, PRODUCTION_LOG, SHIFT_LOG
 from floorgauge.sources.tables import Source, Tables, open_tables
 
 _LINE = ["plant_name", "workshop_name", "line_name"]
@@ -54,7 +53,7 @@ def net_downtime(spark: SparkSession, source: Source) -> DataFrame:
         ["shift_log_id"],
         ["start", "downtime_event_id"],
         reaches,
-        sized_like=stop_intervals(tables),
+        slices=slices_needed(tables[DOWNTIME_EVENTS], ["shift_log_id"]),
     )
     # In order of their starts, each stop adds only what lies beyond the reach of earlier ones.
     totals = stop_totals(
@@ -92,13 +91,15 @@ def outage_episodes(spark: SparkSession, source: Source) -> DataFrame:
 def line_concurrent_stops(spark: SparkSession, source: Source, min_machines: int = 2) -> DataFrame:
     """Periods in which several machines of a line were down together, hinting at a shared cause."""
     tables = open_tables(spark, source)
-    stops = materialize(
-        with_known_machine(_unplanned_stops(tables), tables, *_LINE).select(
-            *_LINE, "machine_key", "start", "end", "downtime_event_id"
-        )
-    )
-    down = trim_overlaps(stops, ["machine_key"], "downtime_event_id")
-    return crowded_periods(down, _LINE, min_machines, sized_like=stops).selectExpr(
+    stops = with_known_machine(_unplanned_stops(tables), tables, *_LINE).select(
+        *_LINE, "machine_key", "start", "end", "downtime_event_id"
+    )
+    slices = slices_needed(stops, _LINE)
+    if slices == 1:
+        # Every step groups by the line and more, so one shuffle serves them all.
+        stops = stops.repartition(*_LINE)
+    down = trim_overlaps(stops, ["machine_key", *_LINE], "downtime_event_id", slices)
+    return crowded_periods(down, _LINE, min_machines, slices).selectExpr(
         *_LINE,
         "timestamp_micros(start) AS period_start",
         "timestamp_micros(end) AS period_end",

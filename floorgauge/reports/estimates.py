@@ -56,16 +56,19 @@ def approx_product_reach(spark: SparkSession, source: Source) -> DataFrame:
         f"hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {_SKETCH_BITS}) AS {name}"
         for name, column in counted.items()
     )
+    monthly = ["product_code", "month_key"]
     return (
         tables[PRODUCTION_LOG]
         .join(tables[SHIFT_LOG], "shift_log_id")
         .groupBy("product_code", month_key("shift_date").alias("month_key"))
         .agg(F.count("*").alias("runs"), *map(F.expr, sketches))
-        .groupingSets([["product_code", "month_key"], ["product_code"]], "product_code", "month_key")
+        .groupingSets([monthly, ["product_code"]], *monthly)
         .agg(
             F.sum("runs").alias("runs"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
+            *(F.hll_union_agg(name).alias(name) for name in counted),
         )
+        # Merged with itself, a sketch forgets the order of its input, and estimates are repeatable.
+        .withColumns({name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in counted})
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from floorgauge.functions.times import MINUTE, SECOND, elapsed, month_key
 from floorgauge.operators.combine import stack
-from floorgauge.operators.ordered import accumulate, max_before, running_sum
+from floorgauge.operators.ordered import accumulate, max_before, running_sum, slices_needed
 from floorgauge.operators.ranking import exact_median
 from floorgauge.plans.facts import open_star
 from floorgauge.plans.lookups import with_code, with_key, with_known_machine
@@ -120,7 +120,7 @@ def changeover_matrix(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     pair = ["from_product", "to_product"]
-    medians = exact_median(switches.groupBy(*pair, "gap_us").count(), pair, "gap_us", "count")
+    medians = exact_median(switches, pair, "gap_us")
     return (
         switches.groupBy(*pair)
         .agg(F.count("*").alias("changeovers"), F.count_distinct("machine_key").alias("machines"))
@@ -145,7 +145,7 @@ def product_running_yield(spark: SparkSession, source: Source) -> DataFrame:
         ["product_code"],
         ["shift_start_time", "quality_log_id"],
         {"running_good": running_sum("good_pieces"), "running_scrap": running_sum("scrap_pieces")},
-        sized_like=tables[QUALITY_LOG],
+        slices=slices_needed(tables[QUALITY_LOG], ["product_code"]),
     ).selectExpr(
         "quality_log_id",
         "product_code",

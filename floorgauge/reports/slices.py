@@ -63,5 +63,5 @@ def _slice_logs(tables: Tables, machines: DataFrame, months: Sequence[int] | Non
         shifts = shifts.where(month_key("shift_date").isin(list(months)))
     shifts = materialize(shifts.join(machines, "machine_code", "left_semi"))
     lowest, highest = shifts.agg(F.min("shift_log_id"), F.max("shift_log_id")).first()
-    nearby = tables.map_logs(lambda rows: rows.where(F.col("shift_log_id").between(lowest, highest)))
-    return nearby.with_views({SHIFT_LOG: shifts})
+    in_range = F.col("shift_log_id").between(lowest, highest)
+    return tables.map_logs(lambda rows: rows.where(in_range)).with_views({SHIFT_LOG: shifts})

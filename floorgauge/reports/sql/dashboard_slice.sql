@@ -8,7 +8,8 @@ ratios AS (
     SELECT unnest(['card', 'card', 'card', 'card', 'trend', 'machine']) AS visual,
            unnest(['availability', 'performance', 'quality', 'oee',
                    strftime(shift_date, '%m-%Y'), machine_code]) AS label,
-           unnest([availability_pct, performance_pct, quality_pct, oee_pct, oee_pct, oee_pct]) AS ratio
+           unnest([availability_pct, performance_pct, quality_pct, oee_pct,
+                   oee_pct, oee_pct]) AS ratio
     FROM oee
 )
 SELECT visual, label, avg(ratio) AS value FROM ratios GROUP BY ALL

@@ -6,6 +6,7 @@ WITH attributed AS (
     WHERE NOT is_planned AND seconds > 0
     ORDER BY run.start_time DESC, production_log_id
 )
-SELECT product_code, downtime_reason_code, count(*) AS stops, sum(seconds)::DECIMAL(20, 6) AS stop_sec
+SELECT product_code, downtime_reason_code, count(*) AS stops,
+       sum(seconds)::DECIMAL(20, 6) AS stop_sec
 FROM attributed
 GROUP BY ALL

@@ -1,6 +1,7 @@
 WITH edges AS (
     SELECT shift_log_id, is_planned, unnest([1, -1]) AS change,
-           unnest([greatest(start_time, shift_start_time), least(end_time, shift_end_time)]) AS instant
+           unnest([greatest(start_time, shift_start_time), least(end_time, shift_end_time)])
+               AS instant
     FROM downtime_events
     JOIN shift_log USING (shift_log_id)
     WHERE start_time < shift_end_time AND end_time > shift_start_time

@@ -11,6 +11,7 @@ causes AS (
 SELECT measure, machine_code,
        list(code ORDER BY amount DESC, code)[1] AS first_code,
        list(code ORDER BY amount DESC, code)[2] AS second_code,
-       list_sum(list(amount ORDER BY amount DESC)[1:2])::DOUBLE / nullif(sum(amount), 0) AS top_share
+       list_sum(list(amount ORDER BY amount DESC)[1:2])::DOUBLE / nullif(sum(amount), 0)
+           AS top_share
 FROM causes
 GROUP BY ALL

@@ -17,25 +17,24 @@ from floorgauge.sources.tables import Source
 def oee_monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly mean OEE overall and per machine, shift and product, against each's first month."""
     star = open_star(spark, source)
-    cells = (
-        star[FACT_OEE]
-        .groupBy("machine_key", "product_key", "shift_type", key_to_month().alias("month_key"))
-        .agg(*totals())
-    )
-    scopes = """stack(4,
-        'all', 'all',
-        'machine', machine_code,
-        'shift', shift_type,
-        'product', product_code) AS (scope, member)"""
+    members = ["machine_key", "product_key", "shift_type"]
+    sets = [["month_key"], *([member, "month_key"] for member in members)]
+    scope = """
+        CASE WHEN machine_key IS NOT NULL THEN 'machine'
+             WHEN product_key IS NOT NULL THEN 'product'
+             WHEN shift_type IS NOT NULL THEN 'shift'
+             ELSE 'all' END"""
     in_time_order = Window.partitionBy("scope", "member").orderBy("month_key")
     return (
-        with_code(with_code(cells, star, DIM_PRODUCT), star, DIM_MACHINE)
-        .selectExpr("*", scopes)
-        .groupBy("scope", "member", "month_key")
-        .agg(*merged_totals())
+        star[FACT_OEE]
+        .withColumn("month_key", key_to_month())
+        .groupingSets(sets, *members, "month_key")
+        .agg(*totals())
+        .join(star[DIM_PRODUCT], "product_key", "left")
+        .join(star[DIM_MACHINE], "machine_key", "left")
         .select(
-            "scope",
-            "member",
+            F.expr(f"{scope} AS scope"),
+            F.expr("coalesce(machine_code, product_code, shift_type, 'all') AS member"),
             "month_key",
             month_label().alias("month_year"),
             "fact_rows",

@@ -17,9 +17,6 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def create(self) -> None:
-        self._fs.mkdirs(self._path)
-
     def names(self) -> list[str]:
         """The names of the files and folders directly inside."""
         if not self.exists():
@@ -48,9 +45,16 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(unfinished, target):
             raise FileExistsError(target.toString())
 
-    def new_temporary_child(self, label: str) -> str:
-        """Create a uniquely named folder inside, which is removed when the application ends."""
-        child = self._new_path(self._path, f"{label}-{uuid4().hex}")
-        self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
-        return child.toString()
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder in ``parent``. It ends with the application at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+        super().__init__(spark, self.path)
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -110,6 +110,7 @@ DIM_DATE = Dimension(
         Field("is_weekend", "boolean"),
         Field("is_holiday", "boolean", required=False),
     ),
+    short=True,
 )
 
 DIM_MACHINE = Dimension(
@@ -136,6 +137,7 @@ DIM_PRODUCT = Dimension(
         Field("default_cavities", "int", default=1),
         Field("ideal_cycle_time_sec", "decimal(8,2)"),
     ),
+    short=True,
 )
 
 DIM_DOWNTIME_REASON = Dimension(
@@ -147,6 +149,7 @@ DIM_DOWNTIME_REASON = Dimension(
         text("category", 50),
         Field("is_planned", "boolean"),
     ),
+    short=True,
 )
 
 DIM_SCRAP_REASON = Dimension(
@@ -157,6 +160,7 @@ DIM_SCRAP_REASON = Dimension(
         text("scrap_reason_name", 100),
         text("category", 50),
     ),
+    short=True,
 )
 
 MASTER_DATA = (DIM_MACHINE, DIM_PRODUCT, DIM_DOWNTIME_REASON, DIM_SCRAP_REASON)

@@ -37,6 +37,7 @@ class Table:
     ``parents`` are tables whose key this one holds in a column of the same name.
     ``partition`` is an integer SQL expression with a few thousand values at most; a warehouse
     stores the rows of each value apart, so that a change rewrites only what it touches.
+    ``short`` marks a calendar or code list, which does not grow with the number of machines.
     """
 
     name: str
@@ -44,6 +45,7 @@ class Table:
     rules: Mapping[str, str] = field(default_factory=dict, repr=False)
     parents: tuple[Table, ...] = field(default=(), repr=False)
     partition: str | None = field(default=None, repr=False)
+    short: bool = field(default=False, repr=False)
 
     @property
     def columns(self) -> list[str]:

@@ -1,15 +1,34 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floorgauge.sources.files import Folder
+from floorgauge.sources.files import TemporaryFolder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that every executor can reach and that lasts for this application."""
-    return Folder(spark, _shared_root(spark)).new_temporary_child(f"floorgauge-{label}")
+    """A new, empty folder that every executor can reach.
+
+    It lasts until the enclosing ``scratch_scope`` ends, or else the application.
+    """
+    folder = TemporaryFolder(spark, _shared_root(spark), f"floorgauge-{label}")
+    if (cleanup := _scope.get()) is not None:
+        cleanup.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block, whose DataFrames must not outlive it."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

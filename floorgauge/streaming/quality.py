@@ -75,7 +75,7 @@ def _hourly_totals(tables: Tables) -> DataFrame:
 
 
 def _update_alerts(draft: Draft, hours: DataFrame, _static: Tables) -> None:
-    """Judge the changed hours anew: a late count can raise an alert, or withdraw one."""
+    """Assess the changed hours anew: a late count can raise an alert, or withdraw one."""
     hours = materialize(hours)
     alerts = hours.where(f"inspected_pieces >= {ALERT_MIN_PIECES} AND scrap_rate > {ALERT_RATE}")
     draft.replace_matching(SCRAP_ALERTS, hours.select("product_code", "hour_start"), alerts)

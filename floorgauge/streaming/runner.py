@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from floorgauge.operators.combine import run_together
 from floorgauge.sources.schema import Table
-from floorgauge.sources.scratch import scratch_dir
+from floorgauge.sources.scratch import scratch_dir, scratch_scope
 from floorgauge.sources.tables import Source, Tables, open_tables
 from floorgauge.sources.warehouse import Draft, Snapshot, Warehouse
 
@@ -61,7 +61,7 @@ class StreamJob:
             # Spark's own state moves on only when the batch is read.
             batch.write.format("noop").mode("append").save()
             return
-        with warehouse.update() as draft:
+        with scratch_scope(), warehouse.update() as draft:
             self.apply(draft, batch, open_tables(warehouse.spark, source))
             draft.marks[self.name] = number
 
@@ -69,9 +69,10 @@ class StreamJob:
         """Stream a source's own rows into a trial warehouse, stopping and resuming every batch."""
         tables = open_tables(spark, source)
         warehouse = Warehouse(spark)
-        landing = scratch_dir(spark, "landing")
-        for _ in _deliver(tables, self.inputs, landing, batches):
-            self.start(warehouse, tables, landing).awaitTermination()
+        with scratch_scope():
+            landing = scratch_dir(spark, "landing")
+            for _ in _deliver(tables, self.inputs, landing, batches):
+                self.start(warehouse, tables, landing).awaitTermination()
         return warehouse.snapshot()
 
 

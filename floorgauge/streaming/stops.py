@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from floorgauge.functions.times import HOUR
 from floorgauge.operators.combine import stack
 from floorgauge.operators.intervals import chain_overlaps
+from floorgauge.operators.ordered import slices_needed
 from floorgauge.operators.ranking import pareto
 from floorgauge.plans.facts import downtime_rows
 from floorgauge.plans.lookups import with_code, with_machine_code
@@ -89,7 +90,7 @@ def _extend_series(draft: Draft, stops: DataFrame, static: Tables) -> None:
         .withColumn("end", F.unix_micros("last_start") + SERIES_GAP)
     )
     series = (
-        chain_overlaps(pieces, _SERIES_KEY, "end", sized_like=in_reach)
+        chain_overlaps(pieces, _SERIES_KEY, "end", slices_needed(in_reach, _SERIES_KEY))
         .groupBy(*_SERIES_KEY, F.timestamp_micros("chain_start").alias("first_start"))
         .agg(F.max("last_start").alias("last_start"), F.sum("stops").alias("stops"))
     )

@@ -204,18 +204,18 @@ def worked_example() -> Plant:
 
 # Deliberately corrupted text, made up to trip CSV handling and comparisons.
 AWKWARD_TEXTS = [
-    *(None, "", " ", "NULL", "null", "\\N", '"', '""', ",", "\\", '\\"', "#hash", "﻿mark"),
+    *(None, "", " ", "NULL", "null", "\\N", '"', '""', ",", "\\", '\\"', "#hash", "\ufeffmark"),
     *("two\nlines", "cr\rhere", "crlf\r\nhere", "\n", " padded\t", 'said "no", twice', "nul\0byte"),
-    *("café", "café", "\U0001f527 已检查", "long " * 5000),
+    *("caf\u00e9", "cafe\u0301", "\U0001f527 \u5df2\u68c0\u67e5", "long " * 5000),
 ]
 
 
 def awkward_plant(seed: int = 1) -> Plant:
-    """Random rows that keep the logs' constraints but are full of ties, extremes and stray codes."""
+    """Random rows that keep the logs' constraints but abound in ties, extremes and typos."""
     rng = random.Random(seed)
     plant = master_data()
     # The last two codes sort one way by code point and the other way in UTF-16.
-    for code in ("m1", "M3", "", "\U0001f527", "Ｍ"):
+    for code in ("m1", "M3", "", "\U0001f527", "\uff2d"):
         plant.machine(code, rng.choice("AB"), active=rng.choice([True, False, None]))
     plant.machine("never used", "C")
     plant.product("P|3", "0.01", category="Caps")
@@ -254,9 +254,10 @@ def awkward_plant(seed: int = 1) -> Plant:
     return plant
 
 
-_MACHINES = ["M1", "M1", "M1", "M1", "M2", "m1", "M3", "", "\U0001f527", "Ｍ", " M1 ", "NEW"]
+_MACHINES = ["M1", "M1", "M1", "M1", "M2", "m1", "M3", "", "\U0001f527", "\uff2d", " M1 ", "NEW"]
 _PRODUCTS = ["P1", "P1", "P1", "P2", "P2", "P|3", "p1 ", "NEW"]
 _REASONS = ["JAM", "JAM", "JAM", "FUSE", "TOOL_SWAP", "NO_RESIN", "MEAL_PAUSE", "Supply", "jam", ""]
+_DIMENSION_NAMES = ["machine", "product", "downtime_reason", "scrap_reason"]
 _DEFECTS = ["FIN", "FIN", "VOID", "SPECK", "unclassified", "fin\t", "", None]
 
 
@@ -277,7 +278,8 @@ def _add_awkward_child(rng: random.Random, plant: Plant, log: Table, shift: dict
         row["remarks"] = pick(AWKWARD_TEXTS)
     elif log is PRODUCTION_LOG:
         cycle = pick(["0.01", "12.00", "18.00", "18.00", "999999.99"])
-        row = plant.run(shift, pick(_PRODUCTS), pick([0, 1, 400, 800, INT_MAX]), cycle, pick([1, 2]))
+        strokes = pick([0, 1, 400, 800, INT_MAX])
+        row = plant.run(shift, pick(_PRODUCTS), strokes, cycle, pick([1, 2]))
         row["start_time"] += timedelta(seconds=offset)
         row["end_time"] = row["start_time"] + timedelta(seconds=pick([0, 0.000001, 1800, 14400]))
     else:
@@ -298,8 +300,9 @@ def _add_awkward_inboxes(rng: random.Random, plant: Plant) -> None:
         return mostly(rng.choice(usual), "\U0001f527" * 50, "x" * 50 + " ")
 
     def deliver(inbox: Table, **entry: object) -> None:
+        entry["received_at"] = utc("2026-05-01") + timedelta(rng.randrange(9))
         for _ in range(rng.choice([1, 1, 1, 2, 4])):
-            plant.add(inbox, **entry, received_at=utc("2026-05-01") + timedelta(entry["entry_id"] % 9))
+            plant.add(inbox, **entry)
 
     for entry_id in range(131_000, 131_400):
         day = date(2026, 4, 24) + timedelta(rng.choice([0, 6, 7, 8, 9]))
@@ -331,7 +334,7 @@ def _add_awkward_inboxes(rng: random.Random, plant: Plant) -> None:
         deliver(
             MASTER_INBOX,
             entry_id=entry_id,
-            dim_name=mostly(rng.choice(["machine", "product", "downtime_reason", "scrap_reason"]), "?"),
+            dim_name=mostly(rng.choice(_DIMENSION_NAMES), "?"),
             code=code(["M1", "P1", "JAM", "FIN", "NEW", "NEW", "new", "NEW ", ""]),
             display_name=mostly(f"offer {entry_id}", "n" * 100, "n" * 101),
             category=code(["Caps"]),

@@ -137,8 +137,9 @@ def test_every_kind_of_constraint_is_enforced(spark, first_load):
         (2, 20260401, 9, 1, 1, "SHIFT_1", 5),
         (3, 20260201, 1, None, 1, "THE LONG NIGHT", 0),
     ]
+    dimensions = open_tables(spark, first_load)
     with pytest.raises(ConstraintError) as raised:
-        enforce(spark.createDataFrame(rows, FACT_SCRAP.ddl), FACT_SCRAP, open_tables(spark, first_load))
+        enforce(spark.createDataFrame(rows, FACT_SCRAP.ddl), FACT_SCRAP, dimensions)
     assert raised.value.violations == {
         "missing:product_key": 1,
         "oversized:shift_type": 1,
@@ -150,7 +151,7 @@ def test_every_kind_of_constraint_is_enforced(spark, first_load):
 
 
 @pytest.mark.parametrize("limit", [0, 1000])
-def test_an_incremental_refresh_ends_on_the_full_result(spark, awkward, tmp_path, monkeypatch, limit):
+def test_increments_end_on_the_full_result(spark, awkward, tmp_path, monkeypatch, limit):
     monkeypatch.setattr("floorgauge.plans.incremental._BROADCAST_SHIFTS", limit)
     tables, moment = open_tables(spark, awkward), utc("2026-03-29")
     touched = touched_shifts(logs_since(tables, moment))

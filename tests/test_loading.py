@@ -31,17 +31,21 @@ from tests.plants import master_data, utc, worked_example
 
 
 def offer_shift(plant, entry_id, day="2026-03-05", shift_type="SHIFT_1"):
-    start, end = utc(f"{day} 06:00"), utc(f"{day} 14:00")
-    plant.add(LOG_INBOX, entry_id, "shift_log", None, start.date(), shift_type, "M1", None, start, end)
+    span = {"start_time": utc(f"{day} 06:00"), "end_time": utc(f"{day} 14:00")}
+    plant.add(LOG_INBOX, entry_id, "shift_log", None, utc(day).date(), shift_type, "M1", **span)
 
 
 def offer_count(plant, entry_id, shift_entry_id):
     plant.add(LOG_INBOX, entry_id, "quality_log", shift_entry_id, product_code="P1", good_pieces=5)
 
 
+def load(spark, source, target):
+    return {row.entry_id: row for row in staging_load(spark, source, target).collect()}
+
+
 def test_seeding_keeps_known_codes_and_takes_the_first_valid_offer(spark, tmp_path):
     plant = master_data()
-    offers = [(1, "M1", "renamed"), (2, "M3", None), (2, "M3", None), (4, "M3", "b"), (3, "M3", "a")]
+    offers = [(1, "M1", "new"), (2, "M3", None), (2, "M3", None), (4, "M3", "b"), (3, "M3", "a")]
     for entry_id, code, name in offers:
         plant.add(MASTER_INBOX, entry_id, "machine", code, name, line_name="L", workshop_name="W")
     plant.add(MASTER_INBOX, 5, "Machine", "M4")
@@ -75,7 +79,7 @@ def test_seeding_gives_fresh_keys_and_can_be_repeated(spark, awkward, tmp_path):
 
 
 def test_a_load_stores_what_it_reports(cramped, awkward, tmp_path):
-    outcome = {row.entry_id: row for row in staging_load(cramped, awkward, tmp_path).collect()}
+    outcome = load(cramped, awkward, tmp_path)
     given, stored = open_tables(cramped, awkward), open_tables(cramped, tmp_path)
     parents = dict(given[LOG_INBOX].select("entry_id", "shift_entry_id").collect())
     for log in LOGS:
@@ -85,7 +89,7 @@ def test_a_load_stores_what_it_reports(cramped, awkward, tmp_path):
 
         loaded = [r for r in outcome.values() if r.status == "loaded" and r.log_name == log.name]
         added = stored[log].where(f"{log.key} > {last_id}").select(log.key, "shift_log_id")
-        assert sorted(map(tuple, added.collect())) == sorted((r.new_id, r.shift_log_id) for r in loaded)
+        assert sorted(added.collect()) == sorted((row.new_id, row.shift_log_id) for row in loaded)
         assert len({row.new_id for row in loaded}) == len(loaded) > 0
         if log in CHILD_LOGS:
             assert all(row.shift_log_id == outcome[parents[row.entry_id]].new_id for row in loaded)
@@ -101,13 +105,13 @@ def test_a_later_delivery_adds_only_what_is_new(spark, tmp_path):
     offer_shift(plant, 1)
     offer_count(plant, 2, shift_entry_id=1)
     offer_count(plant, 3, shift_entry_id=4)
-    first = {row.entry_id: row for row in staging_load(spark, plant.save(tmp_path), target).collect()}
+    first = load(spark, plant.save(tmp_path), target)
     assert first[3].status == "no_shift"
 
     del plant.rows[LOG_INBOX][0]
     offer_shift(plant, 4, "2026-03-06")
     offer_count(plant, 5, shift_entry_id=1)
-    second = {row.entry_id: row for row in staging_load(spark, plant.save(tmp_path), target).collect()}
+    second = load(spark, plant.save(tmp_path), target)
     assert second[2] == first[2]
     assert second[3].shift_log_id == second[4].new_id
     assert second[5].shift_log_id == first[1].new_id
@@ -160,7 +164,7 @@ def test_voiding_cascades_and_never_frees_an_id(spark, tmp_path):
     assert staging_load(spark, plant.save(tmp_path), target).first().new_id > 9
 
 
-def test_the_nightly_job_can_be_repeated(spark, awkward, tmp_path):
+def test_the_nightly_job_can_be_repeated(spark, tmp_path):
     plant = worked_example()
     offer_shift(plant, 1)
     source, target = plant.save(tmp_path), tmp_path / "warehouse"

@@ -19,7 +19,7 @@ from floorgauge.models.tiers import machine_tier_clustering
 from floorgauge.models.weibull import failure_weibull_fit, fit_weibull
 from floorgauge.operators import regression
 from floorgauge.reports.estimates import approx_product_reach, approx_stop_quantiles
-from floorgauge.sources.model import DOWNTIME_EVENTS, QUALITY_LOG, SHIFT_LOG
+from floorgauge.sources.model import DOWNTIME_EVENTS, PRODUCTION_LOG, QUALITY_LOG, SHIFT_LOG
 from floorgauge.sources.tables import open_tables
 from tests.compare import assert_same_rows, run_sql
 from tests.plants import master_data, utc
@@ -66,8 +66,8 @@ def test_no_rows_give_no_rows(spark, empty, model):
 
 def test_stop_quantiles_are_within_their_rank_error(spark, samples):
     folder = samples / "sf0.1"
-    stops = query(folder, "SELECT *, downtime_duration_min::DOUBLE m FROM ({{named_unplanned_stops}})")
-    groups = stops.groupby(["reason_code", "month_key"]).m
+    stops = query(folder, "{{named_unplanned_stops}}").astype({"downtime_duration_min": float})
+    groups = stops.groupby(["reason_code", "month_key"]).downtime_duration_min
     estimates = approx_stop_quantiles(spark, folder).collect()
     assert len(estimates) == len(groups)
     for row in estimates:
@@ -88,6 +88,14 @@ def test_product_reach_is_close(spark, folder):
         assert ((both[f"{name}_x"] - exact).abs() <= 0.05 * exact).all()
 
 
+def test_product_reach_ignores_repeats_and_row_order(spark, samples):
+    tables = open_tables(spark, samples / "sf0.1")
+    runs = tables[PRODUCTION_LOG]
+    doubled = tables.with_views({PRODUCTION_LOG: runs.union(runs).repartition(5)})
+    once, twice = (approx_product_reach(spark, source) for source in (tables, doubled))
+    assert_same_rows(twice, once, ignoring=["runs"])
+
+
 @pytest.mark.parametrize(("source", "limit"), [("sample", 10**6), ("awkward", 0)])
 def test_adjusted_oee_matches_row_by_row_sweeps(spark, request, monkeypatch, source, limit):
     monkeypatch.setattr(regression, "_BROADCAST_ROWS", limit)
@@ -105,7 +113,8 @@ def test_adjusted_oee_matches_row_by_row_sweeps(spark, request, monkeypatch, sou
     for row in found:
         own = members[row.factor] == row.member
         adjusted = rows.oee.mean() + effects[row.factor][own].iloc[0]
-        assert list(row[2:]) == pytest.approx([own.sum(), rows.oee[own].mean(), adjusted], abs=1e-10)
+        expected = [own.sum(), rows.oee[own].mean(), adjusted]
+        assert list(row[2:]) == pytest.approx(expected, abs=1e-10)
 
 
 def weibull_by_bisection(values):
@@ -120,8 +129,8 @@ def weibull_by_bisection(values):
 
 
 def test_failure_fits_match_bisection(cramped, folder):
-    starts = query(folder, "SELECT DISTINCT machine_code, epoch_us(start_time) t FROM ({{failures}})")
-    gaps = {code: np.diff(np.sort(t)) / 3.6e9 for code, t in starts.groupby("machine_code").t}
+    starts = query(folder, "SELECT machine_code, epoch_us(start_time) t FROM ({{failures}})")
+    gaps = {code: np.diff(np.unique(t)) / 3.6e9 for code, t in starts.groupby("machine_code").t}
     expected = {code: hours for code, hours in gaps.items() if len(hours) >= 10}
     found = failure_weibull_fit(cramped, folder).collect()
     assert {row.machine_code for row in found} == set(expected) != set()
@@ -141,7 +150,7 @@ def test_weibull_fit_on_large_and_lopsided_groups(spark):
     rows = [(name, float(value)) for name, values in (groups | unfit).items() for value in values]
     found = fit_weibull(spark.createDataFrame(rows, "name string, x double"), "name", "x", 10)
     assert {row.name: list(row[1:]) for row in found.collect()} == {
-        name: pytest.approx(weibull_by_bisection(values), rel=1e-8) for name, values in groups.items()
+        name: pytest.approx(weibull_by_bisection(groups[name]), rel=1e-8) for name in groups
     }
 
 
@@ -195,7 +204,8 @@ def test_breakdown_risk_beats_each_machines_past_rate(spark, sample):
         """SELECT *, shift_log_id IN (SELECT f.shift_log_id FROM ({{failures}}) AS f) AS failed
            FROM ({{keyed_shifts}})""",
     ).set_index("shift_log_id")
-    past, future = shifts[shifts.shift_date < APRIL], shifts[shifts.shift_date >= APRIL].sort_index()
+    past = shifts[shifts.shift_date < APRIL]
+    future = shifts[shifts.shift_date >= APRIL].sort_index()
     baseline = future.machine_code.map(past.groupby("machine_code").failed.mean())
     baseline = baseline.fillna(past.failed.mean())
 
@@ -218,7 +228,7 @@ def test_breakdown_risk_ignores_shifts_that_have_not_ended(spark, awkward):
 
 
 def test_scrap_rates_beat_each_machines_past_rate(spark, sample):
-    rows = query(sample, "SELECT *, good_pieces + scrap_pieces n FROM ({{named_oee_rows}}) WHERE n > 0")
+    rows = query(sample, "{{named_oee_rows}}").eval("n = good_pieces + scrap_pieces").query("n > 0")
     past, future = rows[rows.shift_date < APRIL], rows[rows.shift_date >= APRIL]
     sums = past.groupby("machine_code")[["scrap_pieces", "n"]].sum()
     baseline = future.machine_code.map(sums.scrap_pieces / sums.n)
@@ -280,7 +290,8 @@ def test_suggested_reasons_match_a_first_word_lookup(spark, sample):
     asked = stops[~stops.training].sort_index()
     lookup = stops[stops.training].groupby("word").reason_code.agg(lambda codes: codes.mode()[0])
 
-    found = fetch(stop_reason_from_remarks(spark, sample)).set_index("downtime_event_id").sort_index()
+    found = fetch(stop_reason_from_remarks(spark, sample))
+    found = found.set_index("downtime_event_id").sort_index()
     assert found.known_code.equals(asked.reason_code)
     hits = (found.predicted_code == asked.reason_code).sum()
     assert hits >= 0.98 * (asked.word.map(lookup) == asked.reason_code).sum()
@@ -290,7 +301,8 @@ def test_suggestions_read_the_whole_remark_in_any_case(spark, tmp_path):
     plant = master_data()
     shift = plant.shift("2026-03-01", 1, "M1")
     # Remarks made up for the test.
-    for reason, remark, times in [("JAM", "rod stuck again", 9), ("NO_RESIN", "hopper dry again", 5)]:
+    lessons = [("JAM", "rod stuck again", 9), ("NO_RESIN", "hopper dry again", 5)]
+    for reason, remark, times in lessons:
         for _ in range(times):
             plant.stop(shift, 0, 60, reason, remarks=remark)
     asked = {"HOPPER": "NO_RESIN", "again " * 5000 + "hopper": "NO_RESIN", "\t": "JAM", "?!": "JAM"}

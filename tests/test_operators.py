@@ -130,8 +130,7 @@ def test_exact_median(session):
     rng = random.Random(2)
     groups = {size: [rng.randint(0, 40) for _ in range(size)] for size in (1, 2, 5, 6, 201, 400)}
     values = [(key, value) for key, group in groups.items() for value in group]
-    histogram = session.createDataFrame(values, "key int, value long").groupBy("key", "value").count()
-    found = exact_median(histogram, ["key"], "value", "count")
+    found = exact_median(session.createDataFrame(values, "key int, value long"), ["key"], "value")
     assert dict(found.collect()) == {key: median(group) for key, group in groups.items()}
 
 

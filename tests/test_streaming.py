@@ -49,7 +49,8 @@ def test_shuffled_batches_and_crashes_change_nothing(spark, awkward, tmp_path, n
         job.apply(*arguments)
         raise RuntimeError("died before publishing")
 
-    for number, doomed in enumerate([DiesAfterPublishing(**vars(job)), replace(job, apply=write_then_die)]):
+    crashes = [DiesAfterPublishing(**vars(job)), replace(job, apply=write_then_die)]
+    for number, doomed in enumerate(crashes):
         deliver(number)
         with pytest.raises(StreamingQueryException, match="died before"):
             doomed.start(warehouse, awkward, str(landing)).awaitTermination()

@@ -4,8 +4,10 @@ from pathlib import Path
 
 import pytest
 
+from floorgauge.operators.combine import run_together
+from floorgauge.sources.files import Folder
 from floorgauge.sources.schema import Table, unchecked
-from floorgauge.sources.scratch import materialize, scratch_dir
+from floorgauge.sources.scratch import materialize, scratch_dir, scratch_scope
 from floorgauge.sources.warehouse import ConcurrentUpdateError, Warehouse
 
 PLAIN = Table("plain", unchecked(id="bigint"))
@@ -88,3 +90,13 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert ids(stored) == [0, 1, 2]
     assert all(shared.removeprefix("file:") in name for name in stored.inputFiles())
     assert scratch_dir(spark, "same") != scratch_dir(spark, "same")
+
+
+def test_a_scope_removes_only_the_folders_made_inside_it(spark):
+    before = scratch_dir(spark, "kept")
+    with scratch_scope():
+        inside = run_together(spark, [lambda: scratch_dir(spark, "passing")] * 2)
+        assert all(Folder(spark, path).exists() for path in inside)
+    after = scratch_dir(spark, "kept")
+    assert not any(Folder(spark, path).exists() for path in inside)
+    assert all(Folder(spark, path).exists() for path in (before, after))
