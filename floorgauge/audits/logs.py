@@ -1,16 +1,14 @@
 """Checks of the staged logs. None needs a dimension, so they also show rows that facts drop."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorgauge.functions.times import DAY, HOUR, WEEK, elapsed, exact_seconds
-from floorgauge.operators.combine import run_together, stack, stack_labelled
+from floorgauge.operators.combine import stack, stack_labelled
+from floorgauge.operators.duplicates import later_copies
 from floorgauge.plans.summaries import SHIFT_PRODUCT, piece_totals, shift_times
 from floorgauge.sources.model import CHILD_LOGS, LOGS, PRODUCTION_LOG, QUALITY_LOG, SHIFT_LOG
 from floorgauge.sources.schema import Table
-from floorgauge.sources.scratch import materialize
 from floorgauge.sources.tables import Source, open_tables
 
 
@@ -58,26 +56,15 @@ def double_entry_audit(spark: SparkSession, source: Source) -> DataFrame:
     and the time they were stored.
     """
     tables = open_tables(spark, source)
-    repeats = run_together(spark, [partial(_repeats, tables[log], log) for log in LOGS])
-    return stack_labelled("log_name", {log.name: rows for log, rows in zip(LOGS, repeats)})
-
 
-def _repeats(rows: DataFrame, log: Table) -> DataFrame:
-    if log is SHIFT_LOG:
-        compared = ["shift_date", "shift_type", "machine_code"]
-    else:
+    def content(log: Table) -> DataFrame:
         compared = [name for name in log.columns if name not in (log.key, "created_at")]
-    # Stored, the few repeated rows can be broadcast, or the join split if one has many copies.
-    firsts = materialize(
-        rows.groupBy(*compared)
-        .agg(F.min(log.key).alias("first_id"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    return (
-        rows.join(firsts, [rows[name].eqNullSafe(firsts[name]) for name in compared])
-        .selectExpr(f"{log.key} AS row_id", "first_id")
-        .where("row_id != first_id")
-    )
+        if log is SHIFT_LOG:
+            compared = ["shift_date", "shift_type", "machine_code"]
+        return tables[log].selectExpr(f"{log.key} AS row_id", *compared)
+
+    rows = stack_labelled("log_name", {log.name: content(log) for log in LOGS})
+    return later_copies(rows, "row_id").select("log_name", "row_id", "first_id")
 
 
 def late_entry_report(spark: SparkSession, source: Source) -> DataFrame:

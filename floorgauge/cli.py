@@ -13,6 +13,7 @@ from floorgauge import audits, models, reports
 from floorgauge.plans.etl import full_etl
 from floorgauge.plans.exports import star_export
 from floorgauge.plans.imports import import_csv
+from floorgauge.plans.incremental import catch_up_oee
 from floorgauge.plans.nightly import inbox_to_kpis
 from floorgauge.plans.seeding import seed_all
 from floorgauge.plans.staging import shift_cascade_delete, staging_load
@@ -28,11 +29,12 @@ _FLAG = {"action": "store_true"}
 
 # The commands that write to a warehouse, with the options that each passes on to its job.
 _JOBS = {
-    "import-csv": (import_csv, {}),
+    "import-csv": (import_csv, {"--crlf": _FLAG}),
     "seed": (seed_all, {}),
     "load": (staging_load, {"--strict": _FLAG, "--days-per-commit": {"type": int}}),
     "void": (shift_cascade_delete, {}),
     "refresh": (full_etl, {"--strict": _FLAG}),
+    "catch-up": (catch_up_oee, {}),
     "nightly": (inbox_to_kpis, {"--event-facts": _FLAG}),
     "export": (star_export, {}),
     "dashboard": (dashboard_refresh, {}),

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from floorgauge.functions.decimals import from_units
 from floorgauge.functions.times import SECOND
 
 FACTORS = ("availability", "performance", "quality")
@@ -40,7 +41,7 @@ def basis_points(top: Sequence[str], bottom: Sequence[str]) -> Column:
 
 def as_fraction(points: str) -> Column:
     """Basis points as a decimal fraction with four places."""
-    return F.expr(f"CAST({points} * 0.0001 AS DECIMAL(6, 4))")
+    return from_units(points, "0.0001", "DECIMAL(6, 4)")
 
 
 def mean_fraction(total_points: str, rows: str) -> Column:

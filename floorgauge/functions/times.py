@@ -9,6 +9,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from floorgauge.functions.decimals import from_units
+
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
@@ -26,15 +28,15 @@ def exact_seconds(micros: str) -> Column:
     return F.expr(f"CAST(({micros}) * 0.000001 AS DECIMAL(20, 6))")
 
 
-def hundredths(micros: str, unit: int) -> Column:
-    """Microseconds in whole hundredths of a ``unit`` such as ``MINUTE``, ties away from zero."""
-    step = unit // 100
-    return F.expr(f"({micros} + IF({micros} < 0, -{step // 2}, {step // 2})) DIV {step}")
+def rounded_seconds(micros: str) -> Column:
+    """Microseconds as seconds with two decimal places, ties away from zero."""
+    return from_units(micros, "0.000001", "DECIMAL(16, 2)")
 
 
-def two_places(count: Column) -> Column:
-    """A whole number of hundredths as a decimal with two places."""
-    return count * F.expr("0.01")
+def centiminutes(micros: str) -> Column:
+    """Non-negative microseconds in whole hundredths of a minute, ties up."""
+    step = MINUTE // 100
+    return F.expr(f"({micros} + {step // 2}) DIV {step}")
 
 
 def date_key(day: str) -> Column:

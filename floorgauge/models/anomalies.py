@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorgauge.functions.ratios import WHOLE
 from floorgauge.functions.times import key_to_date
 from floorgauge.operators.combine import run_together
 from floorgauge.plans.facts import open_star
@@ -29,16 +30,13 @@ class _Signal(NamedTuple):
     min_spread: float
 
 
-# Speed covers all products of the shift and has no cap, so a count with a digit too many shows.
-_IDEAL_SEC = "sum(total_pieces * double(ideal_cycle_time_sec)) OVER (PARTITION BY shift_log_id)"
-_SPEED = f"try_divide({_IDEAL_SEC}, double(operating_time_sec))"
-_SCRAP_RATE = "try_divide(scrap_pieces, good_pieces + scrap_pieces)"
 _SIGNALS = {
-    "stops": _Signal("sqrt(1 - double(availability_pct))", DIM_MACHINE, 0.1),
-    "speed": _Signal(f"ln(0.01D + {_SPEED})", DIM_PRODUCT, 0.1),
-    "scrap": _Signal(f"sqrt({_SCRAP_RATE})", DIM_PRODUCT, 0.03),
+    "stops": _Signal("sqrt(stopped_share)", DIM_MACHINE, 0.1),
+    "speed": _Signal("ln(0.01D + speed)", DIM_MACHINE, 0.1),
+    "scrap": _Signal("sqrt(scrap_rate)", DIM_PRODUCT, 0.03),
 }
 _PAIR = [DIM_MACHINE.key, DIM_PRODUCT.key]
+_CONTEXT = ["shift_log_id", "date_key", "shift_type", "oee_pct", *_PAIR]
 _MIN_PEERS = 20
 # Quartiles are taken on this grid, so a group of any size is a short table of counts.
 _GRID = 0.005
@@ -57,8 +55,7 @@ def shift_anomaly_detection(
     """
     star = open_star(spark, source)
     values = (f"{signal.value} AS {name}" for name, signal in _SIGNALS.items())
-    context = ["shift_log_id", "date_key", "shift_type", "oee_pct"]
-    readings = materialize(star[FACT_OEE].selectExpr(*context, *_PAIR, *values))
+    readings = materialize(_measures(star[FACT_OEE]).selectExpr(*_CONTEXT, *values))
 
     peers = [_PAIR]
     norms = [_quartiles(readings, _PAIR, _SIGNALS, "own", _MIN_PEERS)]
@@ -88,13 +85,41 @@ def shift_anomaly_detection(
     )
 
 
+def _measures(fact: DataFrame) -> DataFrame:
+    """Each OEE row's stopped share and scrap rate, and its whole shift's speed.
+
+    Speed has no cap, so a count with a digit too many shows. Each product's part in it is scaled
+    by the pace it usually has in a shift of its own, so a wrong cycle standard does not.
+    """
+    rows = materialize(
+        fact.selectExpr(
+            *_CONTEXT,
+            f"1 - availability_bp / {WHOLE} AS stopped_share",
+            "try_divide(scrap_pieces, good_pieces + scrap_pieces) AS scrap_rate",
+            "try_divide(total_pieces * double(ideal_cycle_time_sec), operating_time_sec) AS pace",
+            "count(*) OVER (PARTITION BY shift_log_id) AS products",
+        )
+    )
+    usual = (
+        rows.where("products = 1 AND pace > 0")
+        .groupBy("product_key")
+        .agg(F.exp(F.median(_on_grid(F.log("pace")))).alias("usual_pace"))
+    )
+    speed = F.expr("sum(pace / coalesce(usual_pace, 1)) OVER (PARTITION BY shift_log_id)")
+    return rows.join(materialize(usual), "product_key", "left").withColumn("speed", speed)
+
+
+def _on_grid(value: Column) -> Column:
+    return F.rint(value / _GRID) * _GRID
+
+
 def _quartiles(
     readings: DataFrame, peers: Sequence[str], signals: Iterable[str], prefix: str, min_size: int
 ) -> DataFrame:
     """Each group's quartiles of each signal as ``<prefix>_<signal>``; null with too few values."""
 
     def quartiles(name: str) -> Column:
-        found = F.percentile(F.rint(F.col(name) / _GRID) * _GRID, [0.25, 0.5, 0.75])
+        found = F.percentile(_on_grid(F.col(name)), [0.25, 0.5, 0.75])
         return F.when(F.count(name) >= min_size, found).alias(f"{prefix}_{name}")
 
     return readings.groupBy(*peers).agg(*map(quartiles, signals))

@@ -29,16 +29,18 @@ def scrap_drift_cusum(
     side from 0, and a chunk is run again if the one before it ends on another score. Scores forget
     their start whenever they return to 0, so a second pass usually settles the exact result.
     """
-    scored = _chunks(open_tables(spark, source), chunk_size).withColumn("opening", F.lit(0.0))
-    outcome = F.expr(_run_chunk(allowance, limit))
-    scored = materialize(scored.withColumn("outcome", outcome))
-    while not (corrections := _wrong_openings(scored)).isEmpty():
-        scored = materialize(
-            scored.join(corrections, _CHUNK, "left")
-            .withColumn("opening", F.coalesce("handed_over", "opening"))
-            .withColumn("outcome", F.nvl2("handed_over", outcome, "outcome"))
-            .drop("handed_over")
-        )
+    chunks = materialize(_chunks(open_tables(spark, source), chunk_size))
+    baselines = chunks.groupBy("machine_code").agg(F.expr("sum(scrap) / sum(pieces) baseline_rate"))
+    chunks = chunks.join(materialize(baselines), "machine_code")
+
+    def run(opened: DataFrame) -> DataFrame:
+        outcome = f"{_run_chunk(allowance, limit)} AS outcome"
+        return opened.selectExpr(*_CHUNK, "baseline_rate", "opening", outcome)
+
+    scored = materialize(run(chunks.withColumn("opening", F.lit(0.0))))
+    while not (corrections := _corrected_openings(scored)).isEmpty():
+        settled = scored.join(corrections, _CHUNK, "left_anti")
+        scored = materialize(settled.unionByName(run(chunks.join(corrections, _CHUNK))))
     return scored.selectExpr("machine_code", "baseline_rate", "inline(outcome.alarms)").select(
         "shift_log_id", "machine_code", "scrap_rate", "baseline_rate", "score"
     )
@@ -65,15 +67,9 @@ def _chunks(tables: Tables, size: int) -> DataFrame:
         slices=slices_needed(tables[SHIFT_LOG], ["machine_code"]),
     )
     shift = F.struct(*order, F.expr("scrap / pieces AS scrap_rate"))
-    machine = "OVER (PARTITION BY machine_code)"
-    baseline = f"sum(scrap) {machine} / sum(pieces) {machine}"
-    return (
-        numbered.groupBy("machine_code", F.expr(f"(position - 1) DIV {size} AS chunk"))
-        .agg(
-            F.sort_array(F.collect_list(shift)).alias("shifts"),
-            *(F.sum(name).alias(name) for name in ("scrap", "pieces")),
-        )
-        .selectExpr(*_CHUNK, "shifts", f"{baseline} AS baseline_rate")
+    return numbered.groupBy("machine_code", F.expr(f"(position - 1) DIV {size} AS chunk")).agg(
+        F.sort_array(F.collect_list(shift)).alias("shifts"),
+        *(F.sum(name).alias(name) for name in ("scrap", "pieces")),
     )
 
 
@@ -91,8 +87,8 @@ def _run_chunk(allowance: float, limit: float) -> str:
                 struct({score} AS score, state.alarms AS alarms)))"""
 
 
-def _wrong_openings(scored: DataFrame) -> DataFrame:
-    """The chunks that did not start on the score ``handed_over`` by the chunk before."""
-    closings = scored.selectExpr("machine_code", "chunk + 1 AS chunk", "outcome.score handed_over")
-    mismatched = scored.join(closings, _CHUNK).where("handed_over != opening")
-    return mismatched.select(*_CHUNK, "handed_over")
+def _corrected_openings(scored: DataFrame) -> DataFrame:
+    """The chunks that did not start where the one before ended, with the right ``opening``."""
+    closings = scored.selectExpr("machine_code", "chunk + 1 AS chunk", "outcome.score AS closing")
+    mismatched = scored.join(closings, _CHUNK).where("closing != opening")
+    return mismatched.selectExpr(*_CHUNK, "closing AS opening")

@@ -1,12 +1,13 @@
 """The scrap rate to expect from a product on a machine and shift."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorgauge.models import DEFAULT_CUTOFF
-from floorgauge.operators.combine import stack
+from floorgauge.operators.combine import run_together, stack
 from floorgauge.operators.regression import backfit
 from floorgauge.plans.lookups import with_key
 from floorgauge.plans.summaries import SHIFT_PRODUCT, classified_stops
@@ -49,10 +50,11 @@ def scrap_rate_model(
         )
     )
     fit = backfit(cells, _FACTORS[0], _FACTORS[1:], _SWEEPS, _PRIOR_WEIGHT)
+    effects = run_together(spark, [partial(materialize, fit.effects(name)) for name in _FACTORS])
 
     later, log_rate = runs.where(F.col("shift_date") >= cutoff), F.lit(fit.mean)
-    for factor in _FACTORS:
-        later = later.join(fit.effects(factor).drop("weight", "total"), factor, "left")
+    for factor, members in zip(_FACTORS, effects):
+        later = later.join(members.drop("weight", "total"), factor, "left")
         log_rate += F.zeroifnull(f"{factor}_effect")
     predicted = F.least(F.exp(log_rate), F.lit(1.0)).alias("predicted_rate")
     return later.select(*SHIFT_PRODUCT, "inspected_pieces", "scrap_pieces", predicted)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorgauge.operators.combine import stack_labelled
+from floorgauge.operators.duplicates import repeated_keys
 from floorgauge.sources.schema import Dimension, Field, Table
 from floorgauge.sources.tables import Tables
 
@@ -92,11 +93,6 @@ def list_violations(rows: DataFrame, key: str, checks: Sequence[Check], name: st
     )
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that several rows hold, with their ``row_count``."""
-    return rows.groupBy(*key).agg(F.count("*").alias("row_count")).where("row_count > 1")
-
-
 def missing_parents(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The non-null keys that children hold and no parent does, with their ``row_count``."""
     held = children.dropna(subset=key).groupBy(key).agg(F.count("*").alias("row_count"))

@@ -1,10 +1,11 @@
 """Two regressions that need nothing but grouped sums."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorgauge.sources.scratch import checkpoint, materialize
@@ -53,37 +54,52 @@ def backfit(
     try:
         by_small = cells.groupBy(*small).agg(F.sum("weight").alias("w"), F.sum("total").alias("t"))
         size, mean = by_small.selectExpr("count(*)", "coalesce(sum(t) / sum(w), 0)").first()
-        compact = size <= _BROADCAST_ROWS
-
-        def updated(factor: str, amount: str, others: Sequence[str]) -> Column:
-            explained = " + ".join([f"{mean!r}D", *(f"{other}_effect" for other in others)])
-            member = f"OVER (PARTITION BY {factor})"
-            left_over = f"sum({amount} - weight * ({explained})) {member}"
-            return F.expr(f"{left_over} / (sum(weight) {member} + {prior_weight!r}D)")
-
-        def joined(rows: DataFrame, effects: DataFrame) -> DataFrame:
-            return rows.join(F.broadcast(effects) if compact else effects, list(small))
-
-        def fit_large(rows: DataFrame) -> DataFrame:
-            return rows.withColumn(f"{large}_effect", updated(large, "total", small))
-
-        def fit_small(rows: DataFrame) -> DataFrame:
-            effects = rows.groupBy(*small).agg(
-                F.expr("sum(weight) AS weight"),
-                F.expr(f"sum(total - weight * {large}_effect) AS rest"),
-                *(F.expr(f"max({name}) AS {name}") for name in small_effects),
-            )
-            effects = effects.coalesce(1) if compact else effects
-            for factor in small:
-                others = [other for other in small if other != factor]
-                effects = effects.withColumn(f"{factor}_effect", updated(factor, "rest", others))
-            return checkpoint(effects.drop("weight", "rest"))
-
-        small_effects = [f"{factor}_effect" for factor in small]
-        fitted = fit_large(cells.withColumns({name: F.lit(0.0) for name in small_effects}))
+        sweep = _Sweep(large, small, mean, prior_weight, broadcast=size <= _BROADCAST_ROWS)
+
+        fitted = sweep.fit_large(cells.withColumns(dict.fromkeys(sweep.small_effects, F.lit(0.0))))
         for _ in range(sweeps - 1):
-            fitted = fit_large(joined(cells, fit_small(fitted)))
+            fitted = sweep.fit_large(cells.join(sweep.fit_small(fitted), list(small)))
         fitted = materialize(fitted)
     finally:
         cells.unpersist()
-    return AdditiveFit(mean, joined(fitted.drop(*small_effects), fit_small(fitted)))
+    final = fitted.drop(*sweep.small_effects).join(sweep.fit_small(fitted), list(small))
+    return AdditiveFit(mean, final)
+
+
+@dataclass(frozen=True)
+class _Sweep:
+    """The two halves of a sweep. Each takes cells with the other half's latest effects."""
+
+    large: str
+    small: Sequence[str]
+    mean: float
+    prior_weight: float
+    broadcast: bool
+
+    @property
+    def small_effects(self) -> list[str]:
+        return [f"{factor}_effect" for factor in self.small]
+
+    def fit_large(self, cells: DataFrame) -> DataFrame:
+        """The cells with a new effect for the large factor."""
+        return self._update(cells, self.large, "total")
+
+    def fit_small(self, cells: DataFrame) -> DataFrame:
+        """One row per combination of the small factors, with their new effects."""
+        effects = cells.groupBy(*self.small).agg(
+            F.expr("sum(weight) AS weight"),
+            F.expr(f"sum(total - weight * {self.large}_effect) AS rest"),
+            *(F.expr(f"max({name}) AS {name}") for name in self.small_effects),
+        )
+        for factor in self.small:
+            effects = self._update(effects, factor, "rest")
+        effects = checkpoint(effects.drop("weight", "rest"))
+        return F.broadcast(effects) if self.broadcast else effects
+
+    def _update(self, rows: DataFrame, factor: str, amount: str) -> DataFrame:
+        others = [f"{other}_effect" for other in self.small if other != factor]
+        explained = " + ".join([f"{self.mean!r}D", *others])
+        member = f"OVER (PARTITION BY {factor})"
+        left_over = f"sum({amount} - weight * ({explained})) {member}"
+        effect = f"{left_over} / (sum(weight) {member} + {self.prior_weight!r}D)"
+        return rows.withColumn(f"{factor}_effect", F.expr(effect))

@@ -82,14 +82,13 @@ def shift_calendar(
     """
     tables = open_tables(spark, source)
     slot = ["shift_date", "machine_code", "shift_type"]
-    days = logged_period(tables).selectExpr("sequence(first_day, last_day)").scalar()
+    days = F.sequence(*(F.lit(day).cast("date") for day in logged_period(tables).first()))
     pattern = F.create_map(*(F.lit(value) for shift in start_hours.items() for value in shift))
     # Each machine grows into hundreds of rows, so even a small file is spread out first.
     expected = (
         tables[DIM_MACHINE]
         .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "machine_code")
-        .select("machine_code", days.alias("days"))
-        .select("machine_code", F.explode("days").alias("shift_date"))
+        .select("machine_code", F.explode(days).alias("shift_date"))
         .select("*", F.explode(pattern).alias("shift_type", "start_hour"))
     )
     return expected.join(tables[SHIFT_LOG].groupBy(*slot).count(), slot, "left").select(

@@ -9,13 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorgauge.operators.combine import run_together, stack_labelled
-from floorgauge.operators.constraints import (
-    REPEATED,
-    ConstraintError,
-    enforce,
-    enforce_unique,
-    repeated_keys,
-)
+from floorgauge.operators.constraints import REPEATED, ConstraintError, enforce, enforce_unique
+from floorgauge.operators.duplicates import repeated_keys
 from floorgauge.operators.ranking import number_rows
 from floorgauge.plans.calendar import extend_calendar, logged_period
 from floorgauge.plans.facts import downtime_rows, oee_rows, scrap_rows

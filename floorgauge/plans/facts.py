@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorgauge.functions import ratios
+from floorgauge.functions.decimals import from_units
 from floorgauge.functions.ratios import RATIOS, WHOLE
-from floorgauge.functions.times import MINUTE, SECOND, date_key, hundredths, two_places
+from floorgauge.functions.times import centiminutes, date_key, rounded_seconds
 from floorgauge.plans.calendar import calendar_days, logged_period
 from floorgauge.plans.lookups import with_key
 from floorgauge.plans.summaries import piece_totals, shift_times, timed_stops
@@ -46,8 +47,9 @@ _WHOLE_MEASURES = {
 }
 
 
-def _keyed_shifts(shifts: DataFrame, tables: Tables) -> DataFrame:
-    return with_key(shifts, tables, DIM_MACHINE).withColumn("date_key", date_key("shift_date"))
+def _keyed_shifts(tables: Tables) -> DataFrame:
+    known = with_key(tables[SHIFT_LOG], tables, DIM_MACHINE)
+    return known.withColumn("date_key", date_key("shift_date"))
 
 
 def oee_rows(tables: Tables) -> DataFrame:
@@ -67,12 +69,20 @@ def oee_rows(tables: Tables) -> DataFrame:
         "quality_bp": ratios.quality("good_pieces", "scrap_pieces"),
         "oee_bp": ratios.oee("net_us", "production_us", "good_pieces", "scrap_pieces"),
     }
-    seconds = {name: two_places(hundredths(micros, SECOND)) for name, micros in _SECONDS.items()}
-    made = with_key(piece_totals(tables).dropna(subset="total_pieces"), tables, DIM_PRODUCT)
+    seconds = {name: rounded_seconds(micros) for name, micros in _SECONDS.items()}
+    products = tables[DIM_PRODUCT].selectExpr(
+        "product_code", "product_key", "ideal_cycle_time_sec AS standard_cycle"
+    )
+    # Machines are looked up first, so that everything after it can share one shuffle by shift.
+    shifts = shift_times(tables.with_views({SHIFT_LOG: _keyed_shifts(tables)}))
     return (
-        made.join(_keyed_shifts(shift_times(tables), tables), "shift_log_id")
+        piece_totals(tables)
+        .dropna(subset="total_pieces")
+        .join(products, "product_code")
+        .join(shifts, "shift_log_id")
         .withColumns(
             {
+                "ideal_cycle_time_sec": F.coalesce("ideal_cycle_time_sec", "standard_cycle"),
                 "good_pieces": F.zeroifnull("good_pieces"),
                 "scrap_pieces": F.zeroifnull("scrap_pieces"),
                 "production_us": F.expr("shift_us - planned_us"),
@@ -96,9 +106,9 @@ def downtime_rows(tables: Tables) -> DataFrame:
     )
     return (
         with_key(stops, tables, DIM_DOWNTIME_REASON)
-        .withColumn("centiminutes", hundredths("stop_us", MINUTE))
-        .join(_keyed_shifts(tables[SHIFT_LOG], tables), "shift_log_id")
-        .withColumn("downtime_duration_min", two_places(F.col("centiminutes")))
+        .withColumn("centiminutes", centiminutes("stop_us"))
+        .join(_keyed_shifts(tables), "shift_log_id")
+        .withColumn("downtime_duration_min", from_units("centiminutes", "0.01", "DECIMAL(16, 2)"))
         .selectExpr(*FACT_DOWNTIME.columns, "centiminutes")
     )
 
@@ -108,7 +118,7 @@ def scrap_rows(tables: Tables) -> DataFrame:
     counts = tables[QUALITY_LOG].where("scrap_pieces > 0")
     return (
         with_key(with_key(counts, tables, DIM_SCRAP_REASON), tables, DIM_PRODUCT)
-        .join(_keyed_shifts(tables[SHIFT_LOG], tables), "shift_log_id")
+        .join(_keyed_shifts(tables), "shift_log_id")
         .withColumnRenamed("quality_log_id", "scrap_fact_id")
         .selectExpr(*FACT_SCRAP.columns)
     )

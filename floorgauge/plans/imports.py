@@ -39,17 +39,19 @@ def import_csv(
     source: str,
     target: str | None = None,
     tables: Sequence[Table] = LOGS,
+    crlf: bool = False,
 ) -> DataFrame:
     """Replace tables with the CSV files in ``<source>/<table>/``, and return their row counts.
 
     Values arrive unchanged and no type is inferred. A record that does not parse goes to
-    ``IMPORT_QUARANTINE`` as text. The tables are published together.
+    ``IMPORT_QUARANTINE`` as text. The tables are published together. Set ``crlf`` for files with
+    Windows line ends.
     """
     warehouse = Warehouse(spark, target)
     with warehouse.update() as draft:
 
         def load(table: Table) -> DataFrame:
-            records = materialize(read_csv(spark, f"{source}/{table.name}", table))
+            records = materialize(read_csv(spark, f"{source}/{table.name}", table, crlf))
             draft.replace(table, records.where(f"{UNPARSED} IS NULL"))
             return records.selectExpr(f"{UNPARSED} AS record").dropna()
 

@@ -1,20 +1,47 @@
 """Keeping stored OEE rows current by recomputing only the shifts that new log rows touch."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorgauge.operators.combine import stack
 from floorgauge.plans.facts import oee_rows
+from floorgauge.plans.history import logs_since
 from floorgauge.sources.model import LOGS, SHIFT_LOG, SHIFT_OEE
 from floorgauge.sources.scratch import materialize
-from floorgauge.sources.tables import Tables
-from floorgauge.sources.warehouse import Draft
+from floorgauge.sources.tables import Source, Tables, open_tables
+from floorgauge.sources.warehouse import Draft, Warehouse
 
 _ROW_KEY = ["shift_log_id", "product_key"]
+# The warehouse mark for the Unix second before which all log rows have been taken in.
+_COMPLETE_UNTIL = "shift_oee_complete_until"
 # Up to this many shift ids are broadcast, which takes about 100 MB.
 _BROADCAST_SHIFTS = 4_000_000
 
 
+def catch_up_oee(
+    spark: SparkSession, source: Source, target: str | None = None, as_of: datetime | None = None
+) -> DataFrame:
+    """Update the stored OEE rows for the log rows stored since the last run; return the changes.
+
+    The source must hold every row created before ``as_of``, by default now, as the next run starts
+    there. A row without a creation time is treated as new every time. Deletions are not followed.
+    """
+    as_of = as_of or datetime.now(timezone.utc)
+    tables = open_tables(spark, source)
+    with Warehouse(spark, target).update() as draft:
+        if _COMPLETE_UNTIL in draft.marks:
+            last_run = datetime.fromtimestamp(draft.marks[_COMPLETE_UNTIL], timezone.utc)
+            changes = refresh_shifts(draft, tables, touched_shifts(logs_since(tables, last_run)))
+        else:
+            changes = draft.replace(SHIFT_OEE, oee_rows(tables), regroup=True).selectExpr(
+                "*", "'added' AS change_type", "CAST(NULL AS DECIMAL(6, 4)) AS previous_oee_pct"
+            )
+        draft.marks[_COMPLETE_UNTIL] = int(as_of.timestamp())
+    return changes
+
+
 def touched_shifts(arrivals: Tables) -> DataFrame:
     """The ids of the shifts that have a row in any of the four logs of ``arrivals``."""
     return materialize(stack(arrivals[log].select("shift_log_id") for log in LOGS).distinct())

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from floorgauge.operators.combine import stack_labelled
 from floorgauge.plans.etl import control_totals, refresh_facts
-from floorgauge.plans.facts import oee_rows
-from floorgauge.plans.history import logs_before, logs_since, without_shifts
+from floorgauge.plans.history import logs_before, without_shifts
 from floorgauge.plans.imports import copy_missing, row_counts
-from floorgauge.plans.incremental import refresh_shifts, touched_shifts
+from floorgauge.plans.incremental import catch_up_oee
 from floorgauge.plans.seeding import seed_all
 from floorgauge.plans.staging import RECEIPTS, InboxLoad, stage_logs
 from floorgauge.sources.model import (
@@ -24,7 +23,6 @@ from floorgauge.sources.model import (
     LOG_INBOX,
     LOGS,
     MASTER_DATA,
-    SHIFT_OEE,
     SHIFT_VOIDS,
 )
 from floorgauge.sources.tables import Source, open_tables
@@ -67,10 +65,8 @@ def oee_incremental_refresh(
     """The OEE rows that are added or restated by the log rows stored since ``last_refresh``."""
     tables = open_tables(spark, source)
     warehouse = Warehouse(spark)
-    with warehouse.update() as draft:
-        draft.replace(SHIFT_OEE, oee_rows(logs_before(tables, last_refresh)), regroup=True)
-    with warehouse.update() as draft:
-        return refresh_shifts(draft, tables, touched_shifts(logs_since(tables, last_refresh)))
+    catch_up_oee(spark, logs_before(tables, last_refresh), warehouse.root, as_of=last_refresh)
+    return catch_up_oee(spark, tables, warehouse.root)
 
 
 def seed_dimensions(spark: SparkSession, source: Source) -> DataFrame:

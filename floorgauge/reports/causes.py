@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from floorgauge.functions.times import two_places
 from floorgauge.operators.combine import stack_labelled
 from floorgauge.operators.ranking import pareto, rank_all, rank_within
 from floorgauge.plans.facts import open_star
@@ -28,15 +27,13 @@ def unplanned_minutes(star: Tables, *by: Column | str) -> DataFrame:
         star[FACT_DOWNTIME]
         .where("NOT is_planned")
         .groupBy(*by)
-        .agg(F.count("*").alias("stops"), in_minutes(F.sum("centiminutes")))
+        .agg(
+            F.expr("count(*) AS stops"),
+            F.expr("CAST(sum(centiminutes) * 0.01 AS DECIMAL(20, 2)) AS minutes"),
+        )
     )
 
 
-def in_minutes(centiminutes: Column) -> Column:
-    """Hundredths of a minute as the column ``minutes``."""
-    return two_places(centiminutes).cast("decimal(20, 2)").alias("minutes")
-
-
 def total_minutes() -> Column:
     """The sum of ``minutes``, under the same name and type."""
     return F.expr("CAST(sum(minutes) AS DECIMAL(20, 2)) AS minutes")

@@ -73,18 +73,21 @@ def net_downtime(spark: SparkSession, source: Source) -> DataFrame:
 def outage_episodes(spark: SparkSession, source: Source) -> DataFrame:
     """Whole outages: a machine's unplanned stops that overlap or touch, also across shifts."""
     tables = open_tables(spark, source)
+    # With the key in front, sorting compares numbers instead of codes that all start alike.
+    machine = ["machine_key", "machine_code"]
     stops = with_known_machine(_unplanned_stops(tables), tables).select(
-        "machine_code", "start", "end", "downtime_event_id", "shift_log_id", "downtime_reason_code"
+        *machine, "start", "end", "downtime_event_id", "shift_log_id", "downtime_reason_code"
     )
     return (
-        chain_overlaps(stops, ["machine_code"], "downtime_event_id")
-        .groupBy("machine_code", F.timestamp_micros("chain_start").alias("episode_start"))
+        chain_overlaps(stops, machine, "downtime_event_id")
+        .groupBy(*machine, F.timestamp_micros("chain_start").alias("episode_start"))
         .agg(
             F.expr("timestamp_micros(max(end)) AS episode_end"),
             F.expr("count(*) AS stops"),
             F.expr("count(DISTINCT shift_log_id) AS shifts"),
             F.expr("max(IF(opens_chain, downtime_reason_code, NULL)) AS first_reason_code"),
         )
+        .drop("machine_key")
     )
 
 

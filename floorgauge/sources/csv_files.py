@@ -1,7 +1,7 @@
 """CSV files that carry a table's values unchanged.
 
-The dialect is RFC 4180 in UTF-8 with a header. An empty field is null and ``""`` is empty text.
-Since values may hold line breaks, each file is read by one task: export a large table as many.
+Files are UTF-8 with a header, quoted as in RFC 4180. An empty field is null and ``""`` is empty
+text. Values may hold line breaks, so one task reads a whole file: export a large table as many.
 """
 
 from uuid import uuid4
@@ -27,7 +27,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, table: Table, line_end: str = "\n") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, table: Table, crlf: bool = False) -> DataFrame:
     """Read CSV files under a table's schema; a header that names other columns is an error.
 
     The extra column ``UNPARSED`` holds the text of a record that does not fit the schema.
@@ -37,7 +37,7 @@ def read_csv(spark: SparkSession, path: str, table: Table, line_end: str = "\n")
         .options(
             **_DIALECT,
             multiLine=True,
-            lineSep=line_end,
+            lineSep="\r\n" if crlf else "\n",
             enforceSchema=False,
             columnNameOfCorruptRecord=UNPARSED,
             # Spark turns text equal to this marker into null, so it must be one no file holds.

@@ -35,6 +35,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them back.
 
     The copy outlives any executor, and its file sizes tell Spark whether it can be broadcast.
+    If not, Spark can still split a skewed join with it, which it cannot do with an aggregate that
+    is computed on the join key in the same query.
     """
     spark = rows.sparkSession
     path = f"{scratch_dir(spark, 'step')}/rows"

@@ -7,9 +7,9 @@ import pytest
 
 from floorgauge.operators.constraints import ConstraintError, enforce
 from floorgauge.plans.etl import OEE_REJECTS, control_totals, refresh_facts
-from floorgauge.plans.facts import oee_rows, oee_transform
-from floorgauge.plans.history import logs_before, logs_since
-from floorgauge.plans.incremental import refresh_shifts, touched_shifts
+from floorgauge.plans.facts import oee_transform
+from floorgauge.plans.history import logs_before
+from floorgauge.plans.incremental import catch_up_oee
 from floorgauge.sources.model import (
     DIM_MACHINE,
     DIM_SCRAP_REASON,
@@ -154,9 +154,9 @@ def test_every_kind_of_constraint_is_enforced(spark, first_load):
 def test_increments_end_on_the_full_result(spark, awkward, tmp_path, monkeypatch, limit):
     monkeypatch.setattr("floorgauge.plans.incremental._BROADCAST_SHIFTS", limit)
     tables, moment = open_tables(spark, awkward), utc("2026-03-29")
-    touched = touched_shifts(logs_since(tables, moment))
-    with Warehouse(spark, tmp_path).update() as draft:
-        draft.replace(SHIFT_OEE, oee_rows(logs_before(tables, moment)))
-        assert not refresh_shifts(draft, tables, touched).isEmpty()
-        assert refresh_shifts(draft, tables, touched).isEmpty()
-    assert_same_rows(draft.read(SHIFT_OEE), oee_transform(spark, awkward))
+    first = catch_up_oee(spark, logs_before(tables, moment), tmp_path, as_of=moment)
+    second, third = (catch_up_oee(spark, tables, tmp_path, as_of=moment) for _ in range(2))
+    stored = Warehouse(spark, tmp_path).snapshot().read(SHIFT_OEE)
+    assert_same_rows(stored, oee_transform(spark, awkward))
+    assert first.union(second).where("change_type = 'added'").count() == stored.count()
+    assert third.isEmpty()

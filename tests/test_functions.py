@@ -5,7 +5,7 @@ from fractions import Fraction
 from math import floor
 
 from floorgauge.functions.ratios import basis_points
-from floorgauge.functions.times import SECOND, hundredths
+from floorgauge.functions.times import rounded_seconds
 
 
 def test_ratios_match_exact_fractions_at_any_magnitude(spark):
@@ -24,4 +24,4 @@ def test_ratios_match_exact_fractions_at_any_magnitude(spark):
 def test_ties_in_seconds_go_away_from_zero(spark):
     expected = {-15_000: -2, -5_000: -1, -4_999: 0, 0: 0, 4_999: 0, 5_000: 1, 25_000: 3}
     rows = spark.createDataFrame([(micros,) for micros in expected], "micros long")
-    assert dict(rows.select("micros", hundredths("micros", SECOND)).collect()) == expected
+    assert dict(rows.select("micros", rounded_seconds("micros") * 100).collect()) == expected

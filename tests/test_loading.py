@@ -15,6 +15,7 @@ from floorgauge.plans.staging import RECEIPTS, InboxLoad, shift_cascade_delete,
 from floorgauge.sources.csv_files import write_csv
 from floorgauge.sources.model import (
     CHILD_LOGS,
+    DOWNTIME_EVENTS,
     FACTS,
     LOG_INBOX,
     LOGS,
@@ -191,6 +192,18 @@ def test_csv_exports_come_back_unchanged(cramped, awkward, tmp_path):
     assert sorted(map(tuple, quarantined)) == [(QUALITY_LOG.name, line) for line in sorted(broken)]
 
 
+def test_csv_from_another_tool(spark, tmp_path):
+    folder = tmp_path / "exports" / DOWNTIME_EVENTS.name
+    folder.mkdir(parents=True)
+    record = '1,2,2026-03-01 06:00:00,2026-03-01 08:00:00.5+01:00,TRUE,JAM,"one\ntwo\r\nthree",'
+    header = ",".join(DOWNTIME_EVENTS.columns)
+    (folder / "stops.csv").write_bytes(f"{header}\r\n{record}\r\n".encode())
+    import_csv(spark, folder.parent, tmp_path / "warehouse", [DOWNTIME_EVENTS], crlf=True)
+    [stop] = open_tables(spark, tmp_path / "warehouse")[DOWNTIME_EVENTS].toArrow().to_pylist()
+    times = [utc("2026-03-01 06:00"), utc("2026-03-01 07:00:00.5")]
+    assert list(stop.values()) == [1, 2, *times, True, "JAM", "one\ntwo\r\nthree", None]
+
+
 def test_wide_exports_keep_every_fact_row(spark, awkward, tmp_path):
     star_export(spark, awkward, tmp_path)
     star, stored = open_star(spark, awkward), Warehouse(spark, tmp_path).snapshot()

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from floorgauge.operators.combine import run_together
+from floorgauge.operators.duplicates import later_copies, repeated_ids
 from floorgauge.operators.intervals import (
     best_cover,
     chain_overlaps,
@@ -126,6 +127,20 @@ def test_best_cover(spark, list_size):
     assert Counter(map(tuple, found.collect())) == Counter(expected)
 
 
+def test_repeated_ids_at_block_edges_and_extremes(spark):
+    repeated = [-(2**63), -65, -64, -1, 0, 63, 64, 64, 2**63 - 1]
+    ids = [*range(-200, 200), -(2**63), 2**63 - 1, 2**63 - 2, *repeated]
+    found = repeated_ids(spark.createDataFrame([(i,) for i in ids], "id long"), "id")
+    assert dict(found.collect()) == {i: times for i, times in Counter(ids).items() if times > 1}
+
+
+def test_later_copies_tells_apart_rows_that_hash_alike(spark):
+    # The hash passes over nulls, so rows 1 and 2 collide.
+    rows = [(1, "x", None), (2, None, "x"), (3, "x", None), (5, None, None), (4, None, None)]
+    found = later_copies(spark.createDataFrame(rows, "id long, a string, b string"), "id")
+    assert dict(found.select("id", "first_id").collect()) == {3: 1, 5: 4}
+
+
 def test_exact_median(session):
     rng = random.Random(2)
     groups = {size: [rng.randint(0, 40) for _ in range(size)] for size in (1, 2, 5, 6, 201, 400)}

@@ -13,7 +13,9 @@ from floorgauge.reports.causes import downtime_pareto, scrap_pareto
 from floorgauge.reports.dashboard import dashboard_visuals
 from floorgauge.reports.effectiveness import kpi_cards, oee_by_machine
 from floorgauge.reports.slices import open_slice
+from floorgauge.sources.model import PRODUCTION_LOG
 from tests.compare import assert_same_rows
+from tests.plants import worked_example
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +50,12 @@ def test_oee_rows(spark, example):
     ]
 
 
+def test_a_missing_cycle_time_falls_back_to_the_standard(spark, example, tmp_path):
+    plant = worked_example()
+    plant.rows[PRODUCTION_LOG][0]["ideal_cycle_time_sec"] = None
+    assert_same_rows(oee_transform(spark, plant.save(tmp_path)), oee_transform(spark, example))
+
+
 def test_means_are_unweighted_and_include_zeros(spark, example):
     overall = kpi_cards(spark, example).first()
     assert list(overall) == pytest.approx([8, 0.6995, 0.5488, 0.6128, 0.3591], abs=5e-5)
