@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from floorgauge.functions.times import DAY, HOUR, WEEK, elapsed, exact_seconds
 from floorgauge.operators.combine import stack, stack_labelled
 from floorgauge.operators.duplicates import later_copies
-from floorgauge.plans.summaries import SHIFT_PRODUCT, piece_totals, shift_times
+from floorgauge.plans.summaries import SHIFT_PRODUCT, pieces_inspected, pieces_made, shift_times
 from floorgauge.sources.model import CHILD_LOGS, LOGS, PRODUCTION_LOG, QUALITY_LOG, SHIFT_LOG
 from floorgauge.sources.schema import Table
 from floorgauge.sources.tables import Source, open_tables
@@ -46,7 +46,9 @@ def piece_count_reconciliation(spark: SparkSession, source: Source) -> DataFrame
              WHEN good_pieces IS NULL THEN 'uninspected'
              WHEN good_pieces + scrap_pieces = total_pieces THEN 'match'
              ELSE 'mismatch' END"""
-    return piece_totals(open_tables(spark, source)).withColumn("status", F.expr(status))
+    tables = open_tables(spark, source)
+    both = pieces_made(tables).join(pieces_inspected(tables), SHIFT_PRODUCT, "full")
+    return both.withColumn("status", F.expr(status))
 
 
 def double_entry_audit(spark: SparkSession, source: Source) -> DataFrame:

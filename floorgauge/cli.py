@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from floorgauge import audits, models, reports
 from floorgauge.plans.etl import full_etl
 from floorgauge.plans.exports import star_export
-from floorgauge.plans.imports import import_csv
+from floorgauge.plans.imports import import_csv, import_tiers
 from floorgauge.plans.incremental import catch_up_oee
 from floorgauge.plans.nightly import inbox_to_kpis
 from floorgauge.plans.seeding import seed_all
@@ -30,6 +30,7 @@ _FLAG = {"action": "store_true"}
 # The commands that write to a warehouse, with the options that each passes on to its job.
 _JOBS = {
     "import-csv": (import_csv, {"--crlf": _FLAG}),
+    "import-tiers": (import_tiers, {}),
     "seed": (seed_all, {}),
     "load": (staging_load, {"--strict": _FLAG, "--days-per-commit": {"type": int}}),
     "void": (shift_cascade_delete, {}),

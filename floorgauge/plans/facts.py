@@ -16,7 +16,13 @@ from floorgauge.functions.ratios import RATIOS, WHOLE
 from floorgauge.functions.times import centiminutes, date_key, rounded_seconds
 from floorgauge.plans.calendar import calendar_days, logged_period
 from floorgauge.plans.lookups import with_key
-from floorgauge.plans.summaries import piece_totals, shift_times, timed_stops
+from floorgauge.plans.summaries import (
+    SHIFT_PRODUCT,
+    pieces_inspected,
+    pieces_made,
+    shift_times,
+    timed_stops,
+)
 from floorgauge.sources.model import (
     DIM_DATE,
     DIM_DOWNTIME_REASON,
@@ -76,8 +82,8 @@ def oee_rows(tables: Tables) -> DataFrame:
     # Machines are looked up first, so that everything after it can share one shuffle by shift.
     shifts = shift_times(tables.with_views({SHIFT_LOG: _keyed_shifts(tables)}))
     return (
-        piece_totals(tables)
-        .dropna(subset="total_pieces")
+        pieces_made(tables)
+        .join(pieces_inspected(tables), SHIFT_PRODUCT, "left")
         .join(products, "product_code")
         .join(shifts, "shift_log_id")
         .withColumns(

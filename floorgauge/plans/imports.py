@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floorgauge.operators.combine import run_together, stack_labelled
 from floorgauge.sources.csv_files import UNPARSED, read_csv
-from floorgauge.sources.model import LOGS
+from floorgauge.sources.model import LOGS, MACHINE_TIERS
 from floorgauge.sources.schema import Table, unchecked
 from floorgauge.sources.scratch import materialize
-from floorgauge.sources.tables import Tables
+from floorgauge.sources.tables import Source, Tables, open_tables
 from floorgauge.sources.warehouse import Draft, Snapshot, Warehouse
 
 IMPORT_QUARANTINE = Table("import_quarantine", unchecked(table_name="string", record="string"))
@@ -34,6 +34,12 @@ def row_counts(snapshot: Snapshot, tables: Sequence[Table]) -> DataFrame:
     return stack_labelled("table_name", counts)
 
 
+def import_tiers(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Replace a warehouse's machine ratings with the source's, for the reports that use them."""
+    with Warehouse(spark, target).update() as draft:
+        return draft.replace(MACHINE_TIERS, open_tables(spark, source)[MACHINE_TIERS])
+
+
 def import_csv(
     spark: SparkSession,
     source: str,

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorgauge.functions.times import elapsed, exact_seconds
-from floorgauge.operators.combine import stack
 from floorgauge.sources.model import (
     BREAKDOWN,
     DIM_DOWNTIME_REASON,
@@ -21,14 +20,6 @@ from floorgauge.sources.tables import Source, Tables, open_tables
 
 SHIFT_PRODUCT = ["shift_log_id", "product_code"]
 
-_MADE = (
-    "max(ideal_cycle_time_sec) AS ideal_cycle_time_sec",
-    "max(cavities) AS cavities",
-    "sum(total_strokes) AS total_strokes",
-    "sum(CAST(total_strokes AS BIGINT) * cavities) AS total_pieces",
-)
-_INSPECTED = ("sum(good_pieces) AS good_pieces", "sum(scrap_pieces) AS scrap_pieces")
-
 
 def timed_stops(tables: Tables) -> DataFrame:
     """Every stop, with its length in microseconds as ``stop_us``."""
@@ -78,13 +69,24 @@ def shift_times(tables: Tables, totals: DataFrame | None = None) -> DataFrame:
     )
 
 
-def piece_totals(tables: Tables) -> DataFrame:
-    """Pieces made and pieces inspected per shift and product; a side without rows is null.
+def pieces_made(tables: Tables) -> DataFrame:
+    """The runs of each shift and product in one row; each run counts with its own cavities."""
+    return (
+        tables[PRODUCTION_LOG]
+        .groupBy(*SHIFT_PRODUCT)
+        .agg(
+            F.expr("max(ideal_cycle_time_sec) AS ideal_cycle_time_sec"),
+            F.expr("max(cavities) AS cavities"),
+            F.expr("sum(total_strokes) AS total_strokes"),
+            F.expr("sum(CAST(total_strokes AS BIGINT) * cavities) AS total_pieces"),
+        )
+    )
+
 
-    Stacking the two logs and grouping once takes the place of two groupings and an outer join.
-    """
-    entries = stack([tables[PRODUCTION_LOG], tables[QUALITY_LOG]])
-    return entries.groupBy(*SHIFT_PRODUCT).agg(*map(F.expr, _MADE + _INSPECTED))
+def pieces_inspected(tables: Tables) -> DataFrame:
+    """The quality counts of each shift and product in one row."""
+    sums = (F.sum(name).alias(name) for name in ("good_pieces", "scrap_pieces"))
+    return tables[QUALITY_LOG].groupBy(*SHIFT_PRODUCT).agg(*sums)
 
 
 def downtime_summary(spark: SparkSession, source: Source) -> DataFrame:
@@ -98,11 +100,9 @@ def downtime_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 def production_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Strokes and pieces per shift and product, with the longest cycle and the largest mold."""
-    runs = open_tables(spark, source)[PRODUCTION_LOG]
-    return runs.groupBy(*SHIFT_PRODUCT).agg(*map(F.expr, _MADE))
+    return pieces_made(open_tables(spark, source))
 
 
 def quality_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Good and scrapped pieces per shift and product, over all defect types."""
-    counts = open_tables(spark, source)[QUALITY_LOG]
-    return counts.groupBy(*SHIFT_PRODUCT).agg(*map(F.expr, _INSPECTED))
+    return pieces_inspected(open_tables(spark, source))

@@ -23,15 +23,13 @@ from floorgauge.sources.tables import Source, Tables, open_tables
 
 def unplanned_minutes(star: Tables, *by: Column | str) -> DataFrame:
     """The number of unplanned ``stops`` and their ``minutes`` in each group."""
-    return (
-        star[FACT_DOWNTIME]
-        .where("NOT is_planned")
-        .groupBy(*by)
-        .agg(
-            F.expr("count(*) AS stops"),
-            F.expr("CAST(sum(centiminutes) * 0.01 AS DECIMAL(20, 2)) AS minutes"),
-        )
-    )
+    return star[FACT_DOWNTIME].where("NOT is_planned").groupBy(*by).agg(*stops_and_minutes())
+
+
+def stops_and_minutes() -> list[Column]:
+    """Aggregates of single stops: their number, and the sum of their rounded lengths."""
+    minutes = F.expr("CAST(sum(centiminutes) * 0.01 AS DECIMAL(20, 2)) AS minutes")
+    return [F.expr("count(*) AS stops"), minutes]
 
 
 def total_minutes() -> Column:

@@ -301,3 +301,4 @@ SHIFT_VOIDS = Table(
 )
 
 INPUTS = (*LOGS, *MASTER_DATA, LOG_INBOX, MASTER_INBOX, MACHINE_TIERS, SHIFT_VOIDS)
+TABLES = (*INPUTS, DIM_DATE, *FACTS)

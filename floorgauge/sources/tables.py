@@ -8,7 +8,8 @@ from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floorgauge.sources.model import DIM_DATE, FACTS, INPUTS, LOGS
+from floorgauge.sources.files import Folder
+from floorgauge.sources.model import INPUTS, LOGS, TABLES
 from floorgauge.sources.schema import Table
 from floorgauge.sources.warehouse import Snapshot, Warehouse
 
@@ -58,10 +59,13 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     def read(table: Table) -> DataFrame:
         return spark.read.schema(table.ddl).parquet(f"{fspath(source)}/{table.name}.parquet")
 
-    return Tables({table: partial(read, table) for table in INPUTS})
+    names = Folder(spark, fspath(source)).names()
+    present = [table for table in INPUTS if f"{table.name}.parquet" in names]
+    if not present:
+        raise FileNotFoundError(f"{source} is neither a warehouse nor a folder of input tables")
+    return Tables({table: partial(read, table) for table in present})
 
 
 def stored_tables(snapshot: Snapshot) -> Tables:
     """The logs, dimensions, facts and other inputs that a warehouse version holds."""
-    known = (*INPUTS, DIM_DATE, *FACTS)
-    return Tables({table: partial(snapshot.read, table) for table in known if table in snapshot})
+    return Tables({table: partial(snapshot.read, table) for table in TABLES if table in snapshot})

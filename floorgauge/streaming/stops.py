@@ -3,20 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorgauge.functions.times import HOUR
+from floorgauge.functions.times import HOUR, centiminutes, elapsed
 from floorgauge.operators.combine import stack
 from floorgauge.operators.intervals import chain_overlaps
 from floorgauge.operators.ordered import slices_needed
 from floorgauge.operators.ranking import pareto
-from floorgauge.plans.facts import downtime_rows
-from floorgauge.plans.lookups import with_code, with_machine_code
-from floorgauge.reports.causes import total_minutes, unplanned_minutes
-from floorgauge.sources.model import (
-    DIM_DOWNTIME_REASON,
-    DIM_MACHINE,
-    DOWNTIME_EVENTS,
-    FACT_DOWNTIME,
-)
+from floorgauge.plans.lookups import with_key, with_machine_code
+from floorgauge.reports.causes import stops_and_minutes, total_minutes
+from floorgauge.sources.model import DIM_DOWNTIME_REASON, DIM_MACHINE, DOWNTIME_EVENTS
 from floorgauge.sources.schema import Table, time_block, unchecked
 from floorgauge.sources.scratch import materialize
 from floorgauge.sources.tables import Source, Tables
@@ -59,10 +53,15 @@ def _unplanned(tables: Tables) -> DataFrame:
 
 
 def _update_ranking(draft: Draft, stops: DataFrame, static: Tables) -> None:
-    facts = Tables({FACT_DOWNTIME: downtime_rows(static.with_views({DOWNTIME_EVENTS: stops}))})
-    added = unplanned_minutes(facts, "machine_key", "reason_key")
-    added = with_code(added, static, DIM_DOWNTIME_REASON)
-    added = with_code(added, static, DIM_MACHINE, "plant_name")
+    """Add the batch to the stored totals. The dimensions meet only its sums, not the shift log."""
+    timed = stops.withColumn("stop_us", elapsed("start_time", "end_time"))
+    added = (
+        with_machine_code(timed.withColumn("centiminutes", centiminutes("stop_us")), static)
+        .groupBy("machine_code", F.col("downtime_reason_code").alias("reason_code"))
+        .agg(*stops_and_minutes())
+    )
+    added = with_key(added, static, DIM_DOWNTIME_REASON)
+    added = with_key(added, static, DIM_MACHINE, "plant_name")
     totals = (
         stack([draft.read(PLANT_RANKING), added])
         .groupBy("plant_name", "reason_code")

@@ -9,9 +9,10 @@ from floorgauge.audits.logs import staging_verification
 from floorgauge.plans.calendar import calendar_days, fixed_period
 from floorgauge.plans.etl import full_etl
 from floorgauge.plans.facts import fact_downtime_event, fact_scrap_event, oee_transform
+from floorgauge.plans.imports import import_tiers
 from floorgauge.reports.causes import downtime_pareto, scrap_pareto
 from floorgauge.reports.dashboard import dashboard_visuals
-from floorgauge.reports.effectiveness import kpi_cards, oee_by_machine
+from floorgauge.reports.effectiveness import kpi_cards, oee_by_machine, oee_by_tier
 from floorgauge.reports.slices import open_slice
 from floorgauge.sources.model import PRODUCTION_LOG
 from tests.compare import assert_same_rows
@@ -22,6 +23,7 @@ from tests.plants import worked_example
 def stored(spark, example, tmp_path_factory):
     warehouse = tmp_path_factory.mktemp("warehouse")
     full_etl(spark, example, warehouse)
+    import_tiers(spark, example, warehouse)
     return warehouse
 
 
@@ -124,5 +126,5 @@ def test_any_report_runs_on_a_slice(spark, example, stored, selection, fact_rows
 
 
 def test_stored_facts_report_like_derived_ones(spark, example, stored):
-    for report in (dashboard_visuals, oee_by_machine, downtime_pareto):
+    for report in (dashboard_visuals, oee_by_tier, downtime_pareto):
         assert_same_rows(report(spark, stored), report(spark, example))
