@@ -78,11 +78,18 @@ def _with_terms(rows: DataFrame) -> DataFrame:
 
 
 def _learn_rules(examples: DataFrame) -> DataFrame:
-    """For each term, the ``code`` that it appeared with most, and the ``reliability`` of that."""
+    """For each term, the ``code`` that it appeared with most, and the ``reliability`` of that.
+
+    A remark's weight grows only with the logarithm of its uses. Otherwise one stock phrase would
+    claim all of its everyday words for its own reason.
+    """
+    uses = "sum(count) OVER (PARTITION BY remarks)"
+    # Decimals add up the same in any order, so a tie between rules always ends the same way.
+    weight = F.expr(f"CAST(count / {uses} * (1 + log2({uses})) AS DECIMAL(8, 4))")
     return (
-        _with_terms(examples)
+        _with_terms(examples.withColumn("weight", weight))
         .groupBy("term", "known_code")
-        .agg(F.sum("count").alias("uses"))
+        .agg(F.sum("weight").alias("uses"))
         .groupBy("term")
         .agg(
             F.expr(_COMMONEST_CODE),

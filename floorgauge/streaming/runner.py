@@ -57,7 +57,10 @@ class StreamJob:
 
     def commit(self, warehouse: Warehouse, source: Source, batch: DataFrame, number: int) -> None:
         """Publish a batch together with its number, unless an earlier run already has."""
-        if warehouse.snapshot().marks.get(self.name, -1) >= number:
+        published = warehouse.snapshot().marks.get(self.name, -1)
+        if number < published:
+            raise RuntimeError(f"the checkpoint of {self.name} is older than {warehouse.root}")
+        if number == published:
             # Spark's own state moves on only when the batch is read.
             batch.write.format("noop").mode("append").save()
             return

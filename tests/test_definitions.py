@@ -4,7 +4,7 @@ from functools import partial
 
 import pytest
 
-from floorgauge.audits import entries, keys, logs, reconciliation
+from floorgauge.audits import entries, keys, logs, plausibility, reconciliation
 from floorgauge.definitions import definition
 from floorgauge.models import associations, drift
 from floorgauge.operators.combine import run_together
@@ -65,6 +65,9 @@ QUERIES = [
     logs.piece_count_reconciliation,
     logs.double_entry_audit,
     logs.late_entry_report,
+    plausibility.orphan_quality_rows,
+    plausibility.overlapping_shifts,
+    plausibility.doubtful_stops,
     reconciliation.fact_reconciliation,
     effectiveness.kpi_cards,
     effectiveness.oee_by_machine,

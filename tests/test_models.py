@@ -312,6 +312,20 @@ def test_suggestions_read_the_whole_remark_in_any_case(spark, tmp_path):
     assert [row.predicted_code for row in found.collect()] == list(asked.values())
 
 
+def test_a_stock_phrase_does_not_claim_everyday_words(spark, tmp_path):
+    plant = master_data()
+    shift = plant.shift("2026-03-01", 1, "M1")
+    # Remarks made up for the test.
+    for number in range(3000):
+        plant.stop(shift, 0, 60, "JAM", remarks="rod stuck again")
+        if number < 40:
+            reason = "FUSE" if number < 8 else "NO_RESIN"
+            plant.stop(shift, 0, 60, reason, remarks=f"hopper {number} dry")
+            plant.stop(shift, 0, 60, "TOOL_SWAP", remarks=f"tool {number} again")
+    plant.stop(shift, 0, 60, "typo", remarks="hopper again")
+    assert stop_reason_from_remarks(spark, plant.save(tmp_path)).first()[2] == "NO_RESIN"
+
+
 def test_planted_anomalies_are_the_ones_flagged(spark, tmp_path):
     plant, rng = master_data(), random.Random(6)
     planted = {5: "stops", 17: "speed", 29: "scrap"}

@@ -60,3 +60,11 @@ def test_shuffled_batches_and_crashes_change_nothing(spark, awkward, tmp_path, n
 
     assert warehouse.latest_version() == 4
     assert_same_rows(result(warehouse.snapshot()), run_sql(awkward, definition(name)))
+
+
+def test_a_lost_checkpoint_is_an_error_and_not_a_silent_skip(spark, example, tmp_path):
+    job, warehouse = quality.SCRAP_WATCH, Warehouse(spark, tmp_path)
+    with warehouse.update() as draft:
+        draft.marks[job.name] = 5
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        job.commit(warehouse, example, quality.SCRAP_ALERTS.empty(spark), 0)
