@@ -12,6 +12,8 @@ from floorgauge.sources.scratch import checkpoint, materialize
 
 # Up to this many combinations of the small factors are broadcast: some tens of megabytes.
 _BROADCAST_ROWS = 500_000
+# Every sweep runs over every partition, so none is made for fewer cells than this.
+_CELLS_PER_TASK = 50_000
 
 
 def ridge(rows: DataFrame, features: Sequence[str], target: str, penalty: float) -> list[float]:
@@ -50,12 +52,16 @@ def backfit(
     bounds the cells of one such member. So the cells are shuffled once, by ``large``, and only
     the effects of the small factors move from sweep to sweep.
     """
-    cells = cells.repartition(large).sortWithinPartitions(large).persist()
+    cells = materialize(cells)
+    size, combinations, mean = cells.selectExpr(
+        "count(*)", f"count(DISTINCT {', '.join(small)})", "coalesce(sum(total) / sum(weight), 0)"
+    ).first()
+    sweep = _Sweep(large, small, mean, prior_weight, broadcast=combinations <= _BROADCAST_ROWS)
+
+    tasks = size // _CELLS_PER_TASK + 1
+    tasks = min(tasks, int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    cells = cells.repartition(tasks, large).persist()
     try:
-        by_small = cells.groupBy(*small).agg(F.sum("weight").alias("w"), F.sum("total").alias("t"))
-        size, mean = by_small.selectExpr("count(*)", "coalesce(sum(t) / sum(w), 0)").first()
-        sweep = _Sweep(large, small, mean, prior_weight, broadcast=size <= _BROADCAST_ROWS)
-
         fitted = sweep.fit_large(cells.withColumns(dict.fromkeys(sweep.small_effects, F.lit(0.0))))
         for _ in range(sweeps - 1):
             fitted = sweep.fit_large(cells.join(sweep.fit_small(fitted), list(small)))

@@ -65,7 +65,7 @@ def _insert_new_codes(draft: Draft, route: Route, valid: DataFrame) -> DataFrame
         .select("offer.*")
     )
     last_key = draft.highest_key(dimension)
-    keyed, size = number_rows(newcomers, dimension.key, after=last_key)
+    keyed, size = number_rows(newcomers.orderBy(dimension.code), dimension.key, after=last_key)
     if size:
         draft.append(dimension, keyed)
     draft.note_highest_key(dimension, last_key + size)

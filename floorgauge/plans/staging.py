@@ -47,7 +47,8 @@ class InboxLoad:
         stored = warehouse.snapshot(self._version)
         self.attempt = stored.marks.get(_ATTEMPTS, 0) + 1
 
-        jobs = [partial(number_rows, review_log_entries(inbox), "position")]
+        # Ids in the order of the entries keep a day's shifts together in the stored logs.
+        jobs = [partial(number_rows, review_log_entries(inbox).orderBy("entry_id"), "position")]
         jobs += [partial(stored.highest_key, log) for log in LOGS]
         (reviewed, size), *last_ids = run_together(warehouse.spark, jobs)
         self._highest_ids = {log: last_id + size for log, last_id in zip(LOGS, last_ids)}

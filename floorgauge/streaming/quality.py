@@ -124,7 +124,9 @@ def _update_uninspected(draft: Draft, batch: DataFrame, _static: Tables) -> None
     draft.replace(UNINSPECTED_RUNS, uncovered, listed, regroup=True)
 
 
-SCRAP_WATCH = StreamJob("scrap_watch", (QUALITY_LOG,), _hourly_totals, _update_alerts, "update")
+SCRAP_WATCH = StreamJob(
+    "scrap_watch", (QUALITY_LOG,), _hourly_totals, _update_alerts, "update", max_state_partitions=16
+)
 INSPECTION_WATCH = StreamJob(
     "inspection_watch", (PRODUCTION_LOG, QUALITY_LOG), _runs_and_counts, _update_uninspected
 )

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from floorgauge.definitions import definition
-from floorgauge.sources.model import SHIFT_OEE
+from floorgauge.sources.model import QUALITY_LOG, SHIFT_OEE
 from floorgauge.sources.warehouse import Warehouse
 from floorgauge.streaming import inbox, oee, quality, stops
 from floorgauge.streaming.runner import StreamJob
@@ -68,3 +68,14 @@ def test_a_lost_checkpoint_is_an_error_and_not_a_silent_skip(spark, example, tmp
         draft.marks[job.name] = 5
     with pytest.raises(RuntimeError, match="checkpoint"):
         job.commit(warehouse, example, quality.SCRAP_ALERTS.empty(spark), 0)
+
+
+def test_state_partitions_are_limited_without_changing_the_session(spark, example, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5000")
+    write_rows(tmp_path / "landing/quality_log/0.parquet", QUALITY_LOG, [])
+    warehouse = Warehouse(session, tmp_path / "warehouse")
+    query = quality.SCRAP_WATCH.start(warehouse, example, str(tmp_path / "landing"))
+    assert session.conf.get("spark.sql.shuffle.partitions") == "5000"
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 16
