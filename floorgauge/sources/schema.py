@@ -7,6 +7,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The starts of two years in Unix seconds.
+_YEAR_2000 = 946_684_800
+_YEAR_2100 = 4_102_444_800
+
 
 @dataclass(frozen=True)
 class Field:
@@ -35,8 +39,8 @@ class Table:
 
     ``rules`` are SQL conditions that no row may make false, with column names in braces.
     ``parents`` are tables whose key this one holds in a column of the same name.
-    ``partition`` is an integer SQL expression with a few thousand values at most; a warehouse
-    stores the rows of each value apart, so that a change rewrites only what it touches.
+    ``partition`` is an integer SQL expression with few values; a warehouse stores the rows of each
+    value apart, so that a change rewrites only what it touches.
     ``short`` marks a calendar or code list, which does not grow with the number of machines.
     """
 
@@ -80,12 +84,16 @@ class Dimension(Table):
 def id_block(column: str) -> str:
     """A partition expression that keeps neighbouring ids, and so recent rows, together.
 
-    Blocks widen as ids grow: both their number and their size rise with the square root of the
-    table, so one layout serves a single plant and a whole fleet.
+    Blocks widen as ids grow, so one layout serves a single plant and a whole fleet. They wrap
+    around after 64, so that sparse or hashed ids cannot scatter a table over countless files.
     """
-    return f"CAST(sqrt(abs({column} / 131072)) AS INT) % 4096"
+    return f"CAST(sqrt(abs({column} / 131072)) AS INT) % 64"
 
 
 def time_block(column: str) -> str:
-    """A partition expression that numbers the four-week periods since 1970."""
-    return f"floor(unix_seconds({column}) / {28 * 24 * 3600})"
+    """A partition expression that numbers the four-week periods, never decreasing with time.
+
+    Mistyped times before 2000 or after 2100 fall into the first or the last period.
+    """
+    moment = f"least(greatest(unix_seconds({column}), {_YEAR_2000}), {_YEAR_2100})"
+    return f"nvl2({column}, {moment} DIV {28 * 24 * 3600}, NULL)"
