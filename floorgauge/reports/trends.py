@@ -15,7 +15,7 @@ from floorgauge.sources.tables import Source
 
 
 def oee_monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
-    """Monthly mean OEE overall and per machine, shift and product, against each's first month."""
+    """Monthly mean OEE overall and per machine, shift and product, against its first month."""
     star = open_star(spark, source)
     members = ["machine_key", "product_key", "shift_type"]
     sets = [["month_key"], *([member, "month_key"] for member in members)]

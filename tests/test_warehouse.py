@@ -6,7 +6,7 @@ import pytest
 
 from floorgauge.operators.combine import run_together
 from floorgauge.sources.files import Folder
-from floorgauge.sources.schema import Table, unchecked
+from floorgauge.sources.schema import Table, id_block, time_block, unchecked
 from floorgauge.sources.scratch import materialize, scratch_dir, scratch_scope
 from floorgauge.sources.warehouse import ConcurrentUpdateError, Warehouse
 
@@ -76,6 +76,16 @@ def test_only_touched_partitions_are_rewritten(spark, tmp_path):
     assert {Path(name).parent.name for name in dropped} == {"part=1"}
 
 
+def test_wild_ids_and_times_fall_into_few_partitions(spark):
+    rows = spark.range(-5000, 5000).selectExpr(
+        "id", "xxhash64(id) AS hashed", "timestamp_seconds(id * 10000000) AS moment"
+    )
+    blocks = rows.orderBy("id").selectExpr(id_block("hashed"), time_block("moment")).collect()
+    by_id, by_time = zip(*blocks)
+    assert len(set(by_id)) == 64
+    assert max(by_time) - min(by_time) < 1400 and list(by_time) == sorted(by_time)
+
+
 def test_a_write_drops_a_stale_highest_key(spark, tmp_path):
     with Warehouse(spark, tmp_path).update() as draft:
         assert draft.highest_key(PLAIN) == 0
