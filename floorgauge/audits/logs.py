@@ -51,6 +51,13 @@ def piece_count_reconciliation(spark: SparkSession, source: Source) -> DataFrame
     return both.withColumn("status", F.expr(status))
 
 
+def compared_columns(log: Table) -> list[str]:
+    """The columns in which two rows of a log agree if one entry was keyed in twice."""
+    if log is SHIFT_LOG:
+        return ["shift_date", "shift_type", "machine_code"]
+    return [name for name in log.columns if name not in (log.key, "created_at")]
+
+
 def double_entry_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Log rows that repeat an earlier one, each with the ``first_id`` of its kind.
 
@@ -60,10 +67,7 @@ def double_entry_audit(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
 
     def content(log: Table) -> DataFrame:
-        compared = [name for name in log.columns if name not in (log.key, "created_at")]
-        if log is SHIFT_LOG:
-            compared = ["shift_date", "shift_type", "machine_code"]
-        return tables[log].selectExpr(f"{log.key} AS row_id", *compared)
+        return tables[log].selectExpr(f"{log.key} AS row_id", *compared_columns(log))
 
     rows = stack_labelled("log_name", {log.name: content(log) for log in LOGS})
     return later_copies(rows, "row_id").select("log_name", "row_id", "first_id")

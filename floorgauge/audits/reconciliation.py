@@ -3,13 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorgauge.functions.times import exact_seconds, key_to_month, month_key
-from floorgauge.operators.combine import stack
-from floorgauge.plans.facts import open_star
-from floorgauge.plans.lookups import with_code, with_key
-from floorgauge.plans.summaries import shift_times
-from floorgauge.sources.model import DIM_MACHINE, FACT_DOWNTIME, FACT_OEE, FACT_SCRAP, QUALITY_LOG
-from floorgauge.sources.tables import Source
+from floorgauge.plans.lookups import with_code
+from floorgauge.reports.monthly import monthly_totals
+from floorgauge.sources.model import DIM_MACHINE
+from floorgauge.sources.tables import Source, open_tables
 
 _FIGURES = {
     "logged_scrap": "bigint",
@@ -27,31 +24,9 @@ def fact_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     They differ for good reasons. The OEE fact counts a stop once per product and misses shifts
     and counts without a run. The event facts miss unknown reasons. A stored fact may be stale.
     """
-    star = open_star(spark, source)
-    scrap = star[QUALITY_LOG].groupBy("shift_log_id").agg(F.sum("scrap_pieces").alias("scrap"))
-    shifts = shift_times(star).join(scrap, "shift_log_id", "left")
-    logged = shifts.groupBy("machine_code", month_key("shift_date").alias("month_key")).agg(
-        F.sum("scrap").alias("logged_scrap"),
-        F.sum(exact_seconds("unplanned_us")).alias("logged_stop_sec"),
-    )
-
-    def monthly(fact: DataFrame, *sums: str) -> DataFrame:
-        by_month = fact.groupBy("machine_key", key_to_month().alias("month_key"))
-        return by_month.agg(*map(F.expr, sums))
-
-    parts = [
-        with_key(logged, star, DIM_MACHINE),
-        monthly(
-            star[FACT_OEE],
-            "sum(scrap_pieces) AS oee_scrap",
-            "sum(unplanned_downtime_sec) AS oee_stop_sec",
-        ),
-        monthly(star[FACT_SCRAP], "sum(scrap_pieces) AS event_scrap"),
-        monthly(
-            star[FACT_DOWNTIME].where("NOT is_planned"),
-            "0.6 * sum(centiminutes) AS event_stop_sec",
-        ),
-    ]
+    tables = open_tables(spark, source)
+    parts = monthly_totals(spark, tables, logged=True)
+    parts = parts.withColumn("event_stop_sec", F.expr("0.6 * event_centiminutes"))
     figures = (F.zeroifnull(F.sum(name)).cast(kind).alias(name) for name, kind in _FIGURES.items())
-    totals = stack(parts).groupBy("machine_key", "month_key").agg(*figures)
-    return with_code(totals, star, DIM_MACHINE).select("machine_code", "month_key", *_FIGURES)
+    totals = parts.groupBy("machine_key", "month_key").agg(*figures)
+    return with_code(totals, tables, DIM_MACHINE).select("machine_code", "month_key", *_FIGURES)

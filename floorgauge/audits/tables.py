@@ -1,8 +1,10 @@
 """The declared constraints, held against the logs, dimensions and facts themselves."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from floorgauge.operators.combine import stack_labelled
+from floorgauge.operators.combine import run_together, stack_labelled
 from floorgauge.operators.constraints import count_violations
 from floorgauge.plans.facts import open_star
 from floorgauge.sources.model import DIMENSIONS, FACTS, LOGS
@@ -12,13 +14,12 @@ from floorgauge.sources.tables import Source
 def constraint_audit(spark: SparkSession, source: Source) -> DataFrame:
     """How many rows of each table break each of its constraints; ``all_rows`` is its size.
 
-    It covers required values, lengths and numeric ranges, row rules and foreign keys. Use it on
-    tables that other tools wrote, or to learn why a refresh would be refused before running one.
+    It covers required values, lengths and numeric ranges, row rules, foreign keys, and repeated
+    keys, codes and grains. Use it on tables that other tools wrote, or to learn why a refresh would
+    be refused before running one.
     """
     star = open_star(spark, source)
-    counts = {
-        table.name: count_violations(star[table], table, star)
-        for table in (*LOGS, *DIMENSIONS, *FACTS)
-        if table in star
-    }
-    return stack_labelled("table_name", counts).withColumnRenamed("label", "check_name")
+    audited = [table for table in (*LOGS, *DIMENSIONS, *FACTS) if table in star]
+    counts = run_together(spark, [partial(count_violations, star[t], t, star) for t in audited])
+    by_table = {table.name: rows for table, rows in zip(audited, counts)}
+    return stack_labelled("table_name", by_table).withColumnRenamed("label", "check_name")

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from importlib import import_module
 from pkgutil import iter_modules
 
@@ -12,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from floorgauge import audits, models, reports
 from floorgauge.plans.etl import full_etl
 from floorgauge.plans.exports import star_export
-from floorgauge.plans.imports import import_csv, import_tiers
-from floorgauge.plans.incremental import catch_up_oee
+from floorgauge.plans.imports import import_csv, import_logs, import_tiers
+from floorgauge.plans.incremental import catch_up_oee, restate_facts
 from floorgauge.plans.nightly import inbox_to_kpis
+from floorgauge.plans.repair import staging_repair
 from floorgauge.plans.seeding import seed_all
 from floorgauge.plans.staging import shift_cascade_delete, staging_load
 from floorgauge.reports.dashboard import dashboard_refresh
@@ -26,17 +28,21 @@ from floorgauge.streaming.quality import INSPECTION_WATCH, SCRAP_WATCH
 from floorgauge.streaming.stops import DOWNTIME_RANKING, REPEAT_FAILURES
 
 _FLAG = {"action": "store_true"}
+_PERIOD = {"--period": {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST")}}
 
 # The commands that write to a warehouse, with the options that each passes on to its job.
 _JOBS = {
-    "import-csv": (import_csv, {"--crlf": _FLAG}),
+    "import-csv": (import_csv, {"--crlf": _FLAG, "--strict": _FLAG}),
+    "import-logs": (import_logs, {"--strict": _FLAG}),
     "import-tiers": (import_tiers, {}),
-    "seed": (seed_all, {}),
+    "seed": (seed_all, _PERIOD),
     "load": (staging_load, {"--strict": _FLAG, "--days-per-commit": {"type": int}}),
     "void": (shift_cascade_delete, {}),
-    "refresh": (full_etl, {"--strict": _FLAG}),
+    "repair": (staging_repair, {}),
+    "refresh": (full_etl, {"--strict": _FLAG, **_PERIOD}),
     "catch-up": (catch_up_oee, {}),
-    "nightly": (inbox_to_kpis, {"--event-facts": _FLAG}),
+    "restate": (restate_facts, {}),
+    "nightly": (inbox_to_kpis, {"--event-facts": _FLAG, **_PERIOD}),
     "export": (star_export, {}),
     "dashboard": (dashboard_refresh, {}),
 }

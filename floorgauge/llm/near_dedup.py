@@ -5,10 +5,10 @@ with another text's as often as their weighted Jaccard similarity. Texts that ag
 of it share a bucket. Two texts in a bucket are linked if their exact weighted Jaccard similarity
 reaches the threshold, and a class is a connected component of those links.
 
-A bucket is not expanded into its pairs. In each pass a few pivots are compared with the members
-that are not yet in their class, and then leave the bucket, until those who remain are all in one
-class. A family of near copies thus costs about one comparison a member, and yet no link that would
-join two classes is skipped.
+A bucket is not expanded into its pairs. Its most central text is compared with the others, which
+settles a family of near copies at about one comparison a member. Texts that could still be linked
+to another class are then filed under their rarest shingles, where few meet and tight bounds rule
+out most of those. No candidate is ever dropped for any other reason than such a bound.
 """
 
 from collections.abc import Iterator
@@ -135,8 +135,8 @@ def _uniform(integers: np.ndarray, bits: int) -> np.ndarray:
     return (integers.astype(np.float32) + 0.5) * 2.0**-bits
 
 
-def _buckets(vectors: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row (bucket, node) for each band of a text that another text could agree on."""
+def _band_buckets(vectors: DataFrame, similarity: Similarity) -> DataFrame:
+    """A member of a bucket for each band of a text that another text could agree on."""
     shape = similarity.bands, similarity.band_rows
     positions = np.arange(np.prod(shape), dtype=np.uint64)
 
@@ -154,65 +154,103 @@ def _buckets(vectors: DataFrame, similarity: Similarity) -> DataFrame:
         keys = map(band_keys, _rows(shingles), _rows(weights), private.to_pylist())
         return pa.array(keys, pa.list_(pa.int64()))
 
-    # Nodes sort by private weight, so the text at the heart of a family is its first pivot and root.
-    return vectors.select(
-        F.struct("private", "shared", "text_key").alias("node"),
-        F.explode_outer(bands("shingles", "weights", "private")).alias("bucket"),
-    ).dropna(subset="bucket")
+    bucket = F.explode_outer(bands("shingles", "weights", "private")).alias("bucket")
+    return vectors.select(_node(), F.col("shared").alias("at_stake"), bucket).dropna(subset="bucket")
+
+
+def _prefix_buckets(vectors: DataFrame, threshold: float) -> DataFrame:
+    """A member of a bucket for each shingle that could be the rarest which a text shares with a
+    near duplicate. If it is, only the weight from that shingle on is ``at_stake`` between them.
+    """
+
+    def prefix(shingles: np.ndarray, weights: np.ndarray, dfs: np.ndarray, private: float):
+        order = np.lexsort((shingles, dfs))[::-1]
+        at_stake = np.cumsum(weights[order], dtype=float)
+        entries = pa.record_batch({"at_stake": at_stake, "bucket": shingles[order]})
+        return entries.filter(at_stake >= threshold * (at_stake[-1] + private)).to_struct_array()
+
+    @F.arrow_udf("array<struct<at_stake double, bucket long>>")
+    def prefixes(shingles: pa.Array, weights: pa.Array, dfs: pa.Array, own: pa.Array) -> pa.Array:
+        found = list(map(prefix, *map(_rows, (shingles, weights, dfs)), own.to_pylist()))
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]), pa.concat_arrays(found))
+
+    entries = F.inline_outer(prefixes("shingles", "weights", "dfs", "private"))
+    return vectors.select(_node(), entries).dropna(subset="bucket")
+
+
+def _node() -> Column:
+    """Nodes sort by private weight, so the text at the heart of a family is its pivot and root."""
+    return F.struct("private", "shared", "text_key").alias("node")
 
 
 def _link_buckets(vectors: DataFrame, similarity: Similarity) -> DataFrame:
-    """The (node, root) of every text that is linked to a smaller node."""
+    """The (node, root) of every text that is linked to a smaller node.
+
+    A member of a bucket has a ``node`` and the weight ``at_stake``, which bounds its overlaps.
+    """
     threshold = similarity.threshold - _ROUNDING
-    members = _buckets(vectors, similarity)
-    node = members.schema["node"].dataType.simpleString()
-    roots = vectors.sparkSession.createDataFrame([], f"node {node}, root {node}").limit(0)
-    count = 1
-    while not (members := _undecided(members, roots, threshold)).isEmpty():
+    roots = vectors.select(_node()).withColumn("root", F.col("node")).limit(0)
+
+    def compare_with_pivots(members: DataFrame, count: int) -> DataFrame:
+        """Link each bucket's next pivots to its other members, and return who is left to decide."""
+        nonlocal roots
         # Outsiders go first. Once they have left, the rest of their bucket is one class.
         turn = Window.partitionBy("bucket").orderBy("in_main_class", "node")
         ranked = members.withColumn("turn", F.row_number().over(turn))
-        pivots = materialize(ranked.where(F.col("turn") <= count).select("bucket", "node", "root"))
+        pivots = materialize(ranked.where(F.col("turn") <= count).drop("turn"))
         pairs = materialize(_pairs(members, pivots, threshold))
         roots = merge_components(roots, settle(_verified(pairs, vectors, threshold)))
-        members = members.join(pivots, ["bucket", "node"], "left_anti")
+        return _undecided(members.join(pivots, ["bucket", "node"], "left_anti"), roots, threshold)
+
+    alone = {"root": F.col("node"), "in_main_class": F.lit(False)}
+    banded = materialize(_band_buckets(vectors, similarity).withColumns(alone))
+    unsettled = compare_with_pivots(banded, 1).select("node.text_key")
+    if unsettled.isEmpty():
+        return roots
+    refiled = _prefix_buckets(vectors.join(unsettled, "text_key", "left_semi"), threshold)
+    members, count = _undecided(refiled, roots, threshold), _PIVOT_GROWTH
+    while not members.isEmpty():
+        members = compare_with_pivots(members, count)
         count = min(count * _PIVOT_GROWTH, _MAX_PIVOTS)
     return roots
 
 
 def _undecided(members: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
     """The members, with their roots, that their bucket could still link to another class."""
-    nodes = members.select("bucket", "node", F.col("node").alias("root"))
+    nodes = members.select("bucket", "node", "at_stake", F.col("node").alias("root"))
     members = materialize(to_root(nodes, "root", roots))
+    weight = _weight(F.col("node"))
+    aside = weight - F.col("at_stake")
     buckets = materialize(
         members.groupBy("bucket", "root")
-        .agg(F.count("*").alias("size"), F.min("node.private").alias("least_private"))
+        .agg(F.count("*").alias("size"), F.min(weight).alias("weight"), F.min(aside).alias("aside"))
         .groupBy("bucket")
         .agg(
             F.count("*").alias("classes"),
             F.max(F.struct("size", "root"))["root"].alias("main_class"),
-            F.min("least_private").alias("least_private"),
+            *(F.min(name).alias(f"least_{name}") for name in ("weight", "aside")),
         )
         .where("classes > 1")
     )
-    ideal_partner = F.col("node").withField("private", F.col("least_private"))
-    in_main_class = F.col("root") == F.col("main_class")
+    # The union of two texts holds all of the one, and at least what the other has set aside.
+    least_union = F.greatest(weight + F.col("least_aside"), F.col("least_weight") + aside)
     return materialize(
         members.join(buckets, "bucket")
-        .where(_best_case(F.col("node"), ideal_partner) >= threshold)
-        .select("bucket", "node", "root", in_main_class.alias("in_main_class"))
+        .where(F.col("at_stake") >= threshold * least_union)
+        .select(*members.columns, (F.col("root") == F.col("main_class")).alias("in_main_class"))
     )
 
 
 def _pairs(members: DataFrame, pivots: DataFrame, threshold: float) -> DataFrame:
     """Each pair of a pivot and a member of another class that their weights allow, once."""
+    pivots = pivots.selectExpr("bucket", "node AS pivot", "root AS one", "at_stake AS pivot_stake")
     member, pivot = F.col("node"), F.col("pivot")
-    pair = F.struct(pivot, member, F.col("pivot_root").alias("one"), F.col("root").alias("other"))
+    best_case = _jaccard(member, pivot, F.least("at_stake", "pivot_stake"))
     return (
-        members.join(pivots.toDF("bucket", "pivot", "pivot_root"), "bucket")
-        .where((F.col("root") != F.col("pivot_root")) & (_best_case(member, pivot) >= threshold))
+        members.join(pivots, "bucket")
+        .where((F.col("root") != F.col("one")) & (best_case >= threshold))
         .groupBy(*(end(member.text_key, pivot.text_key) for end in (F.least, F.greatest)))
-        .agg(F.min(pair).alias("pair"))
+        .agg(F.min(F.struct(pivot, member, "one", F.col("root").alias("other"))).alias("pair"))
         .select("pair.*")
     )
 
@@ -243,13 +281,12 @@ def _overlap(
     return np.minimum(weights[both], other_weights[places[both]]).sum(dtype=float)
 
 
-def _jaccard(one: Column, other: Column, overlap: Column) -> Column:
-    return overlap / (one.shared + one.private + other.shared + other.private - overlap)
+def _weight(node: Column) -> Column:
+    return node.shared + node.private
 
 
-def _best_case(one: Column, other: Column) -> Column:
-    """The similarity of two nodes if all that the lighter one shares is shared with the other."""
-    return _jaccard(one, other, F.least(one.shared, other.shared))
+def _jaccard(one: Column, other: Column, overlap: Column) -> Column:
+    return overlap / (_weight(one) + _weight(other) - overlap)
 
 
 def _rows(lists: pa.Array) -> Iterator[np.ndarray]:

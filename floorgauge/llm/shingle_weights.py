@@ -34,7 +34,10 @@ _TOTAL = 0
 
 _BLOCKS = "bucket long, shingle binary, text binary, tf binary, df binary"
 _TYPES = (np.uint64, np.uint64, np.float32, np.float32)
-_VECTORS = "text_key long, shared double, private double, shingles array<long>, weights array<float>"
+_VECTORS = (
+    "text_key long, shared double, private double, "
+    "shingles array<long>, weights array<float>, dfs array<float>"
+)
 
 
 @dataclass(frozen=True)
@@ -73,8 +76,8 @@ def weighted_vectors(
     """The vector of each distinct text that shares at least ``min_shared`` of its weight.
 
     ``texts`` (text_key, text) holds ``n_texts`` distinct texts of ``n_bytes`` bytes together, and
-    copies count once. A vector has the ascending hashes of the shared ``shingles``, their
-    ``weights``, the sum ``shared`` of those, and the ``private`` weight.
+    copies count once. A vector has the ascending hashes of the shared ``shingles`` with their
+    ``weights`` and ``dfs``, the sum ``shared`` of those weights, and the ``private`` weight.
     """
     buckets = n_bytes // (_BYTES_PER_WORD * bucket_postings) + 1
     # The postings of a very common shingle would overfill its bucket. They are dealt by text
@@ -175,6 +178,7 @@ def _vectors(found: _Postings, n_texts: int, min_shared: float, weighting: Weigh
         "private": private,
         "shingles": lists(found.shingle[listed].view(np.int64)),
         "weights": lists(weights[listed]),
+        "dfs": lists(found.df[listed].astype(np.float32)),
     }
     return pa.table(columns).filter(wanted)
 

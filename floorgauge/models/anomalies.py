@@ -21,12 +21,12 @@ from floorgauge.sources.tables import Source
 class _Signal(NamedTuple):
     """A measure, as SQL, on a scale where it is about symmetric.
 
-    ``fallback`` supplies the peers where a machine has rarely made a product. ``min_spread`` keeps
+    ``wider`` steadies the norm where a machine has rarely made a product. ``min_spread`` keeps
     a very steady process from flagging differences that nobody would care about.
     """
 
     value: str
-    fallback: Dimension
+    wider: Dimension
     min_spread: float
 
 
@@ -37,7 +37,8 @@ _SIGNALS = {
 }
 _PAIR = [DIM_MACHINE.key, DIM_PRODUCT.key]
 _CONTEXT = ["shift_log_id", "date_key", "shift_type", "oee_pct", *_PAIR]
-_MIN_PEERS = 20
+# The wider norm weighs as much as this many of a machine's own shifts with a product.
+_WIDER_WEIGHT = 10
 # Quartiles are taken on this grid, so a group of any size is a short table of counts.
 _GRID = 0.005
 # The interquartile range of a normal distribution, in standard deviations.
@@ -52,17 +53,20 @@ def shift_anomaly_detection(
     Each ``*_z`` is the distance from the peers' median in robust standard deviations, null where
     the shift gives no reading. ``anomaly_score`` is their combined length, so several moderate
     deviations can add up to a flag. ``main_signal`` names the largest.
+
+    The ``peers`` are the rows of the same machine and product. The fewer they are, the more their
+    quartiles are drawn towards those of the whole machine or, for scrap, the whole product.
     """
     star = open_star(spark, source)
     values = (f"{signal.value} AS {name}" for name, signal in _SIGNALS.items())
     readings = materialize(_measures(star[FACT_OEE]).selectExpr(*_CONTEXT, *values))
 
     peers = [_PAIR]
-    norms = [_quartiles(readings, _PAIR, _SIGNALS, "own", _MIN_PEERS)]
+    norms = [_quartiles(readings, _PAIR, _SIGNALS, "own", F.count("*").alias("peers"))]
     for dimension in (DIM_MACHINE, DIM_PRODUCT):
-        served = [name for name, signal in _SIGNALS.items() if signal.fallback is dimension]
+        served = [name for name, signal in _SIGNALS.items() if signal.wider is dimension]
         peers.append([dimension.key])
-        wider = _quartiles(readings, [dimension.key], served, "wider", min_size=1)
+        wider = _quartiles(readings, [dimension.key], served, "wider")
         norms.append(with_code(wider, star, dimension))
     for keys, norm in zip(peers, run_together(spark, [partial(materialize, n) for n in norms])):
         readings = readings.join(norm, keys)
@@ -78,6 +82,7 @@ def shift_anomaly_detection(
         key_to_date().alias("shift_date"),
         "shift_type",
         "oee_pct",
+        "peers",
         *z_scores,
         score.alias("anomaly_score"),
         F.expr(f"greatest({by_size}).name AS main_signal"),
@@ -114,18 +119,23 @@ def _on_grid(value: Column) -> Column:
 
 
 def _quartiles(
-    readings: DataFrame, peers: Sequence[str], signals: Iterable[str], prefix: str, min_size: int
+    readings: DataFrame, peers: Sequence[str], signals: Iterable[str], prefix: str, *more: Column
 ) -> DataFrame:
-    """Each group's quartiles of each signal as ``<prefix>_<signal>``; null with too few values."""
+    """Each group's ``quartiles`` and ``size`` for each signal, as ``<prefix>_<signal>``."""
 
-    def quartiles(name: str) -> Column:
-        found = F.percentile(_on_grid(F.col(name)), [0.25, 0.5, 0.75])
-        return F.when(F.count(name) >= min_size, found).alias(f"{prefix}_{name}")
+    def norm(name: str) -> Column:
+        found = F.percentile(_on_grid(F.col(name)), [0.25, 0.5, 0.75]).alias("quartiles")
+        return F.struct(found, F.count(name).alias("size")).alias(f"{prefix}_{name}")
 
-    return readings.groupBy(*peers).agg(*map(quartiles, signals))
+    return readings.groupBy(*peers).agg(*map(norm, signals), *more)
 
 
 def _z_score(name: str) -> Column:
-    norm = f"coalesce(own_{name}, wider_{name})"
-    spread = f"greatest(({norm}[2] - {norm}[0]) / {_NORMAL_IQR}, {_SIGNALS[name].min_spread})"
-    return F.expr(f"({name} - {norm}[1]) / {spread}")
+    own, wider = F.col(f"own_{name}"), F.col(f"wider_{name}")
+    trust = own["size"] / (own["size"] + _WIDER_WEIGHT)
+    low, median, high = (
+        trust * own["quartiles"][place] + (1 - trust) * wider["quartiles"][place]
+        for place in range(3)
+    )
+    spread = F.greatest((high - low) / _NORMAL_IQR, F.lit(_SIGNALS[name].min_spread))
+    return (F.col(name) - median) / spread

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from floorgauge.operators.ordered import accumulate, running_sum, slices_needed
 from floorgauge.plans.lookups import with_key
 from floorgauge.sources.model import DIM_MACHINE, QUALITY_LOG, SHIFT_LOG
-from floorgauge.sources.scratch import materialize
+from floorgauge.sources.scratch import materialize, materialize_from
 from floorgauge.sources.tables import Source, Tables, open_tables
 
 _CHUNK = ["machine_code", "chunk"]
@@ -29,7 +29,12 @@ def scrap_drift_cusum(
     side from 0, and a chunk is run again if the one before it ends on another score. Scores forget
     their start whenever they return to 0, so a second pass usually settles the exact result.
     """
-    chunks = materialize(_chunks(open_tables(spark, source), chunk_size))
+    tables = open_tables(spark, source)
+    return materialize_from(spark, lambda: _alarms(_chunks(tables, chunk_size), allowance, limit))
+
+
+def _alarms(chunks: DataFrame, allowance: float, limit: float) -> DataFrame:
+    chunks = materialize(chunks)
     baselines = chunks.groupBy("machine_code").agg(F.expr("sum(scrap) / sum(pieces) baseline_rate"))
     chunks = chunks.join(materialize(baselines), "machine_code")
 

@@ -16,6 +16,7 @@ _BINS_PER_UNIT = 2048
 # A value this deep weighs under e^-64 in a fit, so all deeper ones share a bin.
 _MAX_DEPTH = 64
 _MAX_NEWTON_STEPS = 50
+_TOLERANCE = 1e-11
 
 
 def failure_weibull_fit(spark: SparkSession, source: Source, min_gaps: int = 10) -> DataFrame:
@@ -41,6 +42,7 @@ def fit_weibull(rows: DataFrame, by: str, value: str, min_size: int) -> DataFram
 
     Groups under ``min_size`` or without any spread are left out. Each group is reduced to a
     bounded list of bins first, so the iteration runs inside one row, whatever the group's size.
+    A fit that does not converge fails the query.
     """
     logs = materialize(rows.select(by, F.log(value).alias("log_value")))
     spans = materialize(
@@ -63,7 +65,7 @@ def fit_weibull(rows: DataFrame, by: str, value: str, min_size: int) -> DataFram
         .groupBy("span")
         .agg(F.collect_list("bin").alias("bins"))
         .select("span.*", "bins")
-        .withColumn("fit", _maximise_likelihood())
+        .withColumn("fit", _maximise_likelihood(by))
         .selectExpr(
             by,
             "size",
@@ -73,7 +75,7 @@ def fit_weibull(rows: DataFrame, by: str, value: str, min_size: int) -> DataFram
     )
 
 
-def _maximise_likelihood() -> Column:
+def _maximise_likelihood(by: str) -> Column:
     """Newton's method for the shape on the scale of the depths.
 
     The likelihood peaks where 1 / shape and the mean depth under the weights exp(-shape * depth)
@@ -99,7 +101,11 @@ def _maximise_likelihood() -> Column:
             return state(bounded, sums[0], step)
 
         stepped = F.aggregate("bins", F.array_repeat(F.lit(0.0), 3), add_bin, take_step)
-        return F.when(F.abs(current["step"]) > 1e-11, stepped).otherwise(current)
+        return F.when(F.abs(current["step"]) > _TOLERANCE, stepped).otherwise(current)
+
+    def converged(last: Column) -> Column:
+        complaint = F.format_string("the Weibull fit for %s did not converge", by)
+        return F.when(F.abs(last["step"]) <= _TOLERANCE, last).otherwise(F.raise_error(complaint))
 
     steps = F.sequence(F.lit(1), F.lit(_MAX_NEWTON_STEPS))
-    return F.aggregate(steps, state(F.lit(1.0), F.lit(0.0), F.lit(1.0)), improve)
+    return F.aggregate(steps, state(F.lit(1.0), F.lit(0.0), F.lit(1.0)), improve, converged)

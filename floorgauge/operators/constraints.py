@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorgauge.operators.combine import stack_labelled
-from floorgauge.operators.duplicates import repeated_keys
-from floorgauge.sources.schema import Dimension, Field, Table
+from floorgauge.operators.combine import run_together, stack, stack_labelled
+from floorgauge.operators.duplicates import repeated_ids, repeated_keys
+from floorgauge.operators.selection import id_bit, id_block_of
+from floorgauge.sources.schema import ConstraintError, Dimension, Field, Table
 from floorgauge.sources.tables import Tables
 
 MISSING = "missing"
@@ -21,14 +23,11 @@ UNKNOWN_KEY = "unknown_key"
 ALL_ROWS = "all_rows"
 
 
-class ConstraintError(ValueError):
-    """Rows broke constraints. ``violations`` gives the number of offenders for each."""
+class Extent(NamedTuple):
+    """How many rows a table has, and the highest of their keys or else 0."""
 
-    def __init__(self, table_name: str, violations: Mapping[str, int]):
-        self.table_name = table_name
-        self.violations = dict(violations)
-        details = ", ".join(f"{label} ({count})" for label, count in self.violations.items())
-        super().__init__(f"{table_name} breaks its constraints: {details}")
+    size: int
+    highest_key: int
 
 
 class Check(NamedTuple):
@@ -69,6 +68,14 @@ def rules_of(table: Table, columns: Mapping[str, str] | None = None) -> list[Che
     ]
 
 
+def row_checks(table: Table, columns: Sequence[str]) -> list[Check]:
+    """What a table asks of each row that has ``columns``: values, then bounds, then rules."""
+    fields = [column for column in table.fields if column.name in columns]
+    checks = [present(column.name) for column in fields if column.required]
+    checks += [check for column in fields for check in fits(column, column.name)]
+    return checks + rules_of(table)
+
+
 def breaks_any(checks: Sequence[Check]) -> Column:
     """Whether a row breaks at least one check; never null."""
     return F.expr("(" + " OR ".join(f"({check.broken})" for check in checks) + ") IS TRUE")
@@ -100,14 +107,22 @@ def missing_parents(children: DataFrame, parents: DataFrame, key: str) -> DataFr
 
 
 def count_violations(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
-    """How many rows break each of a table's row and foreign key constraints, from one scan.
+    """How many rows break each of a table's constraints. All rows that share a key count.
 
     The result has a ``label`` and a ``row_count``. The label ``ALL_ROWS`` gives the table's size.
     """
-    fields = [column for column in table.fields if column.name in rows.columns]
-    checks = [present(column.name) for column in fields if column.required]
-    checks += [check for column in fields for check in fits(column, column.name)]
-    checks += rules_of(table)
+    repeats = {name: repeated_keys(rows, key) for name, key in table.alternate_keys.items()}
+    if table.key in rows.columns:
+        repeats[table.key] = repeated_ids(rows, table.key)
+    total = F.expr("coalesce(sum(row_count), 0) AS row_count")
+    sharing = {f"{REPEATED}:{name}": found.dropna().agg(total) for name, found in repeats.items()}
+    counts = _count_by_row(rows, table, parents)
+    return counts.union(stack_labelled("label", sharing)) if sharing else counts
+
+
+def _count_by_row(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
+    """The counts of the row and foreign key constraints, from one scan."""
+    checks = row_checks(table, rows.columns)
 
     # Short lists are looked up row by row, and a large parent only once per distinct key.
     large = [parent for parent in table.parents if not parent.short]
@@ -130,21 +145,72 @@ def count_violations(rows: DataFrame, table: Table, parents: Tables) -> DataFram
 
 def _look_up(rows: DataFrame, parent: Table, parents: Tables) -> tuple[DataFrame, Check]:
     found = f"_in_{parent.name}"
-    keys = parents[parent].selectExpr(parent.key, f"true AS {found}")
+    keys = parents[parent].selectExpr(parent.key, f"true AS {found}").distinct()
     unknown = Check(UNKNOWN_KEY, parent.key, f"{parent.key} IS NOT NULL AND {found} IS NULL")
     return rows.join(keys, parent.key, "left"), unknown
 
 
 def enforce(rows: DataFrame, table: Table, parents: Tables) -> int:
-    """Raise if any row breaks a constraint of ``table``; else return the number of rows.
+    """Raise if any row breaks a constraint of ``table``; else return the number of rows."""
+    return enforce_all(parents.with_views({table: rows}), [table])[table].size
+
 
-    A number too large for its column was stored as null, and is reported as missing.
+def enforce_all(tables: Tables, checked: Sequence[Table]) -> dict[Table, Extent]:
+    """Raise if a row of a ``checked`` table breaks any constraint; else return their extents.
+
+    Sound tables cost one query. Violations are counted only once it has shown that there are some.
     """
-    counts = dict(count_violations(rows, table, parents).collect())
-    size = counts.pop(ALL_ROWS)
-    if violations := {label: count for label, count in sorted(counts.items()) if count}:
-        raise ConstraintError(table.name, violations)
-    return size
+    if not checked:
+        return {}
+    found = {row.name: row for row in _screen(tables, checked).collect()}
+    if any(row.suspect for row in found.values()):
+
+        def broken(table: Table) -> dict[str, int]:
+            counts = sorted(count_violations(tables[table], table, tables).collect())
+            return {label: count for label, count in counts if count and label != ALL_ROWS}
+
+        spark = tables[checked[0]].sparkSession
+        counted = run_together(spark, [partial(broken, table) for table in checked])
+        if offenders := [(table.name, labels) for table, labels in zip(checked, counted) if labels]:
+            raise ConstraintError(*offenders[0], **dict(offenders[1:]))
+    extents = {name: Extent(row.size, row.highest or 0) for name, row in found.items()}
+    return {table: extents.get(table.key, Extent(0, 0)) for table in checked}
+
+
+def _screen(tables: Tables, checked: Sequence[Table]) -> DataFrame:
+    """For each key's ``name``: its table's extent, and whether anything about it is ``suspect``.
+
+    The ids that rows hold and those that they refer to shrink to bit masks before the shuffle.
+    """
+    parents = [p for table in checked for p in table.parents if p not in checked]
+
+    def ids(table: Table) -> DataFrame:
+        rows, keys, broken = tables[table], [table.key], F.lit(False)
+        if table in checked:
+            keys += [parent.key for parent in table.parents]
+            broken = breaks_any(row_checks(table, rows.columns))
+        uses = ", ".join(f"'{key}', {key == table.key}, CAST({key} AS BIGINT)" for key in keys)
+        marked = rows.withColumn("broken", broken)
+        return marked.selectExpr("broken", f"stack({len(keys)}, {uses}) AS (name, held, id)")
+
+    held = f"bit_or(IF(held, {id_bit('id')}, 0))"
+    suspect = f"any(broken) OR count_if(held) > bit_count({held}) OR bit_or({id_bit('id')}) != {held}"
+    blocks = (
+        stack(map(ids, dict.fromkeys([*checked, *parents])))
+        .groupBy("name", id_block_of("id"))
+        .agg(
+            F.expr("count_if(held) AS size"),
+            F.expr("max(IF(held, id, NULL)) AS highest"),
+            F.expr(f"{suspect} AS suspect"),
+        )
+    )
+    repeats = [
+        repeated_keys(tables[table], key).selectExpr(f"'{table.key}' AS name", "true AS suspect")
+        for table in checked
+        for key in table.alternate_keys.values()
+    ]
+    merged = "sum(size) AS size", "max(highest) AS highest", "any(suspect) AS suspect"
+    return stack([blocks, *repeats]).groupBy("name").agg(*map(F.expr, merged))
 
 
 def enforce_unique(dimensions: Mapping[Dimension, DataFrame]) -> None:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floorgauge.operators.selection import id_bit, id_block_of
 from floorgauge.sources.scratch import materialize
 
 
@@ -18,8 +19,7 @@ def repeated_ids(rows: DataFrame, key: str) -> DataFrame:
 
     Blocks of 64 ids shrink to a bit mask. Only blocks with more rows than bits are looked into.
     """
-    block = F.shiftright(key, 6)
-    mask = f"bit_or(shiftleft(1L, CAST({key} & 63 AS INT)))"
+    block, mask = id_block_of(key), f"bit_or({id_bit(key)})"
     blocks = rows.groupBy(block.alias("_block")).agg(F.expr(f"count(*) > bit_count({mask}) _over"))
     suspects = rows.join(materialize(blocks.where("_over")), block == F.col("_block"), "left_semi")
     return repeated_keys(suspects, [key])

@@ -18,6 +18,9 @@ from floorgauge.sources.model import (
 from floorgauge.sources.tables import Source, Tables, open_tables
 from floorgauge.sources.warehouse import Draft, Warehouse
 
+# A first and a last day, both included.
+Period = tuple[date, date]
+
 
 def logged_period(tables: Tables) -> DataFrame:
     """One row with the ``first_day`` and ``last_day`` that have a shift; nulls if none has."""
@@ -28,11 +31,18 @@ def logged_period(tables: Tables) -> DataFrame:
 
 def fixed_period(spark: SparkSession, first_day: date, last_day: date) -> DataFrame:
     """A chosen period in the form of ``logged_period``, to build the calendar ahead of time."""
+    if last_day < first_day:
+        raise ValueError(f"a period cannot end on {last_day}, before it begins on {first_day}")
     return spark.range(1).select(
         F.lit(first_day).alias("first_day"), F.lit(last_day).alias("last_day")
     )
 
 
+def chosen_period(spark: SparkSession, tables: Tables, period: Period | None) -> DataFrame:
+    """The declared period, which no mistyped date can stretch, or else the logged one."""
+    return logged_period(tables) if period is None else fixed_period(spark, *period)
+
+
 def calendar_days(period: DataFrame) -> DataFrame:
     """The calendar dimension's rows for a period. Weeks and weekdays follow ISO 8601."""
     return (
@@ -62,11 +72,13 @@ def extend_calendar(draft: Draft, period: DataFrame) -> None:
     draft.append_new(DIM_DATE, calendar_days(period))
 
 
-def dim_date_build(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Make the warehouse's calendar cover every logged shift, and return it."""
+def dim_date_build(
+    spark: SparkSession, source: Source, target: str | None = None, period: Period | None = None
+) -> DataFrame:
+    """Make the warehouse's calendar cover ``period``, or every logged shift, and return it."""
     warehouse = Warehouse(spark, target)
     with warehouse.update() as draft:
-        extend_calendar(draft, logged_period(open_tables(spark, source)))
+        extend_calendar(draft, chosen_period(spark, open_tables(spark, source), period))
     return warehouse.snapshot().read(DIM_DATE)
 
 
@@ -75,14 +87,16 @@ def shift_calendar(
     source: Source,
     start_hours: Mapping[str, int] = SHIFT_START_HOURS,
     shift_hours: int = SHIFT_HOURS,
+    period: Period | None = None,
 ) -> DataFrame:
-    """Every shift that each machine could have worked in the logged period.
+    """Every shift that each machine could have worked in ``period``, by default the logged one.
 
     ``logged_shifts`` is 0 for a gap in the log and above 1 for a shift that was keyed in again.
     """
     tables = open_tables(spark, source)
     slot = ["shift_date", "machine_code", "shift_type"]
-    days = F.sequence(*(F.lit(day).cast("date") for day in logged_period(tables).first()))
+    ends = chosen_period(spark, tables, period).first()
+    days = F.sequence(*(F.lit(day).cast("date") for day in ends))
     pattern = F.create_map(*(F.lit(value) for shift in start_hours.items() for value in shift))
     # Each machine grows into hundreds of rows, so even a small file is spread out first.
     expected = (

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorgauge.operators.combine import run_together, stack_labelled
-from floorgauge.operators.constraints import REPEATED, ConstraintError, enforce, enforce_unique
+from floorgauge.operators.constraints import REPEATED, enforce_all, enforce_unique
 from floorgauge.operators.duplicates import repeated_keys
 from floorgauge.operators.ranking import number_rows
-from floorgauge.plans.calendar import extend_calendar, logged_period
+from floorgauge.plans.calendar import Period, extend_calendar, fixed_period, logged_period
 from floorgauge.plans.facts import downtime_rows, oee_rows, scrap_rows
 from floorgauge.sources.model import (
     EVENT_FACTS,
@@ -24,18 +24,18 @@ from floorgauge.sources.model import (
     OEE_GRAIN,
     SHIFT_OEE,
 )
-from floorgauge.sources.schema import Dimension, Table
+from floorgauge.sources.schema import ConstraintError, Dimension, Field, Table
 from floorgauge.sources.scratch import materialize, scratch_scope
 from floorgauge.sources.tables import Source, Tables, open_tables, stored_tables
 from floorgauge.sources.warehouse import Draft, Snapshot, Warehouse
 
 logger = logging.getLogger(__name__)
 
-# The rows that the latest upsert turned away because they share their grain with another.
-OEE_REJECTS = Table("fact_oee_rejects", SHIFT_OEE.fields)
+# The rows that each upsert turned away because they shared their grain with another.
+OEE_REJECTS = Table("fact_oee_rejects", (*SHIFT_OEE.fields, Field("rejected_at", "timestamp")))
 
 # What a control total adds up for each fact. The cast makes room for over 10^12 rows.
-_AMOUNTS = {
+AMOUNTS = {
     FACT_OEE: "CAST(oee_pct AS DECIMAL(8, 4))",
     FACT_DOWNTIME: "downtime_duration_min",
     FACT_SCRAP: "scrap_pieces",
@@ -48,18 +48,27 @@ def refresh_facts(
     facts: Sequence[Table] = FACTS,
     loaded_at: datetime | None = None,
     strict: bool = False,
+    period: Period | None = None,
 ) -> dict[str, int]:
     """Bring ``facts`` up to date with the logs, and return each one's number of rows.
 
     The facts are published in one step with the dimensions that they point to, and only if what
-    was written passes every constraint. After any error, readers still see the previous version.
+    was written passes every constraint. After any error, readers still see the previous facts.
+
+    The calendar grows to cover all logged shifts, unless a ``period`` is declared. Then it gains
+    only those days, for good, and a fact row dated outside it fails the refresh.
     """
     spark = warehouse.spark
     event_rows = {FACT_DOWNTIME: downtime_rows, FACT_SCRAP: scrap_rows}
     parents = [table for table in MASTER_DATA if any(table in fact.parents for fact in facts)]
+    if period is not None:
+        with warehouse.update() as draft:
+            extend_calendar(draft, fixed_period(spark, *period))
     with scratch_scope(), warehouse.update() as draft:
         jobs = [partial(_merge_dimension, draft, table, tables[table]) for table in parents]
-        run_together(spark, [*jobs, partial(extend_calendar, draft, logged_period(tables))])
+        if period is None:
+            jobs.append(partial(extend_calendar, draft, logged_period(tables)))
+        run_together(spark, jobs)
         dimensions = {table: draft.read(table) for table in parents}
         tables = tables.with_views(dimensions)
 
@@ -68,12 +77,12 @@ def refresh_facts(
             jobs.append(lambda: upsert_oee(draft, oee_rows(tables), loaded_at, strict))
         run_together(spark, jobs)
 
-        events = [fact for fact in facts if fact in EVENT_FACTS]
-        run_together(spark, [partial(draft.replace, f, event_rows[f](tables)) for f in events])
+        def replace(fact: Table) -> None:
+            draft.replace(fact, event_rows[fact](tables), regroup=True)
 
-        written = stored_tables(draft)
-        sizes = run_together(spark, [partial(enforce, written[f], f, written) for f in facts])
-    row_counts = {fact.name: size for fact, size in zip(facts, sizes)}
+        run_together(spark, [partial(replace, fact) for fact in facts if fact in EVENT_FACTS])
+        extents = enforce_all(stored_tables(draft), facts)
+    row_counts = {fact.name: extent.size for fact, extent in extents.items()}
     logger.info("published %s in %s", row_counts, warehouse.root)
     return row_counts
 
@@ -100,16 +109,17 @@ def upsert_oee(
         raise ConstraintError(FACT_OEE.name, {f"{REPEATED}:grain": grains})
 
     months = draft.partitions_for(FACT_OEE, incoming)
-    accepted = incoming.join(repeated, OEE_GRAIN, "left_anti").withColumn(
-        "created_at", F.lit(loaded_at or datetime.now(timezone.utc))
-    )
+    now = F.lit(loaded_at or datetime.now(timezone.utc))
+    accepted = incoming.join(repeated, OEE_GRAIN, "left_anti").withColumn("created_at", now)
     merged = _merge_by_grain(draft.read(FACT_OEE, months), accepted)
-    rejected = incoming.join(repeated, OEE_GRAIN, "left_semi")
+    # Repeating a load under the same time does not list its rejects again.
+    listed = draft.read(OEE_REJECTS).where(F.col("rejected_at") == now)
+    rejected = incoming.join(repeated, OEE_GRAIN, "left_semi").join(listed, OEE_GRAIN, "left_anti")
     run_together(
         draft.spark,
         [
-            partial(draft.replace, FACT_OEE, merged, months),
-            partial(draft.replace, OEE_REJECTS, rejected),
+            partial(draft.replace, FACT_OEE, merged, months, regroup=True),
+            partial(draft.append, OEE_REJECTS, rejected.withColumn("rejected_at", now)),
         ],
     )
     draft.note_highest_key(FACT_OEE, last_id + size)
@@ -135,16 +145,20 @@ def control_totals(
     """Each stored fact's row count and its sum of OEE, stop minutes or scrap."""
 
     def totals(fact: Table) -> DataFrame:
-        amount = F.expr(f"CAST(coalesce(sum({_AMOUNTS[fact]}), 0) AS DECIMAL(24, 4)) AS amount")
+        amount = F.expr(f"CAST(coalesce(sum({AMOUNTS[fact]}), 0) AS DECIMAL(24, 4)) AS amount")
         return snapshot.read(fact).groupBy(*by).agg(F.count("*").alias("row_count"), amount)
 
     return stack_labelled("fact_name", {fact.name: totals(fact) for fact in facts})
 
 
 def full_etl(
-    spark: SparkSession, source: Source, target: str | None = None, strict: bool = False
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    strict: bool = False,
+    period: Period | None = None,
 ) -> DataFrame:
     """Refresh all three facts in the warehouse ``target``, and return control totals per day."""
     warehouse = Warehouse(spark, target)
-    refresh_facts(open_tables(spark, source), warehouse, strict=strict)
+    refresh_facts(open_tables(spark, source), warehouse, strict=strict, period=period)
     return control_totals(warehouse.snapshot(), by=["date_key"])

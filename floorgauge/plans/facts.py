@@ -18,9 +18,10 @@ from floorgauge.plans.calendar import calendar_days, logged_period
 from floorgauge.plans.lookups import with_key
 from floorgauge.plans.summaries import (
     SHIFT_PRODUCT,
-    pieces_inspected,
-    pieces_made,
+    piece_entries,
+    piece_sums,
     shift_times,
+    stop_totals,
     timed_stops,
 )
 from floorgauge.sources.model import (
@@ -53,7 +54,14 @@ _WHOLE_MEASURES = {
 }
 
 
-def _keyed_shifts(tables: Tables) -> DataFrame:
+def known_products(tables: Tables) -> DataFrame:
+    """Each product's code, key and ``standard_cycle``."""
+    standard = "ideal_cycle_time_sec AS standard_cycle"
+    return tables[DIM_PRODUCT].selectExpr("product_code", "product_key", standard)
+
+
+def keyed_shifts(tables: Tables) -> DataFrame:
+    """The shifts of known machines, with their ``machine_key`` and ``date_key``."""
     known = with_key(tables[SHIFT_LOG], tables, DIM_MACHINE)
     return known.withColumn("date_key", date_key("shift_date"))
 
@@ -69,6 +77,20 @@ def oee_rows(tables: Tables) -> DataFrame:
     - A run that nobody inspected has quality 0, and so OEE 0.
     - A shift without a run has no row, so a full outage lowers no mean.
     """
+    return oee_of_totals(tables, timed_stops(tables), piece_entries(tables))
+
+
+def oee_of_totals(tables: Tables, stops: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The ``oee_rows``, given the ``timed_stops`` and ``piece_entries`` or partial sums of them."""
+    # Machines are looked up first, so that shifts, stops and pieces meet in one partitioning.
+    shifts = shift_times(tables, stop_totals(stops), keyed_shifts(tables))
+    made = pieces.groupBy(*SHIFT_PRODUCT).agg(*piece_sums()).where("runs > 0")
+    rows = made.join(known_products(tables), "product_code").join(shifts, "shift_log_id")
+    return with_measures(rows).selectExpr(*SHIFT_OEE.columns, *(f"{name}_bp" for name in RATIOS))
+
+
+def with_measures(rows: DataFrame) -> DataFrame:
+    """Add the OEE measures to rows that have a shift's times and one product's pieces."""
     points = {
         "availability_bp": ratios.availability("operating_us", "production_us"),
         "performance_bp": ratios.performance("net_us", "operating_us"),
@@ -76,17 +98,8 @@ def oee_rows(tables: Tables) -> DataFrame:
         "oee_bp": ratios.oee("net_us", "production_us", "good_pieces", "scrap_pieces"),
     }
     seconds = {name: rounded_seconds(micros) for name, micros in _SECONDS.items()}
-    products = tables[DIM_PRODUCT].selectExpr(
-        "product_code", "product_key", "ideal_cycle_time_sec AS standard_cycle"
-    )
-    # Machines are looked up first, so that everything after it can share one shuffle by shift.
-    shifts = shift_times(tables.with_views({SHIFT_LOG: _keyed_shifts(tables)}))
     return (
-        pieces_made(tables)
-        .join(pieces_inspected(tables), SHIFT_PRODUCT, "left")
-        .join(products, "product_code")
-        .join(shifts, "shift_log_id")
-        .withColumns(
+        rows.withColumns(
             {
                 "ideal_cycle_time_sec": F.coalesce("ideal_cycle_time_sec", "standard_cycle"),
                 "good_pieces": F.zeroifnull("good_pieces"),
@@ -113,9 +126,9 @@ def downtime_rows(tables: Tables) -> DataFrame:
     return (
         with_key(stops, tables, DIM_DOWNTIME_REASON)
         .withColumn("centiminutes", centiminutes("stop_us"))
-        .join(_keyed_shifts(tables), "shift_log_id")
+        .join(keyed_shifts(tables), "shift_log_id")
         .withColumn("downtime_duration_min", from_units("centiminutes", "0.01", "DECIMAL(16, 2)"))
-        .selectExpr(*FACT_DOWNTIME.columns, "centiminutes")
+        .selectExpr(*FACT_DOWNTIME.columns, "centiminutes", "shift_log_id")
     )
 
 
@@ -124,9 +137,9 @@ def scrap_rows(tables: Tables) -> DataFrame:
     counts = tables[QUALITY_LOG].where("scrap_pieces > 0")
     return (
         with_key(with_key(counts, tables, DIM_SCRAP_REASON), tables, DIM_PRODUCT)
-        .join(_keyed_shifts(tables), "shift_log_id")
+        .join(keyed_shifts(tables), "shift_log_id")
         .withColumnRenamed("quality_log_id", "scrap_fact_id")
-        .selectExpr(*FACT_SCRAP.columns)
+        .selectExpr(*FACT_SCRAP.columns, "shift_log_id")
     )
 
 

@@ -1,31 +1,67 @@
 """Bringing existing tables into a warehouse, from Parquet or from CSV exports."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-
-from floorgauge.operators.combine import run_together, stack_labelled
+from pyspark.sql import functions as F
+
+from floorgauge.operators.combine import run_together, stack, stack_labelled
+from floorgauge.operators.constraints import (
+    MISSING,
+    OVERSIZED,
+    REPEATED,
+    RULE,
+    UNKNOWN_KEY,
+    Check,
+    broken_labels,
+    enforce_all,
+    row_checks,
+)
+from floorgauge.operators.duplicates import repeated_ids
+from floorgauge.operators.selection import missing_ids
 from floorgauge.sources.csv_files import UNPARSED, read_csv
-from floorgauge.sources.model import LOGS, MACHINE_TIERS
-from floorgauge.sources.schema import Table, unchecked
-from floorgauge.sources.scratch import materialize
-from floorgauge.sources.tables import Source, Tables, open_tables
+from floorgauge.sources.model import LOGS, MACHINE_TIERS, SHIFT_LOG
+from floorgauge.sources.schema import ConstraintError, Table, unchecked
+from floorgauge.sources.scratch import materialize, scratch_scope
+from floorgauge.sources.tables import Source, Tables, open_tables, stored_tables
 from floorgauge.sources.warehouse import Draft, Snapshot, Warehouse
 
-IMPORT_QUARANTINE = Table("import_quarantine", unchecked(table_name="string", record="string"))
+# Each refused record as JSON, or as the text that did not parse, with all reasons against it.
+IMPORT_QUARANTINE = Table(
+    "import_quarantine",
+    unchecked(import_number="int", table_name="string", record="string", reasons="array<string>"),
+)
+# What became of the rows of the latest import.
+IMPORT_OUTCOME = Table(
+    "import_outcome",
+    unchecked(log_name="string", row_id="bigint", status="string", row_count="bigint"),
+)
+
+_IMPORTS = "imports"
+# The status of a refused row, by the first kind of check that it breaks.
+_STATUSES = {
+    MISSING: "not_null",
+    OVERSIZED: "bounds",
+    RULE: "row_rule",
+    REPEATED: "unique",
+    UNKNOWN_KEY: "foreign_key",
+}
 
 
 def copy_missing(draft: Draft, tables: Tables, wanted: Sequence[Table]) -> None:
     """Create those ``wanted`` tables that the warehouse lacks, from the source if it has them.
 
-    This happens once. From then on the warehouse's own table is the one that counts.
+    This happens once. From then on the warehouse's own table is the one that counts. Logs that
+    break a constraint are refused whole; ``import_logs`` takes in their sound rows instead.
     """
-
-    def copy(table: Table) -> None:
-        draft.replace(table, tables[table] if table in tables else table.empty(draft.spark))
-
-    run_together(draft.spark, [partial(copy, table) for table in wanted if table not in draft])
+    missing = [table for table in wanted if table not in draft]
+    copies = {t: tables[t] if t in tables else t.empty(draft.spark) for t in missing}
+    jobs = [partial(draft.replace, table, rows) for table, rows in copies.items()]
+    logs = [table for table in missing if table in LOGS]
+    check = partial(enforce_all, stored_tables(draft).with_views(copies), logs)
+    for log, extent in run_together(draft.spark, [check, *jobs])[0].items():
+        draft.note_highest_key(log, extent.highest_key)
 
 
 def row_counts(snapshot: Snapshot, tables: Sequence[Table]) -> DataFrame:
@@ -40,28 +76,98 @@ def import_tiers(spark: SparkSession, source: Source, target: str | None = None)
         return draft.replace(MACHINE_TIERS, open_tables(spark, source)[MACHINE_TIERS])
 
 
+def import_logs(
+    spark: SparkSession, source: Source, target: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Append the source's log rows under their own ids, if they keep every constraint.
+
+    Returns how many rows of each log and id got each ``status``: ``imported``, or the first of
+    ``not_null``, ``bounds``, ``row_rule``, ``unique`` and ``foreign_key`` that they break. Of rows
+    that share an id none is imported, so importing twice adds nothing. Refused rows go to
+    ``IMPORT_QUARANTINE``; with ``strict``, one of them stops the whole import.
+    """
+    tables = open_tables(spark, source)
+    with scratch_scope(), Warehouse(spark, target).update() as draft:
+        _admit(draft, {log: tables[log] for log in LOGS if log in tables}, [], strict)
+    return draft.read(IMPORT_OUTCOME)
+
+
 def import_csv(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    tables: Sequence[Table] = LOGS,
+    logs: Sequence[Table] = LOGS,
     crlf: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
-    """Replace tables with the CSV files in ``<source>/<table>/``, and return their row counts.
+    """Import the CSV files in ``<source>/<log>/`` as ``import_logs`` would; return the row counts.
 
-    Values arrive unchanged and no type is inferred. A record that does not parse goes to
-    ``IMPORT_QUARANTINE`` as text. The tables are published together. Set ``crlf`` for files with
-    Windows line ends.
+    Values arrive unchanged and no type is inferred. A record that does not parse is refused too,
+    and kept as text. Set ``crlf`` for files with Windows line ends.
     """
-    warehouse = Warehouse(spark, target)
-    with warehouse.update() as draft:
-
-        def load(table: Table) -> DataFrame:
-            records = materialize(read_csv(spark, f"{source}/{table.name}", table, crlf))
-            draft.replace(table, records.where(f"{UNPARSED} IS NULL"))
-            return records.selectExpr(f"{UNPARSED} AS record").dropna()
-
-        unparsed = run_together(spark, [partial(load, table) for table in tables])
-        by_table = {table.name: records for table, records in zip(tables, unparsed)}
-        draft.replace(IMPORT_QUARANTINE, stack_labelled("table_name", by_table))
-    return row_counts(warehouse.snapshot(), [*tables, IMPORT_QUARANTINE])
+    with scratch_scope(), Warehouse(spark, target).update() as draft:
+        files = [read_csv(spark, f"{source}/{log.name}", log, crlf) for log in logs]
+        records = dict(zip(logs, run_together(spark, [partial(materialize, f) for f in files])))
+        parsed = {log: rows.where(f"{UNPARSED} IS NULL") for log, rows in records.items()}
+        unparsed = [
+            rows.selectExpr(
+                f"'{log.name}' AS table_name", f"{UNPARSED} AS record", "array('unparsed') reasons"
+            ).dropna()
+            for log, rows in records.items()
+        ]
+        _admit(draft, parsed, unparsed, strict)
+    return row_counts(draft, [*logs, IMPORT_QUARANTINE])
+
+
+def _admit(
+    draft: Draft, exports: Mapping[Table, DataFrame], unparsed: Sequence[DataFrame], strict: bool
+) -> None:
+    reviewed = {}
+
+    def append_sound_rows(log: Table) -> None:
+        highest = draft.highest_key(log)
+        reviewed[log] = _review(draft, log, exports[log].select(log.columns))
+        added = draft.append(log, reviewed[log].where("size(reasons) = 0"), regroup=True)
+        draft.note_highest_key(log, max(highest, added.agg(F.max(log.key)).first()[0] or 0))
+
+    # Shifts go first, so that their children find them.
+    for logs in (exports.keys() & {SHIFT_LOG}, exports.keys() - {SHIFT_LOG}):
+        run_together(draft.spark, [partial(append_sound_rows, log) for log in logs])
+
+    number = draft.marks[_IMPORTS] = draft.marks.get(_IMPORTS, 0) + 1
+    refused = stack([*unparsed, *(_refused(log, rows) for log, rows in reviewed.items())])
+    outcome = stack_labelled("log_name", {log.name: _outcome(log, reviewed[log]) for log in exports})
+    jobs = [
+        partial(draft.append, IMPORT_QUARANTINE, refused.withColumn("import_number", F.lit(number))),
+        partial(draft.replace, IMPORT_OUTCOME, outcome),
+    ]
+    reasons = run_together(draft.spark, jobs)[0].select(F.explode("reasons").alias("reason"))
+    if strict and (violations := dict(reasons.groupBy("reason").count().collect())):
+        raise ConstraintError("the import", violations)
+
+
+def _review(stored: Snapshot, log: Table, rows: DataFrame) -> DataFrame:
+    """Add the ``reasons`` against each row. Only the few offending ids are joined to the rows."""
+    ids = rows.select(log.key).union(stored.read(log).select(log.key))
+    offenders = {(REPEATED, log.key): repeated_ids(ids, log.key)}
+    for parent in log.parents:
+        offenders[UNKNOWN_KEY, parent.key] = missing_ids(rows, stored.read(parent), parent.key)
+    checks = row_checks(log, rows.columns)
+    for (kind, key), found in offenders.items():
+        rows = rows.join(materialize(found.selectExpr(key, f"true AS _{kind}")), key, "left")
+        checks.append(Check(kind, key, f"_{kind}"))
+    return rows.select(*log.columns, broken_labels(checks).alias("reasons"))
+
+
+def _refused(log: Table, reviewed: DataFrame) -> DataFrame:
+    exact_times = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    record = F.to_json(F.struct(*log.columns), exact_times).alias("record")
+    named = F.lit(log.name).alias("table_name")
+    return reviewed.where("size(reasons) > 0").select(named, record, "reasons")
+
+
+def _outcome(log: Table, reviewed: DataFrame) -> DataFrame:
+    cases = " ".join(f"WHEN '{kind}' THEN '{status}'" for kind, status in _STATUSES.items())
+    status = f"CASE split_part(get(reasons, 0), ':', 1) {cases} ELSE 'imported' END AS status"
+    verdicts = reviewed.selectExpr(f"{log.key} AS row_id", status)
+    return verdicts.groupBy("row_id", "status").agg(F.count("*").alias("row_count"))

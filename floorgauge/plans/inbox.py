@@ -4,7 +4,7 @@ The constraints are declared once, on the tables. The audits, the loaders and th
 them from here.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,11 +23,13 @@ from floorgauge.sources.model import (
     QUALITY_LOG,
     SHIFT_LOG,
 )
-from floorgauge.sources.schema import Field, Table
+from floorgauge.sources.schema import Field, Table, id_block
 from floorgauge.sources.warehouse import Draft
 
 _REASONS = Field("reasons", "array<string>")
-LOG_QUARANTINE = Table("log_quarantine", (*LOG_INBOX.fields, _REASONS))
+LOG_QUARANTINE = Table(
+    "log_quarantine", (*LOG_INBOX.fields, _REASONS), partition=id_block("entry_id")
+)
 MASTER_QUARANTINE = Table("master_quarantine", (*MASTER_INBOX.fields, _REASONS))
 
 
@@ -124,9 +126,9 @@ MASTER_CHECKS = (
 )
 
 
-def review_log_entries(inbox: DataFrame) -> DataFrame:
-    """Each log entry once, with the ``reasons`` against it; an empty list if it is valid."""
-    return inbox.distinct().withColumn("reasons", broken_labels(LOG_CHECKS))
+def review_log_entries(inbox: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """Each log entry's ``columns`` once, with the ``reasons`` against it; none if it is valid."""
+    return inbox.select(*columns, broken_labels(LOG_CHECKS).alias("reasons")).distinct()
 
 
 def quarantine(draft: Draft, table: Table, entries: DataFrame) -> None:

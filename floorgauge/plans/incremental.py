@@ -1,87 +1,152 @@
-"""Keeping stored OEE rows current by recomputing only the shifts that new log rows touch."""
+"""Keeping stored facts current by recomputing only the shifts that a change touches.
 
+A shift is touched by a new log row, by a code that a dimension gains or loses, and by its own
+deletion. Unlike the facts of a full refresh, these have a row for every logged shift, and always
+equal what the logs would give now.
+"""
+
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorgauge.operators.combine import stack
-from floorgauge.plans.facts import oee_rows
+from floorgauge.operators.combine import run_together, stack, stack_labelled
+from floorgauge.operators.selection import Selection, missing_ids
+from floorgauge.plans.facts import downtime_rows, oee_rows, scrap_rows
 from floorgauge.plans.history import logs_since
-from floorgauge.sources.model import LOGS, SHIFT_LOG, SHIFT_OEE
-from floorgauge.sources.scratch import materialize
+from floorgauge.sources.model import (
+    CODED_COLUMNS,
+    DIM_MACHINE,
+    DIM_PRODUCT,
+    FACT_DOWNTIME,
+    FACT_SCRAP,
+    LOGS,
+    MASTER_DATA,
+    SHIFT_LOG,
+    SHIFT_OEE,
+)
+from floorgauge.sources.revisions import RevisedTable
+from floorgauge.sources.schema import Dimension, Table, unchecked
+from floorgauge.sources.scratch import materialize, scratch_scope
 from floorgauge.sources.tables import Source, Tables, open_tables
 from floorgauge.sources.warehouse import Draft, Warehouse
 
-_ROW_KEY = ["shift_log_id", "product_key"]
+
+def _per_shift(name: str, fact: Table) -> RevisedTable:
+    return RevisedTable(Table(name, (*fact.fields, SHIFT_LOG.fields[0])), SHIFT_LOG.key, fact.key)
+
+
+CURRENT_OEE = RevisedTable(SHIFT_OEE, SHIFT_LOG.key, DIM_PRODUCT.key)
+CURRENT_STOPS = _per_shift("shift_stops", FACT_DOWNTIME)
+CURRENT_SCRAP = _per_shift("shift_scrap", FACT_SCRAP)
+_DERIVED_BY = {CURRENT_OEE: oee_rows, CURRENT_STOPS: downtime_rows, CURRENT_SCRAP: scrap_rows}
+
+# The master data with which the stored rows were computed.
+_KNOWN_CODES = Table("known_codes", unchecked(dimension="string", code="string", key="bigint"))
 # The warehouse mark for the Unix second before which all log rows have been taken in.
 _COMPLETE_UNTIL = "shift_oee_complete_until"
-# Up to this many shift ids are broadcast, which takes about 100 MB.
-_BROADCAST_SHIFTS = 4_000_000
 
 
 def catch_up_oee(
     spark: SparkSession, source: Source, target: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
-    """Update the stored OEE rows for the log rows stored since the last run; return the changes.
+    """Update the stored OEE rows for all that has changed since the last run; return the changes.
 
     The source must hold every row created before ``as_of``, by default now, as the next run starts
-    there. A row without a creation time is treated as new every time. Deletions are not followed.
+    there. A row without a creation time is treated as new every time. If ``restate_facts`` has
+    stored the event facts in ``target``, they are kept in step.
     """
     as_of = as_of or datetime.now(timezone.utc)
-    tables = open_tables(spark, source)
+    arrivals = tables = open_tables(spark, source)
     with Warehouse(spark, target).update() as draft:
         if _COMPLETE_UNTIL in draft.marks:
             last_run = datetime.fromtimestamp(draft.marks[_COMPLETE_UNTIL], timezone.utc)
-            changes = refresh_shifts(draft, tables, touched_shifts(logs_since(tables, last_run)))
-        else:
-            changes = draft.replace(SHIFT_OEE, oee_rows(tables), regroup=True).selectExpr(
-                "*", "'added' AS change_type", "CAST(NULL AS DECIMAL(6, 4)) AS previous_oee_pct"
-            )
+            arrivals = logs_since(tables, last_run)
+        changes = _update(draft, tables, bool(CURRENT_STOPS.revisions(draft)), arrivals)
         draft.marks[_COMPLETE_UNTIL] = int(as_of.timestamp())
-    return changes
-
+    earlier = F.col("previous.oee_pct").alias("previous_oee_pct")
+    return changes[CURRENT_OEE].select(*SHIFT_OEE.columns, "change_type", earlier)
 
-def touched_shifts(arrivals: Tables) -> DataFrame:
-    """The ids of the shifts that have a row in any of the four logs of ``arrivals``."""
-    return materialize(stack(arrivals[log].select("shift_log_id") for log in LOGS).distinct())
 
+def restate_facts(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Restate all three stored facts after late master data and voids, and return their sizes.
 
-def oee_rows_of(tables: Tables, shifts: DataFrame) -> DataFrame:
-    """The OEE rows of just the listed shifts.
-
-    A short list filters every log as it is read. A longer one is joined to the shift log alone,
-    because the other logs are far cheaper to shuffle once they have been summed per shift.
+    Rows whose codes have become known enter, however old, and those of deleted shifts leave. The
+    first run stores the facts. New log rows are left to ``catch_up_oee``.
     """
+    with scratch_scope(), Warehouse(spark, target).update() as draft:
+        _update(draft, open_tables(spark, source), event_facts=True)
+    sizes = {f.table.name: f.read(draft).selectExpr("count(*) AS row_count") for f in _DERIVED_BY}
+    return stack_labelled("table_name", sizes)
 
-    def among(rows: DataFrame, ids: DataFrame) -> DataFrame:
-        return rows.join(ids, "shift_log_id", "left_semi")
 
-    if shifts.count() <= _BROADCAST_SHIFTS:
-        return oee_rows(tables.map_logs(lambda rows: among(rows, F.broadcast(shifts))))
-    return oee_rows(tables.with_views({SHIFT_LOG: among(tables[SHIFT_LOG], shifts)}))
+def merge_shifts(
+    draft: Draft, fact: RevisedTable, touched: Selection, fresh: DataFrame
+) -> DataFrame:
+    """Make ``fresh`` the stored rows of the touched shifts, writing only those that differ.
 
+    Returns them with a ``change_type``, added, restated or removed, and the ``previous`` row.
+    """
 
-def refresh_shifts(draft: Draft, tables: Tables, touched: DataFrame) -> DataFrame:
-    """Recompute the ``touched`` shifts from the full logs and merge what differs into the store.
+    def whole(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*fact.key, F.struct(*fact.table.columns).alias(name))
 
-    Returns the rows that were added or restated, with their ``previous_oee_pct``.
-    """
-    fresh = SHIFT_OEE.conform(oee_rows_of(tables, touched))
-    whole_row = f"struct({', '.join(SHIFT_OEE.columns)})"
-    stored = (
-        draft.read(SHIFT_OEE, draft.partitions_for(SHIFT_OEE, touched))
-        .join(touched, "shift_log_id", "left_semi")
-        .selectExpr(*_ROW_KEY, f"{whole_row} AS previous")
-    )
+    change_type = """CASE WHEN previous IS NULL THEN 'added' WHEN present IS NULL THEN 'removed'
+                     ELSE 'restated' END AS change_type"""
     changes = materialize(
-        fresh.join(stored, _ROW_KEY, "left")
-        .where(f"previous IS DISTINCT FROM {whole_row}")
-        .selectExpr(
-            *SHIFT_OEE.columns,
-            "IF(previous IS NULL, 'added', 'restated') AS change_type",
-            "previous.oee_pct AS previous_oee_pct",
-        )
+        whole(fact.table.conform(fresh), "present")
+        .join(whole(fact.read(draft, touched), "previous"), fact.key, "full")
+        .where("present IS DISTINCT FROM previous")
+        .selectExpr("coalesce(present, previous) AS row", change_type, "previous")
+        .select("row.*", "change_type", "previous")
     )
-    draft.replace_matching(SHIFT_OEE, changes.select(*_ROW_KEY), changes)
+    if not changes.isEmpty():
+        entering, leaving = (changes.where(f"change_type != '{x}'") for x in ("removed", "added"))
+        fact.revise(draft, entering, outdated=leaving)
     return changes
+
+
+def _update(
+    draft: Draft, tables: Tables, event_facts: bool, arrivals: Tables | None = None
+) -> dict[RevisedTable, DataFrame]:
+    facts = list(_DERIVED_BY) if event_facts else [CURRENT_OEE]
+    dimensions = MASTER_DATA if event_facts else (DIM_MACHINE, DIM_PRODUCT)
+    stored = [fact for fact in facts if fact.revisions(draft)]
+    changed_codes = _record_codes(draft, tables, dimensions)
+    if stored:
+        held = stack(fact.read(draft).select(SHIFT_LOG.key) for fact in stored)
+        causes = [
+            missing_ids(held, tables[SHIFT_LOG], SHIFT_LOG.key),
+            *_rows_with_codes(tables, materialize(changed_codes)),
+            *(arrivals[log] for log in LOGS if arrivals is not None),
+        ]
+        touched = Selection(stack(rows.select(SHIFT_LOG.key) for rows in causes), SHIFT_LOG.key)
+
+    def update(fact: RevisedTable) -> DataFrame:
+        derive = _DERIVED_BY[fact]
+        if fact in stored:
+            return merge_shifts(draft, fact, touched, derive(tables.map_logs(touched.pick)))
+        fact.revise(draft, derive(tables))
+        nothing = f"CAST(NULL AS STRUCT<{fact.table.ddl}>) AS previous"
+        return fact.read(draft).selectExpr("*", "'added' AS change_type", nothing)
+
+    return dict(zip(facts, run_together(draft.spark, [partial(update, fact) for fact in facts])))
+
+
+def _record_codes(draft: Draft, tables: Tables, dimensions: Sequence[Dimension]) -> DataFrame:
+    """Store the present codes, and return those that were gained, lost or given another key."""
+    codes = {d.name: tables[d].selectExpr(f"{d.code} code", f"{d.key} key") for d in dimensions}
+    before = draft.read(_KNOWN_CODES)
+    now = draft.replace(_KNOWN_CODES, stack_labelled("dimension", codes))
+    return before.union(now).groupBy(*_KNOWN_CODES.columns).count().where("count = 1")
+
+
+def _rows_with_codes(tables: Tables, codes: DataFrame) -> Iterator[DataFrame]:
+    """The log rows that hold one of the codes. A log that can hold none is not read."""
+    changed = {row.dimension for row in codes.select("dimension").distinct().collect()}
+    for log, column, dimension in CODED_COLUMNS:
+        if dimension.name in changed:
+            own = codes.where(F.col("dimension") == dimension.name).selectExpr(f"code AS {column}")
+            yield tables[log].join(own, column, "left_semi")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from floorgauge.plans.calendar import Period
 from floorgauge.plans.etl import refresh_facts
 from floorgauge.plans.seeding import seed_master_data
 from floorgauge.plans.staging import InboxLoad, stage_logs
@@ -19,13 +20,17 @@ from floorgauge.sources.warehouse import Warehouse
 
 
 def inbox_to_kpis(
-    spark: SparkSession, source: Source, target: str | None = None, event_facts: bool = False
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    event_facts: bool = False,
+    period: Period | None = None,
 ) -> DataFrame:
     """Seed, append, refresh, and return each machine's monthly figures from the stored fact.
 
     Dimensions go first, so that older log rows count as soon as their codes are known. Every step
     can be repeated, so after a failure the job is simply run again. With ``event_facts``, the
-    reason dimensions and the two event facts are kept up as well.
+    reason dimensions and the two event facts are kept up as well. A ``period`` bounds the calendar.
     """
     tables = open_tables(spark, source)
     warehouse = Warehouse(spark, target)
@@ -34,5 +39,5 @@ def inbox_to_kpis(
     stage_logs(tables, warehouse)
     InboxLoad(warehouse, tables[LOG_INBOX]).commit_all()
     extended = stored_tables(warehouse.snapshot())
-    refresh_facts(extended, warehouse, FACTS if event_facts else [FACT_OEE])
+    refresh_facts(extended, warehouse, FACTS if event_facts else [FACT_OEE], period=period)
     return monthly_machine_kpis(spark, warehouse.root)

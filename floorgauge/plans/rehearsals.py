@@ -4,29 +4,49 @@ They show what a second load would do with late rows, void requests or an interr
 the jobs are pointed at a warehouse that people report from.
 """
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorgauge.operators.combine import stack_labelled
-from floorgauge.plans.etl import control_totals, refresh_facts
+from floorgauge.functions.times import key_to_month
+from floorgauge.operators.combine import stack, stack_labelled
+from floorgauge.operators.constraints import UNKNOWN_KEY
+from floorgauge.plans.calendar import Period
+from floorgauge.plans.etl import AMOUNTS, control_totals, refresh_facts
 from floorgauge.plans.history import logs_before, without_shifts
 from floorgauge.plans.imports import copy_missing, row_counts
-from floorgauge.plans.incremental import catch_up_oee
-from floorgauge.plans.seeding import seed_all
-from floorgauge.plans.staging import RECEIPTS, InboxLoad, stage_logs
+from floorgauge.plans.inbox import LOG_QUARANTINE
+from floorgauge.plans.incremental import (
+    CURRENT_OEE,
+    CURRENT_SCRAP,
+    CURRENT_STOPS,
+    catch_up_oee,
+    restate_facts,
+)
+from floorgauge.plans.lookups import with_code
+from floorgauge.plans.seeding import seed_all, seed_master_data
+from floorgauge.plans.staging import NO_SHIFT, RECEIPTS, InboxLoad, delete_shifts, stage_logs
 from floorgauge.sources.model import (
+    DIM_DATE,
+    DIM_MACHINE,
     DIMENSIONS,
     EVENT_FACTS,
+    FACT_DOWNTIME,
     FACT_OEE,
+    FACT_SCRAP,
+    FACTS,
     LOG_INBOX,
     LOGS,
     MASTER_DATA,
+    SHIFT_LOG,
     SHIFT_VOIDS,
 )
+from floorgauge.sources.revisions import RevisedTable
+from floorgauge.sources.schema import ConstraintError
+from floorgauge.sources.scratch import scratch_scope
 from floorgauge.sources.tables import Source, open_tables
-from floorgauge.sources.warehouse import Warehouse
+from floorgauge.sources.warehouse import Snapshot, Warehouse
 
 
 def oee_fact_upsert(
@@ -34,15 +54,18 @@ def oee_fact_upsert(
     source: Source,
     first_load: datetime = datetime(2026, 3, 1, tzinfo=timezone.utc),
     second_load: datetime = datetime(2026, 7, 1, tzinfo=timezone.utc),
+    strict: bool = False,
 ) -> DataFrame:
     """The OEE fact after two upserts: of the logs at ``first_load``, then of all unvoided shifts.
 
     Rows still stamped with the first load's time are those that the second no longer supplied.
+    With ``strict``, a repeated grain fails its load instead of being rejected.
     """
     tables = open_tables(spark, source)
     warehouse = Warehouse(spark)
-    refresh_facts(logs_before(tables, first_load), warehouse, [FACT_OEE], first_load)
-    refresh_facts(without_shifts(tables, tables[SHIFT_VOIDS]), warehouse, [FACT_OEE], second_load)
+    refresh_facts(logs_before(tables, first_load), warehouse, [FACT_OEE], first_load, strict)
+    unvoided = without_shifts(tables, tables[SHIFT_VOIDS])
+    refresh_facts(unvoided, warehouse, [FACT_OEE], second_load, strict)
     return warehouse.snapshot().read(FACT_OEE)
 
 
@@ -101,10 +124,129 @@ def staging_load_restart(spark: SparkSession, source: Source) -> DataFrame:
     InboxLoad(Warehouse(spark, warehouse.root), tables[LOG_INBOX]).commit_all()
 
     stored = warehouse.snapshot()
-    ids = {log.name: stored.read(log).selectExpr(f"{log.key} AS new_id") for log in LOGS}
     return (
-        stack_labelled("log_name", ids)
+        _log_ids(stored)
         .join(stored.read(RECEIPTS), ["log_name", "new_id"])
         .groupBy("shift_date", "log_name")
         .agg(F.count("*").alias("rows_added"), F.max("attempt").alias("attempt"))
     )
+
+
+def calendar_bounded_load(
+    spark: SparkSession,
+    source: Source,
+    narrow: Period = (date(2026, 2, 1), date(2026, 7, 31)),
+    wide: Period = (date(2025, 11, 1), date(2026, 7, 31)),
+) -> DataFrame:
+    """The stored totals after each of three refreshes against a declared calendar.
+
+    The first sees only the shifts of the ``narrow`` period. The second sees all, and is refused if
+    it has ``outside_rows``. The third sees all as well, and declares the ``wide`` period.
+    """
+    tables = open_tables(spark, source)
+    inside = tables[SHIFT_LOG].where(F.col("shift_date").between(*narrow))
+    loads = [(tables.with_views({SHIFT_LOG: inside}), narrow), (tables, narrow), (tables, wide)]
+    warehouse, runs = Warehouse(spark), {}
+    for number, (logs, period) in enumerate(loads, start=1):
+        outside = dict.fromkeys((fact.name for fact in FACTS), 0)
+        try:
+            refresh_facts(logs, warehouse, period=period)
+        except ConstraintError as error:
+            for name, violations in error.by_table.items():
+                outside[name] = violations.get(f"{UNKNOWN_KEY}:{DIM_DATE.key}", 0)
+            if not any(outside.values()):
+                raise
+        stored = warehouse.snapshot()
+        by_fact = F.create_map(*(F.lit(value) for item in outside.items() for value in item))
+        runs[number] = control_totals(stored).select(
+            "fact_name",
+            F.lit(not any(outside.values())).alias("published"),
+            by_fact[F.col("fact_name")].cast("long").alias("outside_rows"),
+            F.lit(stored.read(DIM_DATE).count()).cast("long").alias("calendar_days"),
+            "row_count",
+            "amount",
+        )
+    return stack_labelled("run_number", runs)
+
+
+def facts_restatement(spark: SparkSession, source: Source) -> DataFrame:
+    """How each stored fact changes per machine and month once new codes and voids take effect."""
+    tables = open_tables(spark, source)
+    warehouse = Warehouse(spark)
+    restate_facts(spark, tables, warehouse.root)
+    before = warehouse.snapshot()
+    with warehouse.update() as draft:
+        seed_master_data(draft, tables)
+    delete_shifts(tables, warehouse, tables[SHIFT_VOIDS])
+    restate_facts(spark, warehouse.root, warehouse.root)
+    after = warehouse.snapshot()
+
+    def movements(fact: RevisedTable, amount: str) -> DataFrame:
+        row = [*fact.key, "machine_key", "date_key"]
+        old = fact.read(before).selectExpr(*row, "1 AS was", "0 AS now")
+        new = fact.read(after).selectExpr(*row, "0 AS was", "1 AS now", f"{amount} AS amount")
+        return (
+            stack([old, new])
+            .groupBy(*row)
+            .agg(*(F.sum(name).alias(name) for name in ("was", "now", "amount")))
+            .groupBy("machine_key", key_to_month().alias("month_key"))
+            .agg(
+                F.expr("sum(greatest(now - was, 0)) AS rows_added"),
+                F.expr("sum(greatest(was - now, 0)) AS rows_removed"),
+                F.expr("sum(now) AS row_count"),
+                F.expr("CAST(coalesce(sum(amount), 0) AS DECIMAL(24, 4)) AS amount"),
+            )
+        )
+
+    facts = {
+        "oee_transform": movements(CURRENT_OEE, AMOUNTS[FACT_OEE]),
+        FACT_DOWNTIME.name: movements(CURRENT_STOPS, AMOUNTS[FACT_DOWNTIME]),
+        FACT_SCRAP.name: movements(CURRENT_SCRAP, AMOUNTS[FACT_SCRAP]),
+    }
+    moved = stack_labelled("fact_name", facts)
+    named = with_code(moved, open_tables(spark, warehouse.root), DIM_MACHINE)
+    return named.select("fact_name", "machine_code", *moved.columns[2:])
+
+
+def quarantine_replay(
+    spark: SparkSession,
+    source: Source,
+    cut: datetime = datetime(2026, 5, 6, tzinfo=timezone.utc),
+    voided_day: date = date(2026, 5, 5),
+) -> DataFrame:
+    """Where each entry lies after three deliveries, and which ``delivery`` stored it.
+
+    The entries received before ``cut`` come first, and their shifts of ``voided_day`` are deleted.
+    The others follow, releasing the children that waited for them. Last, all are delivered again.
+    """
+    tables = open_tables(spark, source)
+    inbox, early = tables[LOG_INBOX], (F.col("received_at") < cut).eqNullSafe(True)
+    warehouse = Warehouse(spark)
+    stage_logs(tables, warehouse)
+
+    def deliver(entries: DataFrame) -> None:
+        with scratch_scope():
+            InboxLoad(Warehouse(spark, warehouse.root), entries).commit_all()
+
+    deliver(inbox.where(early))
+    shifts = warehouse.snapshot().read(RECEIPTS).where(F.col("log_name") == SHIFT_LOG.name)
+    doomed = shifts.where(F.col("shift_date") == voided_day).selectExpr("new_id AS shift_log_id")
+    delete_shifts(tables, warehouse, doomed)
+    deliver(inbox.where(~early))
+    deliver(inbox)
+
+    stored = warehouse.snapshot()
+    in_logs = _log_ids(stored).withColumn("in_log", F.lit(True))
+    loaded = stored.read(RECEIPTS).join(in_logs, ["log_name", "new_id"], "left")
+    held = stored.read(LOG_QUARANTINE).select(
+        "entry_id", "log_name", F.array_contains("reasons", NO_SHIFT).alias("is_orphan")
+    )
+    status = """CASE WHEN any(NOT is_orphan) THEN 'invalid' WHEN any(in_log) THEN 'loaded'
+                     WHEN count(attempt) > 0 THEN 'voided' ELSE 'no_shift' END AS status"""
+    places = "max(attempt) delivery", "count(in_log) stored_rows", "count(is_orphan) > 0 quarantined"
+    return stack([loaded, held]).groupBy("entry_id", "log_name").agg(*map(F.expr, (status, *places)))
+
+
+def _log_ids(stored: Snapshot) -> DataFrame:
+    ids = {log.name: stored.read(log).selectExpr(f"{log.key} AS new_id") for log in LOGS}
+    return stack_labelled("log_name", ids)

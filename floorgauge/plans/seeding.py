@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from floorgauge.operators.combine import run_together, stack_labelled
 from floorgauge.operators.constraints import breaks_any, broken_labels
 from floorgauge.operators.ranking import number_rows
-from floorgauge.plans.calendar import extend_calendar, logged_period
+from floorgauge.plans.calendar import Period, chosen_period, extend_calendar
 from floorgauge.plans.imports import copy_missing, row_counts
 from floorgauge.plans.inbox import (
     MASTER_CHECKS,
@@ -72,13 +72,15 @@ def _insert_new_codes(draft: Draft, route: Route, valid: DataFrame) -> DataFrame
     return draft.read(dimension).withColumn("is_new", F.col(dimension.key) > last_key)
 
 
-def seed_all(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def seed_all(
+    spark: SparkSession, source: Source, target: str | None = None, period: Period | None = None
+) -> DataFrame:
     """Extend the calendar and the four master dimensions in one step, and return their sizes."""
     tables = open_tables(spark, source)
     with Warehouse(spark, target).update() as draft:
         jobs = [
             partial(seed_master_data, draft, tables),
-            partial(extend_calendar, draft, logged_period(tables)),
+            partial(extend_calendar, draft, chosen_period(spark, tables, period)),
         ]
         run_together(spark, jobs)
     return row_counts(draft, DIMENSIONS)

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorgauge.operators.combine import run_together, stack_labelled
-from floorgauge.operators.constraints import UNKNOWN_KEY, ConstraintError
+from floorgauge.operators.constraints import UNKNOWN_KEY
 from floorgauge.operators.ranking import number_rows
 from floorgauge.plans.imports import copy_missing
 from floorgauge.plans.inbox import LOG_QUARANTINE, LOG_ROUTES, Route, quarantine, review_log_entries
 from floorgauge.sources.model import LOG_INBOX, LOGS, SHIFT_LOG, SHIFT_VOIDS
-from floorgauge.sources.schema import Table, id_block, unchecked
-from floorgauge.sources.scratch import materialize
+from floorgauge.sources.schema import ConstraintError, Table, id_block, unchecked
+from floorgauge.sources.scratch import materialize, materialize_from, scratch_scope
 from floorgauge.sources.tables import Source, Tables, open_tables
-from floorgauge.sources.warehouse import Draft, Warehouse
+from floorgauge.sources.warehouse import Draft, Snapshot, Warehouse
 
 # One row per loaded entry. It makes a reload harmless and lets a late child find its shift.
 RECEIPTS = Table(
@@ -27,17 +27,26 @@ RECEIPTS = Table(
     partition=id_block("entry_id"),
 )
 
+# The shifts that were deleted. Their receipts stay, so that a redelivery cannot bring them back.
+VOIDED_SHIFTS = Table("voided_shifts", unchecked(shift_log_id="bigint"))
+
+# The reason against a child that is sound, but whose shift is not in the log.
+NO_SHIFT = f"{UNKNOWN_KEY}:shift_entry_id"
+
 _ATTEMPTS = "load_attempts"
 _IS_SHIFT = f"log_name = '{SHIFT_LOG.name}'"
+_IDENTITY = ["entry_id", "log_name", "shift_entry_id", "shift_date"]
+_QUANTITIES = [c.name for log in LOGS for c in log.fields if c.default is not None]
 
 
 class InboxLoad:
     """One attempt to load an inbox: every entry is checked and numbered up front, then committed.
 
     ``entries`` has each distinct entry with its ``status``: ``invalid`` if it breaks a check,
-    ``no_shift`` for a child whose shift is not loaded, else ``loaded``. Entries that an earlier
-    attempt committed keep their ids and are not written again. Nothing else may change the
-    warehouse between the start of the attempt and its commits.
+    ``voided`` if it was loaded and has been deleted since, ``no_shift`` for a child whose shift is
+    not in the log, else ``loaded``. Quarantined children of the inbox's shifts are tried again.
+    Entries that an earlier attempt committed keep their ids and are not written again. Nothing else
+    may change the warehouse between the start of the attempt and its commits.
     """
 
     def __init__(self, warehouse: Warehouse, inbox: DataFrame, loaded_at: datetime | None = None):
@@ -47,16 +56,11 @@ class InboxLoad:
         stored = warehouse.snapshot(self._version)
         self.attempt = stored.marks.get(_ATTEMPTS, 0) + 1
 
-        # Ids in the order of the entries keep a day's shifts together in the stored logs.
-        jobs = [partial(number_rows, review_log_entries(inbox).orderBy("entry_id"), "position")]
-        jobs += [partial(stored.highest_key, log) for log in LOGS]
-        (reviewed, size), *last_ids = run_together(warehouse.spark, jobs)
-        self._highest_ids = {log: last_id + size for log, last_id in zip(LOGS, last_ids)}
-
-        named = reviewed.selectExpr("explode(array(entry_id, shift_entry_id)) AS entry_id")
-        receipts = stored.read(RECEIPTS, stored.partitions_for(RECEIPTS, named))
-        with_ids = _assign_ids(reviewed, receipts, dict(zip(LOGS, last_ids)))
-        self.entries = materialize(_link_to_shifts(with_ids, receipts))
+        self._waiting = _waiting_children(stored, inbox)
+        self._inbox = inbox.select(LOG_INBOX.columns)
+        if self._waiting is not None:
+            self._inbox = self._inbox.unionByName(self._waiting)
+        self.entries = materialize_from(warehouse.spark, partial(self._review, stored))
         self._pending = self.entries.where("status = 'loaded' AND NOT committed")
 
     def require_all_valid(self) -> None:
@@ -100,6 +104,20 @@ class InboxLoad:
         identity = ["entry_id", "log_name", "status", "new_id", "shift_log_id"]
         return self.entries.select(*identity, *quantities)
 
+    def _review(self, stored: Snapshot) -> DataFrame:
+        """Check, number and link the entries. Their texts stay behind until they are written."""
+        reviewed = review_log_entries(self._inbox, _IDENTITY + _QUANTITIES)
+        # Ids in the order of the entries keep a day's shifts together in the stored logs.
+        jobs = [partial(number_rows, reviewed.orderBy("entry_id"), "position")]
+        jobs += [partial(stored.highest_key, log) for log in LOGS]
+        (numbered, size), *last_ids = run_together(stored.spark, jobs)
+        self._highest_ids = {log: last_id + size for log, last_id in zip(LOGS, last_ids)}
+
+        named = numbered.selectExpr("explode(array(entry_id, shift_entry_id)) AS entry_id")
+        receipts = stored.read(RECEIPTS, stored.partitions_for(RECEIPTS, named))
+        with_ids = _assign_ids(numbered, receipts, dict(zip(LOGS, last_ids)))
+        return _link_to_shifts(with_ids, receipts, stored.read(VOIDED_SHIFTS))
+
     def _commit(self, entries: DataFrame) -> None:
         receipts = entries.withColumns(
             {"shift_date": F.col("load_day"), "attempt": F.lit(self.attempt)}
@@ -107,8 +125,7 @@ class InboxLoad:
         with self._warehouse.update(base=self._version) as draft:
             jobs = [partial(self._append, draft, route, entries) for route in LOG_ROUTES]
             jobs.append(partial(draft.append, RECEIPTS, receipts, regroup=True))
-            if draft.marks.get(_ATTEMPTS) != self.attempt:
-                jobs.append(partial(quarantine, draft, LOG_QUARANTINE, self.entries))
+            jobs.append(partial(self._update_quarantine, draft, entries))
             run_together(draft.spark, jobs)
             draft.marks[_ATTEMPTS] = self.attempt
         self._version += 1
@@ -120,34 +137,56 @@ class InboxLoad:
             log.key: F.col("new_id"),
             "created_at": F.lit(self._loaded_at),
         }
-        rows = entries.where(route.selects).withColumns(route.values() | assigned)
-        draft.append(log, rows, regroup=True)
+        ids = entries.where(route.selects).select("entry_id", "new_id", "shift_log_id")
+        rows = self._inbox.where(route.selects).dropDuplicates(["entry_id"]).join(ids, "entry_id")
+        draft.append(log, rows.withColumns(route.values() | assigned), regroup=True)
         draft.note_highest_key(log, self._highest_ids[log])
 
+    def _update_quarantine(self, draft: Draft, loaded: DataFrame) -> None:
+        """Take out what this commit stores, and with the first commit put in what is rejected."""
+        if self._waiting is not None:
+            released = self._waiting.join(loaded, "entry_id", "left_semi")
+            draft.replace_matching(LOG_QUARANTINE, released.select("entry_id"))
+        if draft.marks.get(_ATTEMPTS) != self.attempt:
+            verdicts = self.entries.where("size(reasons) > 0").select("entry_id", "reasons")
+            quarantine(draft, LOG_QUARANTINE, self._inbox.join(verdicts, "entry_id").distinct())
+
+
+def _waiting_children(stored: Snapshot, inbox: DataFrame) -> DataFrame | None:
+    """The quarantined entries that lack only a shift which the inbox has, if there are any."""
+    if not stored.partitions(LOG_QUARANTINE):
+        return None
+    shifts = inbox.where(_IS_SHIFT).selectExpr("entry_id AS shift_entry_id")
+    orphans = stored.read(LOG_QUARANTINE).where(F.array_contains("reasons", NO_SHIFT))
+    waiting = materialize(orphans.join(shifts, "shift_entry_id", "left_semi").drop("reasons"))
+    return None if waiting.isEmpty() else waiting
+
 
 def _assign_ids(entries: DataFrame, receipts: DataFrame, last_ids: dict[Table, int]) -> DataFrame:
     cases = " ".join(f"WHEN '{log.name}' THEN {last_id}L" for log, last_id in last_ids.items())
     return entries.join(
         receipts.selectExpr("entry_id", "new_id AS earlier_id"), "entry_id", "left"
     ).selectExpr(
-        *LOG_QUARANTINE.columns,
+        *_IDENTITY,
+        *_QUANTITIES,
+        "reasons",
         "earlier_id IS NOT NULL AS committed",
         f"coalesce(earlier_id, CASE log_name {cases} END + position) AS new_id",
     )
 
 
-def _link_to_shifts(entries: DataFrame, receipts: DataFrame) -> DataFrame:
+def _link_to_shifts(entries: DataFrame, receipts: DataFrame, voided: DataFrame) -> DataFrame:
     link = ["entry_id AS parent", "new_id AS shift_log_id", "shift_date AS load_day"]
     new_shifts = entries.where(f"{_IS_SHIFT} AND size(reasons) = 0 AND NOT committed")
-    shifts = new_shifts.selectExpr(*link).union(receipts.where(_IS_SHIFT).selectExpr(*link))
+    old_shifts = receipts.where(_IS_SHIFT).selectExpr(*link).join(voided, "shift_log_id", "anti")
+    shifts = new_shifts.selectExpr(*link).unionByName(old_shifts)
     # Entries that name no shift join on their own id, so they do not pile up under a null key.
     parent = F.expr(f"IF({_IS_SHIFT}, entry_id, coalesce(shift_entry_id, entry_id))")
     status = F.expr(
         """CASE WHEN size(reasons) > 0 THEN 'invalid'
-                WHEN shift_log_id IS NULL THEN 'no_shift'
+                WHEN shift_log_id IS NULL THEN IF(committed, 'voided', 'no_shift')
                 ELSE 'loaded' END"""
     )
-    orphaned = f"array('{UNKNOWN_KEY}:shift_entry_id')"
     return (
         entries.withColumn("parent", parent)
         .join(shifts, "parent", "left")
@@ -156,7 +195,7 @@ def _link_to_shifts(entries: DataFrame, receipts: DataFrame) -> DataFrame:
             {
                 "new_id": F.expr("IF(status = 'loaded', new_id, NULL)"),
                 "shift_log_id": F.expr("IF(status = 'loaded', shift_log_id, NULL)"),
-                "reasons": F.expr(f"IF(status = 'no_shift', {orphaned}, reasons)"),
+                "reasons": F.expr(f"IF(status = 'no_shift', array('{NO_SHIFT}'), reasons)"),
             }
         )
         .drop("parent")
@@ -195,21 +234,21 @@ def staging_load(
 def delete_shifts(tables: Tables, warehouse: Warehouse, voids: DataFrame) -> None:
     """Delete the listed shifts and their children from all four logs in one step.
 
-    A log that the warehouse lacks is taken from ``tables``. Deleted ids are never given out again.
+    A log that the warehouse lacks is taken from ``tables``. Deleted ids are never given out again,
+    and entries that arrive for a deleted shift later are not loaded.
     """
-    ids = materialize(voids.select("shift_log_id").distinct())
-
-    def delete_from(draft: Draft, log: Table) -> None:
-        if log in draft:
-            highest = draft.highest_key(log)
-            draft.replace_matching(log, ids)
-        else:
-            highest = tables[log].agg(F.max(log.key)).first()[0] or 0
-            draft.replace(log, tables[log].join(ids, "shift_log_id", "left_anti"))
+
+    def delete_from(draft: Draft, log: Table, ids: DataFrame) -> None:
+        highest = draft.highest_key(log)
+        draft.replace_matching(log, ids)
         draft.note_highest_key(log, highest)
 
-    with warehouse.update() as draft:
-        run_together(warehouse.spark, [partial(delete_from, draft, log) for log in LOGS])
+    with scratch_scope(), warehouse.update() as draft:
+        copy_missing(draft, tables, LOGS)
+        # An id that no shift has yet may be given to one later, so it must not be remembered.
+        stored = draft.read(SHIFT_LOG).select("shift_log_id")
+        ids = draft.append(VOIDED_SHIFTS, stored.join(voids, "shift_log_id", "left_semi"))
+        run_together(warehouse.spark, [partial(delete_from, draft, log, ids) for log in LOGS])
 
 
 def shift_cascade_delete(

@@ -4,10 +4,11 @@ Each log is summed before it meets another, so no log multiplies another's rows
 very many entries shrinks before it is shuffled.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorgauge.functions.times import elapsed, exact_seconds
+from floorgauge.operators.combine import stack
 from floorgauge.sources.model import (
     BREAKDOWN,
     DIM_DOWNTIME_REASON,
@@ -57,16 +58,35 @@ def stop_totals(stops: DataFrame, **more: str) -> DataFrame:
     return stops.groupBy("shift_log_id").agg(*sums)
 
 
-def shift_times(tables: Tables, totals: DataFrame | None = None) -> DataFrame:
+def shift_times(
+    tables: Tables, totals: DataFrame | None = None, shifts: DataFrame | None = None
+) -> DataFrame:
     """Every shift with its length ``shift_us`` and its ``stop_totals``, 0 if it had no stop."""
-    if totals is None:
-        totals = stop_totals(timed_stops(tables))
+    totals = stop_totals(timed_stops(tables)) if totals is None else totals
+    shifts = tables[SHIFT_LOG] if shifts is None else shifts
     amounts = {name: F.zeroifnull(name) for name in totals.columns if name != "shift_log_id"}
-    return (
-        tables[SHIFT_LOG]
-        .join(totals, "shift_log_id", "left")
-        .withColumns({**amounts, "shift_us": elapsed("shift_start_time", "shift_end_time")})
+    amounts["shift_us"] = elapsed("shift_start_time", "shift_end_time")
+    return shifts.join(totals, "shift_log_id", "left").withColumns(amounts)
+
+
+def piece_entries(tables: Tables) -> DataFrame:
+    """Runs and quality counts in one list, so that one aggregation does instead of a join."""
+    runs = tables[PRODUCTION_LOG].selectExpr(
+        *SHIFT_PRODUCT,
+        "1L AS runs",
+        "ideal_cycle_time_sec",
+        "total_strokes",
+        "CAST(total_strokes AS BIGINT) * cavities AS total_pieces",
     )
+    inspected = ["good_pieces", "scrap_pieces", "scrap_reason_code"]
+    return stack([runs, tables[QUALITY_LOG].select(*SHIFT_PRODUCT, *inspected)])
+
+
+def piece_sums() -> list[Column]:
+    """Aggregates that combine ``piece_entries``, or sums of them, under the same names."""
+    added = ("runs", "total_strokes", "total_pieces", "good_pieces", "scrap_pieces")
+    longest_cycle = F.expr("max(ideal_cycle_time_sec) AS ideal_cycle_time_sec")
+    return [longest_cycle, *(F.expr(f"sum({name}) AS {name}") for name in added)]
 
 
 def pieces_made(tables: Tables) -> DataFrame:

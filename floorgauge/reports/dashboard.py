@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from floorgauge.functions.ratios import RATIOS, mean_fraction
 from floorgauge.functions.times import key_to_month, month_label
 from floorgauge.operators.combine import stack
-from floorgauge.plans.facts import open_star
 from floorgauge.plans.lookups import with_code
 from floorgauge.reports.causes import scrapped_pieces, unplanned_minutes
 from floorgauge.reports.means import means, merged_totals, totals
+from floorgauge.reports.monthly import monthly_totals
 from floorgauge.reports.slices import open_slice
 from floorgauge.sources.model import (
     DIM_DOWNTIME_REASON,
@@ -87,23 +87,17 @@ def dashboard_refresh(spark: SparkSession, source: Source, target: str | None =
 
     Each fact is first reduced to machines and months, so only those few rows are cubed.
     """
-    star = open_star(spark, source)
-    cell = ["machine_key", key_to_month().alias("month_key")]
-    cells = stack(
-        [
-            star[FACT_OEE].groupBy(*cell).agg(*totals()),
-            unplanned_minutes(star, *cell),
-            scrapped_pieces(star, *cell),
-        ]
-    )
+    tables = open_tables(spark, source)
+    of_any_fact = ["fact_rows", "event_centiminutes", "event_scrap"]
+    cells = monthly_totals(spark, tables).dropna(how="all", subset=of_any_fact)
     slicers = ["plant_name", "month_key", "machine_code"]
     figures = (
-        with_code(cells, star, DIM_MACHINE, "plant_name")
+        with_code(cells, tables, DIM_MACHINE, "plant_name")
         .cube(*slicers)
         .agg(
             *merged_totals(),
-            F.expr("coalesce(sum(minutes), 0) AS unplanned_minutes"),
-            F.expr("coalesce(sum(scrap_pieces), 0) AS scrap_pieces"),
+            F.expr("coalesce(sum(event_centiminutes), 0) * 0.01 AS unplanned_minutes"),
+            F.expr("coalesce(sum(event_scrap), 0) AS scrap_pieces"),
         )
         .select(*slicers, *means(), "unplanned_minutes", "scrap_pieces")
     )

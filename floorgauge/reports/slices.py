@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorgauge.functions.times import month_key
 from floorgauge.plans.facts import open_star
 from floorgauge.sources.model import DIM_MACHINE, FACTS, SHIFT_LOG
 from floorgauge.sources.schema import Table
@@ -60,7 +59,9 @@ def _slice_logs(tables: Tables, machines: DataFrame, months: Sequence[int] | Non
     """Select shifts before facts are derived. Ids rise over time, so their range prunes scans."""
     shifts = tables[SHIFT_LOG]
     if months is not None:
-        shifts = shifts.where(month_key("shift_date").isin(list(months)))
+        firsts = (f"try_to_date('{month:06d}01', 'yyyyMMdd')" for month in months)
+        ranges = (f"shift_date BETWEEN {first} AND last_day({first})" for first in firsts)
+        shifts = shifts.where(" OR ".join(ranges) or "false")
     shifts = materialize(shifts.join(machines, "machine_code", "left_semi"))
     lowest, highest = shifts.agg(F.min("shift_log_id"), F.max("shift_log_id")).first()
     in_range = F.col("shift_log_id").between(lowest, highest)

@@ -15,7 +15,8 @@ BREAKDOWN = "Breakdown"
 _CREATED_AT = Field("created_at", "timestamp", required=False)
 _KNOWN_SHIFT_TYPE = {"shift_type": f"{{shift_type}} IN {tuple(SHIFT_START_HOURS)}"}
 _BY_MONTH = "date_key DIV 100"
-BY_SHIFT = id_block("shift_log_id")
+_BY_DAY_AND_MACHINE = ("date_key", "machine_key")
+_BY_SHIFT = id_block("shift_log_id")
 
 SHIFT_LOG = Table(
     "shift_log",
@@ -30,7 +31,7 @@ SHIFT_LOG = Table(
         _CREATED_AT,
     ),
     rules={"shift_time": "{shift_end_time} > {shift_start_time}", **_KNOWN_SHIFT_TYPE},
-    partition=BY_SHIFT,
+    partition=_BY_SHIFT,
 )
 
 DOWNTIME_EVENTS = Table(
@@ -47,7 +48,7 @@ DOWNTIME_EVENTS = Table(
     ),
     rules={"downtime_time": "{end_time} >= {start_time}"},
     parents=(SHIFT_LOG,),
-    partition=BY_SHIFT,
+    partition=_BY_SHIFT,
 )
 
 PRODUCTION_LOG = Table(
@@ -70,7 +71,7 @@ PRODUCTION_LOG = Table(
         "cycle_time": "{ideal_cycle_time_sec} > 0",
     },
     parents=(SHIFT_LOG,),
-    partition=BY_SHIFT,
+    partition=_BY_SHIFT,
 )
 
 QUALITY_LOG = Table(
@@ -86,7 +87,7 @@ QUALITY_LOG = Table(
     ),
     rules={"good_pieces": "{good_pieces} >= 0", "scrap_pieces": "{scrap_pieces} >= 0"},
     parents=(SHIFT_LOG,),
-    partition=BY_SHIFT,
+    partition=_BY_SHIFT,
 )
 
 CHILD_LOGS = (DOWNTIME_EVENTS, PRODUCTION_LOG, QUALITY_LOG)
@@ -166,6 +167,15 @@ DIM_SCRAP_REASON = Dimension(
 MASTER_DATA = (DIM_MACHINE, DIM_PRODUCT, DIM_DOWNTIME_REASON, DIM_SCRAP_REASON)
 DIMENSIONS = (DIM_DATE, *MASTER_DATA)
 
+# The log columns that hold a code, with the dimension that should know it.
+CODED_COLUMNS = (
+    (SHIFT_LOG, "machine_code", DIM_MACHINE),
+    (DOWNTIME_EVENTS, "downtime_reason_code", DIM_DOWNTIME_REASON),
+    (PRODUCTION_LOG, "product_code", DIM_PRODUCT),
+    (QUALITY_LOG, "product_code", DIM_PRODUCT),
+    (QUALITY_LOG, "scrap_reason_code", DIM_SCRAP_REASON),
+)
+
 OEE_GRAIN = ["date_key", "machine_key", "product_key", "shift_type"]
 
 # The columns ending in _pct are fractions from 0 to 1.
@@ -196,7 +206,6 @@ SHIFT_OEE = Table(
         Field("shift_log_id", "bigint"),
         *OEE_MEASURES,
     ),
-    partition=BY_SHIFT,
 )
 
 # One row per OEE_GRAIN.
@@ -205,7 +214,9 @@ FACT_OEE = Table(
     (Field("fact_id", "bigint"), *SHIFT_OEE.fields, _CREATED_AT),
     rules=_KNOWN_SHIFT_TYPE,
     parents=(DIM_DATE, DIM_MACHINE, DIM_PRODUCT),
+    unique={"grain": OEE_GRAIN},
     partition=_BY_MONTH,
+    order=_BY_DAY_AND_MACHINE,
 )
 
 FACT_DOWNTIME = Table(
@@ -222,6 +233,7 @@ FACT_DOWNTIME = Table(
     rules=_KNOWN_SHIFT_TYPE,
     parents=(DIM_DATE, DIM_MACHINE, DIM_DOWNTIME_REASON),
     partition=_BY_MONTH,
+    order=_BY_DAY_AND_MACHINE,
 )
 
 FACT_SCRAP = Table(
@@ -238,6 +250,7 @@ FACT_SCRAP = Table(
     rules={**_KNOWN_SHIFT_TYPE, "scrap_pieces": "{scrap_pieces} > 0"},
     parents=(DIM_DATE, DIM_MACHINE, DIM_PRODUCT, DIM_SCRAP_REASON),
     partition=_BY_MONTH,
+    order=_BY_DAY_AND_MACHINE,
 )
 
 EVENT_FACTS = (FACT_DOWNTIME, FACT_SCRAP)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,36 @@ from pyspark.sql import DataFrame, SparkSession
 _YEAR_2000 = 946_684_800
 _YEAR_2100 = 4_102_444_800
 
+_TOO_LARGE = re.compile(r"(\w+)\.(\w+) cannot hold the value ")
+
+
+class ConstraintError(ValueError):
+    """Rows broke constraints. ``violations`` gives the number of offenders for each.
+
+    If several tables were checked together, ``by_table`` has the violations of all.
+    """
+
+    def __init__(
+        self, table_name: str, violations: Mapping[str, int], **others: Mapping[str, int]
+    ):
+        self.table_name = table_name
+        self.violations = dict(violations)
+        self.by_table = {table_name: self.violations, **others}
+        details = ", ".join(f"{label} ({count})" for label, count in self.violations.items())
+        also = f"; so do {', '.join(others)}" if others else ""
+        super().__init__(f"{table_name} breaks its constraints: {details}{also}")
+
+
+@contextmanager
+def oversized_as_constraint_error() -> Iterator[None]:
+    """Turn the failure of a Spark job on a number that ``conform`` refuses into the usual error."""
+    try:
+        yield
+    except Exception as error:
+        if found := _TOO_LARGE.search(str(error)):
+            raise ConstraintError(found[1], {f"oversized:{found[2]}": 1}) from error
+        raise
+
 
 @dataclass(frozen=True)
 class Field:
@@ -39,8 +71,9 @@ class Table:
 
     ``rules`` are SQL conditions that no row may make false, with column names in braces.
     ``parents`` are tables whose key this one holds in a column of the same name.
+    ``unique`` names further sets of columns whose values no two rows may share.
     ``partition`` is an integer SQL expression with few values; a warehouse stores the rows of each
-    value apart, so that a change rewrites only what it touches.
+    value apart, so that a change rewrites only what it touches. Each file is sorted by ``order``.
     ``short`` marks a calendar or code list, which does not grow with the number of machines.
     """
 
@@ -48,7 +81,9 @@ class Table:
     fields: tuple[Field, ...] = field(repr=False)
     rules: Mapping[str, str] = field(default_factory=dict, repr=False)
     parents: tuple[Table, ...] = field(default=(), repr=False)
+    unique: Mapping[str, list[str]] = field(default_factory=dict, repr=False)
     partition: str | None = field(default=None, repr=False)
+    order: tuple[str, ...] = field(default=(), repr=False)
     short: bool = field(default=False, repr=False)
 
     @property
@@ -63,9 +98,26 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{column.name} {column.type}" for column in self.fields)
 
+    @property
+    def alternate_keys(self) -> dict[str, list[str]]:
+        """What must be unique besides the key."""
+        return dict(self.unique)
+
     def conform(self, rows: DataFrame) -> DataFrame:
-        """This table's columns of ``rows``, in its types. A number that does not fit is null."""
-        return rows.selectExpr(*(f"try_cast({c.name} AS {c.type}) {c.name}" for c in self.fields))
+        """This table's columns of ``rows``, in its types.
+
+        A number that does not fit fails the job that meets it, naming the table and the column.
+        """
+        given = dict(rows.dtypes)
+
+        def fitted(column: Field) -> str:
+            name, complaint = column.name, f"{self.name}.{column.name} cannot hold the value "
+            if given.get(name) == column.type:
+                return name
+            refusal = f"IF({name} IS NULL, NULL, raise_error('{complaint}' || {name}))"
+            return f"coalesce(try_cast({name} AS {column.type}), {refusal}) AS {name}"
+
+        return rows.selectExpr(*map(fitted, self.fields))
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that lets the optimizer drop joins with it."""
@@ -80,6 +132,10 @@ class Dimension(Table):
     def code(self) -> str:
         return self.fields[1].name
 
+    @property
+    def alternate_keys(self) -> dict[str, list[str]]:
+        return {self.code: [self.code], **self.unique}
+
 
 def id_block(column: str) -> str:
     """A partition expression that keeps neighbouring ids, and so recent rows, together.

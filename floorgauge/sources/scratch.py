@@ -1,9 +1,10 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,9 +39,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     If not, Spark can still split a skewed join with it, which it cannot do with an aggregate that
     is computed on the join key in the same query.
     """
-    spark = rows.sparkSession
+    return materialize_from(rows.sparkSession, lambda: rows)
+
+
+def materialize_from(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the scratch tables that it made on the way."""
     path = f"{scratch_dir(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    with scratch_scope():
+        rows = build()
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -59,5 +66,6 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="floorgauge-"))
+    local = Path(tempfile.gettempdir()).as_uri()
+    context.setCheckpointDir(TemporaryFolder(spark, local, "floorgauge").path)
     return context.getCheckpointDir()

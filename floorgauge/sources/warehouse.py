@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorgauge.sources.files import Folder
-from floorgauge.sources.schema import Table
+from floorgauge.sources.schema import Table, oversized_as_constraint_error
 from floorgauge.sources.scratch import scratch_dir
 
 _PART = "part"
@@ -149,6 +149,8 @@ class Draft(Snapshot):
             rows = rows.withColumn(_PART, F.expr(f"coalesce({table.partition}, 0)"))
             if regroup:
                 rows = rows.hint("rebalance", _PART)
+            if table.order:
+                rows = rows.sortWithinPartitions(_PART, *table.order)
             rows.write.partitionBy(_PART).parquet(path)
             names = Folder(self.spark, path).names()
             written = [f"{folder}/{name}" for name in names if name.startswith(f"{_PART}=")]
@@ -190,7 +192,8 @@ class Warehouse:
         """
         number = self.latest_version() if base is None else base
         version = self._load(number)
-        yield Draft(self.spark, self.root, version)
+        with oversized_as_constraint_error():
+            yield Draft(self.spark, self.root, version)
         try:
             self._versions.write_new_text(f"{number + 1}.json", json.dumps(asdict(version)))
         except FileExistsError as error:

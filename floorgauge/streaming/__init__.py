@@ -2,5 +2,6 @@
 
 Hand-kept entries can come in months late, and none may be dropped. So the jobs do not expire rows
 by a watermark, and each batch corrects what earlier ones concluded. Whatever they must remember
-per log row or shift lies in warehouse tables, not in executor memory.
+lies in warehouse tables, not in Spark's state, and a batch reads and writes only what its own
+keys reach.
 """

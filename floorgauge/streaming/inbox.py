@@ -5,26 +5,31 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from floorgauge.operators.combine import run_together, stack
-from floorgauge.plans.inbox import LOG_QUARANTINE, quarantine, review_log_entries
+from floorgauge.operators.selection import Selection
+from floorgauge.plans.inbox import LOG_QUARANTINE, review_log_entries
 from floorgauge.sources.model import LOG_INBOX
-from floorgauge.sources.schema import Table, id_block
+from floorgauge.sources.revisions import RevisedTable
+from floorgauge.sources.schema import Table
 from floorgauge.sources.scratch import materialize
 from floorgauge.sources.tables import Source, Tables
 from floorgauge.sources.warehouse import Draft, Snapshot
 from floorgauge.streaming.runner import StreamJob
 
-ACCEPTED_ENTRIES = Table("accepted_entries", LOG_INBOX.fields, partition=id_block("entry_id"))
-QUARANTINED_ENTRIES = Table("quarantined_entries", LOG_QUARANTINE.fields)
+ACCEPTED_ENTRIES = RevisedTable(Table("accepted_entries", LOG_INBOX.fields), "entry_id")
+QUARANTINED_ENTRIES = RevisedTable(Table("quarantined_entries", LOG_QUARANTINE.fields), "entry_id")
 
 
 def _sort_entries(draft: Draft, batch: DataFrame, _static: Tables) -> None:
     """Copies get the same verdict, so each output only has to be searched for its own entries."""
     entries = materialize(review_log_entries(batch))
-    jobs = [
-        partial(draft.append_new, ACCEPTED_ENTRIES, entries.where("size(reasons) = 0")),
-        partial(quarantine, draft, QUARANTINED_ENTRIES, entries),
-    ]
-    run_together(draft.spark, jobs)
+    delivered = Selection(entries, "entry_id")
+
+    def add_unseen(output: RevisedTable, verdict: str) -> None:
+        seen = output.read(draft, delivered)
+        output.revise(draft, entries.where(verdict).join(seen, "entry_id", "left_anti"))
+
+    outputs = {ACCEPTED_ENTRIES: "size(reasons) = 0", QUARANTINED_ENTRIES: "size(reasons) > 0"}
+    run_together(draft.spark, [partial(add_unseen, *output) for output in outputs.items()])
 
 
 INBOX_VALIDATION = StreamJob(
@@ -36,10 +41,10 @@ def entry_destinations(stored: Snapshot) -> DataFrame:
     """Where each entry has ended up, and how many checks it broke."""
     return stack(
         [
-            stored.read(ACCEPTED_ENTRIES).selectExpr(
+            ACCEPTED_ENTRIES.read(stored).selectExpr(
                 "entry_id", "log_name", "0 AS violations", "'accepted' AS destination"
             ),
-            stored.read(QUARANTINED_ENTRIES).selectExpr(
+            QUARANTINED_ENTRIES.read(stored).selectExpr(
                 "entry_id", "log_name", "size(reasons) AS violations", "'quarantine' AS destination"
             ),
         ]

@@ -1,55 +1,66 @@
 """Keeping OEE per shift and product current while the four logs stream in."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from floorgauge.operators.combine import stack_labelled
-from floorgauge.plans.incremental import oee_rows_of
-from floorgauge.sources.model import BY_SHIFT, LOGS, SHIFT_OEE
+from floorgauge.operators.combine import run_together, stack
+from floorgauge.operators.selection import Selection
+from floorgauge.plans.facts import oee_of_totals
+from floorgauge.plans.incremental import CURRENT_OEE, merge_shifts
+from floorgauge.plans.summaries import piece_entries, piece_sums, timed_stops
+from floorgauge.sources.model import LOGS, SHIFT_LOG
+from floorgauge.sources.revisions import RevisedTable
 from floorgauge.sources.schema import Table, unchecked
 from floorgauge.sources.scratch import materialize
 from floorgauge.sources.tables import Source, Tables
 from floorgauge.sources.warehouse import Draft
 from floorgauge.streaming.runner import StreamJob
 
-# What OEE needs of every log row seen so far. A child waits here until its shift arrives.
-JOURNAL = Table(
-    "oee_journal",
-    unchecked(
-        log_name="string",
-        shift_log_id="bigint",
-        shift_date="date",
-        shift_type="string",
-        machine_code="string",
-        shift_start_time="timestamp",
-        shift_end_time="timestamp",
-        start_time="timestamp",
-        end_time="timestamp",
-        is_planned="boolean",
-        product_code="string",
-        ideal_cycle_time_sec="decimal(8,2)",
-        cavities="int",
-        total_strokes="int",
-        good_pieces="int",
-        scrap_pieces="int",
-    ),
-    partition=BY_SHIFT,
+_SUBJECT = unchecked(
+    shift_log_id="bigint",
+    shift_date="date",
+    shift_type="string",
+    machine_code="string",
+    shift_start_time="timestamp",
+    shift_end_time="timestamp",
+    is_planned="boolean",
+    product_code="string",
 )
+_SHIFT = [column.name for column in _SUBJECT if column.name in SHIFT_LOG.columns]
+_AMOUNTS = unchecked(
+    stop_us="bigint",
+    runs="bigint",
+    ideal_cycle_time_sec="decimal(8,2)",
+    total_strokes="bigint",
+    total_pieces="bigint",
+    good_pieces="bigint",
+    scrap_pieces="bigint",
+)
+
+# Each batch's shifts, and its sums of stops per shift and flag and of pieces per shift and product.
+# The sums of a shift that has not arrived yet wait here for it.
+BATCH_SUMS = RevisedTable(Table("oee_batch_sums", (*_SUBJECT, *_AMOUNTS)), SHIFT_LOG.key)
 
 
 def _log_rows(tables: Tables) -> DataFrame:
-    return JOURNAL.conform(stack_labelled("log_name", {log.name: tables[log] for log in LOGS}))
+    rows = stack([tables[SHIFT_LOG], timed_stops(tables), piece_entries(tables)])
+    return BATCH_SUMS.table.conform(rows)
 
 
 def _upsert_touched_shifts(draft: Draft, batch: DataFrame, static: Tables) -> None:
-    touched = materialize(draft.append(JOURNAL, batch).select("shift_log_id").distinct())
-    journal = draft.read(JOURNAL, draft.partitions_for(JOURNAL, touched))
-
-    def rows_of(log: Table) -> DataFrame:
-        kept = [name for name in log.columns if name in JOURNAL.columns]
-        return journal.where(f"log_name = '{log.name}'").selectExpr(*kept)
-
-    logs = static.with_views({log: rows_of(log) for log in LOGS})
-    draft.replace_matching(SHIFT_OEE, touched, oee_rows_of(logs, touched))
+    subjects = batch.groupBy(*(column.name for column in _SUBJECT))
+    added = materialize(subjects.agg(F.sum("stop_us").alias("stop_us"), *piece_sums()))
+    touched = Selection(added, SHIFT_LOG.key)
+    sums = stack([BATCH_SUMS.read(draft, touched), added])
+    shifts, stops, pieces = (sums.dropna(subset=c) for c in ("shift_date", "stop_us", "product_code"))
+    fresh = oee_of_totals(static.with_views({SHIFT_LOG: shifts.select(_SHIFT)}), stops, pieces)
+    run_together(
+        draft.spark,
+        [
+            lambda: BATCH_SUMS.revise(draft, added),
+            lambda: merge_shifts(draft, CURRENT_OEE, touched, fresh),
+        ],
+    )
 
 
 OEE_UPSERT = StreamJob("oee_upsert", LOGS, _log_rows, _upsert_touched_shifts)
@@ -57,4 +68,4 @@ OEE_UPSERT = StreamJob("oee_upsert", LOGS, _log_rows, _upsert_touched_shifts)
 
 def stream_oee_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the four logs as streams, and return the OEE rows that are stored at the end."""
-    return OEE_UPSERT.replay(spark, source).read(SHIFT_OEE)
+    return CURRENT_OEE.read(OEE_UPSERT.replay(spark, source))

@@ -5,11 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorgauge.functions.times import DAY
+from floorgauge.functions.times import DAY, HOUR
 from floorgauge.operators.combine import run_together, stack
+from floorgauge.operators.selection import Selection
 from floorgauge.plans.summaries import SHIFT_PRODUCT
-from floorgauge.sources.model import BY_SHIFT, PRODUCTION_LOG, QUALITY_LOG
-from floorgauge.sources.schema import Table, time_block, unchecked
+from floorgauge.sources.model import PRODUCTION_LOG, QUALITY_LOG
+from floorgauge.sources.revisions import RevisedTable
+from floorgauge.sources.schema import Table, unchecked
 from floorgauge.sources.scratch import materialize
 from floorgauge.sources.tables import Source, Tables
 from floorgauge.sources.warehouse import Draft
@@ -22,68 +24,66 @@ ALERT_MIN_PIECES = 200
 # A count covers a run if the two were stored at most this far apart.
 INSPECTION_WINDOW = DAY
 
-SCRAP_ALERTS = Table(
-    "scrap_alerts",
-    unchecked(
-        product_code="string",
-        hour_start="timestamp",
-        inspected_pieces="bigint",
-        scrap_pieces="bigint",
-        scrap_rate="double",
-    ),
-    partition=time_block("hour_start"),
+_HOUR_KEY = ["hour_start", "product_code"]
+_HOURLY = unchecked(
+    product_code="string", hour_start="timestamp", inspected_pieces="bigint", scrap_pieces="bigint"
+)
+# What each batch has added to each hour. A late count can turn any hour into an alert.
+HOURLY_SUMS = RevisedTable(Table("hourly_scrap_sums", _HOURLY), *_HOUR_KEY)
+SCRAP_ALERTS = RevisedTable(
+    Table("scrap_alerts", (*_HOURLY, *unchecked(scrap_rate="double"))), *_HOUR_KEY
 )
 
+_RUN = unchecked(shift_log_id="bigint", product_code="string")
 # The first and last count of a shift and product within each slot of one INSPECTION_WINDOW.
-INSPECTION_TIMES = Table(
-    "inspection_times",
-    unchecked(
-        shift_log_id="bigint", product_code="string", slot="bigint", first="bigint", last="bigint"
-    ),
-    partition=BY_SHIFT,
+INSPECTION_TIMES = RevisedTable(
+    Table("inspection_times", (*_RUN, *unchecked(slot="bigint", first="bigint", last="bigint"))),
+    "shift_log_id",
 )
-
-UNINSPECTED_RUNS = Table(
-    "uninspected_runs",
-    unchecked(
-        production_log_id="bigint",
-        shift_log_id="bigint",
-        product_code="string",
-        created_at="timestamp",
-    ),
-    partition=BY_SHIFT,
+UNINSPECTED_RUNS = RevisedTable(
+    Table("uninspected_runs", (PRODUCTION_LOG.fields[0], *_RUN, PRODUCTION_LOG.fields[-1])),
+    "shift_log_id",
 )
 
 _SLOT_KEY = [*SHIFT_PRODUCT, "slot"]
 _SLOT = f"unix_micros(created_at) - pmod(unix_micros(created_at), {INSPECTION_WINDOW})"
 
 
-def _hourly_totals(tables: Tables) -> DataFrame:
-    """Spark's state holds one row per product and hour, however many machines report."""
-    return (
-        tables[QUALITY_LOG]
-        .groupBy("product_code", F.window("created_at", "1 hour"))
-        .agg(F.sum("good_pieces").alias("good"), F.sum("scrap_pieces").alias("scrap_pieces"))
-        .selectExpr(
-            "product_code",
-            "window.start AS hour_start",
-            "good + scrap_pieces AS inspected_pieces",
-            "scrap_pieces",
-            "try_divide(scrap_pieces, good + scrap_pieces) AS scrap_rate",
-        )
+def _timed_counts(tables: Tables) -> DataFrame:
+    hour = f"unix_micros(created_at) - pmod(unix_micros(created_at), {HOUR})"
+    counts = tables[QUALITY_LOG].dropna(subset="created_at")
+    return counts.selectExpr(
+        "product_code",
+        f"timestamp_micros({hour}) AS hour_start",
+        "CAST(good_pieces AS BIGINT) + scrap_pieces AS inspected_pieces",
+        "scrap_pieces",
     )
 
 
-def _update_alerts(draft: Draft, hours: DataFrame, _static: Tables) -> None:
+def _per_hour(counts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("inspected_pieces", "scrap_pieces"))
+    return counts.groupBy(*_HOUR_KEY).agg(*sums)
+
+
+def _update_alerts(draft: Draft, counts: DataFrame, _static: Tables) -> None:
     """Assess the changed hours anew: a late count can raise an alert, or withdraw one."""
-    hours = materialize(hours)
-    alerts = hours.where(f"inspected_pieces >= {ALERT_MIN_PIECES} AND scrap_rate > {ALERT_RATE}")
-    draft.replace_matching(SCRAP_ALERTS, hours.select("product_code", "hour_start"), alerts)
+    added = materialize(_per_hour(counts))
+    changed = Selection(added, *_HOUR_KEY)
+    alerts = (
+        _per_hour(stack([HOURLY_SUMS.read(draft, changed), added]))
+        .withColumn("scrap_rate", F.try_divide("scrap_pieces", "inspected_pieces"))
+        .where(f"inspected_pieces >= {ALERT_MIN_PIECES} AND scrap_rate > {ALERT_RATE}")
+    )
+    jobs = [
+        partial(HOURLY_SUMS.revise, draft, added),
+        partial(SCRAP_ALERTS.revise, draft, alerts, outdated=SCRAP_ALERTS.read(draft, changed)),
+    ]
+    run_together(draft.spark, jobs)
 
 
 def _runs_and_counts(tables: Tables) -> DataFrame:
     entries = stack([tables[PRODUCTION_LOG], tables[QUALITY_LOG]])
-    return UNINSPECTED_RUNS.conform(entries).dropna(subset="created_at")
+    return UNINSPECTED_RUNS.table.conform(entries).dropna(subset="created_at")
 
 
 def _merge_slots(times: DataFrame) -> DataFrame:
@@ -98,35 +98,31 @@ def _update_uninspected(draft: Draft, batch: DataFrame, _static: Tables) -> None
         "unix_micros(created_at) AS first",
         "unix_micros(created_at) AS last",
     )
-    touched, _ = run_together(
-        draft.spark,
-        [
-            partial(materialize, batch.select("shift_log_id").distinct()),
-            partial(draft.append, INSPECTION_TIMES, _merge_slots(counts), regroup=True),
-        ],
-    )
-    times = draft.read(INSPECTION_TIMES, draft.partitions_for(INSPECTION_TIMES, touched))
+    touched = Selection(batch, "shift_log_id")
+    times = stack([INSPECTION_TIMES.read(draft, touched), counts])
 
     # A slot is no longer than the window, so its counts cover one unbroken stretch, which can
     # reach only into the slots on either side. A run thus meets three stretches at most.
-    stretches = _merge_slots(times.join(touched, "shift_log_id", "left_semi")).selectExpr(
+    stretches = _merge_slots(times).selectExpr(
         *SHIFT_PRODUCT,
         f"stack(3, slot - {INSPECTION_WINDOW}, slot, slot + {INSPECTION_WINDOW}) AS slot",
         f"timestamp_micros(first - {INSPECTION_WINDOW}) AS covered_from",
         f"timestamp_micros(last + {INSPECTION_WINDOW}) AS covered_until",
     )
-    listed = draft.partitions_for(UNINSPECTED_RUNS, touched)
-    runs = stack([draft.read(UNINSPECTED_RUNS, listed), batch.dropna(subset="production_log_id")])
+    listed = UNINSPECTED_RUNS.read(draft, touched)
+    runs = stack([listed, batch.dropna(subset="production_log_id")])
     runs = runs.withColumn("slot", F.expr(_SLOT))
     covered = [runs[name] == stretches[name] for name in _SLOT_KEY]
     covered.append(F.expr("created_at BETWEEN covered_from AND covered_until"))
     uncovered = runs.join(stretches, covered, "left_anti")
-    draft.replace(UNINSPECTED_RUNS, uncovered, listed, regroup=True)
+    jobs = [
+        partial(INSPECTION_TIMES.revise, draft, _merge_slots(counts)),
+        partial(UNINSPECTED_RUNS.revise, draft, uncovered, outdated=listed),
+    ]
+    run_together(draft.spark, jobs)
 
 
-SCRAP_WATCH = StreamJob(
-    "scrap_watch", (QUALITY_LOG,), _hourly_totals, _update_alerts, "update", max_state_partitions=16
-)
+SCRAP_WATCH = StreamJob("scrap_watch", (QUALITY_LOG,), _timed_counts, _update_alerts)
 INSPECTION_WATCH = StreamJob(
     "inspection_watch", (PRODUCTION_LOG, QUALITY_LOG), _runs_and_counts, _update_uninspected
 )
@@ -134,9 +130,9 @@ INSPECTION_WATCH = StreamJob(
 
 def stream_scrap_alerts(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the counts as a stream, and return the product hours with too much scrap."""
-    return SCRAP_WATCH.replay(spark, source).read(SCRAP_ALERTS)
+    return SCRAP_ALERTS.read(SCRAP_WATCH.replay(spark, source))
 
 
 def stream_uninspected_runs(spark: SparkSession, source: Source) -> DataFrame:
     """Replay runs and counts as streams, and return the runs with no count within a day."""
-    return INSPECTION_WATCH.replay(spark, source).read(UNINSPECTED_RUNS)
+    return UNINSPECTED_RUNS.read(INSPECTION_WATCH.replay(spark, source))

@@ -1,7 +1,6 @@
 """Running a stream into a warehouse, with each batch taking effect exactly once."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -23,16 +22,12 @@ class StreamJob:
 
     ``transform`` gets the source's tables with ``inputs`` swapped for streams, and returns one
     stream. ``apply`` writes a batch of it to a draft, and also gets the source's static tables.
-    ``max_state_partitions`` is for a job with little Spark state: each partition costs a file per
-    batch, and a large cluster's shuffle setting would make thousands.
     """
 
     name: str
     inputs: tuple[Table, ...]
     transform: Callable[[Tables], DataFrame]
     apply: Callable[[Draft, DataFrame, Tables], None]
-    output_mode: str = "append"
-    max_state_partitions: int | None = None
 
     def start(
         self,
@@ -50,15 +45,13 @@ class StreamJob:
         spark = warehouse.spark
         streams = {table: _read_stream(spark, landing, table, max_files) for table in self.inputs}
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = (
+        return (
             self.transform(open_tables(spark, source).with_views(streams))
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{warehouse.root}/_streams/{self.name}")
+            .writeStream.option("checkpointLocation", f"{warehouse.root}/_streams/{self.name}")
             .trigger(**trigger)
             .foreachBatch(partial(self.commit, warehouse, source))
+            .start()
         )
-        with _shuffle_partitions_at_most(spark, self.max_state_partitions):
-            return writer.start()
 
     def commit(self, warehouse: Warehouse, source: Source, batch: DataFrame, number: int) -> None:
         """Publish a batch together with its number, unless an earlier run already has."""
@@ -66,8 +59,6 @@ class StreamJob:
         if number < published:
             raise RuntimeError(f"the checkpoint of {self.name} is older than {warehouse.root}")
         if number == published:
-            # Spark's own state moves on only when the batch is read.
-            batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(), warehouse.update() as draft:
             self.apply(draft, batch, open_tables(warehouse.spark, source))
@@ -84,18 +75,6 @@ class StreamJob:
         return warehouse.snapshot()
 
 
-@contextmanager
-def _shuffle_partitions_at_most(spark: SparkSession, limit: int | None) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they are changed only that long."""
-    setting = "spark.sql.shuffle.partitions"
-    current = spark.conf.get(setting)
-    with ExitStack() as restore:
-        if limit is not None and limit < int(current):
-            restore.callback(spark.conf.set, setting, current)
-            spark.conf.set(setting, limit)
-        yield
-
-
 def _read_stream(
     spark: SparkSession, landing: str, table: Table, max_files: int | None
 ) -> DataFrame:

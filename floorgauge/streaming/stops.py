@@ -8,10 +8,12 @@ from floorgauge.operators.combine import stack
 from floorgauge.operators.intervals import chain_overlaps
 from floorgauge.operators.ordered import slices_needed
 from floorgauge.operators.ranking import pareto
-from floorgauge.plans.lookups import with_key, with_machine_code
+from floorgauge.operators.selection import Selection
+from floorgauge.plans.lookups import with_key
 from floorgauge.reports.causes import stops_and_minutes, total_minutes
-from floorgauge.sources.model import DIM_DOWNTIME_REASON, DIM_MACHINE, DOWNTIME_EVENTS
-from floorgauge.sources.schema import Table, time_block, unchecked
+from floorgauge.sources.model import DIM_DOWNTIME_REASON, DIM_MACHINE, DOWNTIME_EVENTS, SHIFT_LOG
+from floorgauge.sources.revisions import RevisedTable
+from floorgauge.sources.schema import Table, unchecked
 from floorgauge.sources.scratch import materialize
 from floorgauge.sources.tables import Source, Tables
 from floorgauge.sources.warehouse import Draft, Snapshot
@@ -29,34 +31,53 @@ PLANT_RANKING = Table(
     ),
 )
 
+_SERIES_KEY = ["machine_code", "downtime_reason_code"]
+_SERIES = unchecked(
+    machine_code="string",
+    downtime_reason_code="string",
+    first_start="timestamp",
+    last_start="timestamp",
+    stops="bigint",
+)
 # Series of every length, since a late stop can still lengthen a short one or link two.
-STOP_SERIES = Table(
-    "stop_series",
-    unchecked(
-        machine_code="string",
-        downtime_reason_code="string",
-        first_start="timestamp",
-        last_start="timestamp",
-        stops="bigint",
-    ),
-    partition=time_block("last_start"),
+STOP_SERIES = RevisedTable(Table("stop_series", _SERIES), "last_start", *_SERIES_KEY)
+
+_STOP = unchecked(
+    shift_log_id="bigint",
+    downtime_reason_code="string",
+    start_time="timestamp",
+    end_time="timestamp",
 )
+# The stops that each of the two jobs has seen, but whose shift has not been logged yet.
+UNRANKED_STOPS = Table("unranked_stops", _STOP)
+UNCHAINED_STOPS = Table("unchained_stops", _STOP)
 
 # A stop continues a series if it starts at most this long after the one before.
 SERIES_GAP = 8 * HOUR
-_SERIES_KEY = ["machine_code", "downtime_reason_code"]
 
 
 def _unplanned(tables: Tables) -> DataFrame:
-    stops = tables[DOWNTIME_EVENTS].drop("remarks", "created_at")
-    return stops.where("NOT is_planned AND end_time > start_time")
+    stops = tables[DOWNTIME_EVENTS].where("NOT is_planned AND end_time > start_time")
+    return stops.select(*(column.name for column in _STOP))
+
+
+def _with_machines(draft: Draft, waiting: Table, batch: DataFrame, static: Tables) -> DataFrame:
+    """The new and the waiting stops whose shift is logged, with its machine. The others wait."""
+    stops = stack([draft.read(waiting), batch])
+    shifts = Selection(stops, "shift_log_id").pick(static[SHIFT_LOG])
+    placed = materialize(
+        stops.join(shifts.select("shift_log_id", "machine_code"), "shift_log_id", "left")
+    )
+    draft.replace(waiting, placed.where("machine_code IS NULL"))
+    return placed.dropna(subset="machine_code")
 
 
 def _update_ranking(draft: Draft, stops: DataFrame, static: Tables) -> None:
     """Add the batch to the stored totals. The dimensions meet only its sums, not the shift log."""
+    stops = _with_machines(draft, UNRANKED_STOPS, stops, static)
     timed = stops.withColumn("stop_us", elapsed("start_time", "end_time"))
     added = (
-        with_machine_code(timed.withColumn("centiminutes", centiminutes("stop_us")), static)
+        timed.withColumn("centiminutes", centiminutes("stop_us"))
         .groupBy("machine_code", F.col("downtime_reason_code").alias("reason_code"))
         .agg(*stops_and_minutes())
     )
@@ -72,17 +93,11 @@ def _update_ranking(draft: Draft, stops: DataFrame, static: Tables) -> None:
 
 def _extend_series(draft: Draft, stops: DataFrame, static: Tables) -> None:
     """Treat each new stop as a series of its own, and merge it with the stored ones in reach."""
-    added = materialize(
-        with_machine_code(stops, static).selectExpr(
-            *_SERIES_KEY, "start_time AS first_start", "start_time AS last_start", "1L AS stops"
-        )
+    added = _with_machines(draft, UNCHAINED_STOPS, stops, static).selectExpr(
+        *_SERIES_KEY, "start_time AS first_start", "start_time AS last_start", "1L AS stops"
     )
-    reach_back = f"timestamp_micros(unix_micros(min(first_start)) - {SERIES_GAP})"
-    earliest = added.selectExpr(time_block(reach_back)).first()[0]
-    if earliest is None:
-        return
-    partitions = {block for block in draft.partitions(STOP_SERIES) if block >= earliest}
-    in_reach = stack([draft.read(STOP_SERIES, partitions), added])
+    touched = _series_in_reach(draft, added)
+    in_reach = stack([touched, added])
     pieces = (
         in_reach.groupBy(*_SERIES_KEY, F.unix_micros("first_start").alias("start"))
         .agg(F.max("last_start").alias("last_start"), F.sum("stops").alias("stops"))
@@ -93,7 +108,19 @@ def _extend_series(draft: Draft, stops: DataFrame, static: Tables) -> None:
         .groupBy(*_SERIES_KEY, F.timestamp_micros("chain_start").alias("first_start"))
         .agg(F.max("last_start").alias("last_start"), F.sum("stops").alias("stops"))
     )
-    draft.replace(STOP_SERIES, series, partitions)
+    STOP_SERIES.revise(draft, series, outdated=touched)
+
+
+def _series_in_reach(stored: Snapshot, added: DataFrame) -> DataFrame:
+    """The stored series that come within the gap of the new stops of their machine and reason."""
+    since = F.expr(f"timestamp_micros(unix_micros(min(first_start)) - {SERIES_GAP}) AS since")
+    until = F.expr(f"timestamp_micros(unix_micros(max(last_start)) + {SERIES_GAP}) AS until")
+    reach = materialize(added.groupBy(*_SERIES_KEY).agg(since, until))
+    earliest = F.lit(reach.agg(F.unix_micros(F.min("since"))).first()[0]).cast("long")
+    series = STOP_SERIES.read(stored).where(F.col("last_start") >= F.timestamp_micros(earliest))
+    near = [series[name] == reach[name] for name in _SERIES_KEY]
+    near.append(F.expr("last_start >= since AND first_start <= until"))
+    return materialize(series.join(reach, near, "left_semi"))
 
 
 DOWNTIME_RANKING = StreamJob("downtime_ranking", (DOWNTIME_EVENTS,), _unplanned, _update_ranking)
@@ -102,7 +129,7 @@ REPEAT_FAILURES = StreamJob("repeat_failures", (DOWNTIME_EVENTS,), _unplanned, _
 
 def repeat_failures(stored: Snapshot, min_stops: int = 3) -> DataFrame:
     """The stored series in which a machine stopped ``min_stops`` times for the same reason."""
-    return stored.read(STOP_SERIES).where(F.col("stops") >= min_stops)
+    return STOP_SERIES.read(stored).where(F.col("stops") >= min_stops)
 
 
 def stream_downtime_pareto(spark: SparkSession, source: Source) -> DataFrame:
