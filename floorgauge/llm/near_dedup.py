@@ -5,10 +5,10 @@ with another text's as often as their weighted Jaccard similarity. Texts that ag
 of it share a bucket. Two texts in a bucket are linked if their exact weighted Jaccard similarity
 reaches the threshold, and a class is a connected component of those links.
 
-A bucket is not expanded into its pairs. Its most central text is compared with the others, which
-settles a family of near copies at about one comparison a member. Texts that could still be linked
-to another class are then filed under their rarest shingles, where few meet and tight bounds rule
-out most of those. No candidate is ever dropped for any other reason than such a bound.
+A bucket is not expanded into its pairs. Each text is compared with the most central text of its
+buckets, which settles a family of near copies at one comparison a member. Texts that still share a
+bucket with another class are then filed under their rarest shingles, where few meet and tight
+bounds rule out most of those. No candidate is ever dropped for any other reason than such a bound.
 """
 
 from collections.abc import Iterator
@@ -191,30 +191,37 @@ def _link_buckets(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     threshold = similarity.threshold - _ROUNDING
     roots = vectors.select(_node()).withColumn("root", F.col("node")).limit(0)
 
-    def compare_with_pivots(members: DataFrame, count: int) -> DataFrame:
-        """Link each bucket's next pivots to its other members, and return who is left to decide."""
-        nonlocal roots
-        # Outsiders go first. Once they have left, the rest of their bucket is one class.
-        turn = Window.partitionBy("bucket").orderBy("in_main_class", "node")
-        ranked = members.withColumn("turn", F.row_number().over(turn))
-        pivots = materialize(ranked.where(F.col("turn") <= count).drop("turn"))
-        pairs = materialize(_pairs(members, pivots, threshold))
-        roots = merge_components(roots, settle(_verified(pairs, vectors, threshold)))
-        return _undecided(members.join(pivots, ["bucket", "node"], "left_anti"), roots, threshold)
+    def link(pairs: DataFrame) -> DataFrame:
+        return merge_components(roots, settle(_verified(materialize(pairs), vectors, threshold)))
 
     alone = {"root": F.col("node"), "in_main_class": F.lit(False)}
-    banded = materialize(_band_buckets(vectors, similarity).withColumns(alone))
-    unsettled = compare_with_pivots(banded, 1).select("node.text_key")
+    banded = materialize(_band_buckets(vectors, similarity)).withColumns(alone)
+    offered = _pairs(banded, _pivots(banded, 1), threshold)
+    roots = link(_first_pair(offered, F.col("node.text_key")))
+
+    unsettled = _undecided(banded, roots, threshold).select("node.text_key")
     if unsettled.isEmpty():
         return roots
     refiled = _prefix_buckets(vectors.join(unsettled, "text_key", "left_semi"), threshold)
     members, count = _undecided(refiled, roots, threshold), _PIVOT_GROWTH
+    ends = [end("node.text_key", "pivot.text_key") for end in (F.least, F.greatest)]
     while not members.isEmpty():
-        members = compare_with_pivots(members, count)
+        pivots = _pivots(members, count)
+        roots = link(_first_pair(_pairs(members, pivots, threshold), *ends))
+        others = members.join(pivots, ["bucket", "node"], "left_anti")
+        members = _undecided(others, roots, threshold)
         count = min(count * _PIVOT_GROWTH, _MAX_PIVOTS)
     return roots
 
 
+def _pivots(members: DataFrame, count: int) -> DataFrame:
+    """Each bucket's next members to be compared with all its others."""
+    # Outsiders go first. Once they have left, the rest of their bucket is one class.
+    turn = Window.partitionBy("bucket").orderBy("in_main_class", "node")
+    ranked = members.withColumn("turn", F.row_number().over(turn))
+    return materialize(ranked.where(F.col("turn") <= count).drop("turn"))
+
+
 def _undecided(members: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
     """The members, with their roots, that their bucket could still link to another class."""
     nodes = members.select("bucket", "node", "at_stake", F.col("node").alias("root"))
@@ -242,19 +249,22 @@ def _undecided(members: DataFrame, roots: DataFrame, threshold: float) -> DataFr
 
 
 def _pairs(members: DataFrame, pivots: DataFrame, threshold: float) -> DataFrame:
-    """Each pair of a pivot and a member of another class that their weights allow, once."""
+    """Each pair of a pivot and a member of another class that their weights allow."""
     pivots = pivots.selectExpr("bucket", "node AS pivot", "root AS one", "at_stake AS pivot_stake")
     member, pivot = F.col("node"), F.col("pivot")
     best_case = _jaccard(member, pivot, F.least("at_stake", "pivot_stake"))
     return (
         members.join(pivots, "bucket")
         .where((F.col("root") != F.col("one")) & (best_case >= threshold))
-        .groupBy(*(end(member.text_key, pivot.text_key) for end in (F.least, F.greatest)))
-        .agg(F.min(F.struct(pivot, member, "one", F.col("root").alias("other"))).alias("pair"))
-        .select("pair.*")
+        .select(pivot, member, "one", F.col("root").alias("other"))
     )
 
 
+def _first_pair(pairs: DataFrame, *by: Column) -> DataFrame:
+    """Of each group of pairs, the one with the most central pivot."""
+    return pairs.groupBy(*by).agg(F.min(F.struct(*pairs.columns)).alias("pair")).select("pair.*")
+
+
 def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """The roots (one, other) of the pairs whose exact similarity reaches the threshold."""
 
