@@ -24,7 +24,7 @@ from floorgauge.llm.corpus import draw, settle
 from floorgauge.llm.words import chunks, unicode_words
 
 # How many postings a task holds at a time.
-BUCKET_POSTINGS = 1_500_000
+BUCKET_POSTINGS = 1_000_000
 
 _BYTES_PER_WORD = 6
 _PROBE_RATE = 1 / 128
@@ -85,7 +85,7 @@ def weighted_vectors(
     common = _common_shingles(texts, n_bytes, weighting.words)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in _gathered(_shingled(batches, weighting.words), bucket_postings):
+        for found in _shingled(batches, weighting.words):
             salt = found.text * (common.get_indexer(found.shingle) >= 0)
             yield _pack(found, mix(found.shingle ^ salt), buckets)
 
@@ -114,22 +114,27 @@ def weighted_vectors(
 
 def _shingled(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[_Postings]:
     """The postings of a partition's distinct texts. A text of too few words is one shingle."""
+    for rows in _distinct_chunks(batches):
+        words, keys = unicode_words(rows["text"]), rows["text_key"].to_numpy().view(np.uint64)
+        whole = words.remaining() >= np.minimum(words.counts, size)[words.owners]
+        shingles, owners = words.shingles(size)[whole], words.owners[whole]
+        codes, examples = distinct(chain(shingles, keys[owners]))
+        shingles, owners = shingles[examples], owners[examples]
+        tf = 1 + np.log(np.bincount(codes), dtype=np.float32)
+        totals = np.bincount(owners, tf, len(keys)).astype(np.float32)
+        tf = np.append(tf, totals)
+        shingles = np.append(shingles, np.full_like(keys, _TOTAL))
+        yield _Postings(shingles, np.append(keys[owners], keys), tf, np.zeros_like(tf))
+
+
+def _distinct_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen: set[int] = set()
     for batch in batches:
-        fresh = {key: row for row, key in enumerate(batch["text_key"].tolist()) if key not in seen}
-        seen.update(fresh)
-        rows = batch.take(pa.array(fresh.values(), pa.int64()))
-        for part in chunks(rows["text"]):
-            words = unicode_words(rows["text"][part])
-            keys = rows["text_key"][part].to_numpy().view(np.uint64)
-            whole = words.remaining() >= np.minimum(words.counts, size)[words.owners]
-            shingles, owners = words.shingles(size)[whole], words.owners[whole]
-            codes, examples = distinct(chain(shingles, keys[owners]))
-            shingles, owners = shingles[examples], owners[examples]
-            tf = 1 + np.log(np.bincount(codes), dtype=np.float32)
-            yield _Postings(shingles, keys[owners], tf, np.zeros_like(tf))
-            totals = np.bincount(owners, tf, len(keys)).astype(np.float32)
-            yield _Postings(np.full_like(keys, _TOTAL), keys, totals, np.zeros_like(totals))
+        for part in chunks(batch["text"]):
+            keys = batch["text_key"][part].tolist()
+            if fresh := {key: row for row, key in enumerate(keys) if key not in seen}:
+                seen.update(fresh)
+                yield batch[part].take(list(fresh.values()))
 
 
 def _common_shingles(texts: DataFrame, n_bytes: int, size: int) -> pd.Index:
@@ -193,18 +198,6 @@ def _select(postings: _Postings, chosen: np.ndarray) -> _Postings:
     return _Postings(*(column[chosen] for column in postings))
 
 
-def _gathered(parts: Iterator[_Postings], size: int) -> Iterator[_Postings]:
-    """Join small parts, so that each bucket gets a block worth sending."""
-    held: list[_Postings] = []
-    for part in parts:
-        held.append(part)
-        if sum(len(one.text) for one in held) >= size:
-            together, held = _Postings(*map(np.concatenate, zip(*held))), []
-            yield together
-    if held:
-        yield _Postings(*map(np.concatenate, zip(*held)))
-
-
 def _pack(postings: _Postings, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
     """One row for each bucket that the hashes reach, with its postings as raw columns."""
     bucket = (hashes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
