@@ -35,16 +35,17 @@ class Training:
     """Settings of the fit. The first four bound what reaches one machine.
 
     ``max_entries`` limits the pairs of sampled document and cue. A cue must be over-represented in
-    the toxic examples by a G statistic of ``min_evidence``. ``sparsity`` weighs the L1 penalty.
+    the toxic examples by a G statistic of ``min_evidence``, by default that of the 5% level.
+    ``sparsity`` weighs the L1 penalty.
     """
 
     max_positives: int = 10_000
     max_unlabelled: int = 30_000
     max_cues: int = 20_000
     max_entries: int = 4_000_000
-    min_evidence: float = 8.0
+    min_evidence: float = 3.84
     sparsity: float = 0.3
-    steps: int = 200
+    steps: int = 300
     step_size: float = 0.2
     seed: int = 0
 
@@ -138,23 +139,25 @@ def train_toxicity(
 def minimise_risk(
     positives: CueCounts, unlabelled: CueCounts, cues: int, prior: float, settings: Training
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimise the non-negative risk under the sigmoid loss, by Adam.
+    """The weights and bias that minimise the non-negative risk, by Adam.
 
     The risk is ``prior * loss(positives as toxic) + max(0, clean)``, where ``clean`` is
-    ``loss(unlabelled as clean) - prior * loss(positives as clean)``.
+    ``loss(unlabelled as clean) - prior * loss(positives as clean)``. The first loss is logistic, so
+    a missed example never stops pulling. The others are sigmoid, whose bound limits the harm of a
+    prior that is a little off.
     """
     theta = np.append(np.zeros(cues), _logit(prior))
     momentum, variance = np.zeros_like(theta), np.zeros_like(theta)
     share = prior / positives.size
     for step in range(1, settings.steps + 1):
         toxic, mixed = (_sigmoid(rows.times(theta) + theta[-1]) for rows in (positives, unlabelled))
-        positive_slopes = share * toxic * (1 - toxic)
+        correction = share * toxic * (1 - toxic)
         unlabelled_slopes = mixed * (1 - mixed) / unlabelled.size
         if mixed.mean() >= share * toxic.sum():
-            positive_slopes *= -2
+            positive_slopes = -share * (1 - toxic) - correction
         else:
             # A negative clean loss can only come from overfitting, so this step raises it again.
-            unlabelled_slopes *= -1
+            positive_slopes, unlabelled_slopes = correction, -unlabelled_slopes
         gradient = np.append(
             positives.gradient(positive_slopes, cues)
             + unlabelled.gradient(unlabelled_slopes, cues)

@@ -38,6 +38,21 @@ def test_toxic_documents_that_nobody_labelled_are_found(spark, model, seed):
     assert sum((row.score >= THRESHOLD) != (row.doc_id % 5 == 0) for row in scores) <= 3
 
 
+def test_a_rare_class_with_many_different_insults_is_still_learned(spark):
+    rng = random.Random(6)
+    insults = ["".join(rng.choices("bcfgjqwxz", k=6)) for _ in range(16)]
+
+    def corpus(count):
+        added = (rng.sample(insults, 2 * (n % 20 == 0)) for n in range(count))
+        return frame(spark, enumerate(" ".join([prose(rng, 40), *words]) for words in added))
+
+    docs = corpus(1600)
+    model = train_toxicity(docs, docs.where("doc_id % 40 = 0"), prior=0.05)
+    flagged = score_toxicity(corpus(2000), model).where(f"score >= {THRESHOLD}")
+    verdicts = bag(flagged.selectExpr("doc_id % 20 = 0"))
+    assert verdicts[True,] >= 80 and verdicts[False,] <= 5
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     rng = random.Random(3)
     filler = "0 " * 1_500_000
