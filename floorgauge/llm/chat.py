@@ -57,7 +57,10 @@ class Grammar:
 
 @dataclass(frozen=True)
 class Template:
-    """How turns are written. The model learns the texts and closings of ``trained_role``."""
+    """How turns are written. The model learns the texts and closings of ``trained_role``.
+
+    An inserted turn is never learned, as it would teach the model to answer with nothing.
+    """
 
     opening: str = "<|im_start|>{role}\n"
     closing: str = "<|im_end|>\n"
@@ -181,7 +184,7 @@ def cheapest_path(steps: Sequence[np.ndarray], entry: int, exit: int) -> list[in
 def _cut(turns: DataFrame, longest: int, automaton: _Automaton, size: int) -> DataFrame:
     """Cut long conversations into parts, each with the states in which it begins and ends."""
 
-    @F.udf("array<array<double>>")
+    @F.udf("array<array<double>>", useArrow=True)
     def costs(roles: list[str | None], is_last: bool) -> list[list[float]]:
         return _in_sequence(automaton.steps(roles, is_last))
 
@@ -202,7 +205,7 @@ def _cut(turns: DataFrame, longest: int, automaton: _Automaton, size: int) -> Da
 def _boundary_states(tables: DataFrame, most_parts: int, size: int) -> DataFrame:
     """Each part's ``entry`` and ``exit``, by a tree in which a node has ``size`` children."""
 
-    @F.udf("array<int>")
+    @F.udf("array<int>", useArrow=True)
     def states(steps: list, entry: int, exit: int) -> list[int]:
         return cheapest_path(np.array(steps), entry, exit)
 
@@ -213,8 +216,8 @@ def _boundary_states(tables: DataFrame, most_parts: int, size: int) -> DataFrame
     if most_parts <= size:
         nodes = nodes.withColumns({"entry": F.lit(_START), "exit": F.lit(_END)})
     else:
-        combined = F.udf(_in_sequence, "array<array<double>>")("steps").alias("costs")
-        above = materialize(nodes.select("conversation", "part", combined))
+        combined = F.udf(_in_sequence, "array<array<double>>", useArrow=True)
+        above = materialize(nodes.select("conversation", "part", combined("steps").alias("costs")))
         ends = _boundary_states(above, -(-most_parts // size), size)
         nodes = nodes.join(ends, ["conversation", "part"])
 
@@ -246,8 +249,7 @@ def _render(part: dict, automaton: _Automaton, template: Template) -> dict:
         if move.merged:
             page.write(template.merge_separator)
         else:
-            for opened in (*move.inserted, role):
-                page.hand_over(opened)
+            page.hand_over(role, move.inserted)
         if turn is not None:
             edits["n_relabelled"] += turn["role"] != role
             page.write_message(turn["text"])
@@ -278,12 +280,18 @@ class _Page:
             text = text.replace(marker, harmless)
         self.write(text)
 
-    def hand_over(self, role: str | None) -> None:
-        """Close the open turn, and open one for ``role`` unless the conversation ends."""
+    def hand_over(self, role: str | None, inserted: Sequence[str]) -> None:
+        """Close the open turn, write the empty ones, and open one for ``role`` if there is any."""
         if self._speaker is not None:
             self.write(self._template.closing)
         self._speaker = None
+        for silent in inserted:
+            self._open(silent)
+            self.write(self._template.closing)
         if role is not None:
-            self.write(self._template.opening.format(role=role))
-            self.roles.append(role)
+            self._open(role)
         self._speaker = role
+
+    def _open(self, role: str) -> None:
+        self.write(self._template.opening.format(role=role))
+        self.roles.append(role)

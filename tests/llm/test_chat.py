@@ -73,6 +73,13 @@ def test_each_kind_of_edit_is_rendered(spark):
     assert [row.text for row in rows.collect()] == list(cases.values())
 
 
+def test_an_inserted_answer_is_not_trained_on(spark):
+    turns = conversations(spark, [(USER, ASSISTANT, USER)])
+    row = format_conversations(turns, template=PLAIN).first()
+    assert row.text == "[user]t0;[assistant]t1;[user]t2;[assistant];"
+    assert [row.text[start:end] for start, end in row.trained_spans] == ["t1;"]
+
+
 def test_odd_turns_have_a_defined_place(spark):
     rows = [
         (None, None, ASSISTANT, "\U0001f527" * 50_000),
