@@ -1,9 +1,12 @@
 """Packing documents into training sequences by conflict-constrained best fit.
 
-A document is cut only if it is longer than a sequence. The pieces are placed longest first. Open
-sequences are kept in order of their free room, and each carries a bitmap of its sources and one of
-its duplicate clusters. The search starts at the tightest sequence with enough room and moves on to
-its successors until it meets one that the piece does not conflict with.
+A document is cut only if it is longer than a sequence. Open sequences are kept in order of their
+free room, and each carries a bitmap of its sources and one of its duplicate clusters. The search
+starts at the tightest sequence with enough room and moves on to its successors until it meets one
+that the piece does not conflict with.
+
+Pieces go by their length times the size of their cluster, the largest first. Each of many copies
+needs a sequence of its own, and placing them early lets the other pieces fill those sequences up.
 
 Pieces are dealt by hash into pools of a fixed expected size, which are packed independently. That
 spreads a dominant source or cluster evenly, and costs at most a few part-filled sequences a pool.
@@ -18,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floorgauge.llm.arrays import distinct
 from floorgauge.llm.corpus import text_key, text_or_empty
 from floorgauge.llm.tokens import Tokenizer
 from floorgauge.sources.scratch import materialize
@@ -61,8 +65,8 @@ def pack_documents(
     where it is null, equal texts are a cluster. Sequence ids are unique, but have gaps.
 
     A null or empty text is just its end-of-text token. A null source is a source of its own. Rows
-    that repeat an id and text are packed once, under their smallest source and cluster. Pieces of
-    equal length go in id order, into the oldest of equally tight sequences.
+    that repeat an id and text are packed once, under their smallest source and cluster. Pieces that
+    tie go in id order, into the oldest of equally tight sequences.
     """
     named = F.col(cluster).cast("long") if cluster else F.lit(None)
     lengths = materialize(
@@ -89,12 +93,14 @@ def pack_documents(
 
     def pack_pool(pool: pa.Table) -> pa.Table:
         ties = [(name, "ascending") for name in ("doc_id", "text_key", "piece")]
-        pool = pool.sort_by([("n_tokens", "descending"), *ties])
+        clusters = distinct(pool["cluster"].to_numpy())[0]
+        demand = pool["n_tokens"].to_numpy() * np.bincount(clusters)[clusters]
+        pool = pool.append_column("demand", [demand]).sort_by([("demand", "descending"), *ties])
         items = zip(*(pool[name].to_pylist() for name in ("n_tokens", "source", "cluster")))
         sequences, offsets = zip(*best_fit(items, constraints))
         ids = [sequence * pools + pool["pool"][0].as_py() for sequence in sequences]
-        placed = pool.drop_columns("pool").append_column("sequence_id", pa.array(ids, pa.int64()))
-        return placed.append_column("offset", pa.array(offsets, pa.int64()))
+        placed = pool.drop_columns(["pool", "demand"]).append_column("sequence_id", [ids])
+        return placed.append_column("offset", [offsets])
 
     pooled = pieces.drop("length").groupBy("pool")
     return pooled.applyInArrow(pack_pool, f"{_PIECE}, sequence_id long, offset long")
