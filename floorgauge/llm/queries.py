@@ -64,7 +64,6 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "shard",
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
-        "source",
     )
 
 
