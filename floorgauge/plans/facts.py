@@ -113,7 +113,6 @@ def with_measures(rows: DataFrame) -> DataFrame:
         )
         .withColumns(points)
         .withColumns(seconds | {f"{name}_pct": ratios.as_fraction(f"{name}_bp") for name in RATIOS})
-        .selectExpr(*SHIFT_OEE.columns, *points)
     )
 
 
