@@ -2,17 +2,23 @@
 
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from floorgauge.sources.model import LOGS, MASTER_DATA, TABLES
+from floorgauge.sources.schema import Table
 from floorgauge.sources.tables import Source, Tables, open_tables
 
 
 def catalog_tables(spark: SparkSession, database: str) -> Tables:
     """Those tables of a catalog database that belong to the data model, as a source."""
     names = {row.tableName for row in spark.sql(f"SHOW TABLES IN {database}").collect()}
-    held = [table for table in TABLES if table.name in names]
-    return Tables({table: partial(spark.table, f"{database}.{table.name}") for table in held})
+
+    def read(table: Table) -> DataFrame:
+        # A union keeps the buckets of its inputs only if their columns bear no table name.
+        rows = spark.table(f"{database}.{table.name}")
+        return rows.toDF(*rows.columns)
+
+    return Tables({table: partial(read, table) for table in TABLES if table.name in names})
 
 
 def save_bucketed(spark: SparkSession, source: Source, database: str, buckets: int) -> Tables:
