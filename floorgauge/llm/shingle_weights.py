@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from floorgauge.llm.arrays import as_lists, chain, distinct, mix, run_starts
@@ -32,7 +32,7 @@ _MAX_COMMON_SHINGLES = 1_000_000
 # Each text has one posting of this stand-in shingle, whose frequency is that of all its shingles.
 _TOTAL = 0
 
-_BLOCKS = "bucket long, shingle binary, text binary, tf binary, df binary"
+_BLOCKS = "bucket int, shingle binary, text binary, tf binary, df binary"
 _TYPES = (np.uint64, np.uint64, np.float32, np.float32)
 _VECTORS = (
     "text_key long, shared double, private double, "
@@ -79,7 +79,8 @@ def weighted_vectors(
     copies count once. A vector has the ascending hashes of the shared ``shingles`` with their
     ``weights`` and ``dfs``, the sum ``shared`` of those weights, and the ``private`` weight.
     """
-    buckets = n_bytes // (_BYTES_PER_WORD * bucket_postings) + 1
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = tasks * (n_bytes // (_BYTES_PER_WORD * bucket_postings * tasks) + 1)
     # The postings of a very common shingle would overfill its bucket. They are dealt by text
     # instead, all passed on, and counted by an aggregation of their own.
     common = _common_shingles(texts, n_bytes, weighting.words)
@@ -100,7 +101,11 @@ def weighted_vectors(
         found = _select(found, (found.df > 1) | (common.get_indexer(found.shingle) >= 0))
         return pa.table(_pack(found, found.text, buckets))
 
-    shared = settle(texts.mapInArrow(post, _BLOCKS).groupBy("bucket").applyInArrow(count, _BLOCKS))
+    def by_bucket(blocks: DataFrame) -> GroupedData:
+        """Every task gets equally many buckets, where hashing them would give some a multiple."""
+        return blocks.repartitionById(tasks, "bucket").groupBy("bucket")
+
+    shared = settle(by_bucket(texts.mapInArrow(post, _BLOCKS)).applyInArrow(count, _BLOCKS))
     common_df = _document_frequencies(shared, common)
 
     def weigh(blocks: pa.Table) -> pa.Table:
@@ -109,7 +114,7 @@ def weighted_vectors(
         found = found._replace(df=np.where(places >= 0, common_df[places], found.df))
         return _vectors(found, n_texts, min_shared, weighting)
 
-    return settle(shared.groupBy("bucket").applyInArrow(weigh, _VECTORS))
+    return settle(by_bucket(shared).applyInArrow(weigh, _VECTORS))
 
 
 def _shingled(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[_Postings]:
@@ -203,7 +208,7 @@ def _pack(postings: _Postings, hashes: np.ndarray, buckets: int) -> pa.RecordBat
     bucket = (hashes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     starts = run_starts(bucket[order])
-    columns = {"bucket": bucket[order[starts]].astype(np.int64)}
+    columns = {"bucket": bucket[order[starts]].astype(np.int32)}
     for name, kind, column in zip(postings._fields, _TYPES, postings):
         values = column[order].astype(kind, copy=False)
         offsets = (np.append(starts, len(order)) * values.itemsize).astype(np.int32)
