@@ -87,7 +87,7 @@ def import_logs(
     ``IMPORT_QUARANTINE``; with ``strict``, one of them stops the whole import.
     """
     tables = open_tables(spark, source)
-    with scratch_scope(), Warehouse(spark, target).update() as draft:
+    with Warehouse(spark, target).update() as draft, scratch_scope():
         _admit(draft, {log: tables[log] for log in LOGS if log in tables}, [], strict)
     return draft.read(IMPORT_OUTCOME)
 
@@ -105,7 +105,7 @@ def import_csv(
     Values arrive unchanged and no type is inferred. A record that does not parse is refused too,
     and kept as text. Set ``crlf`` for files with Windows line ends.
     """
-    with scratch_scope(), Warehouse(spark, target).update() as draft:
+    with Warehouse(spark, target).update() as draft, scratch_scope():
         files = [read_csv(spark, f"{source}/{log.name}", log, crlf) for log in logs]
         records = dict(zip(logs, run_together(spark, [partial(materialize, f) for f in files])))
         parsed = {log: rows.where(f"{UNPARSED} IS NULL") for log, rows in records.items()}
@@ -136,10 +136,11 @@ def _admit(
 
     number = draft.marks[_IMPORTS] = draft.marks.get(_IMPORTS, 0) + 1
     refused = stack([*unparsed, *(_refused(log, rows) for log, rows in reviewed.items())])
-    outcome = stack_labelled("log_name", {log.name: _outcome(log, reviewed[log]) for log in exports})
+    refused = refused.withColumn("import_number", F.lit(number))
+    outcomes = {log.name: _outcome(log, reviewed[log]) for log in exports}
     jobs = [
-        partial(draft.append, IMPORT_QUARANTINE, refused.withColumn("import_number", F.lit(number))),
-        partial(draft.replace, IMPORT_OUTCOME, outcome),
+        partial(draft.append, IMPORT_QUARANTINE, refused),
+        partial(draft.replace, IMPORT_OUTCOME, stack_labelled("log_name", outcomes)),
     ]
     reasons = run_together(draft.spark, jobs)[0].select(F.explode("reasons").alias("reason"))
     if strict and (violations := dict(reasons.groupBy("reason").count().collect())):

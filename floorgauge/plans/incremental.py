@@ -76,7 +76,7 @@ def restate_facts(spark: SparkSession, source: Source, target: str | None = None
     Rows whose codes have become known enter, however old, and those of deleted shifts leave. The
     first run stores the facts. New log rows are left to ``catch_up_oee``.
     """
-    with scratch_scope(), Warehouse(spark, target).update() as draft:
+    with Warehouse(spark, target).update() as draft, scratch_scope():
         _update(draft, open_tables(spark, source), event_facts=True)
     sizes = {f.table.name: f.read(draft).selectExpr("count(*) AS row_count") for f in _DERIVED_BY}
     return stack_labelled("table_name", sizes)

@@ -42,7 +42,7 @@ def staging_repair(spark: SparkSession, source: Source, target: str | None = Non
     or as ``corrected`` with its shift and codes as now stored. The source is left as it is.
     """
     tables = open_tables(spark, source)
-    with scratch_scope(), Warehouse(spark, target).update() as draft:
+    with Warehouse(spark, target).update() as draft, scratch_scope():
         lookups = [
             tables[SHIFT_VOIDS].selectExpr("shift_log_id", "true AS voided").distinct(),
             unknown_code_audit(spark, tables).dropna(subset="suggested_code"),
@@ -60,8 +60,11 @@ def staging_repair(spark: SparkSession, source: Source, target: str | None = Non
 
         listed = stack_labelled("log_name", {log.name: rows for log, rows in repairs.items()})
         removed = shifts.where("action != 'corrected'").selectExpr("row_id AS shift_log_id")
-        jobs = [partial(draft.append, REPAIRS, listed), partial(draft.append, VOIDED_SHIFTS, removed)]
-        jobs += [partial(_store, draft, log, tables[log], repairs[log]) for log in LOGS]
+        jobs = [
+            partial(draft.append, REPAIRS, listed),
+            partial(draft.append, VOIDED_SHIFTS, removed),
+            *(partial(_store, draft, log, tables[log], repairs[log]) for log in LOGS),
+        ]
         report = run_together(spark, jobs)[0]
         enforce_all(stored_tables(draft), LOGS)
     return report
