@@ -5,6 +5,7 @@ if the event fell after midnight. Durations stay wider here than in the stored t
 report never loses an oversized one. Ratios also come in basis points, and minutes in hundredths.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from floorgauge.functions import ratios
 from floorgauge.functions.decimals import from_units
 from floorgauge.functions.ratios import RATIOS, WHOLE
 from floorgauge.functions.times import centiminutes, date_key, rounded_seconds
+from floorgauge.operators.selection import missing_ids
 from floorgauge.plans.calendar import calendar_days, logged_period
 from floorgauge.plans.lookups import with_key
 from floorgauge.plans.summaries import (
@@ -30,6 +32,7 @@ from floorgauge.sources.model import (
     DIM_MACHINE,
     DIM_PRODUCT,
     DIM_SCRAP_REASON,
+    DOWNTIME_EVENTS,
     FACT_DOWNTIME,
     FACT_OEE,
     FACT_SCRAP,
@@ -38,6 +41,7 @@ from floorgauge.sources.model import (
     SHIFT_OEE,
 )
 from floorgauge.sources.schema import Table
+from floorgauge.sources.scratch import materialize
 from floorgauge.sources.tables import Source, Tables, open_tables
 
 _SECONDS = {
@@ -118,13 +122,8 @@ def with_measures(rows: DataFrame) -> DataFrame:
 
 def downtime_rows(tables: Tables) -> DataFrame:
     """Each stop that took any time, in minutes, under the stop's own id and planned flag."""
-    stops = timed_stops(tables).where("stop_us > 0")
-    stops = stops.withColumnsRenamed(
-        {"downtime_event_id": "downtime_fact_id", "downtime_reason_code": "reason_code"}
-    )
     return (
-        with_key(stops, tables, DIM_DOWNTIME_REASON)
-        .withColumn("centiminutes", centiminutes("stop_us"))
+        _stop_events(tables)
         .join(keyed_shifts(tables), "shift_log_id")
         .withColumn("downtime_duration_min", from_units("centiminutes", "0.01", "DECIMAL(16, 2)"))
         .selectExpr(*FACT_DOWNTIME.columns, "centiminutes", "shift_log_id")
@@ -133,13 +132,40 @@ def downtime_rows(tables: Tables) -> DataFrame:
 
 def scrap_rows(tables: Tables) -> DataFrame:
     """Each quality count with scrap of a known defect type, under the count's own id."""
+    rows = _scrap_events(tables).join(keyed_shifts(tables), "shift_log_id")
+    return rows.selectExpr(*FACT_SCRAP.columns, "shift_log_id")
+
+
+def _stop_events(tables: Tables) -> DataFrame:
+    names = {"downtime_event_id": "downtime_fact_id", "downtime_reason_code": "reason_code"}
+    stops = timed_stops(tables).where("stop_us > 0").withColumnsRenamed(names)
+    stops = with_key(stops, tables, DIM_DOWNTIME_REASON)
+    return stops.withColumn("centiminutes", centiminutes("stop_us"))
+
+
+def _scrap_events(tables: Tables) -> DataFrame:
     counts = tables[QUALITY_LOG].where("scrap_pieces > 0")
-    return (
-        with_key(with_key(counts, tables, DIM_SCRAP_REASON), tables, DIM_PRODUCT)
-        .join(keyed_shifts(tables), "shift_log_id")
-        .withColumnRenamed("quality_log_id", "scrap_fact_id")
-        .selectExpr(*FACT_SCRAP.columns, "shift_log_id")
-    )
+    counts = with_key(with_key(counts, tables, DIM_SCRAP_REASON), tables, DIM_PRODUCT)
+    return counts.withColumnRenamed("quality_log_id", "scrap_fact_id")
+
+
+def open_events(spark: SparkSession, source: Source) -> Tables:
+    """A source with the two event facts, for reports that need no date, shift or machine.
+
+    Derived from the logs, the events are not shuffled to meet their shifts. It is enough to leave
+    out the few whose shift is missing or on an unknown machine.
+    """
+    tables = open_tables(spark, source)
+
+    def derived(log: Table, events: Callable[[Tables], DataFrame]) -> DataFrame:
+        strays = materialize(missing_ids(tables[log], keyed_shifts(tables), SHIFT_LOG.key))
+        return events(tables).dropna(subset=SHIFT_LOG.key).join(strays, SHIFT_LOG.key, "left_anti")
+
+    views = {
+        FACT_DOWNTIME: partial(derived, DOWNTIME_EVENTS, _stop_events),
+        FACT_SCRAP: partial(derived, QUALITY_LOG, _scrap_events),
+    }
+    return tables.with_views({fact: view for fact, view in views.items() if fact not in tables})
 
 
 def open_star(spark: SparkSession, source: Source) -> Tables:

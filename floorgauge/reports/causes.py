@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from floorgauge.operators.combine import stack_labelled
 from floorgauge.operators.ranking import pareto, rank_all, rank_within
-from floorgauge.plans.facts import open_star
+from floorgauge.plans.facts import open_events, open_star
 from floorgauge.plans.lookups import with_code, with_key
 from floorgauge.reports.means import TARGET_OEE, machine_totals, mean
 from floorgauge.sources.model import (
@@ -49,7 +49,7 @@ def _on_both_levels(by_reason: DataFrame, star: Tables, reasons: Dimension) -> D
 
 def downtime_pareto(spark: SparkSession, source: Source) -> DataFrame:
     """Stop reasons, and their categories, ranked by unplanned minutes."""
-    star = open_star(spark, source)
+    star = open_events(spark, source)
     causes = (
         _on_both_levels(unplanned_minutes(star, "reason_key"), star, DIM_DOWNTIME_REASON)
         .groupBy("level", "cause")
@@ -60,7 +60,7 @@ def downtime_pareto(spark: SparkSession, source: Source) -> DataFrame:
 
 def scrap_pareto(spark: SparkSession, source: Source) -> DataFrame:
     """Defect types, and their categories, ranked by scrapped pieces."""
-    star = open_star(spark, source)
+    star = open_events(spark, source)
     causes = (
         _on_both_levels(scrapped_pieces(star, "scrap_reason_key"), star, DIM_SCRAP_REASON)
         .groupBy("level", "cause")

@@ -4,12 +4,19 @@ import re
 
 import pytest
 
+from floorgauge.audits.reconciliation import fact_reconciliation
 from floorgauge.plans.calendar import shift_calendar
 from floorgauge.plans.facts import oee_transform
+from floorgauge.plans.staging import InboxLoad
+from floorgauge.reports import slices
 from floorgauge.reports.causes import downtime_pareto, pareto_top_share, scrap_pareto
 from floorgauge.reports.downtime import line_concurrent_stops
 from floorgauge.reports.effectiveness import best_machines_per_product, oee_by_machine
+from floorgauge.reports.monthly import monthly_totals
 from floorgauge.reports.trends import oee_monthly_trend
+from floorgauge.sources.model import LOG_INBOX
+from floorgauge.sources.tables import open_tables
+from floorgauge.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -47,6 +54,40 @@ def test_the_oee_transform_shuffles_by_shift_once_per_input(plan):
     assert shuffles(plan(oee_transform)).count("shift_log_id") == 3
 
 
+def test_runs_and_counts_share_their_shuffle_by_product(plan):
+    assert shuffles(plan(oee_transform)).count("shift_log_id, product_code") == 1
+
+
+def dashboard_totals(spark, source):
+    return monthly_totals(spark, open_tables(spark, source))
+
+
+@pytest.mark.parametrize("query", [dashboard_totals, fact_reconciliation])
+def test_totals_of_all_three_facts_read_each_log_once(plan, query):
+    explained = plan(query)
+    assert len(re.findall(r"ReadSchema: .*shift_log_id", explained)) == 4
+    assert shuffles(explained).count("shift_log_id") == 3
+
+
+@pytest.mark.parametrize("query", [downtime_pareto, scrap_pareto])
+def test_a_pareto_report_does_not_bring_events_to_their_shifts(spark, example, capsys, query):
+    query(spark, example).explain("formatted")
+    explained = capsys.readouterr().out
+    assert "machine_code" not in explained and "shift_log_id" not in shuffles(explained)
+
+
+def test_entries_are_numbered_and_linked_without_their_texts(spark, awkward, tmp_path):
+    load = InboxLoad(Warehouse(spark, tmp_path), open_tables(spark, awkward)[LOG_INBOX])
+    texts = [name for name, kind in load.entries.dtypes if kind == "string"]
+    assert texts == ["log_name", "status"]
+
+
+def test_a_month_slicer_reaches_the_scan_of_the_shifts(spark, example, capsys, monkeypatch):
+    monkeypatch.setattr(slices, "materialize", lambda rows: rows.explain("formatted") or rows)
+    slices.open_slice(spark, example, months=[202602])
+    assert "LessThanOrEqual(shift_date,2026-02-28)" in capsys.readouterr().out
+
+
 def test_filters_reach_the_scans(plan):
     assert "Not(EqualTo(is_planned,true))" in plan(downtime_pareto)
     assert "GreaterThan(scrap_pieces,0)" in plan(scrap_pareto)
