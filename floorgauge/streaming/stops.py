@@ -116,8 +116,10 @@ def _series_in_reach(stored: Snapshot, added: DataFrame) -> DataFrame:
     since = F.expr(f"timestamp_micros(unix_micros(min(first_start)) - {SERIES_GAP}) AS since")
     until = F.expr(f"timestamp_micros(unix_micros(max(last_start)) + {SERIES_GAP}) AS until")
     reach = materialize(added.groupBy(*_SERIES_KEY).agg(since, until))
-    earliest = F.lit(reach.agg(F.unix_micros(F.min("since"))).first()[0]).cast("long")
-    series = STOP_SERIES.read(stored).where(F.col("last_start") >= F.timestamp_micros(earliest))
+    ends = reach.agg(F.unix_micros(F.min("since")), F.unix_micros(F.max("until"))).first()
+    earliest, latest = (F.timestamp_micros(F.lit(end).cast("long")) for end in ends)
+    series = STOP_SERIES.read(stored)
+    series = series.where((series.last_start >= earliest) & (series.first_start <= latest))
     near = [series[name] == reach[name] for name in _SERIES_KEY]
     near.append(F.expr("last_start >= since AND first_start <= until"))
     return materialize(series.join(reach, near, "left_semi"))
