@@ -193,8 +193,8 @@ def _screen(tables: Tables, checked: Sequence[Table]) -> DataFrame:
         marked = rows.withColumn("broken", broken)
         return marked.selectExpr("broken", f"stack({len(keys)}, {uses}) AS (name, held, id)")
 
-    held = f"bit_or(IF(held, {id_bit('id')}, 0))"
-    suspect = f"any(broken) OR count_if(held) > bit_count({held}) OR bit_or({id_bit('id')}) != {held}"
+    held, named = f"bit_or(IF(held, {id_bit('id')}, 0))", f"bit_or({id_bit('id')})"
+    suspect = f"any(broken) OR count_if(held) > bit_count({held}) OR {named} != {held}"
     blocks = (
         stack(map(ids, dict.fromkeys([*checked, *parents])))
         .groupBy("name", id_block_of("id"))

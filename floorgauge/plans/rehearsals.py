@@ -243,8 +243,16 @@ def quarantine_replay(
     )
     status = """CASE WHEN any(NOT is_orphan) THEN 'invalid' WHEN any(in_log) THEN 'loaded'
                      WHEN count(attempt) > 0 THEN 'voided' ELSE 'no_shift' END AS status"""
-    places = "max(attempt) delivery", "count(in_log) stored_rows", "count(is_orphan) > 0 quarantined"
-    return stack([loaded, held]).groupBy("entry_id", "log_name").agg(*map(F.expr, (status, *places)))
+    return (
+        stack([loaded, held])
+        .groupBy("entry_id", "log_name")
+        .agg(
+            F.expr(status),
+            F.expr("max(attempt) AS delivery"),
+            F.expr("count(in_log) AS stored_rows"),
+            F.expr("count(is_orphan) > 0 AS quarantined"),
+        )
+    )
 
 
 def _log_ids(stored: Snapshot) -> DataFrame:

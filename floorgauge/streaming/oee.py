@@ -52,8 +52,9 @@ def _upsert_touched_shifts(draft: Draft, batch: DataFrame, static: Tables) -> No
     added = materialize(subjects.agg(F.sum("stop_us").alias("stop_us"), *piece_sums()))
     touched = Selection(added, SHIFT_LOG.key)
     sums = stack([BATCH_SUMS.read(draft, touched), added])
-    shifts, stops, pieces = (sums.dropna(subset=c) for c in ("shift_date", "stop_us", "product_code"))
-    fresh = oee_of_totals(static.with_views({SHIFT_LOG: shifts.select(_SHIFT)}), stops, pieces)
+    shifts = sums.dropna(subset="shift_date").select(_SHIFT)
+    stops, pieces = sums.dropna(subset="stop_us"), sums.dropna(subset="product_code")
+    fresh = oee_of_totals(static.with_views({SHIFT_LOG: shifts}), stops, pieces)
     run_together(
         draft.spark,
         [
