@@ -1,11 +1,14 @@
 """Running SQL definitions in DuckDB and comparing their results with Spark's."""
 
 from collections.abc import Sequence
+from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from floorgauge.definitions import expand
@@ -42,6 +45,23 @@ def assert_same_rows(
             raise AssertionError(f"{name} differs:\n{found}\n{wanted}")
 
 
+def lines(rows: DataFrame, *columns: str) -> list[str]:
+    """The rows as sorted lines of text, with numbers to four places at most and times in UTC."""
+
+    def shown(value: object) -> str:
+        if isinstance(value, float | Decimal):
+            return f"{value:.4f}".rstrip("0").rstrip(".")
+        return f"{value:%m-%dT%H:%M}" if isinstance(value, datetime) else str(value)
+
+    table = rows.select(*columns or "*").toArrow()
+    return sorted(" ".join(map(shown, row.values())) for row in table.to_pylist())
+
+
+def rows_written(warehouse: str | Path) -> int:
+    """How many rows have ever been written to a warehouse, in all tables and versions."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(warehouse).rglob("*.parquet"))
+
+
 def _ordered(rows: DataFrame | pa.Table, ignoring: Sequence[str]) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     table = table.select([name for name in table.column_names if name not in ignoring])

@@ -11,6 +11,9 @@ from floorgauge.operators.ordered import MAX_GROUP_ROWS
 from floorgauge.session import build_session
 from tests.plants import Plant, awkward_plant, worked_example
 
+# On tables this small, optimising compilation costs more than it saves.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -18,7 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("FATAL")
@@ -39,6 +42,8 @@ def cramped(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder with the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -21,7 +21,7 @@ def test_a_stream_catches_up_and_stops(spark, example, tmp_path):
     write_rows(tmp_path / "landing" / "quality_log" / "counts.parquet", QUALITY_LOG, counts)
     target = str(tmp_path / "warehouse")
     main(["stream", "scrap_watch", example, target, "--landing", str(tmp_path / "landing")])
-    alerts = Warehouse(spark, target).snapshot().read(SCRAP_ALERTS).collect()
+    alerts = SCRAP_ALERTS.read(Warehouse(spark, target).snapshot()).collect()
     assert [alert.product_code for alert in alerts] == ["P1"]
 
 

@@ -1,7 +1,7 @@
 """Every kind of constraint fires on a row that breaks it, and none on sound tables."""
 
 from floorgauge.audits.tables import constraint_audit
-from floorgauge.sources.model import DIM_PRODUCT
+from floorgauge.sources.model import DIM_MACHINE, DIM_PRODUCT, SHIFT_LOG
 from tests.plants import worked_example
 
 
@@ -10,11 +10,34 @@ def findings(spark, folder):
     return {f"{row.table_name} {row.check_name}": row.row_count for row in rows}
 
 
-def test_sound_tables_report_only_their_sizes(spark, awkward):
-    found = findings(spark, awkward)
+def test_sound_tables_report_only_their_sizes(spark, example):
+    found = findings(spark, example)
     assert len(found) == 12 and all(name.endswith(" all_rows") for name in found)
 
 
+def test_shifts_keyed_in_twice_break_only_the_grain(spark, awkward):
+    broken = [name for name in findings(spark, awkward) if not name.endswith(" all_rows")]
+    assert broken == ["fact_oee_summary repeated:grain"]
+
+
+def test_repeated_parents_are_reported_and_do_not_multiply_their_children(spark, tmp_path):
+    plant = worked_example()
+    plant.add(SHIFT_LOG, **plant.find_shift(7))
+    plant.machine("M9")
+    plant.add(DIM_MACHINE, **plant.rows[DIM_MACHINE][-1])
+    found = findings(spark, plant.save(tmp_path))
+    children = ("downtime_events", "production_log", "quality_log")
+    assert [found[f"{log} all_rows"] for log in children] == [11, 11, 8]
+    assert {name: count for name, count in found.items() if "all_rows" not in name} == {
+        "shift_log repeated:shift_log_id": 2,
+        "dim_machine repeated:machine_key": 2,
+        "dim_machine repeated:machine_code": 2,
+        "fact_oee_summary repeated:grain": 2,
+        "fact_downtime_event repeated:downtime_fact_id": 2,
+        "fact_scrap_event repeated:scrap_fact_id": 4,
+    }
+
+
 def test_broken_rows_are_counted_where_they_lie(spark, tmp_path):
     plant = worked_example()
     shift = plant.shift("2026-03-02", 2, "M1", operator_id="x" * 51)

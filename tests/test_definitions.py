@@ -15,6 +15,7 @@ from floorgauge.plans import (
     facts,
     nightly,
     rehearsals,
+    repair,
     seeding,
     staging,
     summaries,
@@ -54,6 +55,10 @@ QUERIES = [
     rehearsals.oee_incremental_refresh,
     rehearsals.seed_dimensions,
     rehearsals.staging_load_restart,
+    rehearsals.calendar_bounded_load,
+    rehearsals.facts_restatement,
+    rehearsals.quarantine_replay,
+    repair.staging_repair,
     entries.check_not_null,
     entries.check_row_rules,
     entries.check_type_bounds,
@@ -120,21 +125,28 @@ FREE_COLUMNS = {
     rehearsals.oee_fact_upsert: ["fact_id"],
 }
 
+each_query = pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_matches_its_definition(query, spark, cramped, samples, awkward, empty):
-    def compare(case, session, folder):
-        try:
-            expected = run_sql(folder, definition(query.__name__))
-            assert_same_rows(query(session, folder), expected, FREE_COLUMNS.get(query, ()))
-        except Exception as error:
-            error.add_note(f"on {case}")
-            raise
 
+def compare(query, case, session, folder):
+    try:
+        expected = run_sql(folder, definition(query.__name__))
+        assert_same_rows(query(session, folder), expected, FREE_COLUMNS.get(query, ()))
+    except Exception as error:
+        error.add_note(f"{query.__name__} on {case}")
+        raise
+
+
+@each_query
+def test_matches_its_definition_on_generated_rows(query, spark, cramped, awkward, empty):
     cases = [
-        ("the sample tables", spark, samples / "sf0.001"),
         ("awkward rows", spark, awkward),
         ("awkward rows, in a cramped session", cramped, awkward),
         ("empty tables", spark, empty),
     ]
-    run_together(spark, [partial(compare, *case) for case in cases])
+    run_together(spark, [partial(compare, query, *case) for case in cases])
+
+
+@each_query
+def test_matches_its_definition_on_the_samples(query, spark, samples):
+    compare(query, "the sample tables", spark, samples / "sf0.001")

@@ -1,26 +1,31 @@
 """Refreshing a warehouse that already holds the worked example."""
 
 import shutil
+from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from floorgauge.operators.constraints import ConstraintError, enforce
+from floorgauge.operators.constraints import enforce
 from floorgauge.plans.etl import OEE_REJECTS, control_totals, refresh_facts
-from floorgauge.plans.facts import oee_transform
-from floorgauge.plans.history import logs_before
+from floorgauge.plans.exports import star_export
+from floorgauge.plans.facts import fact_downtime_event, oee_transform
 from floorgauge.plans.incremental import catch_up_oee
+from floorgauge.plans.rehearsals import oee_fact_upsert
 from floorgauge.sources.model import (
+    DIM_DATE,
     DIM_MACHINE,
     DIM_SCRAP_REASON,
     FACT_OEE,
     FACT_SCRAP,
     FACTS,
-    SHIFT_OEE,
 )
+from floorgauge.sources.schema import ConstraintError
 from floorgauge.sources.tables import open_tables
 from floorgauge.sources.warehouse import Warehouse
-from tests.compare import assert_same_rows
+from floorgauge.streaming.oee import OEE_UPSERT
+from tests.compare import assert_same_rows, lines
 from tests.plants import utc, worked_example
 
 
@@ -150,13 +155,58 @@ def test_every_kind_of_constraint_is_enforced(spark, first_load):
     }
 
 
-@pytest.mark.parametrize("limit", [0, 1000])
-def test_increments_end_on_the_full_result(spark, awkward, tmp_path, monkeypatch, limit):
-    monkeypatch.setattr("floorgauge.plans.incremental._BROADCAST_SHIFTS", limit)
-    tables, moment = open_tables(spark, awkward), utc("2026-03-29")
-    first = catch_up_oee(spark, logs_before(tables, moment), tmp_path, as_of=moment)
-    second, third = (catch_up_oee(spark, tables, tmp_path, as_of=moment) for _ in range(2))
-    stored = Warehouse(spark, tmp_path).snapshot().read(SHIFT_OEE)
-    assert_same_rows(stored, oee_transform(spark, awkward))
-    assert first.union(second).where("change_type = 'added'").count() == stored.count()
-    assert third.isEmpty()
+def test_rejects_of_earlier_loads_are_kept(warehouse, reload):
+    for shift_log_id, day in [(1, "2026-04-02"), (2, "2026-04-03"), (2, "2026-04-03")]:
+        plant = worked_example()
+        plant.copy_shift(shift_log_id)
+        reload(plant, facts=[FACT_OEE], loaded_at=utc(day))
+    assert lines(warehouse.snapshot().read(OEE_REJECTS), "rejected_at", "shift_log_id") == [
+        "04-02T00:00 1",
+        "04-02T00:00 10",
+        "04-03T00:00 10",
+        "04-03T00:00 2",
+    ]
+
+
+def test_the_trial_upsert_can_be_strict(spark, tmp_path):
+    plant = worked_example()
+    plant.copy_shift(1)
+    with pytest.raises(ConstraintError, match="repeated:grain"):
+        oee_fact_upsert(spark, plant.save(tmp_path), strict=True)
+
+
+def test_a_mistyped_date_fails_the_load_instead_of_stretching_the_calendar(warehouse, reload):
+    plant = worked_example()
+    plant.run(plant.shift("2062-03-01", 1, "M1"), "P1", 10)
+    with pytest.raises(ConstraintError, match="unknown_key:date_key"):
+        reload(plant, period=(date(2026, 2, 1), date(2026, 3, 31)))
+    assert warehouse.snapshot().read(DIM_DATE).count() == 28 + 31
+    assert stored_oee(warehouse) == stored_oee(warehouse, 1)
+
+
+@pytest.fixture(scope="module")
+def mistyped_year(tmp_path_factory):
+    plant = worked_example()
+    plant.stop(plant.find_shift(1), 0, 10**8, "JAM")
+    return plant.save(tmp_path_factory.mktemp("mistyped"))
+
+
+@pytest.mark.parametrize(
+    ("query", "column"),
+    [(oee_transform, "unplanned_downtime_sec"), (fact_downtime_event, "downtime_duration_min")],
+)
+def test_an_oversized_number_is_an_error_and_never_null(spark, mistyped_year, query, column):
+    with pytest.raises(SparkRuntimeException, match=f"{column} cannot hold the value"):
+        query(spark, mistyped_year).collect()
+
+
+def stream_one_batch(spark, source, target):
+    batch = OEE_UPSERT.transform(open_tables(spark, source))
+    OEE_UPSERT.commit(Warehouse(spark, target), source, batch, 0)
+
+
+@pytest.mark.parametrize("job", [star_export, catch_up_oee, stream_one_batch])
+def test_no_job_publishes_an_oversized_number(spark, mistyped_year, tmp_path, job):
+    with pytest.raises(ConstraintError, match="oversized:unplanned_downtime_sec"):
+        job(spark, mistyped_year, tmp_path)
+    assert Warehouse(spark, tmp_path).latest_version() == 0

@@ -4,14 +4,18 @@ from collections import Counter
 
 import pytest
 
-from floorgauge.operators.constraints import ConstraintError, enforce
+from floorgauge.operators.constraints import enforce
+from floorgauge.plans.etl import full_etl
 from floorgauge.plans.exports import WIDE_TABLES, star_export
 from floorgauge.plans.facts import open_star
-from floorgauge.plans.imports import IMPORT_QUARANTINE, import_csv
+from floorgauge.plans.imports import IMPORT_QUARANTINE, import_csv, import_logs
 from floorgauge.plans.inbox import LOG_QUARANTINE, MASTER_QUARANTINE
+from floorgauge.plans.incremental import restate_facts
 from floorgauge.plans.nightly import inbox_to_kpis
+from floorgauge.plans.repair import staging_repair
 from floorgauge.plans.seeding import dim_machine_seed, seed_all
 from floorgauge.plans.staging import RECEIPTS, InboxLoad, shift_cascade_delete, staging_load
+from floorgauge.sources import scratch
 from floorgauge.sources.csv_files import write_csv
 from floorgauge.sources.model import (
     CHILD_LOGS,
@@ -25,9 +29,10 @@ from floorgauge.sources.model import (
     SHIFT_LOG,
     SHIFT_VOIDS,
 )
+from floorgauge.sources.schema import ConstraintError
 from floorgauge.sources.tables import open_tables
 from floorgauge.sources.warehouse import ConcurrentUpdateError, Warehouse
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, lines
 from tests.plants import master_data, utc, worked_example
 
 
@@ -117,6 +122,46 @@ def test_a_later_delivery_adds_only_what_is_new(spark, tmp_path):
     assert second[3].shift_log_id == second[4].new_id
     assert second[5].shift_log_id == first[1].new_id
     assert open_tables(spark, target)[QUALITY_LOG].count() == len(plant.rows[QUALITY_LOG]) + 3
+    assert Warehouse(spark, target).snapshot().read(LOG_QUARANTINE).isEmpty()
+
+
+def test_a_quarantined_child_loads_with_its_shift_without_being_sent_again(spark, tmp_path):
+    target, early, late = tmp_path / "warehouse", master_data(), master_data()
+    offer_count(early, 2, shift_entry_id=1)
+    offer_shift(late, 1)
+    for plant in (early, late):
+        outcome = load(spark, plant.save(tmp_path), target)
+    stored = Warehouse(spark, target).snapshot()
+    assert lines(stored.read(QUALITY_LOG), "shift_log_id") == [str(outcome[1].new_id)]
+    assert stored.read(LOG_QUARANTINE).isEmpty()
+
+
+def test_a_voided_shift_takes_no_late_children_and_never_returns(spark, tmp_path):
+    target, plant = tmp_path / "warehouse", master_data()
+    offer_shift(plant, 1)
+    offer_count(plant, 2, shift_entry_id=1)
+    plant.add(SHIFT_VOIDS, load(spark, plant.save(tmp_path), target)[1].new_id)
+    shift_cascade_delete(spark, plant.save(tmp_path), target)
+
+    offer_count(plant, 3, shift_entry_id=1)
+    outcome = staging_load(spark, plant.save(tmp_path), target)
+    assert lines(outcome, "entry_id", "status") == ["1 voided", "2 voided", "3 no_shift"]
+    stored = Warehouse(spark, target).snapshot()
+    assert all(stored.read(log).isEmpty() for log in LOGS)
+    assert lines(stored.read(LOG_QUARANTINE), "entry_id") == ["3"]
+
+
+def test_a_load_leaves_only_its_outcome_in_scratch_space(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_root", lambda _: str(tmp_path / "scratch"))
+    import_logs(spark, awkward, tmp_path / "warehouse")
+    outcome = staging_load(spark, awkward, tmp_path / "warehouse")
+    [left] = (tmp_path / "scratch").iterdir()
+    assert all(left.name in name for name in outcome.inputFiles())
+
+
+@pytest.mark.parametrize("job", [import_logs, restate_facts, staging_repair])
+def test_the_result_of_a_trial_run_outlasts_its_scratch_tables(spark, example, job):
+    assert job(spark, example).collect()
 
 
 def test_a_strict_load_appends_nothing_if_one_entry_is_bad(spark, tmp_path):
@@ -188,11 +233,74 @@ def test_csv_exports_come_back_unchanged(cramped, awkward, tmp_path):
     stored = Warehouse(cramped, tmp_path / "warehouse").snapshot()
     for log in LOGS:
         assert_same_rows(stored.read(log), given[log])
-    quarantined = stored.read(IMPORT_QUARANTINE).collect()
-    assert sorted(map(tuple, quarantined)) == [(QUALITY_LOG.name, line) for line in sorted(broken)]
+    quarantined = sorted(map(tuple, stored.read(IMPORT_QUARANTINE).collect()))
+    assert quarantined == [(1, QUALITY_LOG.name, line, ["unparsed"]) for line in sorted(broken)]
+
+
+def with_broken_counts():
+    plant = master_data()
+    shift = plant.shift("2026-03-01", 1, "M1")
+    for row_id, good in [(1, 5), (2, 5), (2, 6), (3, -5)]:
+        plant.add(QUALITY_LOG, row_id, shift["shift_log_id"], "P1", good, 0)
+    plant.add(QUALITY_LOG, 4, 99, "P1", 5, 0)
+    plant.add(QUALITY_LOG, 5, 99, "P" * 51, -5, 0)
+    plant.add(QUALITY_LOG)
+    return plant
+
+
+def test_an_import_admits_only_rows_that_keep_every_constraint(spark, tmp_path):
+    source, target = with_broken_counts().save(tmp_path), tmp_path / "warehouse"
+    assert lines(import_logs(spark, source, target)) == [
+        "quality_log 1 imported 1",
+        "quality_log 2 unique 2",
+        "quality_log 3 row_rule 1",
+        "quality_log 4 foreign_key 1",
+        "quality_log 5 bounds 1",
+        "quality_log None not_null 1",
+        "shift_log 1 imported 1",
+    ]
+    assert Warehouse(spark, target).snapshot().read(IMPORT_QUARANTINE).count() == 6
+    assert import_logs(spark, source, target).where("status = 'imported'").isEmpty()
+    assert lines(open_tables(spark, target)[QUALITY_LOG], "quality_log_id") == ["1"]
+
+
+def test_broken_logs_reach_staging_by_no_other_way(spark, tmp_path):
+    source, target = with_broken_counts().save(tmp_path), tmp_path / "warehouse"
+    for log in LOGS:
+        write_csv(open_tables(spark, source)[log], str(tmp_path / "exports" / log.name))
+    with pytest.raises(ConstraintError, match="repeated:quality_log_id"):
+        import_csv(spark, tmp_path / "exports", target, strict=True)
+    with pytest.raises(ConstraintError, match="unknown_key:shift_log_id"):
+        staging_load(spark, source, target)
+    assert Warehouse(spark, target).latest_version() == 0
+
+
+def test_repaired_logs_pass_a_strict_refresh(spark, tmp_path):
+    plant, target = worked_example(), tmp_path / "warehouse"
+    again = plant.copy_shift(2)
+    again["machine_code"] = " m1"
+    plant.count(again, "p2", 1, 1, "fin")
+    plant.add(SHIFT_VOIDS, 4)
+    assert lines(staging_repair(spark, plant.save(tmp_path), target)) == [
+        "downtime_events 4 voided None None None None",
+        "production_log 12 duplicate 2 None None None",
+        "quality_log 10 corrected None 2 P2 FIN",
+        "quality_log 4 voided None None None None",
+        "quality_log 7 duplicate 6 None None None",
+        "quality_log 9 duplicate 2 None None None",
+        "shift_log 10 duplicate 2 None None None",
+        "shift_log 4 voided None None None None",
+    ]
+    stored = open_tables(spark, target)
+    repaired = open_tables(spark, plant.save(tmp_path)).with_views({t: stored[t] for t in LOGS})
+    assert not full_etl(spark, repaired, strict=True).isEmpty()
+    assert staging_repair(spark, repaired).isEmpty()
 
 
 def test_csv_from_another_tool(spark, tmp_path):
+    plant = master_data()
+    plant.shift("2026-03-01", 1, "M1")["shift_log_id"] = 2
+    import_logs(spark, plant.save(tmp_path), tmp_path / "warehouse")
     folder = tmp_path / "exports" / DOWNTIME_EVENTS.name
     folder.mkdir(parents=True)
     record = '1,2,2026-03-01 06:00:00,2026-03-01 08:00:00.5+01:00,TRUE,JAM,"one\ntwo\r\nthree",'

@@ -6,8 +6,10 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from floorgauge.models import weibull
 from floorgauge.models.anomalies import shift_anomaly_detection
 from floorgauge.models.breakdowns import breakdown_risk_model
 from floorgauge.models.drift import scrap_drift_cusum
@@ -22,7 +24,7 @@ from floorgauge.reports.estimates import approx_product_reach, approx_stop_quant
 from floorgauge.sources.model import DOWNTIME_EVENTS, PRODUCTION_LOG, QUALITY_LOG, SHIFT_LOG
 from floorgauge.sources.tables import open_tables
 from tests.compare import assert_same_rows, run_sql
-from tests.plants import master_data, utc
+from tests.plants import awkward_plant, master_data, utc
 
 APRIL = date(2026, 4, 1)
 
@@ -344,6 +346,39 @@ def test_planted_anomalies_are_the_ones_flagged(spark, tmp_path):
     assert dict(flagged.select("shift_log_id", "main_signal").collect()) == planted
 
 
+def test_anomaly_scores_change_smoothly_with_the_number_of_peers(spark, tmp_path):
+    plant = master_data()
+    for peers in range(17, 24):
+        plant.machine(machine := f"with {peers}")
+        for day in range(100 + peers):
+            shift = plant.shift(date(2026, 1, 1) + timedelta(day), 1, machine)
+            plant.stop(shift, 0, 1200 if day < 100 else 18000, "JAM")
+            plant.run(shift, "P1" if day < 100 else "P2", 500)
+    scores = shift_anomaly_detection(spark, plant.save(tmp_path)).where("product_code = 'P2'")
+    peers, z_scores = zip(*sorted(scores.select("peers", "stops_z").distinct().collect()))
+    assert peers == tuple(range(17, 24))
+    assert all(0 < step < 0.1 for step in -np.diff(z_scores))
+
+
+def test_a_weibull_fit_that_has_not_converged_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(weibull, "_MAX_NEWTON_STEPS", 2)
+    gaps = spark.range(1, 50).selectExpr("'M1' AS machine", "double(id) AS hours")
+    with pytest.raises(SparkRuntimeException, match="fit for M1 did not converge"):
+        fit_weibull(gaps, "machine", "hours", 10).collect()
+
+
+@pytest.fixture
+def awkward_with_an_outage(tmp_path):
+    plant = awkward_plant()
+    plant.machine("steady")
+    for day in range(30):
+        shift = plant.shift(date(2026, 1, 1) + timedelta(day), 1, "steady")
+        plant.stop(shift, 0, 600 if day else 25000, "JAM")
+        plant.run(shift, "P1", 200)
+    return plant.save(tmp_path)
+
+
+@pytest.mark.parametrize("folder", ["sample", "awkward_with_an_outage"], indirect=True)
 def test_every_row_gets_an_anomaly_score_and_few_are_flagged(spark, folder):
     found = fetch(shift_anomaly_detection(spark, folder))
     assert len(found) == run_sql(folder, "{{oee_transform}}").num_rows

@@ -2,28 +2,27 @@
 
 import random
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from floorgauge.definitions import definition
-from floorgauge.sources.model import QUALITY_LOG, SHIFT_OEE
+from floorgauge.sources.model import LOG_INBOX, QUALITY_LOG, SHIFT_LOG
+from floorgauge.sources.tables import open_tables
 from floorgauge.sources.warehouse import Warehouse
 from floorgauge.streaming import inbox, oee, quality, stops
 from floorgauge.streaming.runner import StreamJob
-from tests.compare import assert_same_rows, run_sql
-from tests.plants import awkward_plant, write_rows
+from tests.compare import assert_same_rows, lines, rows_written, run_sql
+from tests.plants import awkward_plant, master_data, utc, write_rows
 
 JOBS = {
     "stream_inbox_validation": (inbox.INBOX_VALIDATION, inbox.entry_destinations),
-    "stream_oee_upsert": (oee.OEE_UPSERT, lambda stored: stored.read(SHIFT_OEE)),
+    "stream_oee_upsert": (oee.OEE_UPSERT, oee.CURRENT_OEE.read),
     "stream_downtime_pareto": (stops.DOWNTIME_RANKING, lambda s: s.read(stops.PLANT_RANKING)),
     "stream_repeat_failures": (stops.REPEAT_FAILURES, stops.repeat_failures),
-    "stream_scrap_alerts": (quality.SCRAP_WATCH, lambda s: s.read(quality.SCRAP_ALERTS)),
-    "stream_uninspected_runs": (
-        quality.INSPECTION_WATCH,
-        lambda stored: stored.read(quality.UNINSPECTED_RUNS),
-    ),
+    "stream_scrap_alerts": (quality.SCRAP_WATCH, quality.SCRAP_ALERTS.read),
+    "stream_uninspected_runs": (quality.INSPECTION_WATCH, quality.UNINSPECTED_RUNS.read),
 }
 
 
@@ -67,15 +66,124 @@ def test_a_lost_checkpoint_is_an_error_and_not_a_silent_skip(spark, example, tmp
     with warehouse.update() as draft:
         draft.marks[job.name] = 5
     with pytest.raises(RuntimeError, match="checkpoint"):
-        job.commit(warehouse, example, quality.SCRAP_ALERTS.empty(spark), 0)
+        job.commit(warehouse, example, quality.SCRAP_ALERTS.table.empty(spark), 0)
 
 
-def test_state_partitions_are_limited_without_changing_the_session(spark, example, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "5000")
+def test_scrap_alerts_keep_no_state_in_spark(spark, example, tmp_path):
     write_rows(tmp_path / "landing/quality_log/0.parquet", QUALITY_LOG, [])
-    warehouse = Warehouse(session, tmp_path / "warehouse")
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
     query = quality.SCRAP_WATCH.start(warehouse, example, str(tmp_path / "landing"))
-    assert session.conf.get("spark.sql.shuffle.partitions") == "5000"
     query.awaitTermination()
-    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 16
+    assert query.lastProgress["stateOperators"] == []
+
+
+class Feed:
+    """A job that is given one batch at a time: the input rows added to ``plant`` since the last."""
+
+    def __init__(self, spark, folder, name):
+        self._job, self._result = JOBS[name]
+        self._spark, self._folder, self.plant = spark, folder, master_data()
+        self._warehouse = Warehouse(spark, folder / "warehouse")
+
+    def batch(self, *columns):
+        """Commit the batch, note how many rows it has ``written``, and return the job's result."""
+        source, before = self.plant.save(self._folder), rows_written(self._warehouse.root)
+        rows = self._job.transform(open_tables(self._spark, source))
+        self._job.commit(self._warehouse, source, rows, self._warehouse.latest_version())
+        self.written = rows_written(self._warehouse.root) - before
+        for table in self._job.inputs:
+            self.plant.rows[table].clear()
+        return lines(self._result(self._warehouse.snapshot()), *columns)
+
+
+def test_a_redelivered_entry_lies_once_where_its_checks_send_it(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "stream_inbox_validation")
+    for _ in range(2):
+        feed.plant.add(LOG_INBOX, 1, "quality_log", 99, product_code="P1")
+        feed.plant.add(LOG_INBOX, 2, "quality_log", None, product_code="P" * 51, good_pieces=-1)
+        assert feed.batch() == ["1 quality_log 0 accepted", "2 quality_log 3 quarantine"]
+    assert feed.written == 0
+
+
+def test_children_wait_for_their_shift_and_a_late_count_restates_it(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "stream_oee_upsert")
+    shift = feed.plant.shift("2026-03-01", 1, "M1")
+    feed.plant.stop(shift, 0, 14400, "JAM")
+    feed.plant.run(shift, "P1", 400)
+    feed.plant.rows[SHIFT_LOG].clear()
+    ratios = "availability_pct", "performance_pct", "quality_pct", "oee_pct"
+    assert feed.batch() == []
+    feed.plant.add(SHIFT_LOG, **shift)
+    assert feed.batch(*ratios) == ["0.5 0.5 0 0"]
+    feed.plant.count(shift, "P1", 300, 100)
+    assert feed.batch(*ratios) == ["0.5 0.5 0.75 0.1875"]
+
+
+def test_a_stop_is_ranked_once_its_shift_is_logged(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "stream_downtime_pareto")
+    logged, unlogged = (feed.plant.shift("2026-03-01", number, "M1") for number in (1, 2))
+    feed.plant.rows[SHIFT_LOG].remove(unlogged)
+    feed.plant.stop(logged, 0, 600, "JAM")
+    feed.plant.stop(logged, 0, 900, "JAM", planned=True)
+    feed.plant.stop(unlogged, 0, 600, "FUSE")
+    assert feed.batch() == ["A JAM 1 10 1 1"]
+    feed.plant.add(SHIFT_LOG, **unlogged)
+    assert feed.batch() == feed.batch() == ["A FUSE 1 10 0.5 1", "A JAM 1 10 0.5 2"]
+
+
+def test_a_stop_whose_shift_comes_late_links_two_series(spark, tmp_path):
+    feed, gap = Feed(spark, tmp_path, "stream_repeat_failures"), 8 * 3600
+    logged, unlogged = (feed.plant.shift("2026-03-01", number, "M1") for number in (1, 2))
+    feed.plant.rows[SHIFT_LOG].remove(unlogged)
+    for offset in (0, 2 * gap, 3 * gap + 0.000001):
+        feed.plant.stop(logged, offset, 60, "JAM")
+    feed.plant.stop(unlogged, 0, 60, "JAM")
+    assert feed.batch() == []
+    feed.plant.add(SHIFT_LOG, **unlogged)
+    assert feed.batch() == ["M1 JAM 03-01T06:00 03-01T22:00 3"]
+
+
+def test_a_late_count_raises_or_withdraws_a_scrap_alert(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "stream_scrap_alerts")
+    shift = feed.plant.shift("2026-03-01", 1, "M1")
+    feed.plant.count(shift, "P1", 189, 11, created_at=utc("2026-03-01 06:59:59.999999"))
+    feed.plant.count(shift, "P1", 99, 100, created_at=utc("2026-03-01 07:00"))
+    feed.plant.count(shift, "P1", 0, 500)
+    assert feed.batch() == ["P1 03-01T06:00 200 11 0.055"]
+    feed.plant.count(shift, "P1", 20, 0, created_at=utc("2026-03-01 06:00"))
+    feed.plant.count(shift, "P1", 1, 0, created_at=utc("2026-03-01 07:30"))
+    assert feed.batch() == ["P1 03-01T07:00 200 100 0.5"]
+
+
+def test_a_count_covers_the_runs_within_exactly_a_day(spark, tmp_path):
+    feed, counted_at = Feed(spark, tmp_path, "stream_uninspected_runs"), utc("2026-03-02 12:00")
+    shift, over = feed.plant.shift("2026-03-01", 1, "M1"), timedelta(1, microseconds=1)
+    for distance in (-over, timedelta(-1), timedelta(1), over):
+        feed.plant.run(shift, "P1", 1, created_at=counted_at + distance)
+    feed.plant.run(shift, "p1", 1, created_at=counted_at)
+    feed.plant.run(shift, "P1", 1)
+    assert feed.batch("production_log_id") == ["1", "2", "3", "4", "5"]
+    feed.plant.count(shift, "P1", 0, 0, created_at=counted_at)
+    assert feed.batch("production_log_id") == ["1", "4", "5"]
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_late_row_costs_a_few_rows_however_long_the_history(spark, tmp_path, name):
+    feed = Feed(spark, tmp_path, name)
+
+    def log(shift, number):
+        stored = {"created_at": shift["shift_end_time"]}
+        for offset in (0, 600, 1200):
+            feed.plant.stop(shift, offset, 60, "JAM", **stored)
+        feed.plant.run(shift, "P1", 10, **stored)["production_log_id"] = number
+        feed.plant.count(shift, "P2", 200, 100, **stored)
+        feed.plant.add(LOG_INBOX, number, "quality_log", number % 2 or None, product_code="P1")
+
+    days = (utc("2025-11-01").date() + timedelta(number) for number in range(300))
+    shifts = [feed.plant.shift(day, 1, "M1") for day in days]
+    for number, shift in enumerate(shifts):
+        log(shift, number)
+    before = feed.batch()
+    log(shifts[0], 300)
+    assert feed.batch() != before
+    assert feed.written <= 5

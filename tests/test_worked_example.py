@@ -5,18 +5,19 @@ from decimal import Decimal
 
 import pytest
 
-from floorgauge.audits.logs import staging_verification
-from floorgauge.plans.calendar import calendar_days, fixed_period
+from floorgauge.audits.logs import shift_time_audit, staging_verification
+from floorgauge.plans.calendar import calendar_days, fixed_period, planned_breaks, shift_calendar
 from floorgauge.plans.etl import full_etl
 from floorgauge.plans.facts import fact_downtime_event, fact_scrap_event, oee_transform
 from floorgauge.plans.imports import import_tiers
+from floorgauge.plans.summaries import downtime_summary, production_summary, quality_summary
 from floorgauge.reports.causes import downtime_pareto, scrap_pareto
 from floorgauge.reports.dashboard import dashboard_visuals
 from floorgauge.reports.effectiveness import kpi_cards, oee_by_machine, oee_by_tier
 from floorgauge.reports.slices import open_slice
 from floorgauge.sources.model import PRODUCTION_LOG
-from tests.compare import assert_same_rows
-from tests.plants import worked_example
+from tests.compare import assert_same_rows, lines
+from tests.plants import master_data, utc, worked_example
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +28,59 @@ def stored(spark, example, tmp_path_factory):
     return warehouse
 
 
+def test_stop_seconds_per_shift(spark, example):
+    assert lines(shift_time_audit(spark, example)) == [
+        "1 M1 SHIFT_1 2026-02-01 28800 1800 3600",
+        "2 M1 SHIFT_2 2026-02-01 28800 0 0",
+        "3 M1 SHIFT_3 2026-02-28 28800 0 3600",
+        "4 M1 SHIFT_1 2026-03-01 28800 0 28800",
+        "5 M2 SHIFT_1 2026-03-01 28800 0 36000",
+        "6 M2 SHIFT_2 2026-03-01 28800 32400 0",
+        "7 M2 SHIFT_3 2026-03-01 28800 0 0.2",
+        "8 MX SHIFT_1 2026-03-02 28800 0 900",
+        "9 M2 SHIFT_1 2026-03-02 28800 0 600",
+    ]
+    assert lines(downtime_summary(spark, example)) == [
+        *("1 1800 3600", "3 0 3600", "4 0 28800", "5 0 36000"),
+        *("6 32400 0", "7 0 0.2", "8 0 900", "9 0 600"),
+    ]
+
+
+def test_pieces_per_shift_and_product(spark, example):
+    assert lines(production_summary(spark, example)) == [
+        *("1 P1 18 1 1200 1200", "2 P2 12 2 2000 4000", "3 P1 18 1 600 600", "3 P2 12 2 400 800"),
+        *("5 P1 18 1 100 100", "6 P1 18 1 0 0", "7 P1 20 2 800 1100", "8 P1 18 1 1000 1000"),
+        *("9 P1 18 1 1400 1400", "9 PX 10 1 50 50"),
+    ]
+    assert lines(quality_summary(spark, example)) == [
+        *("1 P1 1171 29", "2 P2 3900 100", "3 P1 588 12", "4 P1 0 7"),
+        *("5 P1 100 0", "7 P1 900 100", "9 P1 57 743"),
+    ]
+
+
+def test_expected_shifts_and_breaks(spark, tmp_path):
+    plant = master_data()
+    short, again = (plant.shift("2026-02-28", 3, "M1") for _ in range(2))
+    short["shift_end_time"] = utc("2026-02-28 23:00")
+    for _ in range(2):
+        plant.stop(again, 0, 60, "MEAL_PAUSE")
+    plant.stop(plant.shift("2026-02-28", 1, "m2"), 14400, 1800, "meal_pause", planned=True)
+    source = plant.save(tmp_path)
+    assert lines(shift_calendar(spark, source)) == [
+        "2026-02-28 M1 SHIFT_1 02-28T06:00 02-28T14:00 0",
+        "2026-02-28 M1 SHIFT_2 02-28T14:00 02-28T22:00 0",
+        "2026-02-28 M1 SHIFT_3 02-28T22:00 03-01T06:00 2",
+        "2026-02-28 M2 SHIFT_1 02-28T06:00 02-28T14:00 0",
+        "2026-02-28 M2 SHIFT_2 02-28T14:00 02-28T22:00 0",
+        "2026-02-28 M2 SHIFT_3 02-28T22:00 03-01T06:00 0",
+    ]
+    assert lines(planned_breaks(spark, source)) == [
+        "1 03-01T02:00 03-01T02:30 True MEAL_PAUSE False",
+        "2 03-01T02:00 03-01T02:30 True MEAL_PAUSE True",
+        "3 02-28T10:00 02-28T10:30 True MEAL_PAUSE False",
+    ]
+
+
 def test_oee_rows(spark, example):
     rows = oee_transform(spark, example).select(
         "shift_log_id",
