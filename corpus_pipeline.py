@@ -5,13 +5,17 @@ near duplicates and benchmark passages are then removed, and the rest is packed.
 function of ``(spark, docs, folder)``, where the folder holds the corpus tables.
 """
 
+import argparse
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from floorgauge.llm import decontamination, line_dedup, near_dedup, packing, toxicity
 from floorgauge.llm.corpus import read_table
 from floorgauge.llm.tokens import Tokenizer
+from floorgauge.session import build_session
 from floorgauge.sources.files import Folder
-from floorgauge.sources.scratch import scratch_dir, scratch_scope
+from floorgauge.sources.scratch import materialize_from, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -52,16 +56,38 @@ STAGES = [
 def run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Take the folder's ``documents`` through all stages, and return the packing plan.
 
-    Each stage is written to a folder of its name under ``output``, by default in scratch space, and
-    the next one reads it from there. Given the same ``output`` again, an interrupted run goes on
-    after its last finished stage.
+    Each stage is written as Parquet, and the next one reads it from there. Under ``output`` the
+    stages stay in folders of their names, and an interrupted run goes on after the last finished
+    one. Without it they go to scratch space, where each is removed once the next is written.
     """
-    output = output or scratch_dir(spark, "corpus")
-    docs = read_table(spark, folder, "documents")
-    for name, stage in STAGES:
-        path = f"{output}/{name}"
-        if not Folder(spark, path).holds("_SUCCESS"):
-            with scratch_scope():
-                stage(spark, docs, folder).write.parquet(path)
-        docs = spark.read.parquet(path)
-    return docs
+
+    def result_of(stages: list[tuple[str, Callable]]) -> DataFrame:
+        if not stages:
+            return read_table(spark, folder, "documents")
+        *earlier, (name, stage) = stages
+
+        def build() -> DataFrame:
+            return stage(spark, result_of(earlier), folder)
+
+        if output is None:
+            return materialize_from(spark, build)
+        return _stored_once(spark, f"{output}/{name}", build)
+
+    return result_of(STAGES)
+
+
+def _stored_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Read a finished table, or build it. What an interrupted write left behind is passed over."""
+    if not Folder(spark, path).exists():
+        with scratch_scope():
+            build().write.parquet(path)
+    elif not Folder(spark, path).holds("_SUCCESS"):
+        return _stored_once(spark, f"{path}_retry", build)
+    return spark.read.parquet(path)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for the result of each stage")
+    run(build_session(), **vars(parser.parse_args()))
