@@ -1,9 +1,9 @@
 """Chat formatting with minimum-cost role repair.
 
 Logged conversations break the turn order that a chat template needs: a user writes twice, an
-answer is missing, a role is wrong or absent. A ``Grammar`` says which role may follow which. Dynamic
-programming over that automaton finds the cheapest merges, relabellings and empty insertions that
-make a conversation legal, and a ``Template`` renders the result.
+answer is missing, a role is wrong or absent. A ``Grammar`` says which role may follow which.
+Dynamic programming over that automaton finds the cheapest merges, relabellings and empty insertions
+that make a conversation legal, and a ``Template`` renders the result.
 
 A conversation of any length is repaired exactly. A long one is cut into parts, each part is reduced
 to a small table of costs from state to state, and the same search over those tables fixes the state
@@ -234,7 +234,8 @@ def _boundary_states(tables: DataFrame, most_parts: int, size: int) -> DataFrame
 
 def _in_sequence(steps: Sequence) -> list[list[float]]:
     """The costs of taking all steps in turn, which is their product in the min-plus algebra."""
-    return reduce(lambda done, step: (done[:, :, None] + step).min(axis=1), np.array(steps)).tolist()
+    product = reduce(lambda done, step: (done[:, :, None] + step).min(axis=1), np.array(steps))
+    return product.tolist()
 
 
 def _render(part: dict, automaton: _Automaton, template: Template) -> dict:

@@ -1,49 +1,33 @@
 """Near-duplicate detection by weighted MinHash over TF-IDF shingles.
 
-Improved consistent weighted sampling (Ioffe, 2010) gives each text a signature whose entries agree
-with another text's as often as their weighted Jaccard similarity. Texts that agree on a whole band
-of it share a bucket. Two texts in a bucket are linked if their exact weighted Jaccard similarity
-reaches the threshold, and a class is a connected component of those links.
-
-A bucket is not expanded into its pairs. Each text is compared with the most central text of its
-buckets, which settles a family of near copies at one comparison a member. Texts that still share a
-bucket with another class are then filed under their rarest shingles, where few meet and tight
-bounds rule out most of those. No candidate is ever dropped for any other reason than such a bound.
+Exact copies are first reduced to one text. ``shingle_weights`` turns each text into a TF-IDF
+vector, and ``weighted_minhash`` samples it into bands. ``linking`` verifies the texts that agree on
+a band by their exact weighted Jaccard similarity. A class is a connected component of those links.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorgauge.llm.arrays import chain, mix
-from floorgauge.llm.components import merge_components, to_root
-from floorgauge.llm.corpus import settle, text_key, text_or_empty, unused_name
+from floorgauge.llm.components import to_root
+from floorgauge.llm.corpus import text_key, text_or_empty, unused_name
+from floorgauge.llm.linking import link_texts
 from floorgauge.llm.shingle_weights import BUCKET_POSTINGS, Weighting, weighted_vectors
-from floorgauge.sources.scratch import materialize
+from floorgauge.llm.weighted_minhash import Banding
+from floorgauge.sources.scratch import materialize, materialize_from
 
-_PIVOT_GROWTH = 16
-# Up to this many, Spark picks a bucket's pivots in each task before it shuffles.
-_MAX_PIVOTS = 512
-_SAMPLING_CELLS = 1 << 14
+# Weights are single-precision numbers, so a pair right at the threshold needs this much leeway.
 _ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
 class Similarity:
-    """When two texts are near duplicates, and how they are found.
-
-    With the default bands, a pair right at the threshold shares no bucket once in 17,000 times.
-    """
+    """When two texts are near duplicates, and how they are found."""
 
     threshold: float = 0.8
     weighting: Weighting = Weighting()
-    bands: int = 32
-    band_rows: int = 6
-    seed: int = 0
+    banding: Banding = Banding()
 
 
 def duplicate_classes(
@@ -60,24 +44,11 @@ def duplicate_classes(
     texts = docs.select("doc_id", text_key().alias("text_key"), text_or_empty().alias("text"))
     rows = materialize(texts.select("doc_id", "text_key", F.octet_length("text").alias("bytes")))
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")
-    copies = materialize(
-        rows.groupBy("text_key").agg(
-            F.min(identity).alias("first"), F.count("*").alias("size"), F.max("bytes").alias("bytes")
-        )
-    )
-    n_texts, n_bytes = copies.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
-    vectors = weighted_vectors(
-        texts.drop("doc_id"),
-        n_texts,
-        n_bytes,
-        similarity.threshold - _ROUNDING,
-        similarity.weighting,
-        bucket_postings,
+    first, size = F.min(identity).alias("first"), F.count("*").alias("size")
+    copies = materialize(rows.groupBy("text_key").agg(first, size, F.max("bytes").alias("bytes")))
+    rooted = materialize_from(
+        docs.sparkSession, lambda: _with_roots(copies, texts, similarity, bucket_postings)
     )
-    roots = _link_buckets(vectors, similarity).select(
-        F.col("node.text_key").alias("node"), F.col("root.text_key").alias("root")
-    )
-    rooted = materialize(to_root(copies.withColumn("root", F.col("text_key")), "root", roots))
     classes = materialize(
         rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("size").alias("class_size"))
     )
@@ -102,202 +73,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     )
 
 
-def signature(
-    elements: np.ndarray, weights: np.ndarray, size: int, seed: int = 0
-) -> tuple[np.ndarray, np.ndarray]:
-    """``size`` consistent weighted samples: the place of each one's element, and its hash.
-
-    Each element's random numbers come from its own hash, so that all texts draw the same ones.
-    """
-    salts = mix(mix(np.arange(2 * size, dtype=np.uint64)) + np.uint64(seed))
-    samples = np.arange(size)
-    lowest, places, levels = np.full(size, np.inf), np.zeros(size, int), np.zeros(size, np.int64)
-    log_weights = np.log(weights, dtype=np.float32)[:, None]
-    step = max(1, _SAMPLING_CELLS // size)
-    for start in range(0, len(elements), step):
-        bits = mix(elements[start : start + step, None].view(np.uint64) ^ salts)
-        fine = _uniform(bits[:, :size].view(np.uint32) >> 9, 23).reshape(-1, 2, size)
-        coarse = _uniform(bits[:, size:].view(np.uint16)[:, size:], 16).reshape(-1, 3, size)
-        # Both c and r follow the gamma distribution of shape 2.
-        c, r = (-np.log(pair[:, 0] * pair[:, 1]) for pair in (fine, coarse))
-        beta = coarse[:, 2]
-        level = np.floor(log_weights[start : start + step] / r + beta)
-        log_rank = np.log(c) - r * (level - beta + 1)
-        best = log_rank.argmin(axis=0)
-        better = log_rank[best, samples] < lowest
-        winners = best[better], samples[better]
-        lowest[better], levels[better] = log_rank[winners], level[winners]
-        places[better] = start + best[better]
-    return places, mix(chain(elements[places].view(np.uint64), levels.view(np.uint64)))
-
-
-def _uniform(integers: np.ndarray, bits: int) -> np.ndarray:
-    return (integers.astype(np.float32) + 0.5) * 2.0**-bits
-
-
-def _band_buckets(vectors: DataFrame, similarity: Similarity) -> DataFrame:
-    """A member of a bucket for each band of a text that another text could agree on."""
-    shape = similarity.bands, similarity.band_rows
-    positions = np.arange(np.prod(shape), dtype=np.uint64)
-
-    def band_keys(shingles: np.ndarray, weights: np.ndarray, private: float) -> np.ndarray:
-        shared = len(shingles)
-        if private > 0:
-            own = mix(np.array([private]).view(np.uint64) + shingles.view(np.uint64).sum())
-            shingles, weights = np.append(shingles, own.view(np.int64)), np.append(weights, private)
-        places, hashes = signature(shingles, weights, len(positions), similarity.seed)
-        keys = mix(chain(hashes, positions)).reshape(shape).sum(axis=1)
-        return keys[(places < shared).reshape(shape).all(axis=1)].view(np.int64)
-
-    @F.arrow_udf("array<long>")
-    def bands(shingles: pa.Array, weights: pa.Array, private: pa.Array) -> pa.Array:
-        keys = map(band_keys, _rows(shingles), _rows(weights), private.to_pylist())
-        return pa.array(keys, pa.list_(pa.int64()))
-
-    bucket = F.explode_outer(bands("shingles", "weights", "private")).alias("bucket")
-    return vectors.select(_node(), F.col("shared").alias("at_stake"), bucket).dropna(subset="bucket")
-
-
-def _prefix_buckets(vectors: DataFrame, threshold: float) -> DataFrame:
-    """A member of a bucket for each shingle that could be the rarest which a text shares with a
-    near duplicate. If it is, only the weight from that shingle on is ``at_stake`` between them.
-    """
-
-    def prefix(shingles: np.ndarray, weights: np.ndarray, dfs: np.ndarray, private: float):
-        order = np.lexsort((shingles, dfs))[::-1]
-        at_stake = np.cumsum(weights[order], dtype=float)
-        entries = pa.record_batch({"at_stake": at_stake, "bucket": shingles[order]})
-        return entries.filter(at_stake >= threshold * (at_stake[-1] + private)).to_struct_array()
-
-    @F.arrow_udf("array<struct<at_stake double, bucket long>>")
-    def prefixes(shingles: pa.Array, weights: pa.Array, dfs: pa.Array, own: pa.Array) -> pa.Array:
-        found = list(map(prefix, *map(_rows, (shingles, weights, dfs)), own.to_pylist()))
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]), pa.concat_arrays(found))
-
-    entries = F.inline_outer(prefixes("shingles", "weights", "dfs", "private"))
-    return vectors.select(_node(), entries).dropna(subset="bucket")
-
-
-def _node() -> Column:
-    """Nodes sort by private weight, so the text at the heart of a family is its pivot and root."""
-    return F.struct("private", "shared", "text_key").alias("node")
-
-
-def _link_buckets(vectors: DataFrame, similarity: Similarity) -> DataFrame:
-    """The (node, root) of every text that is linked to a smaller node.
-
-    A member of a bucket has a ``node`` and the weight ``at_stake``, which bounds its overlaps.
-    """
+def _with_roots(
+    copies: DataFrame, texts: DataFrame, similarity: Similarity, bucket_postings: int
+) -> DataFrame:
+    """Give each distinct text the key of the ``root`` text of its class."""
+    n_texts, n_bytes = copies.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
     threshold = similarity.threshold - _ROUNDING
-    roots = vectors.select(_node()).withColumn("root", F.col("node")).limit(0)
-
-    def link(pairs: DataFrame) -> DataFrame:
-        return merge_components(roots, settle(_verified(materialize(pairs), vectors, threshold)))
-
-    alone = {"root": F.col("node"), "in_main_class": F.lit(False)}
-    banded = materialize(_band_buckets(vectors, similarity)).withColumns(alone)
-    offered = _pairs(banded, _pivots(banded, 1), threshold)
-    roots = link(_first_pair(offered, F.col("node.text_key")))
-
-    unsettled = _undecided(banded, roots, threshold).select("node.text_key")
-    if unsettled.isEmpty():
-        return roots
-    refiled = _prefix_buckets(vectors.join(unsettled, "text_key", "left_semi"), threshold)
-    members, count = _undecided(refiled, roots, threshold), _PIVOT_GROWTH
-    ends = [end("node.text_key", "pivot.text_key") for end in (F.least, F.greatest)]
-    while not members.isEmpty():
-        pivots = _pivots(members, count)
-        roots = link(_first_pair(_pairs(members, pivots, threshold), *ends))
-        others = members.join(pivots, ["bucket", "node"], "left_anti")
-        members = _undecided(others, roots, threshold)
-        count = min(count * _PIVOT_GROWTH, _MAX_PIVOTS)
-    return roots
-
-
-def _pivots(members: DataFrame, count: int) -> DataFrame:
-    """Each bucket's next members to be compared with all its others."""
-    # Outsiders go first. Once they have left, the rest of their bucket is one class.
-    turn = Window.partitionBy("bucket").orderBy("in_main_class", "node")
-    ranked = members.withColumn("turn", F.row_number().over(turn))
-    return materialize(ranked.where(F.col("turn") <= count).drop("turn"))
-
-
-def _undecided(members: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
-    """The members, with their roots, that their bucket could still link to another class."""
-    nodes = members.select("bucket", "node", "at_stake", F.col("node").alias("root"))
-    members = materialize(to_root(nodes, "root", roots))
-    weight = _weight(F.col("node"))
-    aside = weight - F.col("at_stake")
-    buckets = materialize(
-        members.groupBy("bucket", "root")
-        .agg(F.count("*").alias("size"), F.min(weight).alias("weight"), F.min(aside).alias("aside"))
-        .groupBy("bucket")
-        .agg(
-            F.count("*").alias("classes"),
-            F.max(F.struct("size", "root"))["root"].alias("main_class"),
-            *(F.min(name).alias(f"least_{name}") for name in ("weight", "aside")),
-        )
-        .where("classes > 1")
-    )
-    # The union of two texts holds all of the one, and at least what the other has set aside.
-    least_union = F.greatest(weight + F.col("least_aside"), F.col("least_weight") + aside)
-    return materialize(
-        members.join(buckets, "bucket")
-        .where(F.col("at_stake") >= threshold * least_union)
-        .select(*members.columns, (F.col("root") == F.col("main_class")).alias("in_main_class"))
-    )
-
-
-def _pairs(members: DataFrame, pivots: DataFrame, threshold: float) -> DataFrame:
-    """Each pair of a pivot and a member of another class that their weights allow."""
-    pivots = pivots.selectExpr("bucket", "node AS pivot", "root AS one", "at_stake AS pivot_stake")
-    member, pivot = F.col("node"), F.col("pivot")
-    best_case = _jaccard(member, pivot, F.least("at_stake", "pivot_stake"))
-    return (
-        members.join(pivots, "bucket")
-        .where((F.col("root") != F.col("one")) & (best_case >= threshold))
-        .select(pivot, member, "one", F.col("root").alias("other"))
-    )
-
-
-def _first_pair(pairs: DataFrame, *by: Column) -> DataFrame:
-    """Of each group of pairs, the one with the most central pivot."""
-    return pairs.groupBy(*by).agg(F.min(F.struct(*pairs.columns)).alias("pair")).select("pair.*")
-
-
-def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """The roots (one, other) of the pairs whose exact similarity reaches the threshold."""
-
-    @F.arrow_udf("double")
-    def overlap(ours: pa.Array, weights: pa.Array, theirs: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array(map(_overlap, *map(_rows, (ours, weights, theirs, others))), pa.float64())
-
-    # A pivot may have very many partners. Its vector comes last, so its copies are never shuffled.
-    for side in ("node", "pivot"):
-        vector = vectors.select("text_key", "shingles", "weights")
-        vector = vector.toDF(*(f"{side}_{name}" for name in vector.columns))
-        pairs = pairs.join(vector, F.col(side).text_key == F.col(f"{side}_text_key"))
-    common = overlap("node_shingles", "node_weights", "pivot_shingles", "pivot_weights")
-    return pairs.where(_jaccard(F.col("node"), F.col("pivot"), common) >= threshold).select(
-        "one", "other"
+    vectors = weighted_vectors(
+        texts.drop("doc_id"), n_texts, n_bytes, threshold, similarity.weighting, bucket_postings
     )
-
-
-def _overlap(
-    shingles: np.ndarray, weights: np.ndarray, other_shingles: np.ndarray, other_weights: np.ndarray
-) -> float:
-    places = np.searchsorted(other_shingles[:-1], shingles)
-    both = other_shingles[places] == shingles
-    return np.minimum(weights[both], other_weights[places[both]]).sum(dtype=float)
-
-
-def _weight(node: Column) -> Column:
-    return node.shared + node.private
-
-
-def _jaccard(one: Column, other: Column, overlap: Column) -> Column:
-    return overlap / (_weight(one) + _weight(other) - overlap)
-
-
-def _rows(lists: pa.Array) -> Iterator[np.ndarray]:
-    return (row.values.to_numpy() for row in lists)
+    roots = link_texts(vectors, similarity.banding, threshold)
+    return to_root(copies.withColumn("root", F.col("text_key")), "root", roots)

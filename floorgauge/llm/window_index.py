@@ -75,7 +75,8 @@ class WindowIndex:
         self._windows = windows
         offsets = np.arange(windows.n_tokens.max(initial=1))
         # Each window's offsets, from its rarest token on.
-        self._order = np.empty((len(windows.starts), len(offsets)), np.min_scalar_type(-offsets[-1]))
+        shape = len(windows.starts), len(offsets)
+        self._order = np.empty(shape, np.min_scalar_type(-len(offsets)))
         for part in slices_of(windows.lengths, _CANDIDATES_AT_ONCE):
             tokens = windows.tokens.take(windows.starts[part, None] + offsets, mode="clip")
             rarity = np.where(offsets < windows.n_tokens[part, None], frequencies[tokens], np.inf)
@@ -164,5 +165,6 @@ def _ranges(words: Words, chosen: np.ndarray) -> pa.ListArray:
     starts = np.flatnonzero(chosen & (np.diff(marks, prepend=-1) != 0))
     ends = np.flatnonzero(chosen & (np.diff(marks, append=-1) != 0)) + 1
     owners = words.owners[starts]
-    runs = pa.record_batch({"start": starts - words.first[owners], "end": ends - words.first[owners]})
+    first = words.first[owners]
+    runs = pa.record_batch({"start": starts - first, "end": ends - first})
     return as_lists(owners, len(words.counts), runs.to_struct_array())

@@ -1,4 +1,4 @@
-"""Small corpora for tests. Every word, insult, chat turn and credential in these tests is made up."""
+"""Small corpora for tests. Every word, insult, chat turn and credential in them is made up."""
 
 import random
 from collections import Counter

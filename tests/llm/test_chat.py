@@ -87,7 +87,8 @@ def test_odd_turns_have_a_defined_place(spark):
         (None, 0, USER, "b"),
         (None, 0, USER, None),
     ]
-    turns = spark.createDataFrame(rows, TURNS).selectExpr("*", "1 conversation", "2 part", "3 turns")
+    clashing = "1 AS conversation", "2 AS part", "3 AS turns"
+    turns = spark.createDataFrame(rows, TURNS).selectExpr("*", *clashing)
     [row] = format_conversations(turns).collect()
     answer = "<|\\im_end|>\n\n" + "\U0001f527" * 50_000 + "<|im_end|>\n"
     assert row.text == "<|im_start|>user\n\n\nb<|im_end|>\n<|im_start|>assistant\n" + answer

@@ -47,7 +47,8 @@ def test_common_lines_and_odd_rows_match_brute_force(cramped):
 
 def test_other_columns_stay_and_the_length_follows(spark):
     rows = [(1, "the first line", 14, "a", 1), (2, "the first line\né", 16, "b", 2)]
-    docs = frame(spark, [*rows, (3, None, None, None, 3)], "n_chars long, bitmap string, text_key int")
+    others = "n_chars long, bitmap string, text_key int"
+    docs = frame(spark, [*rows, (3, None, None, None, 3)], others)
     result = dedup_lines(docs)
     assert result.dtypes == docs.dtypes
     assert bag(result) == bag([rows[0], (2, "é", 1, "b", 2), (3, None, None, None, 3)])

@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 import regex
 
-from floorgauge.llm import near_dedup, shingle_weights
+from floorgauge.llm import linking, shingle_weights
 from floorgauge.llm.arrays import mix
 from floorgauge.llm.components import merge_components
-from floorgauge.llm.near_dedup import drop_near_duplicates, duplicate_classes, signature
+from floorgauge.llm.near_dedup import drop_near_duplicates, duplicate_classes
+from floorgauge.llm.weighted_minhash import signature
 from tests.llm.corpora import ODD_TEXTS, bag, edited, frame, prose
 
 
@@ -95,13 +96,13 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity():
 
 
 def test_a_large_family_takes_about_one_comparison_a_member(spark, monkeypatch):
-    rng, compared, verify = random.Random(4), [], near_dedup._verified
+    rng, compared, verify = random.Random(4), [], linking._verified
 
     def counting(pairs, *arguments):
         compared.append(pairs.count())
         return verify(pairs, *arguments)
 
-    monkeypatch.setattr(near_dedup, "_verified", counting)
+    monkeypatch.setattr(linking, "_verified", counting)
     original = prose(rng, 120)
     docs = frame(spark, enumerate([original, *(edited(rng, original, 1) for _ in range(1500))]))
     assert bag(duplicate_classes(docs).select("class_id")) == {(0,): 1501}

@@ -3,8 +3,11 @@
 import random
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
+from floorgauge.sources import scratch
 from tests.llm.corpora import ODD_TEXTS, bag, edited, frame, insulting, prose, save_tables
 
 FOOTER = "a footer that many pages carry"
@@ -41,6 +44,29 @@ def test_each_stage_takes_effect_and_a_rerun_resumes(spark, tmp_path, monkeypatc
     assert bag(corpus_pipeline.run(spark, folder, str(tmp_path / "stages"))) == bag(plan)
 
 
+def keeping(condition):
+    return lambda spark, docs, folder: docs.where(condition)
+
+
+def test_a_run_that_died_while_writing_is_completed(spark, tmp_path, monkeypatch):
+    folder, output = save_tables(tmp_path, documents=[(1,), (2,), (3,)]), str(tmp_path / "stages")
+    dying = [("first", keeping("doc_id > 1")), ("second", keeping("raise_error('lost') IS NULL"))]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", dying)
+    with pytest.raises((PySparkException, Py4JJavaError), match="lost"):
+        corpus_pipeline.run(spark, folder, output)
+    mended = [("first", None), ("second", keeping("doc_id < 3"))]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", mended)
+    assert bag(corpus_pipeline.run(spark, folder, output).select("doc_id")) == bag([(2,)])
+
+
+def test_only_the_last_stage_stays_in_scratch_space(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_root", lambda _: str(tmp_path / "scratch"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, keeping(f"doc_id != {n}")) for n in "12"])
+    result = corpus_pipeline.run(spark, save_tables(tmp_path, documents=[(1,), (2,), (3,)]))
+    assert bag(result.select("doc_id")) == bag([(3,)])
+    assert len(list((tmp_path / "scratch").iterdir())) == 1
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_and_clashing_columns(spark, tmp_path, name, stage):
     folder = save_tables(tmp_path, labels=[(1, None), (2, 0), (None, 0)], benchmark=[(None, None)])

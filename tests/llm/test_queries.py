@@ -67,8 +67,9 @@ def test_held_out_accuracy_on_the_sample_tables(spark, samples):
     folder = str(samples / "sf0.1")
 
     def accuracy(query, truth, correct):
-        judged = query(spark, folder).where("held_out").join(read_table(spark, folder, truth), "doc_id")
-        return judged.selectExpr(f"avg(int({correct}))").first()[0]
+        held_out = query(spark, folder).where("held_out")
+        labelled = held_out.join(read_table(spark, folder, truth), "doc_id")
+        return labelled.selectExpr(f"avg(int({correct}))").first()[0]
 
     assert accuracy(queries.toxicity_scores, "labels", "predicted = toxic") > 0.98
     assert accuracy(queries.document_languages, "documents", "lang_pred = lang") > 0.98

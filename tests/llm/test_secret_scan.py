@@ -13,7 +13,9 @@ from floorgauge.llm.secret_scan import redact_secrets, scan_secrets, train_on_co
 from tests.llm.corpora import ODD_TEXTS, bag, frame, prose, words
 
 BASE62 = string.ascii_letters + string.digits
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 
 def random_key(rng, characters=BASE62):
