@@ -1,10 +1,13 @@
 """From band buckets to classes of near duplicates, without expanding a bucket into its pairs.
 
 Each text is first compared with the most central text of its buckets, which settles a family of
-near copies at one comparison a member. Texts that still share a bucket with another class are then
-filed under their rarest shingles, where few meet. There, pass after pass, some pivots are compared
-with the rest of their bucket and leave it, until every bucket is down to one class. A pair goes
-uncompared only if it is already in one class, or if its weights cannot reach the threshold.
+near copies at one comparison a member. Where a bucket still holds several classes, some pivots are
+compared with the others and leave it, pass after pass, until it is down to one class.
+
+A crowded bucket of several classes holds texts that are alike but not alike enough, such as
+filled-in forms. Before those passes, they are filed anew under their rarest shingles, where few
+meet. Two texts that share a band go uncompared only if they are already in one class, or if their
+weights cannot reach the threshold.
 
 A member of a bucket has a ``node``, which is its text's key and weights, the ``root`` node of its
 class, and ``at_stake``, the most weight that it can have in common with another member.
@@ -22,7 +25,7 @@ from floorgauge.llm.corpus import settle
 from floorgauge.llm.weighted_minhash import Banding
 from floorgauge.sources.scratch import materialize
 
-# Each pass over the unsettled buckets takes this many times the pivots of the one before.
+# The first pass takes this many pivots from a bucket, and each further one this many times more.
 _PIVOT_GROWTH = 16
 # Up to this many a pass, Spark picks a bucket's pivots in each task before it shuffles.
 _MAX_PIVOTS = 512
@@ -40,11 +43,11 @@ def link_texts(vectors: DataFrame, banding: Banding, threshold: float) -> DataFr
     offered = _pairs(banded, _pivots(banded, 1), threshold)
     roots = link(_first_pair(offered, F.col("node.text_key")))
 
-    unsettled = _undecided(banded, roots, threshold).select("node.text_key")
-    if unsettled.isEmpty():
-        return _keys_only(roots)
-    refiled = _prefix_buckets(vectors.join(unsettled, "text_key", "left_semi"), threshold)
-    members, count = _undecided(refiled, roots, threshold), _PIVOT_GROWTH
+    members, count = _undecided(banded, roots, threshold), _PIVOT_GROWTH
+    crowded = members.where("crowded").select("node.text_key")
+    if not crowded.isEmpty():
+        refiled = _prefix_buckets(vectors.join(crowded, "text_key", "left_semi"), threshold)
+        members = members.where("NOT crowded").unionByName(_undecided(refiled, roots, threshold))
     ends = [end("node.text_key", "pivot.text_key") for end in (F.least, F.greatest)]
     while not members.isEmpty():
         pivots = _pivots(members, count)
@@ -52,10 +55,6 @@ def link_texts(vectors: DataFrame, banding: Banding, threshold: float) -> DataFr
         others = members.join(pivots, ["bucket", "node"], "left_anti")
         members = _undecided(others, roots, threshold)
         count = min(count * _PIVOT_GROWTH, _MAX_PIVOTS)
-    return _keys_only(roots)
-
-
-def _keys_only(roots: DataFrame) -> DataFrame:
     return roots.selectExpr("node.text_key AS node", "root.text_key AS root")
 
 
@@ -117,6 +116,7 @@ def _undecided(members: DataFrame, roots: DataFrame, threshold: float) -> DataFr
         .groupBy("bucket")
         .agg(
             F.count("*").alias("classes"),
+            (F.sum("size") > _PIVOT_GROWTH).alias("crowded"),
             F.max(F.struct("size", "root"))["root"].alias("main_class"),
             *(F.min(name).alias(f"least_{name}") for name in ("weight", "aside")),
         )
@@ -127,7 +127,7 @@ def _undecided(members: DataFrame, roots: DataFrame, threshold: float) -> DataFr
     return materialize(
         members.join(buckets, "bucket")
         .where(F.col("at_stake") >= threshold * least_union)
-        .select(*members.columns, (F.col("root") == F.col("main_class")).alias("in_main_class"))
+        .selectExpr(*members.columns, "crowded", "root = main_class AS in_main_class")
     )
 
 

@@ -95,20 +95,38 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity():
     assert (one == other).mean() == pytest.approx(exact, abs=0.012)
 
 
-def test_a_large_family_takes_about_one_comparison_a_member(spark, monkeypatch):
-    rng, compared, verify = random.Random(4), [], linking._verified
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs that each pass has verified."""
+    counts, verify = [], linking._verified
 
     def counting(pairs, *arguments):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return verify(pairs, *arguments)
 
     monkeypatch.setattr(linking, "_verified", counting)
+    return counts
+
+
+def test_a_large_family_takes_about_one_comparison_a_member(spark, compared):
+    rng = random.Random(4)
     original = prose(rng, 120)
     docs = frame(spark, enumerate([original, *(edited(rng, original, 1) for _ in range(1500))]))
     assert bag(duplicate_classes(docs).select("class_id")) == {(0,): 1501}
     assert sum(compared) < 3000
 
 
+def test_forms_and_collages_are_decided_exactly_from_few_of_their_pairs(spark, compared):
+    rng = random.Random(6)
+    form, passages = [prose(rng, 25) for _ in range(5)], [prose(rng, 20) for _ in range(16)]
+    texts = [" ".join(f"{part} entry{rng.randrange(20)}" for part in form) for _ in range(150)]
+    texts += [" ".join(sorted(rng.sample(passages, 5))) for _ in range(100)]
+    found = duplicate_classes(frame(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.class_id for row in found] == brute_force_classes(texts)
+    assert not all(row.kept for row in found[:150])
+    assert sum(compared) < math.comb(150, 2) / 4
+
+
 def test_one_row_of_each_class_stays_whatever_its_columns(spark):
     rows = [(number, text, "mine", number) for number, text in enumerate(ODD_TEXTS)]
     unnamed = [(None, "a", "copy", 0), (None, "a text without an id", "new", 0)]
