@@ -1,5 +1,6 @@
 """Every job and report with an exact result returns what its SQL definition states."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -147,6 +148,14 @@ def test_matches_its_definition_on_generated_rows(query, spark, cramped, awkward
     run_together(spark, [partial(compare, query, *case) for case in cases])
 
 
+@pytest.fixture(scope="module")
+def sample_runs(spark, samples):
+    """All comparisons on the samples, run side by side because one leaves most cores idle."""
+    case = "the sample tables", spark, samples / "sf0.001"
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(compare, query, *case) for query in QUERIES}
+
+
 @each_query
-def test_matches_its_definition_on_the_samples(query, spark, samples):
-    compare(query, "the sample tables", spark, samples / "sf0.001")
+def test_matches_its_definition_on_the_samples(query, sample_runs):
+    sample_runs[query].result()
