@@ -4,8 +4,8 @@ Most shingles occur in one text only. They can never be part of an overlap, so a
 just the shared shingles and keeps the others as one ``private`` weight. That changes no weighted
 Jaccard similarity, and a text that is mostly private is known at once to have no near duplicate.
 
-The texts are shingled once and never shuffled. Their postings travel in packed blocks, first by
-shingle to be counted, and then, the shared ones only, by text to be weighted.
+The texts are never shuffled. Their postings travel in packed blocks, first by shingle to be
+counted, and then, the shared ones only, by text to be weighted.
 """
 
 from collections.abc import Iterator
@@ -22,10 +22,14 @@ from pyspark.sql import functions as F
 from floorgauge.llm.arrays import as_lists, chain, distinct, mix, run_starts
 from floorgauge.llm.corpus import draw, settle
 from floorgauge.llm.words import chunks, unicode_words
+from floorgauge.operators.combine import stack
 
 # How many postings a task holds at a time.
 BUCKET_POSTINGS = 1_000_000
 
+# All postings together are several times the size of the corpus. They are counted in this many
+# slices, each of which costs a scan and frees its disk before the next begins.
+_SLICES = 2
 _BYTES_PER_WORD = 6
 _PROBE_RATE = 1 / 128
 _MAX_COMMON_SHINGLES = 1_000_000
@@ -80,15 +84,20 @@ def weighted_vectors(
     ``weights`` and ``dfs``, the sum ``shared`` of those weights, and the ``private`` weight.
     """
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = tasks * (n_bytes // (_BYTES_PER_WORD * bucket_postings * tasks) + 1)
+    buckets, slice_buckets = (
+        tasks * (size // (_BYTES_PER_WORD * bucket_postings * tasks) + 1)
+        for size in (n_bytes, n_bytes // _SLICES)
+    )
     # The postings of a very common shingle would overfill its bucket. They are dealt by text
     # instead, all passed on, and counted by an aggregation of their own.
     common = _common_shingles(texts, n_bytes, weighting.words)
 
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def post(part: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in _shingled(batches, weighting.words):
             salt = found.text * (common.get_indexer(found.shingle) >= 0)
-            yield _pack(found, mix(found.shingle ^ salt), buckets)
+            hashes, slices = np.divmod(mix(found.shingle ^ salt), np.uint64(_SLICES))
+            chosen = np.flatnonzero(slices == part)
+            yield _pack(_select(found, chosen), hashes[chosen], slice_buckets)
 
     def count(blocks: pa.Table) -> pa.Table:
         found = _unpack(blocks)
@@ -105,7 +114,8 @@ def weighted_vectors(
         """Every task gets equally many buckets, where hashing them would give some a multiple."""
         return blocks.repartitionById(tasks, "bucket").groupBy("bucket")
 
-    shared = settle(by_bucket(texts.mapInArrow(post, _BLOCKS)).applyInArrow(count, _BLOCKS))
+    posted = (texts.mapInArrow(partial(post, part), _BLOCKS) for part in range(_SLICES))
+    shared = stack(settle(by_bucket(blocks).applyInArrow(count, _BLOCKS)) for blocks in posted)
     common_df = _document_frequencies(shared, common)
 
     def weigh(blocks: pa.Table) -> pa.Table:
