@@ -165,7 +165,8 @@ def open_events(spark: SparkSession, source: Source) -> Tables:
         FACT_DOWNTIME: partial(derived, DOWNTIME_EVENTS, _stop_events),
         FACT_SCRAP: partial(derived, QUALITY_LOG, _scrap_events),
     }
-    return tables.with_views({fact: view for fact, view in views.items() if fact not in tables})
+    lacking = {fact: view for fact, view in views.items() if fact not in tables}
+    return open_star(spark, tables.with_views(lacking))
 
 
 def open_star(spark: SparkSession, source: Source) -> Tables:

@@ -6,16 +6,18 @@ from decimal import Decimal
 import pytest
 
 from floorgauge.audits.logs import shift_time_audit, staging_verification
+from floorgauge.audits.reconciliation import fact_reconciliation
 from floorgauge.plans.calendar import calendar_days, fixed_period, planned_breaks, shift_calendar
 from floorgauge.plans.etl import full_etl
 from floorgauge.plans.facts import fact_downtime_event, fact_scrap_event, oee_transform
 from floorgauge.plans.imports import import_tiers
 from floorgauge.plans.summaries import downtime_summary, production_summary, quality_summary
 from floorgauge.reports.causes import downtime_pareto, scrap_pareto
-from floorgauge.reports.dashboard import dashboard_visuals
+from floorgauge.reports.dashboard import dashboard_refresh, dashboard_visuals
 from floorgauge.reports.effectiveness import kpi_cards, oee_by_machine, oee_by_tier
 from floorgauge.reports.slices import open_slice
-from floorgauge.sources.model import PRODUCTION_LOG
+from floorgauge.sources.model import LOGS, PRODUCTION_LOG
+from floorgauge.sources.tables import open_tables
 from tests.compare import assert_same_rows, lines
 from tests.plants import master_data, utc, worked_example
 
@@ -179,6 +181,16 @@ def test_any_report_runs_on_a_slice(spark, example, stored, selection, fact_rows
         assert kpi_cards(spark, open_slice(spark, source, **selection)).first()[0] == fact_rows
 
 
-def test_stored_facts_report_like_derived_ones(spark, example, stored):
-    for report in (dashboard_visuals, oee_by_tier, downtime_pareto):
-        assert_same_rows(report(spark, stored), report(spark, example))
+@pytest.mark.parametrize(
+    "report", [dashboard_visuals, dashboard_refresh, oee_by_tier, downtime_pareto, scrap_pareto]
+)
+def test_stored_facts_report_like_derived_ones(spark, example, stored, report):
+    assert_same_rows(report(spark, stored), report(spark, example))
+    in_march = (report(spark, open_slice(spark, s, months=[202603])) for s in (stored, example))
+    assert_same_rows(*in_march)
+
+
+def test_stored_facts_reconcile_like_derived_ones(spark, example, stored):
+    logs = open_tables(spark, example)
+    both = open_tables(spark, stored).with_views({log: logs[log] for log in LOGS})
+    assert_same_rows(fact_reconciliation(spark, both), fact_reconciliation(spark, example))
