@@ -42,6 +42,15 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def with_text(rows: DataFrame, changed: Column, text: Column) -> DataFrame:
+    """Give the ``changed`` rows a new ``text``, and keep any ``n_chars`` in step with it."""
+    rows = rows.withColumn("text", F.when(changed, text).otherwise(F.col("text")))
+    if "n_chars" not in rows.columns:
+        return rows
+    length = F.length("text").cast(rows.schema["n_chars"].dataType)
+    return rows.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows``, and free the disk of the shuffles behind them at once.
 

@@ -10,7 +10,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from floorgauge.llm.corpus import draw, let, text_key, text_or_empty, unused_name
+from floorgauge.llm.corpus import draw, let, text_key, text_or_empty, unused_name, with_text
 from floorgauge.sources.scratch import materialize
 
 MIN_KEY_LENGTH = 10
@@ -81,12 +81,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, dropped: str | None = Non
         runs = F.transform(bitmap.keep_runs, lambda run: F.slice(lines, run.start + 1, run.length))
         return F.concat_ws("\n", F.flatten(runs))
 
-    is_cut = bitmap.isNotNull()
-    text = F.when(is_cut, let(F.split("text", "\n"), kept_lines)).otherwise(F.col("text"))
-    joined = joined.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        joined = joined.withColumn("n_chars", F.when(is_cut, length).otherwise(F.col("n_chars")))
+    joined = with_text(joined, bitmap.isNotNull(), let(F.split("text", "\n"), kept_lines))
     if dropped:
         joined = joined.withColumn(dropped, F.coalesce(bitmap.n_dropped, F.lit(0)))
     return joined.drop(name)

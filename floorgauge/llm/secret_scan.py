@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorgauge.llm.arrays import as_lists, expand
-from floorgauge.llm.corpus import let, sample_texts, text_or_empty, unused_name
+from floorgauge.llm.corpus import let, sample_texts, text_or_empty, unused_name, with_text
 from floorgauge.llm.words import Words, alphabet, chunks, map_chunks
 from floorgauge.sources.scratch import scratch_scope
 
@@ -111,7 +111,10 @@ def scan_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, scanner: SecretScanner, mark: str = "[SECRET]") -> DataFrame:
-    """Replace each secret in ``text``, or each run of overlapping ones, with ``mark``."""
+    """Replace each secret in ``text``, or each run of overlapping ones, with ``mark``.
+
+    Any ``n_chars`` follows the new text. Rows without a secret, null texts too, are unchanged.
+    """
     name = unused_name(docs, "secrets")
 
     def redacted(text: Column) -> Column:
@@ -127,8 +130,8 @@ def redact_secrets(docs: DataFrame, scanner: SecretScanner, mark: str = "[SECRET
         nothing = F.struct(F.array(), F.lit(0)).cast("struct<pieces array<string>, end long>")
         return F.aggregate(name, nothing, after, finish)
 
-    text = F.when(F.size(name) > 0, let(text_or_empty(), redacted)).otherwise(F.col("text"))
-    return docs.withColumn(name, scanner.spans(text_or_empty())).withColumn("text", text).drop(name)
+    scanned = docs.withColumn(name, scanner.spans(text_or_empty()))
+    return with_text(scanned, F.size(name) > 0, let(text_or_empty(), redacted)).drop(name)
 
 
 def train_scanner(samples: DataFrame) -> SecretScanner:

@@ -91,3 +91,8 @@ def test_overlapping_secrets_are_redacted_as_one(spark, scanner):
     assert bag(redact_secrets(docs, scanner)) == bag(
         [(0, "[SECRET] é token = '[SECRET]', done", 7), (1, "nothing", 7), (2, None, 7)]
     )
+
+
+def test_the_length_follows_a_redaction(spark, scanner):
+    docs = frame(spark, [(1, f"é {'0f' * 20}", 42), (2, None, 0)], "n_chars long")
+    assert bag(redact_secrets(docs, scanner)) == bag([(1, "é [SECRET]", 10), (2, None, 0)])
