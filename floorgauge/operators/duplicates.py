@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorgauge.operators.selection import id_bit, id_block_of
+from floorgauge.operators.selection import id_bit, id_block_of, stored_lookup
 from floorgauge.sources.scratch import materialize
 
 
@@ -21,7 +21,8 @@ def repeated_ids(rows: DataFrame, key: str) -> DataFrame:
     """
     block, mask = id_block_of(key), f"bit_or({id_bit(key)})"
     blocks = rows.groupBy(block.alias("_block")).agg(F.expr(f"count(*) > bit_count({mask}) _over"))
-    suspects = rows.join(materialize(blocks.where("_over")), block == F.col("_block"), "left_semi")
+    crowded = stored_lookup(blocks.where("_over")).rows
+    suspects = rows.join(crowded, block == F.col("_block"), "left_semi")
     return repeated_keys(suspects, [key])
 
 

@@ -19,7 +19,7 @@ from floorgauge.operators.constraints import (
     row_checks,
 )
 from floorgauge.operators.duplicates import repeated_ids
-from floorgauge.operators.selection import missing_ids
+from floorgauge.operators.selection import id_bit, id_block_of, id_marks, missing_ids, stored_lookup
 from floorgauge.sources.csv_files import UNPARSED, read_csv
 from floorgauge.sources.model import LOGS, MACHINE_TIERS, SHIFT_LOG
 from floorgauge.sources.schema import ConstraintError, Table, unchecked
@@ -31,11 +31,13 @@ from floorgauge.sources.warehouse import Draft, Snapshot, Warehouse
 IMPORT_QUARANTINE = Table(
     "import_quarantine",
     unchecked(import_number="int", table_name="string", record="string", reasons="array<string>"),
+    packed=True,
 )
 # What became of the rows of the latest import.
 IMPORT_OUTCOME = Table(
     "import_outcome",
     unchecked(log_name="string", row_id="bigint", status="string", row_count="bigint"),
+    packed=True,
 )
 
 _IMPORTS = "imports"
@@ -126,8 +128,8 @@ def _admit(
 
     def append_sound_rows(log: Table) -> None:
         highest = draft.highest_key(log)
-        reviewed[log] = _review(draft, log, exports[log].select(log.columns))
-        added = draft.append(log, reviewed[log].where("size(reasons) = 0"), regroup=True)
+        reviewed[log], shuffled = _review(draft, log, exports[log].select(log.columns))
+        added = draft.append(log, reviewed[log].where("size(reasons) = 0"), regroup=shuffled)
         draft.note_highest_key(log, max(highest, added.agg(F.max(log.key)).first()[0] or 0))
 
     # Shifts go first, so that their children find them.
@@ -147,17 +149,43 @@ def _admit(
         raise ConstraintError("the import", violations)
 
 
-def _review(stored: Snapshot, log: Table, rows: DataFrame) -> DataFrame:
-    """Add the ``reasons`` against each row. Only the few offending ids are joined to the rows."""
-    ids = rows.select(log.key).union(stored.read(log).select(log.key))
-    offenders = {(REPEATED, log.key): repeated_ids(ids, log.key)}
-    for parent in log.parents:
-        offenders[UNKNOWN_KEY, parent.key] = missing_ids(rows, stored.read(parent), parent.key)
+def _review(stored: Snapshot, log: Table, rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Add the ``reasons`` against each row, and whether it ``shares_id`` with another new one.
+
+    Only marks of the offending ids are joined to the rows. If even those are too many to broadcast,
+    the rows are shuffled and then stored, so that it happens once. The second result says so.
+    """
+    marks = stored_lookup(_repeat_marks(rows, stored.read(log), log.key))
+    shuffled = not marks.is_broadcast
+    marked = rows.withColumn("block", id_block_of(log.key)).join(marks.rows, "block", "left")
     checks = row_checks(log, rows.columns)
-    for (kind, key), found in offenders.items():
-        rows = rows.join(materialize(found.selectExpr(key, f"true AS _{kind}")), key, "left")
-        checks.append(Check(kind, key, f"_{kind}"))
-    return rows.select(*log.columns, broken_labels(checks).alias("reasons"))
+    checks.append(Check(REPEATED, log.key, f"((taken | shared) & {id_bit(log.key)}) != 0"))
+    for parent in log.parents:
+        flag = f"_no_{parent.name}"
+        absent = missing_ids(rows, stored.read(parent), parent.key)
+        unknown = stored_lookup(absent.withColumn(flag, F.lit(True)))
+        shuffled |= not unknown.is_broadcast
+        marked = marked.join(unknown.rows, parent.key, "left")
+        checks.append(Check(UNKNOWN_KEY, parent.key, flag))
+    shares_id = F.expr(f"{log.key} IS NULL OR (zeroifnull(shared) & {id_bit(log.key)}) != 0")
+    reviewed = marked.select(
+        *log.columns, broken_labels(checks).alias("reasons"), shares_id.alias("shares_id")
+    )
+    return materialize(reviewed) if shuffled else reviewed, shuffled
+
+
+def _repeat_marks(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Per ``block``, the ids of ``rows`` that a stored row has ``taken`` or that are ``shared``."""
+    sources = {"offered": rows, "held": stored, "shared": repeated_ids(rows, key)}
+    return (
+        stack(id_marks(ids, key, name) for name, ids in sources.items())
+        .groupBy("block")
+        .agg(
+            F.expr("zeroifnull(bit_or(offered) & bit_or(held)) AS taken"),
+            F.expr("zeroifnull(bit_or(shared)) AS shared"),
+        )
+        .where("(taken | shared) != 0")
+    )
 
 
 def _refused(log: Table, reviewed: DataFrame) -> DataFrame:
@@ -170,5 +198,7 @@ def _refused(log: Table, reviewed: DataFrame) -> DataFrame:
 def _outcome(log: Table, reviewed: DataFrame) -> DataFrame:
     cases = " ".join(f"WHEN '{kind}' THEN '{status}'" for kind, status in _STATUSES.items())
     status = f"CASE split_part(get(reasons, 0), ':', 1) {cases} ELSE 'imported' END AS status"
-    verdicts = reviewed.selectExpr(f"{log.key} AS row_id", status)
-    return verdicts.groupBy("row_id", "status").agg(F.count("*").alias("row_count"))
+    verdicts = reviewed.selectExpr(f"{log.key} AS row_id", status, "shares_id")
+    single = verdicts.where("NOT shares_id").selectExpr("row_id", "status", "1L AS row_count")
+    sharing = verdicts.where("shares_id").groupBy("row_id", "status")
+    return single.unionByName(sharing.agg(F.count("*").alias("row_count")))

@@ -9,10 +9,16 @@ from pyspark.sql import SparkSession
 
 from floorgauge.operators.ordered import MAX_GROUP_ROWS
 from floorgauge.session import build_session
+from tests.costs import busy_plant
 from tests.plants import Plant, awkward_plant, worked_example
 
 # On tables this small, optimising compilation costs more than it saves.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+# Events that spell out whole plans, and would make the event log large.
+PLAN_EVENTS = [
+    f"org.apache.spark.sql.execution.ui.SparkListenerSQL{name}"
+    for name in ("ExecutionStart", "AdaptiveExecutionUpdate")
+]
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +28,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": tmp_path_factory.mktemp("events").as_uri(),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(PLAN_EVENTS),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("FATAL")
@@ -60,3 +71,16 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return Plant().save(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def busy(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return busy_plant().save(tmp_path_factory.mktemp("busy"))
+
+
+@pytest.fixture
+def shuffling(spark: SparkSession) -> SparkSession:
+    """A session in which no table looks small enough to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
