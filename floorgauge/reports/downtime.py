@@ -11,6 +11,7 @@ from floorgauge.operators.intervals import (
     trim_overlaps,
 )
 from floorgauge.operators.ordered import accumulate, max_before, slices_needed
+from floorgauge.operators.sizing import join_parents, tasks_needed
 from floorgauge.plans.lookups import with_key, with_known_machine, with_machine_code
 from floorgauge.plans.summaries import classified_stops, shift_times, stop_intervals, stop_totals
 from floorgauge.sources.model import DIM_MACHINE, DOWNTIME_EVENTS, PRODUCTION_LOG, SHIFT_LOG
@@ -94,13 +95,14 @@ def outage_episodes(spark: SparkSession, source: Source) -> DataFrame:
 def line_concurrent_stops(spark: SparkSession, source: Source, min_machines: int = 2) -> DataFrame:
     """Periods in which several machines of a line were down together, hinting at a shared cause."""
     tables = open_tables(spark, source)
-    stops = with_known_machine(_unplanned_stops(tables), tables, *_LINE).select(
-        *_LINE, "machine_key", "start", "end", "downtime_event_id"
-    )
+    shifts = tables[SHIFT_LOG].select("shift_log_id", "machine_code")
+    known = with_key(shifts, tables, DIM_MACHINE, *_LINE)
+    stops = join_parents(_unplanned_stops(tables), known, "shift_log_id", tasks_needed(shifts))
+    stops = stops.select(*_LINE, "machine_key", "start", "end", "downtime_event_id")
     slices = slices_needed(stops, _LINE)
     if slices == 1:
         # Every step groups by the line and more, so one shuffle serves them all.
-        stops = stops.repartition(*_LINE)
+        stops = stops.repartition(tasks_needed(tables[DOWNTIME_EVENTS]), *_LINE)
     down = trim_overlaps(stops, ["machine_key", *_LINE], "downtime_event_id", slices)
     return crowded_periods(down, _LINE, min_machines, slices).selectExpr(
         *_LINE,
