@@ -2,6 +2,7 @@
 
 Files are UTF-8 with a header, quoted as in RFC 4180. An empty field is null and ``""`` is empty
 text. Values may hold line breaks, so one task reads a whole file: export a large table as many.
+For the same reason gzip costs no parallelism. Plain and compressed files may share a folder.
 """
 
 from uuid import uuid4
@@ -20,11 +21,13 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
 }
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write rows to a new folder of CSV files."""
-    rows.write.options(**_DIALECT, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path)
+def write_csv(rows: DataFrame, path: str, compress: bool = True) -> None:
+    """Write rows to a new folder of CSV files, gzipped unless ``compress`` is off."""
+    options = _DIALECT | (_GZIP if compress else {})
+    rows.write.options(**options, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, table: Table, crlf: bool = False) -> DataFrame:

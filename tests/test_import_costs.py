@@ -1,10 +1,14 @@
 """Imports leave rows where they are, and compress what is bulky."""
 
+import gzip
+
 import pytest
 
 from floorgauge.operators import selection
 from floorgauge.plans.imports import import_logs
+from floorgauge.sources.csv_files import write_csv
 from floorgauge.sources.model import QUALITY_LOG
+from floorgauge.sources.tables import open_tables
 from tests.compare import lines
 from tests.costs import EVENTS, SHIFTS, measured
 from tests.plants import master_data
@@ -37,3 +41,12 @@ def test_verdicts_are_the_same_with_and_without_a_broadcast(spark, tmp_path, mon
         "64 unique 2",
         "None not_null 2",
     ]
+
+
+def test_exports_hold_the_same_text_in_a_fraction_of_the_space(spark, busy, tmp_path):
+    counts = open_tables(spark, busy)[QUALITY_LOG]
+    write_csv(counts, str(tmp_path / "packed"))
+    write_csv(counts, str(tmp_path / "plain"), compress=False)
+    [packed], [plain] = tmp_path.glob("packed/*.csv.gz"), tmp_path.glob("plain/*.csv")
+    assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
+    assert packed.stat().st_size < plain.stat().st_size / 3
