@@ -1,17 +1,19 @@
 """The warehouse refresh: upsert the OEE fact, replace the event facts, check, and publish."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorgauge.functions.times import month_key
 from floorgauge.operators.combine import run_together, stack_labelled
 from floorgauge.operators.constraints import REPEATED, enforce_all, enforce_unique
 from floorgauge.operators.duplicates import repeated_keys
 from floorgauge.operators.ranking import number_rows
+from floorgauge.operators.selection import missing_ids, stored_lookup
 from floorgauge.plans.calendar import Period, extend_calendar, fixed_period, logged_period
 from floorgauge.plans.facts import downtime_rows, oee_rows, scrap_rows
 from floorgauge.sources.model import (
@@ -22,6 +24,7 @@ from floorgauge.sources.model import (
     FACTS,
     MASTER_DATA,
     OEE_GRAIN,
+    SHIFT_LOG,
     SHIFT_OEE,
 )
 from floorgauge.sources.schema import ConstraintError, Dimension, Field, Table
@@ -41,6 +44,9 @@ AMOUNTS = {
     FACT_SCRAP: "scrap_pieces",
 }
 
+# A task writes a file per month. Beyond this many, another shuffle is cheaper than the small files.
+MAX_FILES_PER_TASK = 24
+
 
 def refresh_facts(
     tables: Tables,
@@ -71,14 +77,16 @@ def refresh_facts(
         run_together(spark, jobs)
         dimensions = {table: draft.read(table) for table in parents}
         tables = tables.with_views(dimensions)
+        logged = tables[SHIFT_LOG].select(month_key("shift_date")).distinct()
+        months = {row[0] for row in logged.collect()}
 
         jobs = [partial(enforce_unique, dimensions)]
         if FACT_OEE in facts:
-            jobs.append(lambda: upsert_oee(draft, oee_rows(tables), loaded_at, strict))
+            jobs.append(lambda: upsert_oee(draft, oee_rows(tables), loaded_at, strict, months))
         run_together(spark, jobs)
 
         def replace(fact: Table) -> None:
-            draft.replace(fact, event_rows[fact](tables), regroup=True)
+            draft.replace(fact, event_rows[fact](tables, streamed=True), regroup=_many(months))
 
         run_together(spark, [partial(replace, fact) for fact in facts if fact in EVENT_FACTS])
         extents = enforce_all(stored_tables(draft), facts)
@@ -94,49 +102,74 @@ def _merge_dimension(draft: Draft, dimension: Dimension, rows: DataFrame) -> Non
 
 
 def upsert_oee(
-    draft: Draft, rows: DataFrame, loaded_at: datetime | None = None, strict: bool = False
+    draft: Draft,
+    rows: DataFrame,
+    loaded_at: datetime | None = None,
+    strict: bool = False,
+    within: Collection[int] | None = None,
 ) -> None:
     """Merge OEE rows into the stored fact by grain, rewriting only the months that they fall in.
 
     A known grain takes the new measures and keeps its ``fact_id`` and ``shift_log_id``. Nothing
     is deleted. If several rows share a grain nobody can tell which is right: they all go to
-    ``OEE_REJECTS``, or with ``strict`` the load fails.
+    ``OEE_REJECTS``, or with ``strict`` the load fails. Much less is shuffled if the caller knows
+    the months ``within`` which the rows lie.
     """
     last_id = draft.highest_key(FACT_OEE)
-    incoming, size = number_rows(SHIFT_OEE.conform(rows), "fact_id", after=last_id)
-    repeated = materialize(repeated_keys(incoming, OEE_GRAIN))
+    rows = _with_stored_id(SHIFT_OEE.conform(rows), draft.read(FACT_OEE, within))
+    incoming, size = number_rows(rows, "fact_id", after=last_id)
+    repeated = stored_lookup(repeated_keys(incoming, OEE_GRAIN)).rows
     if strict and (grains := repeated.count()):
         raise ConstraintError(FACT_OEE.name, {f"{REPEATED}:grain": grains})
 
     months = draft.partitions_for(FACT_OEE, incoming)
     now = F.lit(loaded_at or datetime.now(timezone.utc))
-    accepted = incoming.join(repeated, OEE_GRAIN, "left_anti").withColumn("created_at", now)
-    merged = _merge_by_grain(draft.read(FACT_OEE, months), accepted)
+    merged = incoming.join(repeated, OEE_GRAIN, "left_anti").withColumn("created_at", now)
+    if months:
+        merged = _merge_by_grain(draft.read(FACT_OEE, months), merged)
     # Repeating a load under the same time does not list its rejects again.
     listed = draft.read(OEE_REJECTS).where(F.col("rejected_at") == now)
     rejected = incoming.join(repeated, OEE_GRAIN, "left_semi").join(listed, OEE_GRAIN, "left_anti")
     run_together(
         draft.spark,
         [
-            partial(draft.replace, FACT_OEE, merged, months, regroup=True),
+            partial(draft.replace, FACT_OEE, merged, months, regroup=_many(within)),
             partial(draft.append, OEE_REJECTS, rejected.withColumn("rejected_at", now)),
         ],
     )
     draft.note_highest_key(FACT_OEE, last_id + size)
 
 
+def _many(months: Collection[int] | None) -> bool:
+    return months is None or len(months) > MAX_FILES_PER_TASK
+
+
+def _with_stored_id(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add the ``stored_id`` of the row that has the same grain and shift, as most known grains do.
+
+    OEE rows are computed by shift, so in a join on the shift alone only the stored ids move.
+    """
+    grain = F.struct(*OEE_GRAIN)
+    ids = stored.select("shift_log_id", grain, "fact_id").toDF("_shift", "_grain", "stored_id")
+    # An equality would make the grain a part of the key that both sides are shuffled by.
+    same = (F.col("shift_log_id") == F.col("_shift")) & grain.between(ids["_grain"], ids["_grain"])
+    return rows.join(ids, same, "left").drop("_shift", "_grain")
+
+
 def _merge_by_grain(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    identity = ["fact_id", "shift_log_id"]
-    updated = [name for name in FACT_OEE.columns if name not in OEE_GRAIN + identity]
-    return (
-        stored.alias("old")
-        .join(incoming.alias("new"), OEE_GRAIN, "full")
-        .selectExpr(
-            *OEE_GRAIN,
-            *(f"coalesce(old.{name}, new.{name}) AS {name}" for name in identity),
-            *(f"IF(new.fact_id IS NULL, old.{name}, new.{name}) AS {name}" for name in updated),
-        )
+    """Stored rows that no ``stored_id`` names stay, unless another shift supplies their grain."""
+    unnamed = missing_ids(stored, incoming.selectExpr("stored_id AS fact_id"), "fact_id")
+    others = materialize(stored.join(stored_lookup(unnamed).rows, "fact_id", "left_semi"))
+    identity = ["fact_id AS other_id", "shift_log_id AS other_shift"]
+    grains = stored_lookup(others.selectExpr(*OEE_GRAIN, *identity)).rows
+    supplied = incoming.join(grains, OEE_GRAIN).selectExpr("other_id AS fact_id")
+    updated = incoming.join(grains, OEE_GRAIN, "left").withColumns(
+        {
+            "fact_id": F.coalesce("stored_id", "other_id", "fact_id"),
+            "shift_log_id": F.coalesce("other_shift", "shift_log_id"),
+        }
     )
+    return FACT_OEE.conform(updated).unionByName(others.join(supplied, "fact_id", "left_anti"))
 
 
 def control_totals(

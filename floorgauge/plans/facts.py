@@ -16,6 +16,7 @@ from floorgauge.functions.decimals import from_units
 from floorgauge.functions.ratios import RATIOS, WHOLE
 from floorgauge.functions.times import centiminutes, date_key, rounded_seconds
 from floorgauge.operators.selection import missing_ids
+from floorgauge.operators.sizing import join_parents, tasks_needed
 from floorgauge.plans.calendar import calendar_days, logged_period
 from floorgauge.plans.lookups import with_key
 from floorgauge.plans.summaries import (
@@ -120,22 +121,29 @@ def with_measures(rows: DataFrame) -> DataFrame:
     )
 
 
-def downtime_rows(tables: Tables) -> DataFrame:
+def downtime_rows(tables: Tables, streamed: bool = False) -> DataFrame:
     """Each stop that took any time, in minutes, under the stop's own id and planned flag."""
     return (
-        _stop_events(tables)
-        .join(keyed_shifts(tables), "shift_log_id")
+        _with_shift(_stop_events(tables), tables, streamed)
         .withColumn("downtime_duration_min", from_units("centiminutes", "0.01", "DECIMAL(16, 2)"))
         .selectExpr(*FACT_DOWNTIME.columns, "centiminutes", "shift_log_id")
     )
 
 
-def scrap_rows(tables: Tables) -> DataFrame:
+def scrap_rows(tables: Tables, streamed: bool = False) -> DataFrame:
     """Each quality count with scrap of a known defect type, under the count's own id."""
-    rows = _scrap_events(tables).join(keyed_shifts(tables), "shift_log_id")
+    rows = _with_shift(_scrap_events(tables), tables, streamed)
     return rows.selectExpr(*FACT_SCRAP.columns, "shift_log_id")
 
 
+def _with_shift(events: DataFrame, tables: Tables, streamed: bool) -> DataFrame:
+    """``streamed`` events are not sorted for the join, which leaves the memory to a later sort."""
+    shifts = keyed_shifts(tables)
+    if streamed:
+        return join_parents(events, shifts, "shift_log_id", tasks_needed(tables[SHIFT_LOG]))
+    return events.join(shifts, "shift_log_id")
+
+
 def _stop_events(tables: Tables) -> DataFrame:
     names = {"downtime_event_id": "downtime_fact_id", "downtime_reason_code": "reason_code"}
     stops = timed_stops(tables).where("stop_us > 0").withColumnsRenamed(names)
