@@ -8,15 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorgauge.functions.times import month_key
+from floorgauge.functions.times import date_key, month_key
 from floorgauge.operators.combine import run_together, stack_labelled
-from floorgauge.operators.constraints import REPEATED, enforce_all, enforce_unique
+from floorgauge.operators.constraints import REPEATED, UNKNOWN_KEY, enforce_all, enforce_unique
 from floorgauge.operators.duplicates import repeated_keys
 from floorgauge.operators.ranking import number_rows
 from floorgauge.operators.selection import missing_ids, stored_lookup
 from floorgauge.plans.calendar import Period, extend_calendar, fixed_period, logged_period
 from floorgauge.plans.facts import downtime_rows, oee_rows, scrap_rows
 from floorgauge.sources.model import (
+    DIM_DATE,
     EVENT_FACTS,
     FACT_DOWNTIME,
     FACT_OEE,
@@ -77,13 +78,14 @@ def refresh_facts(
         run_together(spark, jobs)
         dimensions = {table: draft.read(table) for table in parents}
         tables = tables.with_views(dimensions)
+        enforce_unique(dimensions)
+        if period is not None:
+            _enforce_calendar(draft, tables, facts)
+
         logged = tables[SHIFT_LOG].select(month_key("shift_date")).distinct()
         months = {row[0] for row in logged.collect()}
-
-        jobs = [partial(enforce_unique, dimensions)]
         if FACT_OEE in facts:
-            jobs.append(lambda: upsert_oee(draft, oee_rows(tables), loaded_at, strict, months))
-        run_together(spark, jobs)
+            upsert_oee(draft, oee_rows(tables), loaded_at, strict, months)
 
         def replace(fact: Table) -> None:
             draft.replace(fact, event_rows[fact](tables, streamed=True), regroup=_many(months))
@@ -95,6 +97,24 @@ def refresh_facts(
     return row_counts
 
 
+def _enforce_calendar(draft: Draft, tables: Tables, facts: Sequence[Table]) -> None:
+    """Raise, before any fact is written, if rows would be stored outside the calendar."""
+    dated = tables[SHIFT_LOG].withColumn("date_key", date_key("shift_date"))
+    outside = dated.dropna(subset="date_key").join(draft.read(DIM_DATE), "date_key", "left_anti")
+    if outside.isEmpty():
+        return
+    tables = tables.with_views({SHIFT_LOG: outside})
+    storable = {
+        FACT_OEE: lambda: oee_rows(tables).groupBy(*OEE_GRAIN).count().where("count = 1").count(),
+        FACT_DOWNTIME: lambda: downtime_rows(tables).count(),
+        FACT_SCRAP: lambda: scrap_rows(tables).count(),
+    }
+    counts = run_together(draft.spark, [storable[fact] for fact in facts])
+    label = f"{UNKNOWN_KEY}:{DIM_DATE.key}"
+    if offenders := [(fact.name, {label: count}) for fact, count in zip(facts, counts) if count]:
+        raise ConstraintError(*offenders[0], **dict(offenders[1:]))
+
+
 def _merge_dimension(draft: Draft, dimension: Dimension, rows: DataFrame) -> None:
     """Stored members stay even if the source lacks them, as older facts may point to them."""
     others = draft.read(dimension).join(rows, [dimension.key, dimension.code], "left_anti")

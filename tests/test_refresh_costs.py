@@ -1,13 +1,17 @@
 """A refresh moves each event once, and merges OEE rows where they were computed."""
 
+from datetime import date
+
 import pytest
 
+from floorgauge.operators.constraints import enforce_all
 from floorgauge.plans import etl
-from floorgauge.sources.model import EVENT_FACTS, FACT_OEE
+from floorgauge.sources.model import DIM_DATE, EVENT_FACTS, FACT_OEE
+from floorgauge.sources.schema import ConstraintError
 from floorgauge.sources.tables import open_tables
 from floorgauge.sources.warehouse import Warehouse
 from tests.compare import lines
-from tests.costs import EVENTS, measured
+from tests.costs import EVENTS, SHIFTS, measured
 from tests.plants import master_data
 
 
@@ -42,3 +46,22 @@ def test_a_grain_keeps_its_ids_whichever_shift_supplies_it(shuffling, tmp_path,
     ids = ["fact_id", "shift_log_id", "product_key"]
     assert lines(after, *ids) == lines(before, *ids)
     assert lines(after, "shift_log_id", "total_strokes") == ["1 11", "1 20", "2 12", "3 10"]
+
+
+def test_days_outside_the_calendar_cause_no_second_search_for_repeats(spark, busy, tmp_path):
+    etl.refresh_facts(open_tables(spark, busy), Warehouse(spark, tmp_path), [FACT_OEE])
+    stored = open_tables(spark, tmp_path)
+    shorter = stored.with_views({DIM_DATE: stored[DIM_DATE].where("date_key > 20260301")})
+    with measured(spark) as cost, pytest.raises(ConstraintError) as refusal:
+        enforce_all(shorter, [FACT_OEE])
+    assert refusal.value.violations == {"unknown_key:date_key": 60}
+    assert cost.shuffled < 2 * SHIFTS
+
+
+def test_a_load_outside_the_calendar_is_refused_before_it_writes_a_fact(spark, busy, tmp_path):
+    period = date(2026, 3, 2), date(2026, 3, 5)
+    with pytest.raises(ConstraintError) as refusal:
+        etl.refresh_facts(open_tables(spark, busy), Warehouse(spark, tmp_path), period=period)
+    expected = [{"unknown_key:date_key": count} for count in (60, 1200, 1200)]
+    assert list(refusal.value.by_table.values()) == expected
+    assert not list(tmp_path.glob("fact_*"))
