@@ -1,8 +1,11 @@
 """No task's share of a report grows with the logs."""
 
+from floorgauge.audits.keys import check_foreign_keys
 from floorgauge.operators.sizing import ROWS_PER_TASK
 from floorgauge.reports.downtime import line_concurrent_stops
+from tests.compare import lines
 from tests.costs import EVENTS, measured
+from tests.plants import master_data
 
 
 def test_lines_are_swept_in_as_many_tasks_as_their_stops_need(shuffling, busy):
@@ -12,3 +15,15 @@ def test_lines_are_swept_in_as_many_tasks_as_their_stops_need(shuffling, busy):
         periods = line_concurrent_stops(shuffling, busy).collect()
     assert [row.peak_machines for row in periods] == [2] * (EVENTS // 2)
     assert max(cost.read_by_task) < EVENTS / 2
+
+
+def test_sound_references_are_not_gathered_one_by_one(shuffling, tmp_path):
+    plant = master_data()
+    for _ in range(EVENTS):
+        plant.count(plant.shift("2026-03-01", 1, "M1"), "P1", 5, 0)
+    for absent in (-1, 0, 0, None):
+        plant.count({"shift_log_id": absent}, "P1", 5, 0)
+    with measured(shuffling) as cost:
+        found = lines(check_foreign_keys(shuffling, plant.save(tmp_path)))
+    assert found == ["quality_log -1 1", "quality_log 0 2"]
+    assert max(cost.read_by_task) < EVENTS / 10
