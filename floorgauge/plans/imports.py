@@ -1,6 +1,6 @@
 """Bringing existing tables into a warehouse, from Parquet or from CSV exports."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,15 +51,21 @@ _STATUSES = {
 }
 
 
-def copy_missing(draft: Draft, tables: Tables, wanted: Sequence[Table]) -> None:
+def copy_missing(
+    draft: Draft,
+    tables: Tables,
+    wanted: Sequence[Table],
+    keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
     """Create those ``wanted`` tables that the warehouse lacks, from the source if it has them.
 
     This happens once. From then on the warehouse's own table is the one that counts. Logs that
     break a constraint are refused whole; ``import_logs`` takes in their sound rows instead.
+    All rows are checked and their ids are used up, also those that ``keep`` leaves out.
     """
     missing = [table for table in wanted if table not in draft]
     copies = {t: tables[t] if t in tables else t.empty(draft.spark) for t in missing}
-    jobs = [partial(draft.replace, table, rows) for table, rows in copies.items()]
+    jobs = [partial(draft.replace, table, keep(rows)) for table, rows in copies.items()]
     logs = [table for table in missing if table in LOGS]
     check = partial(enforce_all, stored_tables(draft).with_views(copies), logs)
     for log, extent in run_together(draft.spark, [check, *jobs])[0].items():

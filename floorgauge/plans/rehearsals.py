@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from floorgauge.functions.times import key_to_month
 from floorgauge.operators.combine import stack, stack_labelled
 from floorgauge.operators.constraints import UNKNOWN_KEY
+from floorgauge.operators.selection import stored_lookup
 from floorgauge.plans.calendar import Period
 from floorgauge.plans.etl import AMOUNTS, control_totals, refresh_facts
 from floorgauge.plans.history import logs_before, without_shifts
@@ -183,17 +184,19 @@ def facts_restatement(spark: SparkSession, source: Source) -> DataFrame:
 
     def movements(fact: RevisedTable, amount: str) -> DataFrame:
         row = [*fact.key, "machine_key", "date_key"]
-        old = fact.read(before).selectExpr(*row, "1 AS was", "0 AS now")
-        new = fact.read(after).selectExpr(*row, "0 AS was", "1 AS now", f"{amount} AS amount")
+        old = fact.read(before).selectExpr(*row, "-1 AS gain")
+        new = fact.read(after).selectExpr(*row, "1 AS gain")
+        touched = stored_lookup(fact.touched_keys(before, after)).rows
+        compared = stack([old, new]).join(touched, fact.key, "left_semi")
+        gains = compared.groupBy(*row).agg(F.sum("gain").alias("gain"))
+        stored = fact.read(after).selectExpr(*row, "1 AS now", f"{amount} AS amount")
         return (
-            stack([old, new])
-            .groupBy(*row)
-            .agg(*(F.sum(name).alias(name) for name in ("was", "now", "amount")))
+            stack([gains, stored])
             .groupBy("machine_key", key_to_month().alias("month_key"))
             .agg(
-                F.expr("sum(greatest(now - was, 0)) AS rows_added"),
-                F.expr("sum(greatest(was - now, 0)) AS rows_removed"),
-                F.expr("sum(now) AS row_count"),
+                F.expr("sum(greatest(gain, 0)) AS rows_added"),
+                F.expr("sum(greatest(-gain, 0)) AS rows_removed"),
+                F.expr("count(now) AS row_count"),
                 F.expr("CAST(coalesce(sum(amount), 0) AS DECIMAL(24, 4)) AS amount"),
             )
         )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from floorgauge.operators.combine import run_together, stack_labelled
 from floorgauge.operators.constraints import UNKNOWN_KEY
 from floorgauge.operators.ranking import number_rows
+from floorgauge.operators.selection import stored_lookup
 from floorgauge.plans.imports import copy_missing
 from floorgauge.plans.inbox import LOG_QUARANTINE, LOG_ROUTES, Route, quarantine, review_log_entries
 from floorgauge.sources.model import LOG_INBOX, LOGS, SHIFT_LOG, SHIFT_VOIDS
@@ -244,11 +245,20 @@ def delete_shifts(tables: Tables, warehouse: Warehouse, voids: DataFrame) -> Non
         draft.note_highest_key(log, highest)
 
     with scratch_scope(), warehouse.update() as draft:
-        copy_missing(draft, tables, LOGS)
+        source = tables[SHIFT_LOG] if SHIFT_LOG in tables else SHIFT_LOG.empty(draft.spark)
+        shifts = (draft.read(SHIFT_LOG) if SHIFT_LOG in draft else source).select("shift_log_id")
+        listed = stored_lookup(voids.select("shift_log_id").distinct())
+        # A log that is still to be copied leaves the rows out on the way, unless that shuffles it.
+        filtered = [log for log in LOGS if log not in draft and listed.is_broadcast]
+
+        def unvoided(rows: DataFrame) -> DataFrame:
+            return rows.join(listed.rows, "shift_log_id", "left_anti") if filtered else rows
+
+        copy_missing(draft, tables, LOGS, unvoided)
         # An id that no shift has yet may be given to one later, so it must not be remembered.
-        stored = draft.read(SHIFT_LOG).select("shift_log_id")
-        ids = draft.append(VOIDED_SHIFTS, stored.join(voids, "shift_log_id", "left_semi"))
-        run_together(warehouse.spark, [partial(delete_from, draft, log, ids) for log in LOGS])
+        ids = draft.append(VOIDED_SHIFTS, shifts.join(listed.rows, "shift_log_id", "left_semi"))
+        jobs = [partial(delete_from, draft, log, ids) for log in LOGS if log not in filtered]
+        run_together(warehouse.spark, jobs)
 
 
 def shift_cascade_delete(

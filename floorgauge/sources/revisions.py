@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorgauge.operators.combine import run_together
+from floorgauge.operators.combine import run_together, stack
 from floorgauge.operators.selection import Selection
 from floorgauge.sources.schema import Field, Table
 from floorgauge.sources.warehouse import Draft, Snapshot
@@ -42,6 +42,14 @@ class RevisedTable:
         """The present rows: all, or those that a selection on leading key columns picks."""
         return self._present(stored, None, among)
 
+    def touched_keys(self, before: Snapshot, after: Snapshot) -> DataFrame:
+        """The keys whose rows may differ between two versions. All other rows are the same."""
+        later = range(self.revisions(before) + 1, self.revisions(after) + 1)
+        folded = before.partitions(self._rows) - after.partitions(self._rows)
+        parts = [after.read(table, later) for table in (self._rows, self._withdrawn)]
+        parts.append(before.read(self._rows, folded))
+        return stack(rows.select(self.key) for rows in parts).distinct()
+
     def revise(self, draft: Draft, rows: DataFrame, outdated: DataFrame | None = None) -> None:
         """Withdraw the stored rows that have the key of an ``outdated`` row, and add ``rows``."""
         number, span = self.revisions(draft) + 1, 1
