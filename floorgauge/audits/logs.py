@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from floorgauge.functions.times import DAY, HOUR, WEEK, elapsed, exact_seconds
 from floorgauge.operators.combine import stack, stack_labelled
 from floorgauge.operators.duplicates import later_copies
+from floorgauge.operators.sizing import join_parents
 from floorgauge.plans.summaries import SHIFT_PRODUCT, pieces_inspected, pieces_made, shift_times
 from floorgauge.sources.model import CHILD_LOGS, LOGS, PRODUCTION_LOG, QUALITY_LOG, SHIFT_LOG
 from floorgauge.sources.schema import Table
@@ -86,7 +87,7 @@ def late_entry_report(spark: SparkSession, source: Source) -> DataFrame:
     )
     rows = stack(
         [
-            children.join(shifts.drop("created_at"), "shift_log_id"),
+            join_parents(children, shifts.drop("created_at"), "shift_log_id"),
             shifts.withColumn("log_name", F.lit(SHIFT_LOG.name)),
         ]
     )

@@ -1,10 +1,11 @@
 """No task's share of a report grows with the logs."""
 
 from floorgauge.audits.keys import check_foreign_keys
+from floorgauge.audits.logs import late_entry_report
 from floorgauge.operators.sizing import ROWS_PER_TASK
 from floorgauge.reports.downtime import line_concurrent_stops
 from tests.compare import lines
-from tests.costs import EVENTS, measured
+from tests.costs import EVENTS, SHIFTS, measured
 from tests.plants import master_data
 
 
@@ -27,3 +28,14 @@ def test_sound_references_are_not_gathered_one_by_one(shuffling, tmp_path):
         found = lines(check_foreign_keys(shuffling, plant.save(tmp_path)))
     assert found == ["quality_log -1 1", "quality_log 0 2"]
     assert max(cost.read_by_task) < EVENTS / 10
+
+
+def test_late_entries_stream_past_a_share_of_the_shifts(shuffling, busy, capsys):
+    shuffling.conf.set(ROWS_PER_TASK, "20")
+    shuffling.conf.set("spark.sql.shuffle.partitions", "1")
+    report = late_entry_report(shuffling, busy)
+    with measured(shuffling) as cost:
+        assert sum(row.row_count for row in report.collect()) == 2 * (SHIFTS + EVENTS)
+    assert max(cost.read_by_task) < EVENTS / 2
+    report.explain()
+    assert "Sort" not in capsys.readouterr().out
