@@ -12,17 +12,15 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from floorgauge.definitions import expand
-from floorgauge.sources.model import INPUTS
 
 
 def run_sql(folder: str | Path, sql: str) -> pa.Table:
     """Run a statement, which may include ``{{definitions}}``, over a folder of tables."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in INPUTS:
-            path = Path(folder) / f"{table.name}.parquet"
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{files}')")
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return database.sql(expand(sql)).to_arrow_table()
 
 
